@@ -26,7 +26,8 @@ def is_number(text: str) -> str:
 
 def parse_amount(text: str) -> str:
     """The usable amount that ``text`` spells, or null."""
-    return usable_amount(f"IF({is_number(text)}, try_cast({text} AS DOUBLE), NULL)")
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"IF({is_number(text)} AND abs({number}) <= {LARGEST_AMOUNT}, {number}, NULL)"
 
 
 def parse_date(text: str) -> str:

@@ -6,10 +6,9 @@ The *bundle table* has one row of metadata and fill values per model. The *tree
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +75,12 @@ def load_ensembles(trees: DataFrame, features: Mapping[int, Sequence[str]]) -> d
     n_nodes = wanted.selectExpr("sum(array_size(nodes))").first()[0] or 0
     if n_nodes > MAX_LOADED_NODES:
         raise SizeLimitError(f"the models have {n_nodes} nodes; at most {MAX_LOADED_NODES} can be loaded at once")
-    level_of = itemgetter("model_id", "quantile_pct")
-    stored = sorted(wanted.toArrow().to_pylist(), key=lambda tree: (*level_of(tree), tree["tree_no"]))
+    stored = wanted.toArrow().sort_by("tree_no")
     ensembles = {model_id: {} for model_id in features}
-    for (model_id, percent), rounds in groupby(stored, key=level_of):
-        ensembles[model_id][percent] = trees_from_nodes([tree["nodes"] for tree in rounds], features[model_id])
+    for model_id, percent in sorted(set(zip(stored["model_id"].to_pylist(), stored["quantile_pct"].to_pylist()))):
+        own = pc.and_(pc.equal(stored["model_id"], model_id), pc.equal(stored["quantile_pct"], percent))
+        node_lists = stored["nodes"].filter(own).combine_chunks()
+        ensembles[model_id][percent] = trees_from_nodes(node_lists, features[model_id])
     return ensembles
 
 

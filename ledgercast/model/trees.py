@@ -1,10 +1,13 @@
 """Regression trees as flat arrays, which tasks apply to a whole Arrow batch at a time."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from ledgercast.errors import MissingInputError
 
 UNUSED = -1
 
@@ -108,22 +111,34 @@ def as_vectors(columns: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, columns.T.ravel())
 
 
-def trees_from_nodes(node_lists: Sequence[Sequence[Mapping]], features: Sequence[str]) -> Trees:
-    """Trees from their stored form, in which each is a list of nodes that name their children."""
-    position = {name: place for place, name in enumerate(features)}
-    trees = Trees.roots(len(node_lists), max(len(nodes) for nodes in node_lists) // 2)
-    for tree, nodes in enumerate(node_lists):
-        numbered = {node["node_no"]: node for node in nodes}
-        visited = [numbered[0]]
-        for place, node in enumerate(visited):
-            trees.cover[tree, place] = node["cover"]
-            if node["feature"] is None:
-                trees.value[tree, place] = node["leaf_value"]
-                continue
-            split = tree, len(visited) // 2
-            trees.parent[split], trees.feature[split] = place, position[node["feature"]]
-            trees.threshold[split], trees.gain[split] = node["threshold"], node["gain"]
-            visited += [numbered[node["left_node"]], numbered[node["right_node"]]]
+def trees_from_nodes(node_lists: pa.ListArray, features: Sequence[str]) -> Trees:
+    """Trees from their stored form, in which each is a list of nodes that name their children.
+
+    All trees are walked down together, one depth at a time.
+    """
+    nodes = node_lists.flatten()
+    stored = {field.name: nodes.field(field.name) for field in nodes.type}
+    names = stored.pop("feature")
+    unknown = set(names.drop_null().unique().to_pylist()) - set(features)
+    if unknown:
+        raise MissingInputError(f"the trees split on features that their model does not list: {sorted(unknown)}")
+    feature = pc.index_in(names, pa.array(features, pa.string())).fill_null(UNUSED).to_numpy()
+    stored = {name: values.fill_null(0).to_numpy() for name, values in stored.items()}
+    addresses = (node_lists.value_parent_indices().to_numpy() << 32) + stored["node_no"]
+    by_address = np.argsort(addresses)
+
+    trees = Trees.roots(len(node_lists), pc.max(node_lists.value_lengths()).as_py() // 2)
+    tree = np.arange(trees.n_trees)
+    node_no, place = np.zeros_like(tree), np.zeros_like(tree)
+    while len(tree):
+        found = by_address[np.searchsorted(addresses, (tree << 32) + node_no, sorter=by_address)]
+        trees.value[tree, place], trees.cover[tree, place] = stored["leaf_value"][found], stored["cover"][found]
+        tree, place, found = (values[feature[found] != UNUSED] for values in (tree, place, found))
+        split = trees.n_splits[tree] + np.arange(len(tree)) - np.searchsorted(tree, tree)
+        trees.parent[tree, split], trees.feature[tree, split] = place, feature[found]
+        trees.threshold[tree, split], trees.gain[tree, split] = stored["threshold"][found], stored["gain"][found]
+        node_no = np.column_stack([stored["left_node"][found], stored["right_node"][found]]).ravel()
+        tree, place = tree.repeat(2), np.column_stack([2 * split + 1, 2 * split + 2]).ravel()
     return trees
 
 

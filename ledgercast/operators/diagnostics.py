@@ -10,7 +10,7 @@ from ledgercast.functions.names import quote, quote_all, text_literal
 from ledgercast.operators.features import publication_lag
 from ledgercast.operators.ordering import ValueBuckets, exact_quantiles, with_rank_counts
 from ledgercast.operators.preparation import column_quantiles, feature_columns
-from ledgercast.operators.prices import Market, session_offset_prices
+from ledgercast.operators.prices import Market, asof_next_session, with_offset_prices
 from ledgercast.operators.relational import derive, over, records, summarize, to_long
 from ledgercast.profiles import LABEL, LABEL_HORIZON
 from ledgercast.runtime import materialize
@@ -152,18 +152,12 @@ def usable_rows_audit(reports: DataFrame, market: Market, horizon: int = LABEL_H
     """Per year, how many company periods get a label, and the first ``reason`` why each of the others does not."""
     periods = summarize(reports, PERIOD_KEY, has_income=f"bool_or(endpoint = '{INCOME}')")
     periods = publication_lag(derive(periods, has_income=f"bool_or(has_income) {over(['ticker'])}"))
-    found = summarize(
-        session_offset_prices(periods, market, [0, horizon]),
-        [*PERIOD_KEY, "has_income"],
-        sessions="count(session_date)",
-        start_priced="bool_or(session_offset = 0 AND adj_close IS NOT NULL)",
-        prices="count(adj_close)",
-    )
-    reason = """CASE WHEN NOT has_income THEN 'no_income'
-                     WHEN sessions = 0 THEN 'no_session'
-                     WHEN sessions = 1 THEN 'horizon_open'
-                     WHEN NOT start_priced THEN 'no_start_price'
-                     WHEN prices = 1 THEN 'no_end_price'
-                     ELSE 'labelled' END"""
-    explained = derive(found, fiscalYear=f"year({PERIOD_END})", reason=reason)
+    priced = with_offset_prices(periods, market, {"start_price": 0, "end_price": horizon})
+    reason = f"""CASE WHEN NOT has_income THEN 'no_income'
+                      WHEN session_idx IS NULL THEN 'no_session'
+                      WHEN session_idx + {horizon:d} >= {len(market.calendar)} THEN 'horizon_open'
+                      WHEN start_price IS NULL THEN 'no_start_price'
+                      WHEN end_price IS NULL THEN 'no_end_price'
+                      ELSE 'labelled' END"""
+    explained = derive(asof_next_session(priced, market.calendar), fiscalYear=f"year({PERIOD_END})", reason=reason)
     return summarize(explained, ["fiscalYear", "reason"], n_rows="count(*)", tickers="count(DISTINCT ticker)")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.domain import PERIOD_END
 from ledgercast.functions.numeric import finite, growth, ratio, signed_log
-from ledgercast.operators.relational import derive, latest_by, over
+from ledgercast.operators.relational import derive, latest_by, over, pick
 from ledgercast.profiles import PUBLICATION_LAG_DAYS, ROLLING_RATIOS, Profile
 
 COMPANY = ("ticker",)
@@ -166,7 +166,7 @@ def feature_panel(statements: DataFrame, profile: Profile, company: Sequence[str
     panel = publication_lag(point_ratios(statements), profile.lag_days)
     for step in (yoy_growth, yoy_change, rolling_stability):
         panel = step(panel, company)
-    return panel.select(*company, PERIOD_END, "asof_date", *profile.statement_features)
+    return pick(panel, *company, PERIOD_END, "asof_date", *profile.statement_features)
 
 
 def latest_per_ticker(panel: DataFrame, known_by: date | None = None) -> DataFrame:

@@ -4,22 +4,20 @@ Offsets count the sessions of the shared calendar, not the days on which a ticke
 be enriched need a ``ticker`` and an ``asof_date``; their *anchor* is the first session on or after that date.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.names import quote
+from ledgercast.functions.names import quote, quote_all
 from ledgercast.functions.numeric import finite, growth
 from ledgercast.operators.calendar import TradingCalendar
-from ledgercast.operators.relational import derive, latest_by, over, summarize, to_long
+from ledgercast.operators.relational import derive, latest_by, over, pick, records, summarize, to_long
 from ledgercast.profiles import LABEL_HORIZON, MOMENTUM_SPANS, VOLATILITY_SPANS, label_name
 
 PRICE_KEY = ("ticker", "trade_date")
 PRICE_PRECEDENCE = ("downloaded_at", "download_id")
-
-# Ranges of sessions are joined block by block, so that a return only meets the anchors near it.
 SESSIONS_PER_BLOCK = 64
 
 
@@ -52,7 +50,7 @@ class Market:
         quotes = usable_quotes(downloads)
         return cls(quotes, TradingCalendar.of(quotes))
 
-    def where(self, condition) -> "Market":
+    def where(self, condition: Column | str) -> "Market":
         """The same calendar with fewer quotes."""
         return replace(self, quotes=self.quotes.where(condition))
 
@@ -92,20 +90,27 @@ def asof_next_session(rows: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return derive(dated, wait_days="datediff(session_date, asof_date)")
 
 
-def session_offset_prices(rows: DataFrame, market: Market, offsets: Sequence[int]) -> DataFrame:
-    """One row per input row and ``session_offset`` from its anchor, with that session's date and price, if any."""
+def with_offset_prices(rows: DataFrame, market: Market, offsets: Mapping[str, int]) -> DataFrame:
+    """Add a column per entry of ``offsets`` with the price that many sessions from the anchor; null if there is none.
+
+    Quotes on sessions that no row asks for are dropped before the shuffle. The rest become one map per ticker, which
+    cannot outgrow the calendar, so rows that are already partitioned by ticker stay where they are.
+    """
     anchored = derive(rows, _anchor=market.calendar.next_session("asof_date"))
-    found = _prices_near(anchored, market, offsets, "left")
-    return found.selectExpr(*map(quote, rows.columns), "session_offset", "trade_date AS session_date", "adj_close")
+    dates = ", ".join(market.calendar.date_of(f"_anchor + {offset:d}") for offset in offsets.values())
+    wanted = market.on(anchored.selectExpr(f"explode(array({dates})) AS trade_date"))
+    closes = summarize(wanted.prices(), ["ticker"], _closes=_map_of("session_idx", "adj_close"))
+    lookups = {name: f"_closes[_anchor + {offset:d}]" for name, offset in offsets.items()}
+    return pick(derive(anchored.join(closes, "ticker", "left"), **lookups), *rows.columns, *offsets)
 
 
-def _prices_near(anchored: DataFrame, market: Market, offsets: Sequence[int], how: str) -> DataFrame:
-    """Point lookups. Quotes on sessions that nobody asks for are dropped before the shuffle."""
-    lookups = derive(
-        anchored.selectExpr("*", f"explode(array({', '.join(map(str, offsets))})) AS session_offset"),
-        trade_date=market.calendar.date_of("_anchor + session_offset"),
-    )
-    return lookups.join(market.on(lookups).prices().drop("session_idx"), list(PRICE_KEY), how)
+def session_offset_prices(rows: DataFrame, market: Market, offsets: Sequence[int]) -> DataFrame:
+    """One row per input row and ``session_offset`` from its anchor, with that session's date and price, if any."""
+    columns = _price_columns(offsets)
+    entries = records({"session_offset": str(offset), "adj_close": name} for name, offset in columns.items())
+    found = with_offset_prices(rows, market, columns).selectExpr("*", f"inline({entries})")
+    session_date = market.calendar.date_of(f"{market.calendar.next_session('asof_date')} + session_offset")
+    return pick(derive(found, session_date=session_date), *rows.columns, "session_offset", "session_date", "adj_close")
 
 
 def daily_returns(market: Market) -> DataFrame:
@@ -130,21 +135,46 @@ def daily_returns(market: Market) -> DataFrame:
     return derive(numbered, trade_date=market.calendar.date_of("session_idx"))
 
 
-def _returns_near(anchors: DataFrame, market: Market, offsets: Sequence[int], lookback: int) -> DataFrame:
-    """Range lookups: the ``lookback`` sessions up to each anchor, and those at the other offsets, in one equi-join."""
+def _with_offset_prices_and_volatility(
+    rows: DataFrame, market: Market, offsets: Mapping[str, int], spans: Mapping[str, int]
+) -> DataFrame:
+    """:func:`with_offset_prices` and the trailing deviations of daily returns, from one pass over the returns.
+
+    A sliding window would compute a deviation for every session, though only one in sixty is an anchor. Instead each
+    ticker gets an index from blocks of sessions to the anchors that need them, and a return is handed to just those.
+    Every join and aggregation here reuses the partitioning by ticker.
+    """
+    lookback = max(spans.values())
 
     def block(session: str) -> str:
         return f"(({session}) DIV {SESSIONS_PER_BLOCK})"
 
-    in_range = f"sequence({block(f'_anchor - {lookback}')}, {block('_anchor')})"
-    at_offsets = f"array({', '.join(block(f'_anchor + {offset}') for offset in offsets)})"
-    blocks = anchors.selectExpr("*", f"explode(array_union({in_range}, {at_offsets})) AS _block")
-    near = derive(
-        derive(daily_returns(market), _block=block("session_idx")).join(blocks, ["ticker", "_block"]),
-        session_offset="session_idx - _anchor",
-        adj_close="IF(filled, NULL, adj_close)",
+    def deviation(span: int) -> str:
+        return finite(f"stddev_samp(IF(_offset BETWEEN -{span:d} AND 0 AND _anchor > {span:d}, daily_return, NULL))")
+
+    anchored = derive(rows, _anchor=market.calendar.next_session("asof_date"))
+    in_range = f"sequence({block(f'_anchor - {lookback:d}')}, {block('_anchor')})"
+    at_offsets = f"array({', '.join(block(f'_anchor + {offset:d}') for offset in offsets.values())})"
+    needs = pick(anchored, "ticker", "_anchor").repartition("ticker")
+    needs = needs.selectExpr("*", f"explode(array_union({in_range}, {at_offsets})) AS _block")
+    blocks = summarize(needs, ["ticker", "_block"], _anchors="collect_set(_anchor)")
+    index = summarize(blocks, ["ticker"], _index=_map_of("_block", "_anchors"))
+
+    handed = (
+        daily_returns(market)
+        .join(index, "ticker")
+        .selectExpr("*", f"explode_outer(_index[{block('session_idx')}]) AS _anchor")
+        .selectExpr("*", "session_idx - _anchor AS _offset")
+        .where(f"_offset BETWEEN -{lookback:d} AND 0 OR _offset IN ({', '.join(map(str, offsets.values()))})")
     )
-    return near.where(f"session_offset BETWEEN -{lookback} AND 0 OR session_offset IN ({', '.join(map(str, offsets))})")
+    aggregates = {
+        **{name: f"max(IF(_offset = {offset:d} AND NOT filled, adj_close, NULL))" for name, offset in offsets.items()},
+        **{name: deviation(span) for name, span in spans.items()},
+    }
+    by_anchor = summarize(handed, ["ticker", "_anchor"], **aggregates)
+    found = summarize(by_anchor, ["ticker"], _found=_map_of("_anchor", f"struct({quote_all(aggregates)})"))
+    joined = derive(anchored.join(found, "ticker", "left"), _own="_found[_anchor]")
+    return joined.selectExpr(*map(quote, rows.columns), "_own.*")
 
 
 def with_market_columns(
@@ -157,32 +187,19 @@ def with_market_columns(
     """Add any mix of momentum, volatility and forward returns in one pass over the prices. All rows stay.
 
     ``momentum`` and ``volatility`` map column names to the sessions they look back. The keys of ``rows`` are read
-    more than once, so rows that are costly to produce should be materialized first.
+    twice, so rows that are costly to produce should be materialized first.
     """
     momentum, volatility = momentum or {}, volatility or {}
-
-    def price(offset: int) -> str:
-        return f"max(IF(session_offset = {offset:d}, adj_close, NULL))"
-
-    def deviation(span: int) -> str:
-        returns = f"IF(session_offset BETWEEN -{span:d} AND 0 AND _anchor > {span:d}, daily_return, NULL)"
-        return finite(f"stddev_samp({returns})")
-
-    formulas = {
-        **{name: growth(price(0), price(-span)) for name, span in momentum.items()},
-        **{name: deviation(span) for name, span in volatility.items()},
-        **{label_name(horizon): growth(price(horizon), price(0)) for horizon in horizons},
-    }
-    offsets = sorted({0, *(-span for span in momentum.values()), *horizons})
-    anchor_key = ["ticker", "_anchor"]
-    anchored = derive(rows, _anchor=market.calendar.next_session("asof_date"))
-    anchors = anchored.select(*anchor_key).dropna().distinct()
+    columns = _price_columns({0, *(-span for span in momentum.values()), *horizons})
     if volatility:
-        near = _returns_near(anchors, market, offsets, max(volatility.values()))
+        priced = _with_offset_prices_and_volatility(rows, market, columns, volatility)
     else:
-        near = _prices_near(anchors, market, offsets, "inner")
-    enriched = anchored.join(summarize(near, anchor_key, **formulas), anchor_key, "left")
-    return enriched.select(*map(quote, rows.columns), *formulas)
+        priced = with_offset_prices(rows, market, columns)
+
+    price = {offset: name for name, offset in columns.items()}
+    past = {name: growth(price[0], price[-span]) for name, span in momentum.items()}
+    future = {label_name(horizon): growth(price[horizon], price[0]) for horizon in horizons}
+    return pick(derive(priced, **past, **future), *rows.columns, *past, *volatility, *future)
 
 
 def price_momentum(rows: DataFrame, market: Market, spans: Mapping[str, int] = MOMENTUM_SPANS) -> DataFrame:
@@ -214,3 +231,12 @@ def known_at_month_ends(panel: DataFrame, market: Market) -> DataFrame:
         "datediff(trade_date, asof_date) AS age_days",
         "adj_close",
     )
+
+
+def _map_of(key: str, value: str) -> str:
+    """An aggregate for groups that have at most one row per session."""
+    return f"map_from_entries(collect_list(struct({key}, {value})))"
+
+
+def _price_columns(offsets: Iterable[int]) -> dict[str, int]:
+    return {f"_price_{place}": offset for place, offset in enumerate(sorted(offsets))}

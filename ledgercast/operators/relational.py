@@ -11,7 +11,15 @@ from ledgercast.functions.names import quote, quote_all
 
 def derive(frame: DataFrame, /, **formulas: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
-    return frame.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    defined = {name: f"{formula} AS {quote(name)}" for name, formula in formulas.items()}
+    if defined.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *defined.values())
+    return frame.selectExpr(*({name: quote(name) for name in frame.columns} | defined).values())
+
+
+def pick(frame: DataFrame, /, *columns: str) -> DataFrame:
+    """Select columns by their literal names, which may hold dots or spaces."""
+    return frame.selectExpr(*map(quote, columns))
 
 
 def summarize(frame: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from ledgercast.functions.names import snake_case
 from ledgercast.profiles import BASIC, FULL, PRICE_FEATURES
 from ledgercast.queries.features_sql import FEATURES_BASIC, FEATURES_FULL, FILINGS, features_of
-from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, number_in
+from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, number_in, usable
 from ledgercast.queries.prices_sql import FORWARD_RETURN_LABEL, with_lookups
 from ledgercast.queries.statements_sql import statements_of
 
@@ -70,7 +70,7 @@ _DOUBLE_COLUMNS = tuple(name for name in map(snake_case, BASIC.features) if name
 
 
 def _clean(column: str) -> str:
-    return number_in(column) if column in _TEXT_COLUMNS else f"CASE WHEN abs({column}) <= 1e300 THEN {column} END"
+    return number_in(column) if column in _TEXT_COLUMNS else usable(column)
 
 
 def _is_numeric(column: str) -> str:

@@ -1,11 +1,15 @@
 """The results of :mod:`ledgercast.queries.ingestion` in DuckDB's SQL."""
 
 
+def usable(amount: str) -> str:
+    """The amount, or null if it is NaN or absurd. Parquet statistics ignore NaN, so a range test alone can be lost."""
+    return f"CASE WHEN isfinite({amount}) AND abs({amount}) <= 1e300 THEN {amount} END"
+
+
 def number_in(text: str) -> str:
     """The amount that a text spells, or null."""
     decimal = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
-    value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, {decimal}) AND abs({value}) <= 1e300 THEN {value} END"
+    return f"CASE WHEN regexp_full_match({text}, {decimal}) THEN {usable(f'TRY_CAST(trim({text}) AS DOUBLE)')} END"
 
 
 def _redacted(url: str) -> str:

@@ -9,7 +9,7 @@ from ledgercast.queries.datasets_sql import (
 )
 from ledgercast.queries.features_sql import newest_rows
 from ledgercast.queries.forecasts_sql import BANDS, SORTED_QUANTILES, width_flag
-from ledgercast.queries.ingestion_sql import LATEST_SNAPSHOT
+from ledgercast.queries.ingestion_sql import LATEST_SNAPSHOT, usable
 from ledgercast.queries.prices_sql import with_lookups
 
 NODES = "SELECT tree_id, model_id, quantile_pct, tree_no, unnest(nodes, recursive := true) FROM model_trees"
@@ -75,7 +75,7 @@ SELECT model_id, ticker, fiscalDateEnding, unnest(percents) AS quantile_pct, unn
 FROM inputs JOIN outputs USING (row_id)"""
 
 _OVERRIDES = ", ".join(
-    f"CASE WHEN s.{column} IS NULL THEN {feature} WHEN abs(s.{column}) <= 1e300 THEN s.{column} END AS {feature}"
+    f"if(s.{column} IS NULL, {feature}, {usable(f's.{column}')}) AS {feature}"
     for feature, column in {
         "netMargin": "net_margin",
         "revYoY": "rev_yoy",

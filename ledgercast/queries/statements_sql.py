@@ -2,7 +2,7 @@
 
 from ledgercast.domain import BALANCE, CASH_FLOW, FIELD_ALIASES, INCOME, MEASURES, STATEMENT_MEASURES, STATEMENTS
 from ledgercast.functions.names import snake_case
-from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, ENVELOPES, LATEST_SNAPSHOT, number_in
+from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, ENVELOPES, LATEST_SNAPSHOT, number_in, usable
 from ledgercast.sources.tables import FEED_TABLES
 
 
@@ -113,10 +113,7 @@ FROM (FROM figures
 
 
 def _versions(endpoint: str) -> str:
-    amounts = ", ".join(
-        f"CASE WHEN abs({snake_case(measure)}) <= 1e300 THEN {snake_case(measure)} END AS {measure}"
-        for measure in STATEMENT_MEASURES[endpoint]
-    )
+    amounts = ", ".join(f"{usable(snake_case(measure))} AS {measure}" for measure in STATEMENT_MEASURES[endpoint])
     return f"""
     SELECT ticker, fiscal_date_ending AS fiscalDateEnding, filed_at, report_id, {amounts}
     FROM {FEED_TABLES[endpoint]} WHERE fiscal_date_ending IS NOT NULL"""

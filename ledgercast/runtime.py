@@ -1,13 +1,19 @@
 """Session set-up, and the shared folder that lets jobs outlive their executors."""
 
+import pickle
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.errors import ConfigurationError
+from ledgercast.errors import ConfigurationError, SizeLimitError
+
+T = TypeVar("T")
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 
@@ -16,8 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Two sides that are already partitioned by ticker may be joined on (ticker, something) where they are.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Some streams remember every key they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,6 +65,19 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int) -> DataFrame:
     return F.broadcast(frame) if max_bytes <= BROADCAST_LIMIT_BYTES else frame
 
 
+@contextmanager
+def shared_value(spark: SparkSession, value: T, max_bytes: int) -> Iterator[Callable[[], T]]:
+    """Broadcast ``value`` for the length of the block. Tasks get it by calling the function that is yielded."""
+    pickled = cloudpickle.dumps(value)
+    if len(pickled) > max_bytes:
+        raise SizeLimitError(f"{len(pickled)} bytes are too many to send to every task")
+    broadcast = spark.sparkContext.broadcast(pickled)
+    try:
+        yield lambda: pickle.loads(broadcast.value)
+    finally:
+        broadcast.destroy()
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the session is sized for, even while dynamic allocation holds few executors."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

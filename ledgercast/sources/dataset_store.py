@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercast.errors import MissingInputError
-from ledgercast.functions.names import quote
-from ledgercast.operators.relational import union_panels
+from ledgercast.operators.relational import pick, union_panels
 from ledgercast.sources.filesystem import folder_name
 from ledgercast.sources.versions import Version, VersionedFolder
 
@@ -49,7 +48,7 @@ class DatasetStore:
     def _scan(self, version: Version, snapshots: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.note["schema"])
         rows = self.spark.read.schema(schema).parquet(version.path)
-        return rows.where(F.col("snapshot_name").isin(*snapshots)).select(*map(quote, schema.names))
+        return pick(rows.where(F.col("snapshot_name").isin(*snapshots)), *schema.names)
 
     def _versions(self, profile: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/{folder_name('profile', profile)}")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgercast.errors import MissingInputError
-from ledgercast.functions.names import quote
-from ledgercast.operators.relational import derive, latest_by
+from ledgercast.operators.relational import derive, latest_by, pick
 from ledgercast.sources.versions import Version, VersionedFolder
 
 # After this many sets of changes, they are folded into a new base so that reads stay cheap.
@@ -39,7 +38,7 @@ class KeyedTable:
         """
         changes = derive(rows, _withdrawn="false")
         if within is not None:
-            revisited = within.select(*self.key).join(changes, self.key, "left").select(*map(quote, changes.columns))
+            revisited = pick(within.select(*self.key).join(changes, self.key, "left"), *changes.columns)
             changes = derive(revisited, _withdrawn="_withdrawn IS NULL")
         n_live = len(self._live_versions())
         self._write(changes, base=n_live == 0)
@@ -66,7 +65,7 @@ class KeyedTable:
             changes = scan(change_sets)
             untouched = scan([base]).join(changes.select(*self.key), self.key, "left_anti")
             current = untouched.unionByName(latest_by(changes, self.key, ["_version"]))
-        return current.where("NOT _withdrawn").select(*map(quote, schema.names)).drop("_version", "_withdrawn")
+        return pick(current.where("NOT _withdrawn"), *schema.names).drop("_version", "_withdrawn")
 
     def _write(self, rows: DataFrame, base: bool) -> None:
         schema = derive(rows, _version="0").schema
