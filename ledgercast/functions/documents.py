@@ -3,8 +3,8 @@
 from ledgercast.functions.names import text_literal
 
 _END_MARK = "end of the wrapped document"
-_KEY_IN_URL = r"((?:\A|[?&])apikey=)[^&]*"
-_KEY_IN_JSON_TEXT = r'((?:[?&]|\\u0026)apikey=)[^&"\\]*+(?:\\(?!u0026).[^&"\\]*+)*+'
+_KEY_IN_URL = r"apikey=(?<=(?:\A|[?&])apikey=)[^&]*"
+_KEY_IN_JSON_TEXT = r'apikey=(?<=(?:[?&]|\\u0026)apikey=)[^&"\\]*+(?:\\(?!u0026).[^&"\\]*+)*+'
 _ERROR_KEY = r"(?i)\Aerror\z"
 
 
@@ -63,9 +63,9 @@ def is_success(status: str) -> str:
 
 def redact_url(url: str) -> str:
     """``url`` with the value of its ``apikey`` parameter replaced."""
-    return f"regexp_replace({url}, {text_literal(_KEY_IN_URL)}, '$1REDACTED')"
+    return f"regexp_replace({url}, {text_literal(_KEY_IN_URL)}, 'apikey=REDACTED')"
 
 
 def redact_json_text(text: str) -> str:
     """The same for every URL inside JSON text, which may be cut off or otherwise corrupt."""
-    return f"regexp_replace({text}, {text_literal(_KEY_IN_JSON_TEXT)}, '$1REDACTED')"
+    return f"regexp_replace({text}, {text_literal(_KEY_IN_JSON_TEXT)}, 'apikey=REDACTED')"

@@ -3,7 +3,7 @@
 from ledgercast.functions.names import text_literal
 
 # Providers and analysts use magnitudes beyond this as placeholders, not as amounts.
-LARGEST_AMOUNT = "1e300D"
+LARGEST_AMOUNT = 1e300
 
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 LEADING_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -16,7 +16,7 @@ def finite(value: str) -> str:
 
 def usable_amount(value: str) -> str:
     """``value``, or null if it is NaN or too large to be a real amount."""
-    return f"IF(abs({value}) <= {LARGEST_AMOUNT}, {value}, NULL)"
+    return f"IF(abs({value}) <= {LARGEST_AMOUNT}D, {value}, NULL)"
 
 
 def is_number(text: str) -> str:
@@ -27,7 +27,7 @@ def is_number(text: str) -> str:
 def parse_amount(text: str) -> str:
     """The usable amount that ``text`` spells, or null."""
     number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({is_number(text)} AND abs({number}) <= {LARGEST_AMOUNT}, {number}, NULL)"
+    return f"IF({is_number(text)} AND abs({number}) <= {LARGEST_AMOUNT}D, {number}, NULL)"
 
 
 def parse_date(text: str) -> str:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.names import quote, text_literal
 from ledgercast.model.bundle import ModelBundle
-from ledgercast.model.scoring import feature_vector
-from ledgercast.model.trees import Trees, as_columns, as_vectors
+from ledgercast.model.scoring import feature_vector, filled_columns
+from ledgercast.model.trees import Trees, as_vectors
 from ledgercast.operators.relational import top_k
 
 BIAS = "bias"
@@ -71,13 +71,13 @@ def shapley_values(rules: Sequence[LeafRule], columns: np.ndarray) -> np.ndarray
 
 def feature_contributions(rows: DataFrame, bundle: ModelBundle, keep: Sequence[str], level: float = 0.5) -> DataFrame:
     """One ``contribution`` per input row and ``feature``, and one for ``bias``. They add up to the raw prediction."""
-    trees, width = bundle.ensemble(level), len(bundle.features)
+    trees, fill_values = bundle.ensemble(level), bundle.fill_values
 
     @F.arrow_udf("array<double>")
     def shapley(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rules = list(leaf_rules(trees))
         for vectors in batches:
-            yield as_vectors(shapley_values(rules, as_columns(vectors, width)))
+            yield as_vectors(shapley_values(rules, filled_columns(vectors, fill_values)))
 
     names = f"array({', '.join(map(text_literal, [*bundle.features, BIAS]))})"
     explained = rows.select(*keep, F.posexplode_outer(shapley(feature_vector(rows, bundle))))

@@ -11,29 +11,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.names import double_literal, quantile_columns, quote, quote_all, snake_case
+from ledgercast.functions.numeric import LARGEST_AMOUNT, parse_amount
 from ledgercast.model.bundle import ModelBundle
 from ledgercast.model.trees import as_columns, as_vectors, predict, tree_outputs
 from ledgercast.operators.forecasts import monotone_quantiles
-from ledgercast.operators.preparation import feature_expressions, select_features
-from ledgercast.operators.relational import derive, summarize
+from ledgercast.operators.preparation import feature_sources
+from ledgercast.operators.relational import derive, pick, summarize
 from ledgercast.runtime import broadcast_if_small
 
 SCENARIOS_PER_PACK = 1_000
 
 
 def feature_vector(rows: DataFrame, bundle: ModelBundle) -> Column:
-    """The bundle's features in its order, sanitized and filled. It is an error if ``rows`` lack any."""
-    values = zip(feature_expressions(rows, bundle.features), bundle.fill_values, strict=True)
-    return F.expr(f"array({', '.join(f'coalesce({value}, {double_literal(fill)})' for value, fill in values)})")
+    """The bundle's features in its order, as an array of doubles. It is an error if ``rows`` lack any."""
+    values = (
+        parse_amount(quote(column)) if data_type == "string" else f"double({quote(column)})"
+        for column, data_type in feature_sources(rows, bundle.features)
+    )
+    return F.expr(f"array({', '.join(values)})")
+
+
+def filled_columns(vectors: pa.Array, fill_values: Sequence[float]) -> np.ndarray:
+    """Feature vectors as a matrix of features by rows, with the fill value for whatever is missing or unusable."""
+    columns = as_columns(vectors, len(fill_values))
+    return np.where(np.abs(columns) <= LARGEST_AMOUNT, columns, np.array(fill_values, np.float64)[:, None])
 
 
 def raw_predictions(rows: DataFrame, bundle: ModelBundle, levels: Sequence[float]) -> Column:
     """An array with the unsorted prediction at each level."""
-    ensembles, width = [bundle.ensemble(level) for level in levels], len(bundle.features)
+    ensembles, fill_values = [bundle.ensemble(level) for level in levels], bundle.fill_values
 
     @F.arrow_udf("array<double>")
     def sum_of_leaves(vectors: pa.Array) -> pa.Array:
-        columns = as_columns(vectors, width)
+        columns = filled_columns(vectors, fill_values)
         return as_vectors(np.stack([predict(trees, columns) for trees in ensembles]))
 
     return sum_of_leaves(feature_vector(rows, bundle))
@@ -83,7 +93,7 @@ def score_scenarios(rows: DataFrame, bundle: ModelBundle, scenarios: DataFrame,
         if column in scenarios.columns
     }
     columns = quantile_columns(levels)
-    base = score_quantiles(select_features(rows, bundle.features, ["ticker"]), bundle, levels)
+    base = score_quantiles(pick(rows, "ticker", *bundle.features), bundle, levels)
     paired = _under_every_scenario(base.withColumnsRenamed({name: f"base_{name}" for name in columns}), scenarios)
     changed = derive(paired, **{f: f"coalesce(_scenario.{quote(c)}, {quote(f)})" for f, c in overridden.items()})
     return score_quantiles(changed, bundle, levels).selectExpr(
@@ -111,12 +121,12 @@ def _under_every_scenario(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 def loss_by_round(rows: DataFrame, bundle: ModelBundle, label: str) -> DataFrame:
     """The mean pinball ``loss`` on labelled rows per ``quantile_pct`` and ``round``, using trees 0 to that round."""
-    ensembles, width = dict(bundle.ensembles), len(bundle.features)
+    ensembles, fill_values = dict(bundle.ensembles), bundle.fill_values
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, n_rows = {percent: np.zeros(trees.n_trees) for percent, trees in ensembles.items()}, 0
         for batch in batches:
-            columns = as_columns(batch["features"], width)
+            columns = filled_columns(batch["features"], fill_values)
             n_rows += batch.num_rows
             for percent, trees in ensembles.items():
                 level, error = percent / 100, batch["label"].to_numpy().copy()

@@ -101,8 +101,8 @@ def predict(trees: Trees, columns: np.ndarray) -> np.ndarray:
 
 
 def as_columns(vectors: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of equally long arrays as a new matrix with one row per array position."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), width).T.copy()
+    """Equally long Arrow lists as a new matrix with one row per array position. Null becomes NaN."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width).T.copy()
 
 
 def as_vectors(columns: np.ndarray) -> pa.Array:

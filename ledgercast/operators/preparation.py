@@ -57,20 +57,20 @@ def sanitize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(frame, **{column: _clean(column, types[column]) for column in columns})
 
 
-def feature_expressions(frame: DataFrame, features: Sequence[str]) -> list[str]:
-    """The sanitized value of each feature, read from the column of its name or of that name in snake case."""
+def feature_sources(frame: DataFrame, features: Sequence[str]) -> list[tuple[str, str]]:
+    """The name and type of each feature's column, which may be spelled in snake case. Absent ones are an error."""
     types = dict(frame.dtypes)
     columns = [feature if feature in types else snake_case(feature) for feature in features]
     absent = [feature for feature, column in zip(features, columns) if column not in types]
     if absent:
         raise MissingInputError(f"the rows lack these features: {', '.join(absent)}")
-    return [_clean(column, types[column]) for column in columns]
+    return [(column, types[column]) for column in columns]
 
 
 def select_features(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` and the sanitized features in the given order. Other columns are dropped; absent ones are an error."""
-    values = feature_expressions(frame, features)
-    return frame.selectExpr(*map(quote, keep), *(f"{value} AS {quote(name)}" for name, value in zip(features, values)))
+    """``keep`` and the sanitized features under their own names, in the given order."""
+    sources = zip(features, feature_sources(frame, features))
+    return frame.selectExpr(*map(quote, keep), *(f"{_clean(*source)} AS {quote(name)}" for name, source in sources))
 
 
 def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:

@@ -15,6 +15,7 @@ from ledgercast.functions.numeric import finite, growth
 from ledgercast.operators.calendar import TradingCalendar
 from ledgercast.operators.relational import derive, latest_by, over, pick, records, summarize, to_long
 from ledgercast.profiles import LABEL_HORIZON, MOMENTUM_SPANS, VOLATILITY_SPANS, label_name
+from ledgercast.runtime import materialize
 
 PRICE_KEY = ("ticker", "trade_date")
 PRICE_PRECEDENCE = ("downloaded_at", "download_id")
@@ -66,10 +67,11 @@ class Market:
         )
 
 
-def session_table(market: Market) -> DataFrame:
+def session_table(downloads: DataFrame) -> DataFrame:
     """The calendar as a table, with the number of tickers priced in each session."""
-    breadth = summarize(market.quotes, ["trade_date"], tickers="count(DISTINCT ticker)")
-    return breadth.selectExpr("trade_date", f"{market.calendar.next_session('trade_date')} AS session_idx", "tickers")
+    breadth = materialize(summarize(usable_quotes(downloads), ["trade_date"], tickers="count(DISTINCT ticker)"))
+    session = TradingCalendar.of(breadth).next_session("trade_date")
+    return breadth.selectExpr("trade_date", f"{session} AS session_idx", "tickers")
 
 
 def prices_for(rows: DataFrame, market: Market, margin: int = LABEL_HORIZON) -> DataFrame:

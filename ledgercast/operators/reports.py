@@ -5,6 +5,7 @@ measures of the other endpoints are null.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from ledgercast.functions import documents as json
 from ledgercast.functions.names import quote, snake_case, text_literal
 from ledgercast.functions.numeric import parse_amount, parse_date, usable_amount
 from ledgercast.operators.envelopes import parse_envelopes
-from ledgercast.operators.relational import derive, latest_by, records, union_panels
+from ledgercast.operators.relational import derive, latest_by, pick, records, union_panels
 
 OBJECT_SHAPE = "object"
 ARRAY_SHAPE = "array"
@@ -42,9 +43,9 @@ def unnest_reports(
     period it holds and gives all its reports, unless ``arrays`` is off. Of reports with the same date in one list,
     the first counts. Every file is parsed once and nothing is shuffled.
     """
-    endpoint_of = {measure: endpoint for endpoint in statements for measure in STATEMENT_MEASURES[endpoint]}
-    fields = [PERIOD_END, *endpoint_of]
-    carried = [quote(column) for column in envelopes.columns if column != "file_text"]
+    measures = {endpoint: STATEMENT_MEASURES[endpoint] for endpoint in statements}
+    fields = [PERIOD_END, *chain(*measures.values())]
+    carried = [column for column in envelopes.columns if column != "file_text"]
     lists = _report_lists(envelopes.where(F.col("endpoint").isin(*statements)), carried, fields, periods, arrays)
 
     def text_of(field: str) -> str:
@@ -52,12 +53,21 @@ def unnest_reports(
             return f"report.{field}"
         return f"IF(aliased.{field}, report.{FIELD_ALIASES[field]}, report.{field})"
 
-    dated = derive(lists, dates=f"transform(reports, report -> {parse_date(text_of(PERIOD_END))})")
-    entries = "transform(dates, (day, i) -> struct(day, reports[i] AS report))"
+    own_texts = (f"WHEN '{name}' THEN array({', '.join(map(text_of, own))})" for name, own in measures.items())
+    entries = f"zip_with(dates, reports, (day, report) -> struct(day, CASE endpoint {' '.join(own_texts)} END))"
     first_of_each_date = f"filter({entries}, (entry, i) -> array_position(dates, entry.day) = i + 1)"
-    rows = dated.selectExpr(*carried, "shape", "period", "aliased", f"inline({first_of_each_date})")
-    texts = (f"IF(endpoint = '{endpoint}', {text_of(m)}, NULL) AS {m}" for m, endpoint in endpoint_of.items())
-    return coerce_reports(rows.selectExpr(*carried, "shape", "period", f"day AS {PERIOD_END}", *texts))
+    dated = derive(lists, dates=f"transform(reports, report -> {parse_date(text_of(PERIOD_END))})")
+    rows = dated.selectExpr("*", f"inline({first_of_each_date}) AS ({PERIOD_END}, texts)")
+
+    # Parsing by position in the statement, not by measure, keeps the generated method small enough for the JIT.
+    widest = max(map(len, measures.values()))
+    parsed = derive(rows, **{f"amount_{place}": parse_amount(f"get(texts, {place})") for place in range(widest)})
+    amounts = {
+        measure: f"IF(endpoint = '{endpoint}', amount_{place}, NULL)"
+        for endpoint, own in measures.items()
+        for place, measure in enumerate(own)
+    }
+    return pick(derive(parsed, **amounts), *carried, "shape", "period", *fields)
 
 
 def _report_lists(
@@ -89,7 +99,7 @@ def _report_lists(
         absent = "NOT exists(found, report -> report.{field} IS NOT NULL)"
         candidates.append(report_list(ARRAY_SHAPE, "string(NULL)", ".response", absent))
     parsed = derive(parse_envelopes(envelopes), found=json.value_at("document", ".response", as_found))
-    return parsed.selectExpr(*carried, f"inline({records(candidates)})")
+    return parsed.selectExpr(*map(quote, carried), f"inline({records(candidates)})")
 
 
 def coerce_reports(reports: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries that build labelled datasets, prepare them for a model and report on them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import IDENTIFIERS, PERIOD_KEY, QUARTERLY
@@ -24,8 +26,14 @@ def _build(spark: SparkSession, data_dir: str, profile: Profile, period: str) ->
     return datasets.build_dataset(inputs.workspace, envelopes, inputs.market, inputs.snapshot, profile, period)
 
 
-def _full_dataset(inputs: Inputs) -> DataFrame:
-    return datasets.assemble_dataset(typed_statements(inputs.spark, inputs.folder), inputs.market, FULL)
+def _full_dataset(inputs: Inputs, **left_out) -> DataFrame:
+    """The full dataset's rows. A report may leave out the steps that cannot change it."""
+    statements = typed_statements(inputs.spark, inputs.folder)
+    return datasets.assemble_dataset(statements, inputs.market, replace(FULL, **left_out))
+
+
+def _full_labels(inputs: Inputs) -> DataFrame:
+    return _full_dataset(inputs, statement_features=(), price_features=False, clipped_features=())
 
 
 def build_dataset_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,20 +114,22 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and date range of the full dataset."""
     inputs = Inputs(spark, data_dir)
-    summary = diagnostics.dataset_summary(_full_dataset(inputs), QUARTERLY.name)
+    summary = diagnostics.dataset_summary(_full_labels(inputs), QUARTERLY.name)
     return inputs.report_folder.write("dataset_summary", summary)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread and tail shares of the twelve-month returns in the full dataset."""
     inputs = Inputs(spark, data_dir)
-    return inputs.report_folder.write("label_distribution", diagnostics.label_distribution(_full_dataset(inputs)))
+    distribution = diagnostics.label_distribution(materialize(_full_labels(inputs)))
+    return inputs.report_folder.write("label_distribution", distribution)
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features that are missing most often in the full dataset."""
     inputs = Inputs(spark, data_dir)
-    return inputs.report_folder.write("missing_rates", diagnostics.missing_rates(_full_dataset(inputs)))
+    rates = diagnostics.missing_rates(_full_dataset(inputs, clipped_features=()))
+    return inputs.report_folder.write("missing_rates", rates)
 
 
 def spearman_screen(spark: SparkSession, data_dir: str) -> DataFrame:

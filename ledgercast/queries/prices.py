@@ -18,7 +18,7 @@ def scan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered sessions that all companies share, with how many were priced in each."""
-    return prices.session_table(Inputs(spark, data_dir).market)
+    return prices.session_table(Inputs(spark, data_dir).table("price_downloads"))
 
 
 def asof_next_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles larger methods, so a stage that needs one is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Prices and JSON compress so well that even a small file is worth splitting between tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Some streams remember every key they have seen, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,9 +9,9 @@ from ledgercast.domain import CASH_FLOW, PERIOD_END, STATEMENT_MEASURES, period_
 from ledgercast.errors import MissingInputError
 from ledgercast.operators.features import free_cash_flow
 from ledgercast.operators.relational import to_long, union_panels
-from ledgercast.runtime import materialize
+from ledgercast.runtime import materialize, parallelism
 from ledgercast.sources.filesystem import folder_name
-from ledgercast.sources.versions import VersionedFolder
+from ledgercast.sources.versions import Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -55,27 +55,32 @@ class StatementExport:
 
     def write(self, reports: DataFrame) -> None:
         """Write the reports in date order. Cash-flow files also show the free cash flow."""
-        rows = materialize(free_cash_flow(reports).repartition("ticker"))
+        # The cost is in the number of files, so partitions must not be merged for holding few bytes.
+        rows = materialize(free_cash_flow(reports).repartition(parallelism(self.spark), "ticker"))
         with self.versions.new_version() as version:
             for endpoint, measures in EXPORTED_MEASURES.items():
                 lines = rows.where(f"endpoint = '{endpoint}'").select("ticker", PERIOD_END, *measures)
-                writer = lines.sortWithinPartitions("ticker", PERIOD_END).write.partitionBy("ticker")
-                writer.options(**CSV_OPTIONS).csv(f"{version.path}/{folder_name('statement', endpoint)}")
+                if not lines.isEmpty():
+                    writer = lines.sortWithinPartitions("ticker", PERIOD_END).write.partitionBy("ticker")
+                    writer.options(**CSV_OPTIONS).csv((version.location / folder_name("statement", endpoint)).path)
 
     def read(self) -> DataFrame:
         """One row per file, data line and measure, with the ``amount`` and the line's number in its file."""
         version = self.versions.latest()
         if version is None:
             raise MissingInputError(f"nothing has been exported to {self.versions.root.path}")
-        return union_panels(self._read_statement(version.path, endpoint) for endpoint in EXPORTED_MEASURES)
-
-    def _read_statement(self, folder: str, endpoint: str) -> DataFrame:
-        measures = EXPORTED_MEASURES[endpoint]
+        return union_panels(self._read_statement(version, endpoint) for endpoint in EXPORTED_MEASURES)
+
+    def _read_statement(self, version: Version, endpoint: str) -> DataFrame:
+        folder, measures = version.location / folder_name("statement", endpoint), EXPORTED_MEASURES[endpoint]
+        file_schema = "value STRING, ticker STRING"
+        if folder.exists():
+            files = self.spark.read.schema(file_schema).text(folder.path, wholetext=True)
+        else:
+            files = self.spark.createDataFrame([], file_schema)
         line_schema = ", ".join([f"{PERIOD_END} DATE", *(f"{measure} DOUBLE" for measure in measures)])
-        reader = self.spark.read.schema("value STRING, ticker STRING")
         lines = (
-            reader.text(f"{folder}/{folder_name('statement', endpoint)}", wholetext=True)
-            .selectExpr("ticker", r"posexplode(split(value, '\r?\n')) AS (line_no, line)")
+            files.selectExpr("ticker", r"posexplode(split(value, '\r?\n')) AS (line_no, line)")
             .where("line_no > 0 AND line != ''")
             .selectExpr("*", f"'{endpoint}' AS endpoint", f"inline(array(from_csv(line, '{line_schema}')))")
         )
