@@ -153,6 +153,17 @@ QUALIFY fetched = bool_or(fetched) OVER (PARTITION BY ticker, endpoint)"""
 
 _LATEST_ENVELOPES = f"SELECT * FROM ({ENVELOPES}) WHERE snapshot_name = ({LATEST_SNAPSHOT})"
 
+FILES_AFTER_INGESTION = f"""
+WITH fetched AS (
+    SELECT snapshot_name, ticker, endpoint, concat('{{"response": ', response, '}}') AS file_text
+    FROM ({INGEST_SNAPSHOT}) LEFT JOIN ({PROVIDER_FALLBACK}) USING (snapshot_name, ticker, endpoint)
+    LEFT JOIN (SELECT DISTINCT attempt_id, response FROM provider_attempts) USING (attempt_id)
+    WHERE outcome <> 'skipped')
+SELECT concat_ws('/', snapshot_name, ticker, endpoint) || '.json' AS file_path, file_text
+FROM (FROM fetched
+      UNION ALL SELECT snapshot_name, ticker, endpoint, document::VARCHAR
+      FROM ({ENVELOPES}) ANTI JOIN fetched USING (snapshot_name, ticker, endpoint))"""
+
 _OVERVIEWS = f"""
 SELECT ticker, endpoint, response, list_position(['enterprise_values', 'key_metrics', 'ratios'], endpoint) AS place
 FROM ({_LATEST_ENVELOPES})

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ledgercast.queries import datasets_sql, training
+from ledgercast.queries import datasets_sql, ingestion_sql, training
 from tests.brute_force import pinball
 from tests.support import assert_same_table, connect
 
@@ -76,9 +76,14 @@ def test_early_stopping_reports_every_level(spark, tables):
     assert summary.refit_rounds.between(0, 4999).all() and summary.refit_rounds.any()
 
 
-def test_a_refresh_also_forecasts_the_newly_ingested_companies(spark, tables):
-    forecasts = training.refresh_snapshot(spark, tables).toArrow().to_pandas()
-    before = connect(tables).sql(datasets_sql.BUILD_DATASET_BASIC).df()
-    assert forecasts.ticker.is_unique and set(forecasts.ticker) > set(before.ticker)
-    assert forecasts.dataset_rows.nunique() == 1 and forecasts.dataset_rows[0] > len(before)
-    assert_finite_and_sorted(forecasts)
+def test_a_refresh_works_from_the_store_after_ingestion(spark, tables):
+    duck = connect(tables)
+    duck.sql(f"CREATE TABLE ingested AS {ingestion_sql.FILES_AFTER_INGESTION}")
+    duck.sql("CREATE OR REPLACE VIEW raw_files AS FROM ingested")
+    expected = f"""
+        SELECT ticker, max(asof_date) AS asof_date,
+               (SELECT count(*) FROM ({datasets_sql.BUILD_DATASET_BASIC})) AS dataset_rows
+        FROM ({datasets_sql.SNAPSHOT_FEATURES_BASIC}) GROUP BY ticker"""
+    forecasts = training.refresh_snapshot(spark, tables).toArrow()
+    assert_same_table(forecasts.select(range(3)), duck.sql(expected).to_arrow_table())
+    assert_finite_and_sorted(forecasts.to_pandas())
