@@ -1,11 +1,17 @@
 """Questions about JSON documents held as variants, and the removal of credentials."""
 
+import re
+from collections.abc import Sequence
+
 from ledgercast.functions.names import text_literal
 
+# Top-level keys, in any case, that mark a response as an error. Providers also send "Error Message", and "Note" or
+# "Information" for quota notices; list those and "_error" too to have such answers fetched again.
+ERROR_KEYS = ("error",)
+
 _END_MARK = "end of the wrapped document"
 _KEY_IN_URL = r"apikey=(?<=(?:\A|[?&])apikey=)[^&]*"
 _KEY_IN_JSON_TEXT = r'apikey=(?<=(?:[?&]|\\u0026)apikey=)[^&"\\]*+(?:\\(?!u0026).[^&"\\]*+)*+'
-_ERROR_KEY = r"(?i)\Aerror\z"
 
 
 def parse_document(text: str) -> str:
@@ -50,14 +56,15 @@ def kind_at(document: str, path: str) -> str:
                     WHEN {value_at(document, path, "STRING")} IS NOT NULL THEN 'scalar' END"""
 
 
-def has_content(document: str, path: str) -> str:
-    """Whether a response says anything: a non-empty array, or a non-empty object without an ``error`` key."""
-    keys = keys_at(document, path)
-    no_error = f"NOT exists({keys}, name -> name RLIKE {text_literal(_ERROR_KEY)})"
+def has_content(document: str, path: str, error_keys: Sequence[str] = ERROR_KEYS) -> str:
+    """Whether a response says anything: a non-empty array, or a non-empty object with none of ``error_keys``."""
+    keys, is_error = keys_at(document, path), rf"(?i)\A(?:{'|'.join(map(re.escape, error_keys))})\z"
+    no_error = f"NOT exists({keys}, name -> name RLIKE {text_literal(is_error)})"
     return f"coalesce({length_at(document, path)} > 0, array_size({keys}) > 0 AND {no_error}, false)"
 
 
 def is_success(status: str) -> str:
+    """Whether an HTTP status is a success; false if it is null."""
     return f"coalesce({status} BETWEEN 200 AND 299, false)"
 
 

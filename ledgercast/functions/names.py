@@ -15,7 +15,8 @@ def quote_all(names: Iterable[str]) -> str:
 
 
 def text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A literal for any text. ``${`` is escaped too, since Spark would substitute a variable there."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def double_literal(number: float) -> str:
@@ -29,6 +30,7 @@ def snake_case(name: str) -> str:
 
 
 def level_percent(level: float) -> int:
+    """A quantile level in whole percent, by which trees are stored."""
     return round(level * 100)
 
 
@@ -38,4 +40,5 @@ def quantile_column(level: float) -> str:
 
 
 def quantile_columns(levels: Iterable[float]) -> list[str]:
+    """The forecast columns of ``levels``, from the lowest to the highest."""
     return [quantile_column(level) for level in sorted(levels)]

@@ -36,6 +36,7 @@ def parse_date(text: str) -> str:
 
 
 def ratio(numerator: str, denominator: str) -> str:
+    """The quotient, or null if the denominator is zero or the result overflows."""
     return finite(f"try_divide({numerator}, {denominator})")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.errors import MissingInputError, SizeLimitError
 from ledgercast.functions.names import level_percent
-from ledgercast.model.trees import Trees, trees_from_nodes, trees_to_nodes
+from ledgercast.model.trees import MAX_NODES_PER_TREE, Trees, trees_from_nodes, trees_to_nodes
 from ledgercast.operators.relational import derive, over, summarize
 
 BUNDLE_SCHEMA = """model_id BIGINT, profile_name STRING, snapshot_name STRING, created_at TIMESTAMP,
@@ -72,9 +72,9 @@ def load_bundles(bundles: DataFrame, trees: DataFrame) -> list[ModelBundle]:
 def load_ensembles(trees: DataFrame, features: Mapping[int, Sequence[str]]) -> dict[int, dict[int, Trees]]:
     """By model and level, the trees of the models whose ids and feature lists are given."""
     wanted = trees.where(F.col("model_id").isin(*features))
-    n_nodes = wanted.selectExpr("sum(array_size(nodes))").first()[0] or 0
-    if n_nodes > MAX_LOADED_NODES:
-        raise SizeLimitError(f"the models have {n_nodes} nodes; at most {MAX_LOADED_NODES} can be loaded at once")
+    n_trees, largest = wanted.selectExpr("count(*)", "coalesce(max(array_size(nodes)), 0)").first()
+    if n_trees * largest > MAX_LOADED_NODES or largest > MAX_NODES_PER_TREE:
+        raise SizeLimitError(f"{n_trees} trees of up to {largest} nodes are too many to load at once")
     stored = wanted.toArrow().sort_by("tree_no")
     ensembles = {model_id: {} for model_id in features}
     for model_id, percent in sorted(set(zip(stored["model_id"].to_pylist(), stored["quantile_pct"].to_pylist()))):

@@ -33,6 +33,7 @@ class LeafRule(NamedTuple):
 
 
 def leaf_rules(trees: Trees) -> Iterator[LeafRule]:
+    """The rule of every leaf, gathered on the way up to its root. A feature may recur on that way."""
     for tree, leaf in zip(*np.nonzero(trees.is_leaf())):
         sides, node = {}, leaf
         while node:

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.names import double_literal, quantile_columns, quote, quote_all, snake_case
+from ledgercast.functions.names import quantile_columns, quote, quote_all, snake_case
 from ledgercast.functions.numeric import LARGEST_AMOUNT, parse_amount
 from ledgercast.model.bundle import ModelBundle
-from ledgercast.model.trees import as_columns, as_vectors, predict, tree_outputs
+from ledgercast.model.trees import Shapes, as_columns, as_vectors, predict, tree_outputs
 from ledgercast.operators.forecasts import monotone_quantiles
 from ledgercast.operators.preparation import feature_sources
 from ledgercast.operators.relational import derive, pick, summarize
@@ -39,7 +39,7 @@ def filled_columns(vectors: pa.Array, fill_values: Sequence[float]) -> np.ndarra
 
 def raw_predictions(rows: DataFrame, bundle: ModelBundle, levels: Sequence[float]) -> Column:
     """An array with the unsorted prediction at each level."""
-    ensembles, fill_values = [bundle.ensemble(level) for level in levels], bundle.fill_values
+    ensembles, fill_values = [Shapes.of(bundle.ensemble(level)) for level in levels], bundle.fill_values
 
     @F.arrow_udf("array<double>")
     def sum_of_leaves(vectors: pa.Array) -> pa.Array:

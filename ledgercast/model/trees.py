@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from ledgercast.errors import MissingInputError
 
 UNUSED = -1
+MAX_NODES_PER_TREE = np.iinfo(np.int16).max
 
 # Trees are applied in slices of about this many (tree, row) pairs, which keeps the working arrays in the CPU cache.
 PAIRS_PER_SLICE = 1 << 16
@@ -65,7 +66,22 @@ class Trees(NamedTuple):
         return leaf
 
 
-def route(trees: Trees, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+class Shapes(NamedTuple):
+    """What tasks need of :class:`Trees`: the splits, and the node values if they are known."""
+
+    parent: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, trees: Trees) -> "Shapes":
+        """Without the padding that none of the trees needs."""
+        width = trees.n_splits.max(initial=0)
+        return cls(*(array[:, :width] for array in trees[:3]), trees.value[:, : 2 * width + 1])
+
+
+def route(trees: Trees | Shapes, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """For successive slices of ``trees``, the node that each row reaches in each. ``columns`` is features by rows.
 
     Every split is one comparison over a whole column, which is several times faster than walking down per row.
@@ -85,14 +101,14 @@ def route(trees: Trees, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray
         yield part, node
 
 
-def tree_outputs(trees: Trees, columns: np.ndarray) -> Iterator[np.ndarray]:
+def tree_outputs(trees: Trees | Shapes, columns: np.ndarray) -> Iterator[np.ndarray]:
     """What each tree, in order, adds to the prediction of every row."""
     for part, nodes in route(trees, columns):
         for values, node in zip(trees.value[part], nodes):
             yield values.take(node)
 
 
-def predict(trees: Trees, columns: np.ndarray) -> np.ndarray:
+def predict(trees: Trees | Shapes, columns: np.ndarray) -> np.ndarray:
     """The raw predictions. Trees are added in order, so equal rows get equal bits in any batch."""
     total = np.zeros(columns.shape[1])
     for output in tree_outputs(trees, columns):

@@ -1,6 +1,7 @@
 """Reports on a labelled dataset: its size, its labels, its gaps, and which features move with the label."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ledgercast.operators.preparation import column_quantiles, feature_columns
 from ledgercast.operators.prices import Market, asof_next_session, with_offset_prices
 from ledgercast.operators.relational import derive, over, records, summarize, to_long
 from ledgercast.profiles import LABEL, LABEL_HORIZON
-from ledgercast.runtime import materialize
+from ledgercast.runtime import concurrently, materialize
 
 # Label quantiles that the reports show, by column name.
 LABEL_QUANTILES = {"p5": 0.05, "p25": 0.25, "median": 0.5, "p75": 0.75, "p95": 0.95}
@@ -65,16 +66,23 @@ def _pairs(dataset: DataFrame, features: Sequence[str], label: str, keep: Sequen
     return to_long(labelled, ["row_key", "y", *keep], features, "feature", "x").where("x IS NOT NULL")
 
 
+def _bucketed_pairs(dataset: DataFrame, label: str, ranges: int | None = None) -> tuple[DataFrame, list[ValueBuckets]]:
+    """The pairs of all features, and the buckets of either side."""
+    features = feature_columns(dataset, label)
+    pairs = _pairs(dataset, features, label)
+    fits = (partial(ValueBuckets.fit, pairs, side, ["feature"], len(features), ranges) for side in ("x", "y"))
+    return pairs, concurrently(dataset.sparkSession, *fits)
+
+
 def spearman_correlations(dataset: DataFrame, label: str = LABEL) -> DataFrame:
     """Each feature's exact rank correlation with the label, ties taking their average rank.
 
     A feature with too few pairs or a constant side is left out. ``dataset`` should be stored or materialized.
     """
-    pairs = _pairs(dataset, feature_columns(dataset, label), label)
-    ranked = pairs
-    for side in ("x", "y"):
-        counted = with_rank_counts(ranked, ValueBuckets.fit(pairs, side, ["feature"]))
-        ranked = derive(counted, **{side: "smaller + (equal + 1) / 2"}).select(*pairs.columns)
+    ranked, sides = _bucketed_pairs(dataset, label)
+    for side in sides:
+        counted = with_rank_counts(ranked, side)
+        ranked = derive(counted, **{side.column: "smaller + (equal + 1) / 2"}).select(*ranked.columns)
     correlations = summarize(
         ranked,
         ["feature"],
@@ -97,11 +105,10 @@ def approx_spearman_correlations(dataset: DataFrame, label: str = LABEL, ranges:
     Each side is cut into buckets of similar size, and all values of a bucket take its middle rank. A frequent value
     has a bucket to itself, so features with few distinct values are ranked exactly.
     """
-    pairs = _pairs(dataset, feature_columns(dataset, label), label)
-    bucketed = pairs
-    for side in ("x", "y"):
-        bucketed = ValueBuckets.fit(pairs, side, ["feature"], ranges).assign(bucketed, f"{side}_bucket")
-    grid = summarize(bucketed, ["feature", "x_bucket", "y_bucket"], n="count(*)")
+    pairs, sides = _bucketed_pairs(dataset, label, ranges)
+    for side in sides:
+        pairs = side.assign(pairs, f"{side.column}_bucket")
+    grid = summarize(pairs, ["feature", "x_bucket", "y_bucket"], n="count(*)")
 
     def centred_rank(bucket: str) -> str:
         return f"double(sum(n) {over(['feature'], bucket)} - sum(n) {over(['feature'], f'{bucket} DESC')})"

@@ -64,7 +64,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     return derive(parsed, document=f"IF({json.is_well_formed('document')}, document, NULL)")
 
 
-def describe_envelopes(envelopes: DataFrame) -> DataFrame:
+def describe_envelopes(envelopes: DataFrame, error_keys: Sequence[str] = json.ERROR_KEYS) -> DataFrame:
     """Add each envelope's metadata, without credentials, and whether it is good enough to keep.
 
     An envelope ``is_valid`` if its status is a success and its response has content. A corrupt file is not
@@ -82,7 +82,7 @@ def describe_envelopes(envelopes: DataFrame) -> DataFrame:
         status_code=json.integer_at("document", "._metadata.status_code"),
         fetched_at=metadata("fetched_at"),
         response_kind=json.kind_at("document", ".response"),
-        has_content=json.has_content("document", ".response"),
+        has_content=json.has_content("document", ".response", error_keys),
     )
     status_ok = json.is_success("status_code")
     return derive(described, status_ok=status_ok, is_valid=f"{status_ok} AND has_content").drop("document")

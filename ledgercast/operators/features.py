@@ -6,6 +6,7 @@ calendar quarters, and all share one partitioning and one sort.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from pyspark.sql import functions as F
 from ledgercast.domain import PERIOD_END
 from ledgercast.functions.numeric import finite, growth, ratio, signed_log
 from ledgercast.operators.relational import derive, latest_by, over, pick
-from ledgercast.profiles import PUBLICATION_LAG_DAYS, ROLLING_RATIOS, Profile
+from ledgercast.profiles import PUBLICATION_LAG_DAYS, ROLLING_RATIOS, ROWS_PER_YEAR, Profile
 
 COMPANY = ("ticker",)
-ROWS_PER_YEAR = 4
 
 # Trend features, and the column whose trend each one is.
 GROWTH_OF = {
@@ -141,12 +141,12 @@ def rolling_stability(
     return derive(derive(ratios, **counts, **statistics), **guarded).drop(*counts)
 
 
-def point_ratios(statements: DataFrame) -> DataFrame:
+def point_ratios(statements: DataFrame, abs_capex: bool = False) -> DataFrame:
     """All features that need only the period's own row."""
     for step in (
         margins,
         liquidity_leverage,
-        free_cash_flow,
+        partial(free_cash_flow, abs_capex=abs_capex),
         cash_share,
         signed_log_size,
         asset_efficiency,
@@ -163,9 +163,13 @@ def feature_panel(statements: DataFrame, profile: Profile, company: Sequence[str
     Every known feature is declared and Spark prunes those that the profile does not list. A profile may also list
     a column that the caller has added to ``statements``.
     """
-    panel = publication_lag(point_ratios(statements), profile.lag_days)
-    for step in (yoy_growth, yoy_change, rolling_stability):
-        panel = step(panel, company)
+    panel = (
+        statements.transform(point_ratios, profile.abs_capex)
+        .transform(publication_lag, profile.lag_days)
+        .transform(yoy_growth, company, profile.rows_per_year, profile.fill_gaps)
+        .transform(yoy_change, company, profile.rows_per_year)
+        .transform(rolling_stability, company)
+    )
     return pick(panel, *company, PERIOD_END, "asof_date", *profile.statement_features)
 
 

@@ -37,15 +37,20 @@ class ValueBuckets:
     groups: int
 
     @classmethod
-    def fit(cls, frame: DataFrame, column: str, by: Sequence[str], ranges: int | None = None) -> "ValueBuckets":
-        """Choose split points per group. ``by`` names at least one column, and none that holds nulls."""
+    def fit(
+        cls, frame: DataFrame, column: str, by: Sequence[str], max_groups: int | None = None, ranges: int | None = None
+    ) -> "ValueBuckets":
+        """Choose split points per group. ``by`` names at least one column, and none that holds nulls.
+
+        Whether they are broadcast depends on the number of groups, which is counted unless ``max_groups`` bounds it.
+        """
         ranges = ranges or min(max(MIN_RANGES, 2 * parallelism(frame.sparkSession)), MAX_RANGES)
         values = frame.where(f"{quote(column)} IS NOT NULL")
         fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
         sketch = f"array_distinct(percentile_approx({quote(column)}, array({fractions}), {8 * ranges}))"
         # A sketch depends on the order of its input, and every later stage must see the same split points.
         split_points = materialize(summarize(values, by, _splits=sketch))
-        return cls(values, column, tuple(by), split_points, ranges, split_points.count())
+        return cls(values, column, tuple(by), split_points, ranges, max_groups or split_points.count())
 
     def assign(self, frame: DataFrame, name: str = "_bucket") -> DataFrame:
         """Add each row's bucket number, found by a binary search that compiles to straight code."""
@@ -68,13 +73,16 @@ class ValueBuckets:
         )
 
 
-def exact_quantiles(frame: DataFrame, column: str, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
+def exact_quantiles(
+    frame: DataFrame, column: str, levels: Sequence[float], by: Sequence[str], max_groups: int | None = None
+) -> DataFrame:
     """Per group with values: their number (``n_values``) and their ``quantiles``, one for each level.
 
     The quantile at level p of n sorted values interpolates linearly at position p * (n - 1). Only the buckets that
     hold such a position are shuffled. ``frame`` is scanned three times, so it should be stored or materialized.
     """
-    buckets = ValueBuckets.fit(frame.selectExpr(*map(quote, by), f"double({quote(column)}) AS _value"), "_value", by)
+    values = frame.selectExpr(*map(quote, by), f"double({quote(column)}) AS _value")
+    buckets = ValueBuckets.fit(values, "_value", by, max_groups)
     positions = [f"({double_literal(level)} * (_total - 1))" for level in levels]
     needed = " OR ".join(f"(_before - 1 < {position} AND {position} < _before + _size)" for position in positions)
     wanted = buckets.sizes().where(needed).drop("_size")

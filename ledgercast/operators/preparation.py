@@ -75,7 +75,8 @@ def select_features(frame: DataFrame, features: Sequence[str], keep: Sequence[st
 
 def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
     """The exact quantiles of each column that has any value."""
-    quantiles = exact_quantiles(to_long(frame, [], columns, "feature", "value"), "value", levels, ["feature"])
+    values = to_long(frame, [], columns, "feature", "value")
+    quantiles = exact_quantiles(values, "value", levels, ["feature"], len(columns))
     return {row.feature: row.quantiles for row in quantiles.collect()}
 
 

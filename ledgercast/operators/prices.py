@@ -15,18 +15,27 @@ from ledgercast.functions.numeric import finite, growth
 from ledgercast.operators.calendar import TradingCalendar
 from ledgercast.operators.relational import derive, latest_by, over, pick, records, summarize, to_long
 from ledgercast.profiles import LABEL_HORIZON, MOMENTUM_SPANS, VOLATILITY_SPANS, label_name
-from ledgercast.runtime import materialize
+from ledgercast.runtime import concurrently, materialize
 
 PRICE_KEY = ("ticker", "trade_date")
 PRICE_PRECEDENCE = ("downloaded_at", "download_id")
 SESSIONS_PER_BLOCK = 64
 
+# A ticker that is in every download can hold a large share of all quotes. Above this many it counts as crowded.
+CROWDED_QUOTES = 250_000
+MAX_CROWDED_TICKERS = 1_000
+
 
 def usable_quotes(downloads: DataFrame) -> DataFrame:
     """The downloaded values that can be prices. A bad value must never hide an older good one."""
     return downloads.where("adj_close > 0 AND adj_close < double('inf')")
 
 
+def newest_quotes(quotes: DataFrame) -> DataFrame:
+    """Per ticker and date, the quote of the newest download."""
+    return latest_by(quotes, PRICE_KEY, PRICE_PRECEDENCE)
+
+
 def quotes_from_matrix(matrix: DataFrame, date_column: str = "trade_date") -> DataFrame:
     """One download from a table that has a row per date and a column of adjusted closes per ticker."""
     tickers = [column for column in matrix.columns if column != date_column]
@@ -41,15 +50,26 @@ def quotes_from_matrix(matrix: DataFrame, date_column: str = "trade_date") -> Da
 
 @dataclass(frozen=True)
 class Market:
-    """Usable quotes, still with their repeats, and the calendar of the dates on which any ticker has one."""
+    """Usable quotes, still with their repeats, and the calendar of the dates on which any ticker has one.
+
+    ``crowded`` lists the tickers that have too many quotes for one task; ``None`` means that any may.
+    """
 
     quotes: DataFrame
     calendar: TradingCalendar
+    crowded: Sequence[str] | None = None
 
     @classmethod
     def of(cls, downloads: DataFrame) -> "Market":
+        """Find the sessions and the crowded tickers, from two narrow scans."""
         quotes = usable_quotes(downloads)
-        return cls(quotes, TradingCalendar.of(quotes))
+
+        def crowded_tickers() -> list[str] | None:
+            counts = downloads.groupBy("ticker").count().where(f"count > {CROWDED_QUOTES}")
+            found = counts.orderBy("ticker").take(MAX_CROWDED_TICKERS + 1)
+            return [row.ticker for row in found] if len(found) <= MAX_CROWDED_TICKERS else None
+
+        return cls(quotes, *concurrently(downloads.sparkSession, lambda: TradingCalendar.of(quotes), crowded_tickers))
 
     def where(self, condition: Column | str) -> "Market":
         """The same calendar with fewer quotes."""
@@ -61,10 +81,22 @@ class Market:
         return replace(self, quotes=self.quotes.join(wanted, "trade_date", "left_semi"))
 
     def prices(self) -> DataFrame:
-        """One price per ticker and session: that of the newest download."""
-        return latest_by(self.quotes, PRICE_KEY, PRICE_PRECEDENCE).selectExpr(
-            *PRICE_KEY, f"{self.calendar.next_session('trade_date')} AS session_idx", "adj_close"
-        )
+        """One price per ticker and session, that of the newest download, partitioned by ticker and in date order.
+
+        Most quotes are shuffled just once, by ticker. Those of crowded tickers are first reduced to one per session.
+        """
+        by_date = over(["ticker"], ", ".join(["trade_date", *(f"{column} DESC" for column in PRICE_PRECEDENCE)]))
+        marked = derive(self._without_crowds(), _is_newest=f"lag(trade_date) {by_date} IS DISTINCT FROM trade_date")
+        session = self.calendar.next_session("trade_date")
+        return marked.where("_is_newest").selectExpr(*PRICE_KEY, f"{session} AS session_idx", "adj_close")
+
+    def _without_crowds(self) -> DataFrame:
+        if self.crowded is None:
+            return newest_quotes(self.quotes)
+        if not self.crowded:
+            return self.quotes
+        is_crowded = F.col("ticker").isin(*self.crowded)
+        return self.quotes.where(~is_crowded).unionByName(newest_quotes(self.quotes.where(is_crowded)))
 
 
 def session_table(downloads: DataFrame) -> DataFrame:
@@ -82,7 +114,8 @@ def prices_for(rows: DataFrame, market: Market, margin: int = LABEL_HORIZON) ->
     if first is None or not calendar:
         return market.where("false").prices()
     start, end = calendar.sessions[max(first - margin, 0)], calendar.sessions[min(last + margin, final)]
-    return market.where(F.col("trade_date").between(start, end)).prices().join(rows, "ticker", "left_semi")
+    in_range = market.where(F.col("trade_date").between(start, end))
+    return in_range.prices().join(rows.select("ticker").distinct(), "ticker", "left_semi")
 
 
 def asof_next_session(rows: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -100,8 +133,7 @@ def with_offset_prices(rows: DataFrame, market: Market, offsets: Mapping[str, in
     """
     anchored = derive(rows, _anchor=market.calendar.next_session("asof_date"))
     dates = ", ".join(market.calendar.date_of(f"_anchor + {offset:d}") for offset in offsets.values())
-    wanted = market.on(anchored.selectExpr(f"explode(array({dates})) AS trade_date"))
-    closes = summarize(wanted.prices(), ["ticker"], _closes=_map_of("session_idx", "adj_close"))
+    closes = _closes_by_ticker(market.on(anchored.selectExpr(f"explode(array({dates})) AS trade_date")))
     lookups = {name: f"_closes[_anchor + {offset:d}]" for name, offset in offsets.items()}
     return pick(derive(anchored.join(closes, "ticker", "left"), **lookups), *rows.columns, *offsets)
 
@@ -120,7 +152,7 @@ def daily_returns(market: Market) -> DataFrame:
 
     A session without a price is ``filled`` with the last one and returns 0; the next price takes the whole move.
     """
-    by_session = over(["ticker"], "session_idx")
+    by_session = over(["ticker"], "trade_date")
     spans = derive(
         market.prices(),
         previous=f"lag(adj_close) {by_session}",
@@ -225,14 +257,18 @@ def known_at_month_ends(panel: DataFrame, market: Market) -> DataFrame:
     starts = derive(panel, _from=months.next_session("asof_date"))
     spans = derive(starts, _until=f"coalesce(lead(_from) {over(['ticker'], 'asof_date')}, {len(months)})")
     current = spans.selectExpr("*", "explode(IF(_from < _until, sequence(_from, _until - 1), NULL)) AS _month")
-    known = derive(current, trade_date=months.date_of("_month"))
-    closes = market.where(f"{months.date_of(months.next_session('trade_date'))} = trade_date").prices()
-    return known.join(closes, list(PRICE_KEY)).selectExpr(
-        "trade_date AS month_end",
+    closes = _closes_by_ticker(market.where(f"{months.date_of(months.next_session('trade_date'))} = trade_date"))
+    known = derive(current, month_end=months.date_of("_month")).join(closes, "ticker")
+    return known.selectExpr(
+        "month_end",
         *map(quote, panel.columns),
-        "datediff(trade_date, asof_date) AS age_days",
-        "adj_close",
-    )
+        "datediff(month_end, asof_date) AS age_days",
+        f"_closes[{market.calendar.next_session('month_end')}] AS adj_close",
+    ).where("adj_close IS NOT NULL")
+
+
+def _closes_by_ticker(market: Market) -> DataFrame:
+    return summarize(market.prices(), ["ticker"], _closes=_map_of("session_idx", "adj_close"))
 
 
 def _map_of(key: str, value: str) -> str:

@@ -14,7 +14,7 @@ from ledgercast.operators.prices import Market, with_market_columns
 from ledgercast.operators.reports import unnest_reports
 from ledgercast.operators.statements import merge_statements
 from ledgercast.profiles import MOMENTUM_SPANS, VOLATILITY_SPANS, Profile
-from ledgercast.runtime import materialize
+from ledgercast.runtime import concurrently, materialize
 from ledgercast.sources.csv_files import ReportFolder
 from ledgercast.sources.workspace import Workspace
 
@@ -89,10 +89,14 @@ def backfill_datasets(
 
 
 def write_dataset_reports(reports: ReportFolder, dataset: DataFrame, profile: Profile, period: str) -> None:
-    reports.write("dataset_summary", diagnostics.dataset_summary(dataset, period, profile.horizon))
-    reports.write("label_distribution", diagnostics.label_distribution(dataset, profile.label))
-    reports.write("missing_rates", diagnostics.missing_rates(dataset, profile.label))
-    reports.write("spearman_screen", diagnostics.spearman_screen(dataset, profile.label))
+    """Write the four reports by which a dataset is checked before anything is trained on it."""
+    concurrently(
+        dataset.sparkSession,
+        lambda: reports.write("dataset_summary", diagnostics.dataset_summary(dataset, period, profile.horizon)),
+        lambda: reports.write("label_distribution", diagnostics.label_distribution(dataset, profile.label)),
+        lambda: reports.write("missing_rates", diagnostics.missing_rates(dataset, profile.label)),
+        lambda: reports.write("spearman_screen", diagnostics.spearman_screen(dataset, profile.label)),
+    )
 
 
 def _require_prices(market: Market) -> None:

@@ -1,10 +1,13 @@
 """The two modelling recipes: which features a dataset holds and how its models are trained."""
 
+import math
 from dataclasses import dataclass
 
 from ledgercast.errors import ConfigurationError
+from ledgercast.functions.names import level_percent
 
 PUBLICATION_LAG_DAYS = 45
+ROWS_PER_YEAR = 4
 SESSIONS_PER_MONTH = 21
 LABEL_HORIZON = 252
 LABEL = "y_12m"
@@ -133,7 +136,8 @@ class Profile:
     """A recipe from statements to forecasts. Derive variants with :func:`dataclasses.replace`.
 
     ``refit_rounds`` is how long the saved models train on all rows; ``None`` means as long as was best on the
-    validation rows. ``full_reports`` adds the dataset, coverage and importance reports to a job's output.
+    validation rows. ``full_reports`` adds the dataset, coverage and importance reports to a job's output. The last
+    three fields are options of the feature operators; set ``rows_per_year`` to 1 for one-year trends in annual data.
     """
 
     name: str
@@ -149,6 +153,15 @@ class Profile:
     levels: tuple[float, ...] = LEVELS
     horizon: int = LABEL_HORIZON
     lag_days: int = PUBLICATION_LAG_DAYS
+    rows_per_year: int = ROWS_PER_YEAR
+    fill_gaps: bool = True
+    abs_capex: bool = False
+
+    def __post_init__(self) -> None:
+        percents = [level_percent(level) for level in self.levels]
+        whole = all(0 < level < 1 and math.isclose(level_percent(level), 100 * level) for level in self.levels)
+        if not (percents and whole and percents == sorted(set(percents))):
+            raise ConfigurationError("levels must be whole percents between 0.01 and 0.99, in ascending order")
 
     @property
     def features(self) -> tuple[str, ...]:

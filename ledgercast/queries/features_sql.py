@@ -78,6 +78,7 @@ FEATURES_FULL = _of_feed("asof_date", *FULL_STATEMENT_FEATURES)
 
 
 def newest_rows(panel: str) -> str:
+    """Each ticker's row with the greatest ``asof_date``."""
     return f"SELECT * FROM ({panel}) QUALIFY asof_date = max(asof_date) OVER (PARTITION BY ticker)"
 
 

@@ -4,12 +4,13 @@ from ledgercast.queries.prices_sql import with_lookups
 
 # The five quantile columns, from a list called ``raw``.
 SORTED_QUANTILES = ", ".join(
-    f"list_sort(raw, 'ASC', 'NULLS LAST')[{place}] AS q{percent}" for place, percent in enumerate((5, 25, 50, 75, 95), 1)
+    f"list_sort(raw, 'ASC', 'NULLS LAST')[{place}] AS q{level}" for place, level in enumerate((5, 25, 50, 75, 95), 1)
 )
 BANDS = "q75 - q25 AS iqr_width, q95 - q5 AS p90_width, q50 AS median"
 
 
 def width_flag(width: str, window: str) -> str:
+    """A band width judged against the median of its window."""
     return f"""CASE WHEN {width} IS NULL THEN 'unknown'
                     WHEN {width} <= 0.5 * median({width}) OVER ({window}) THEN 'narrow'
                     WHEN {width} >= 1.5 * median({width}) OVER ({window}) THEN 'wide' ELSE 'normal' END"""

@@ -8,8 +8,9 @@ from ledgercast.model.bundle import load_bundles
 from ledgercast.operators.forecasts import QUANTILES, uncertainty_flags
 from ledgercast.operators.preparation import distinct_requests
 from ledgercast.plans import forecasting
-from ledgercast.profiles import BASIC, FULL, LEVELS
+from ledgercast.profiles import BASIC, FULL, LEVELS, Profile
 from ledgercast.queries.inputs import Inputs
+from ledgercast.runtime import materialize
 
 
 def predict_latest_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,19 @@ def predict_latest_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.publish_forecasts(inputs.report_folder, forecasts)
 
 
+def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both profiles' forecasts of each company from the same feature rows, told apart by ``profile_name``."""
+    inputs = Inputs(spark, data_dir)
+    snapshot, market = inputs.snapshot, inputs.market_if_any()
+    rows = materialize(forecasting.latest_features(inputs.latest_envelopes(), snapshot, FULL, market=market))
+
+    def forecasts(profile: Profile) -> DataFrame:
+        scored = forecasting.forecast(rows, inputs.bundle(profile, snapshot), profile.levels)
+        return scored.selectExpr(f"'{profile.name}' AS profile_name", "*")
+
+    return forecasts(BASIC).unionByName(forecasts(FULL))
+
+
 def forecast_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest basic forecasts, each marked narrow, normal or wide against all the others."""
     forecasts = predict_latest_basic(spark, data_dir).select("ticker", "asof_date", *QUANTILES, "p90_width")

@@ -16,6 +16,7 @@ NODES = "SELECT tree_id, model_id, quantile_pct, tree_no, unnest(nodes, recursiv
 
 
 def newest_model(profile: Profile) -> str:
+    """The id of the profile's model with the greatest snapshot name."""
     return f"SELECT arg_max(model_id, snapshot_name) FROM model_bundles WHERE profile_name = '{profile.name}'"
 
 
@@ -63,6 +64,10 @@ FROM ({_scored(newest_rows(SNAPSHOT_FEATURES_BASIC), "ticker, asof_date", BASIC,
 PREDICT_LATEST_FULL = f"""
 SELECT *, {BANDS} FROM ({_scored(_LATEST_FULL, "ticker, asof_date", FULL, _snapshot_model(FULL))})"""
 
+PREDICT_LATEST = f"""
+SELECT 'basic' AS profile_name, * FROM ({PREDICT_LATEST_BASIC})
+UNION ALL SELECT 'full', * FROM ({PREDICT_LATEST_FULL})"""
+
 FORECAST_UNCERTAINTY = f"""
 SELECT * EXCLUDE (iqr_width, median), {width_flag("p90_width", "")} AS uncertainty FROM ({PREDICT_LATEST_BASIC})"""
 

@@ -1,6 +1,7 @@
 """Queries that train, save and inspect models."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ from ledgercast.plans import datasets, training
 from ledgercast.plans.refresh import refresh
 from ledgercast.profiles import BASIC, FULL, LABEL, BoostingSettings, Profile
 from ledgercast.queries.inputs import Inputs
-from ledgercast.runtime import materialize
+from ledgercast.runtime import concurrently, materialize
+from ledgercast.sources.model_store import ModelStore
 
 # Models fitted on the statement feed belong to no ingestion run and are saved under this name.
 FEED_SNAPSHOT = "feed"
@@ -44,9 +46,9 @@ def _build_and_train(inputs: Inputs, profile: Profile) -> training.TrainingRun:
     return training.train(inputs.workspace, inputs.snapshot, profile)
 
 
-def _save_and_load(inputs: Inputs, bundle: ModelBundle) -> ModelBundle:
-    inputs.workspace.models.save(bundle)
-    return inputs.workspace.models.load(bundle.profile_name, bundle.snapshot_name)
+def _save_and_load(store: ModelStore, bundle: ModelBundle) -> ModelBundle:
+    store.save(bundle)
+    return store.load(bundle.profile_name, bundle.snapshot_name)
 
 
 def quantile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,8 @@ def fit_quantile_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit basic models on all labelled periods of the feed; return the unsorted fitted values of the saved trees."""
     inputs = Inputs(spark, data_dir)
     dataset = materialize(usable_rows(inputs.feed_panel(BASIC)))
-    bundle = _save_and_load(inputs, training.fit_bundle(dataset, BASIC, FEED_SNAPSHOT, BASIC.refit_rounds))
+    fitted = training.fit_bundle(dataset, BASIC, FEED_SNAPSHOT, BASIC.refit_rounds)
+    bundle = _save_and_load(inputs.workspace.models, fitted)
     return score_quantiles(dataset, bundle, ordered=False).select(*PERIOD_KEY, LABEL, *QUANTILES)
 
 
@@ -89,7 +92,8 @@ def train_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     statements = derive(inputs.feed_statements(), ROE=ratio("netIncome", "totalShareholderEquity"))
     panel = materialize(datasets.labelled_panel(statements, inputs.market, HALF_YEAR))
-    bundle = _save_and_load(inputs, training.fit_bundle(panel, HALF_YEAR, FEED_SNAPSHOT, SMALL_TREE_ROUNDS))
+    fitted = training.fit_bundle(panel, HALF_YEAR, FEED_SNAPSHOT, SMALL_TREE_ROUNDS)
+    bundle = _save_and_load(inputs.workspace.models, fitted)
     columns = quantile_columns(bundle.quantiles)
     return score_quantiles(panel, bundle, bundle.quantiles).select(*PERIOD_KEY, "ROE", HALF_YEAR.label, *columns)
 
@@ -124,7 +128,8 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every model from the catalog tables into a model store, and list the levels that load from there."""
     inputs = Inputs(spark, data_dir)
-    loaded = [_save_and_load(inputs, bundle) for bundle in load_bundles(*inputs.model_tables())]
+    store, bundles = inputs.workspace.models, load_bundles(*inputs.model_tables())
+    loaded = concurrently(spark, *(partial(_save_and_load, store, bundle) for bundle in bundles))
     return describe_bundles(bundle_table(spark, loaded), tree_table(spark, loaded))
 
 

@@ -2,12 +2,14 @@
 
 import pickle
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ledgercast.errors import ConfigurationError, SizeLimitError
 T = TypeVar("T")
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+MAX_CONCURRENT_JOBS = 4
 
 # Results never depend on these; they only save work.
 RECOMMENDED_SETTINGS = {
@@ -32,6 +35,8 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
@@ -46,10 +51,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgercast-"))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgercast-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -82,6 +88,13 @@ def shared_value(spark: SparkSession, value: T, max_bytes: int) -> Iterator[Call
         broadcast.destroy()
 
 
+def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent chains of Spark actions side by side, so that the small stages of one leave no cores idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the session is sized for, even while dynamic allocation holds few executors."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,9 +1,11 @@
 """The envelope store: the raw folder's content as a Parquet table that ingestion can upsert into."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import ENVELOPE_KEY
-from ledgercast.functions.documents import redact_json_text
+from ledgercast.functions.documents import ERROR_KEYS, redact_json_text
 from ledgercast.operators.envelopes import describe_envelopes, wrap_responses
 from ledgercast.sources.keyed_table import KeyedTable
 
@@ -17,8 +19,8 @@ class EnvelopeStore:
     to fetch next then reads a few narrow columns and parses nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, error_keys: Sequence[str] = ERROR_KEYS) -> None:
+        self.spark, self.error_keys = spark, error_keys
         self.table = KeyedTable(spark, root, ENVELOPE_KEY)
 
     def read(self) -> DataFrame:
@@ -30,12 +32,15 @@ class EnvelopeStore:
     def import_envelopes(self, envelopes: DataFrame) -> None:
         """Take over envelopes from a raw folder, corrupt ones included."""
         text = f"{redact_json_text('file_text')} AS file_text"
-        self.table.upsert(describe_envelopes(envelopes.selectExpr(*ENVELOPE_KEY, "bigint(NULL) AS attempt_id", text)))
+        self._upsert(envelopes.selectExpr(*ENVELOPE_KEY, "bigint(NULL) AS attempt_id", text))
 
     def land(self, answers: DataFrame, fetched_at: str) -> None:
         """Store provider answers, failures included, in place of whatever their keys held."""
-        self.table.upsert(describe_envelopes(wrap_responses(answers, fetched_at)))
+        self._upsert(wrap_responses(answers, fetched_at))
 
     def as_files(self) -> DataFrame:
         """The store as a table of raw files, ready to be written as a folder."""
         return self.read().selectExpr(f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json' AS file_path", "file_text")
+
+    def _upsert(self, envelopes: DataFrame) -> None:
+        self.table.upsert(describe_envelopes(envelopes, self.error_keys))

@@ -33,6 +33,10 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

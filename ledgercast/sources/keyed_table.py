@@ -9,15 +9,18 @@ from ledgercast.errors import MissingInputError
 from ledgercast.operators.relational import derive, latest_by, pick
 from ledgercast.sources.versions import Version, VersionedFolder
 
-# After this many sets of changes, they are folded into a new base so that reads stay cheap.
+# This many sets of changes are merged into one, so that reads stay cheap. The base is rewritten along with them only
+# if they have reached the given share of its size.
 MAX_CHANGE_SETS = 32
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """A table with one row per ``key``. An upsert costs as much as its changes, however large the table is.
 
     The row written last wins. With ``precedence``, the row that is greatest in those columns wins whenever it was
-    written, so that upserts may be repeated and reordered freely.
+    written, so that upserts may be repeated and reordered freely. Each commit lists the earlier versions that it
+    ``builds_on``, starting with the base; all others are superseded.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], precedence: Sequence[str] = ()) -> None:
@@ -29,7 +32,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole table."""
-        self._write(derive(rows, _withdrawn="false"), base=True)
+        self._write(derive(rows, _withdrawn="false"), builds_on=[])
 
     def upsert(self, rows: DataFrame, within: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, which have distinct keys.
@@ -40,43 +43,53 @@ class KeyedTable:
         if within is not None:
             revisited = pick(within.select(*self.key).join(changes, self.key, "left"), *changes.columns)
             changes = derive(revisited, _withdrawn="_withdrawn IS NULL")
-        n_live = len(self._live_versions())
-        self._write(changes, base=n_live == 0)
-        if n_live >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+        previous = self.versions.latest()
+        head = self._write(changes, builds_on=_parts(previous) if previous else [])
+        if len(_parts(head)) > MAX_CHANGE_SETS:
+            self._compact(head)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, which has some of the key columns, just those that match one of its rows."""
-        live = self._live_versions()
-        if not live:
+        head = self.versions.latest()
+        if head is None:
             raise MissingInputError(f"no table has been written to {self.versions.root.path}")
-        schema = StructType.fromJson(live[0].note["schema"])
 
-        def scan(versions: Sequence[Version]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+        def scan(*numbers: int) -> DataFrame:
+            rows = self._scan(head, numbers)
+            return rows if only is None else pick(rows.join(only, only.columns, "left_semi"), *rows.columns)
 
-        *change_sets, base = live
+        base, *change_sets = _parts(head)
         if not change_sets:
-            current = scan([base])
+            current = scan(base)
         elif self.precedence:
-            current = latest_by(scan(live), self.key, [*self.precedence, "_version"])
+            current = self._winners(scan(base, *change_sets))
+        else:
+            changes = scan(*change_sets)
+            untouched = scan(base).join(changes.select(*self.key), self.key, "left_anti")
+            current = self._winners(changes).unionByName(untouched)
+        return current.where("NOT _withdrawn").drop("_version", "_withdrawn")
+
+    def _compact(self, head: Version) -> None:
+        base, *change_sets = _parts(head)
+        base_size, *change_sizes = (self.versions.location(number).size() for number in _parts(head))
+        if sum(change_sizes) >= REWRITE_SHARE * base_size:
+            self.replace(self.read())
         else:
-            changes = scan(change_sets)
-            untouched = scan([base]).join(changes.select(*self.key), self.key, "left_anti")
-            current = untouched.unionByName(latest_by(changes, self.key, ["_version"]))
-        return pick(current.where("NOT _withdrawn"), *schema.names).drop("_version", "_withdrawn")
+            self._write(self._winners(self._scan(head, change_sets)), builds_on=[base])
 
-    def _write(self, rows: DataFrame, base: bool) -> None:
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_by(rows, self.key, [*self.precedence, "_version"])
+
+    def _scan(self, head: Version, numbers: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(head.note["schema"]))
+        return reader.parquet(*(self.versions.location(number).path for number in numbers))
+
+    def _write(self, rows: DataFrame, builds_on: list[int]) -> Version:
         schema = derive(rows, _version="0").schema
-        with self.versions.new_version(base=base, schema=schema.jsonValue()) as version:
+        with self.versions.new_version(builds_on=builds_on, schema=schema.jsonValue()) as version:
             derive(rows, _version=str(version.number)).write.parquet(version.path)
+        return version
+
 
-    def _live_versions(self) -> list[Version]:
-        """The newest base and the changes since, newest first."""
-        live = []
-        for version in self.versions.history():
-            live.append(version)
-            if version.note["base"]:
-                break
-        return live
+def _parts(head: Version) -> list[int]:
+    return [*head.note["builds_on"], head.number]

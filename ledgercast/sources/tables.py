@@ -30,6 +30,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder of input tables keeps the table ``name``."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 

@@ -38,7 +38,7 @@ class VersionedFolder:
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
         for number in self._numbers():
-            location = self._location(number)
+            location = self.location(number)
             commit = location / COMMIT_FILE
             if commit.exists():
                 yield Version(number, location, json.loads(commit.read_text()))
@@ -50,7 +50,7 @@ class VersionedFolder:
     def new_version(self, **note) -> Iterator[Version]:
         """A fresh folder to write to, committed with ``note`` if the block ends without an error."""
         number = max(self._numbers(), default=0) + 1
-        version = Version(number, self._location(number), note)
+        version = Version(number, self.location(number), note)
         yield version
         (version.location / COMMIT_FILE).write_text(json.dumps(note))
 
@@ -59,8 +59,8 @@ class VersionedFolder:
         with self.new_version(**note):
             pass
 
+    def location(self, number: int) -> Location:
+        return self.root / f"v{number:06d}"
+
     def _numbers(self) -> list[int]:
         return sorted((int(name[1:]) for name in self.root.folders() if re.fullmatch("v[0-9]+", name)), reverse=True)
-
-    def _location(self, number: int) -> Location:
-        return self.root / f"v{number:06d}"

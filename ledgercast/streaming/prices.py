@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame
 
 from ledgercast.domain import IDENTIFIERS, PERIOD_KEY
 from ledgercast.operators.calendar import TradingCalendar
-from ledgercast.operators.prices import PRICE_KEY, PRICE_PRECEDENCE, Market, forward_returns, usable_quotes
-from ledgercast.operators.relational import derive, latest_by
+from ledgercast.operators.prices import (
+    PRICE_KEY,
+    PRICE_PRECEDENCE,
+    Market,
+    forward_returns,
+    newest_quotes,
+    usable_quotes,
+)
+from ledgercast.operators.relational import derive
 from ledgercast.profiles import LABEL_HORIZON, label_name
 from ledgercast.runtime import materialize
 from ledgercast.sources.keyed_table import KeyedTable
@@ -24,7 +31,7 @@ def upsert_prices(downloads: DataFrame, folder: str) -> StreamJob:
     prices = _price_table(downloads, folder)
 
     def apply(quotes: DataFrame) -> None:
-        prices.upsert(latest_by(quotes, PRICE_KEY, PRICE_PRECEDENCE))
+        prices.upsert(newest_quotes(quotes))
 
     return StreamJob.upserting(usable_quotes(downloads), folder, apply, prices.read)
 
@@ -45,7 +52,7 @@ def mature_labels(downloads: DataFrame, reports: DataFrame, folder: str, horizon
         return f"array({calendar.date_of(anchor)}, {calendar.date_of(f'{anchor} + {horizon:d}')})"
 
     def apply(quotes: DataFrame) -> None:
-        arrived = materialize(latest_by(quotes, PRICE_KEY, PRICE_PRECEDENCE))
+        arrived = materialize(newest_quotes(quotes))
         prices.upsert(arrived)
         recorded = calendars.latest()
         before = TradingCalendar(tuple(map(date.fromisoformat, recorded.note["sessions"] if recorded else ())))
@@ -56,7 +63,7 @@ def mature_labels(downloads: DataFrame, reports: DataFrame, folder: str, horizon
         repriced = dated.selectExpr("*", "explode(dates) AS trade_date").join(arrived, list(PRICE_KEY), "left_semi")
         affected = materialize(moved.unionByName(repriced.drop("trade_date")).distinct())
         windows = affected.selectExpr(*IDENTIFIERS, "dates[0] AS start_date", "dates[1] AS end_date")
-        labelled = forward_returns(windows, Market(prices.read(), calendar), [horizon])
+        labelled = forward_returns(windows, Market(prices.read(), calendar, crowded=()), [horizon])
         labels.upsert(labelled.dropna(subset=[label_name(horizon)]), within=affected)
         # Recorded last: if the batch is repeated after a crash, it still sees which dates it moves.
         if calendar != before:

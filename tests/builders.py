@@ -21,9 +21,10 @@ NOON = datetime(2024, 6, 1, 12, tzinfo=UTC)
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
-    """Rows given as tuples, or as dicts that may leave columns null."""
+    """Rows given as tuples or dicts. Columns that a row leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -51,7 +52,7 @@ def statements(spark, ticker: str = "AAA", **series) -> DataFrame:
     """One company's merged statements for consecutive quarters, with a list of values per given measure."""
     schema = "ticker STRING, fiscalDateEnding DATE, " + ", ".join(f"{measure} DOUBLE" for measure in MEASURES)
     periods = enumerate(zip(*series.values()))
-    rows = [{"ticker": ticker, "fiscalDateEnding": quarter_end(n), **dict(zip(series, values))} for n, values in periods]
+    rows = [{"ticker": ticker, "fiscalDateEnding": quarter_end(n), **dict(zip(series, row))} for n, row in periods]
     return frame(spark, schema, rows)
 
 

@@ -1,17 +1,21 @@
 """Helpers that several test modules share."""
 
+import importlib
 import inspect
 import math
+from functools import cache
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 
+AREAS = ("ingestion", "statements", "features", "prices", "datasets", "training", "scoring", "forecasts", "streams")
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``folder``."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(folder).glob("*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
@@ -23,6 +27,18 @@ def queries_in(module: ModuleType) -> dict:
     return {name: f for name, f in functions if f.__module__ == module.__name__ and not name.startswith("_")}
 
 
+@cache
+def stated_queries() -> dict:
+    """By name, each query that has a SQL statement, and that statement."""
+    stated = {}
+    for area in AREAS:
+        statements = importlib.import_module(f"ledgercast.queries.{area}_sql")
+        for name, query in queries_in(importlib.import_module(f"ledgercast.queries.{area}")).items():
+            if hasattr(statements, name.upper()):
+                stated[name] = query, getattr(statements, name.upper())
+    return stated
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding."""
     actual, expected = _normalized(actual), _normalized(expected)

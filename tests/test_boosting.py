@@ -33,7 +33,8 @@ def sample(n_rows, seed):
 
 
 def as_dataset(spark, columns, labels):
-    schema = "ticker STRING, fiscalDateEnding DATE, asof_date DATE, trend DOUBLE, risky DOUBLE, noise DOUBLE, y_12m DOUBLE"
+    numbers = ", ".join(f"{name} DOUBLE" for name in [*FEATURES, "y_12m"])
+    schema = f"ticker STRING, fiscalDateEnding DATE, asof_date DATE, {numbers}"
     dates = [date(2001, 1, 1) + timedelta(days=n) for n in range(len(labels))]
     return frame(spark, schema, [("A", day, day, *values) for day, *values in zip(dates, *columns, labels)])
 
@@ -185,3 +186,9 @@ def test_walking_forward_never_looks_at_later_labels(spark):
 def test_impossible_settings_are_refused(option):
     with pytest.raises(ConfigurationError):
         BoostingSettings(**option)
+
+
+@pytest.mark.parametrize("levels", [(), (0.5, 0.25), (0.5, 0.5), (0.025,), (1.0,)])
+def test_levels_that_could_not_be_told_apart_by_name_are_refused(levels):
+    with pytest.raises(ConfigurationError):
+        replace(BASIC, levels=levels)

@@ -114,7 +114,7 @@ def test_the_overview_is_the_first_non_empty_object(spark):
 
 def test_a_raw_folder_reads_back_as_written_including_empty_files(spark, tmp_path):
     root = tmp_path / "raw 100%"
-    files = {"trial run/É # X/ratios.json": envelope({"Name": "é"}), "snapshot/1/_A/ratios.json": "", "1/B/x.json": "\r"}
+    files = {"trial run/É # X/ratios.json": envelope(["é"]), "snapshot/1/_A/ratios.json": "", "1/B/x.json": "\r"}
     assert write_raw_folder(raw_files(spark, files), root) == 3
     (root / "1/B/ratios.json").write_bytes(b'{"a": "\xff"}')
     assert dict(rows_of(read_raw_folder(spark, root), "file_path", "file_text")) == files | {"1/B/ratios.json": ""}

@@ -71,3 +71,10 @@ def test_the_latest_row_can_be_limited_to_what_was_public(spark):
     panel = features.feature_panel(derive(statements(spark, netIncome=[1.0, 2.0]), doubled="2 * netIncome"), profile)
     assert rows_of(features.latest_per_ticker(panel), "asof_date", "doubled") == [(date(2015, 8, 14), 4.0)]
     assert rows_of(features.latest_per_ticker(panel, known_by=date(2015, 8, 13)), "doubled") == [(2.0,)]
+
+
+def test_a_profile_passes_its_options_to_the_operators(spark):
+    rows = statements(spark, totalRevenue=[1.0, 3.0, None], operatingCashflow=[5.0] * 3, capitalExpenditures=[-1.0] * 3)
+    panel = features.feature_panel(rows, replace(BASIC, rows_per_year=1, fill_gaps=False, abs_capex=True))
+    assert series(panel, "revYoY") == [None, 2.0, None]
+    assert series(panel, "freeCashFlow") == [4.0] * 3

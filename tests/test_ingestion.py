@@ -9,6 +9,7 @@ from ledgercast.operators.envelopes import find_envelopes
 from ledgercast.operators.requests import provider_fallback
 from ledgercast.plans import ingestion
 from ledgercast.sources.ticker_file import load_tickers
+from ledgercast.sources.workspace import Workspace
 from tests.builders import MADE_UP_KEY, REDACTED_URL, SNAPSHOT, attempt, envelope, frame, raw_files, rows_of
 
 PRIMARY, FALLBACK = "FMP", "ALPHA_VANTAGE"
@@ -111,3 +112,13 @@ def test_a_stopped_run_resumes_and_overwriting_replaces_valid_envelopes(spark, w
     assert rows_of(workspace.envelopes.read(), "status_code") == [(520,)] * 6
     with pytest.raises(IngestionFailedError):
         forced.raise_if_failed()
+
+
+def test_further_error_keys_make_quota_notices_count_as_errors(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path, error_keys=["error", "Error Message", "Information"])
+    notices = [
+        attempt(1, "A", PRIMARY, 200, '{"error message": 1}'),
+        attempt(2, "A", FALLBACK, 200, '{"Information": 1}'),
+    ]
+    assert ingestion.ingest_attempted(workspace, frame(spark, "provider_attempts", notices)).failed
+    assert rows_of(workspace.envelopes.read(), "provider", "is_valid") == [(FALLBACK, False)]

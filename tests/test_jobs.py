@@ -80,8 +80,8 @@ def test_a_refresh_carries_on_after_its_last_finished_stage(inputs, workspace, m
         raise InterruptedError
 
     def run(**options):
-        attempts, tickers = inputs.table("provider_attempts"), inputs.ticker_options
-        return rows_of(refresh(workspace, attempts, inputs.market, inputs.snapshot, profile=SMALL, **tickers, **options))
+        attempts, options = inputs.table("provider_attempts"), inputs.ticker_options | options
+        return rows_of(refresh(workspace, attempts, inputs.market, inputs.snapshot, profile=SMALL, **options))
 
     def other_snapshots():
         return rows_of(workspace.envelopes.read().where(f"snapshot_name != '{inputs.snapshot}'"))

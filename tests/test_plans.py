@@ -68,7 +68,15 @@ def test_the_panel_scans_prices_once_and_joins_them_where_they_are(plan_of):
     plan = plan_of(datasets.labelled_panel)
     assert plan.count("price_downloads") == 1
     assert "GreaterThan(adj_close,0.0)" in plan
-    assert set(shuffle_keys(plan)) == {"ticker", "ticker, trade_date", "ticker, endpoint, fiscalDateEnding"}
+    assert set(shuffle_keys(plan)) == {"ticker", "ticker, endpoint, fiscalDateEnding"}
+
+
+def test_crowded_tickers_are_reduced_inside_the_tasks_before_any_shuffle(plan_of, monkeypatch):
+    assert shuffle_keys(plan_of(prices.daily_returns)) == ["ticker"]
+    monkeypatch.setattr("ledgercast.operators.prices.CROWDED_QUOTES", 100)
+    plan = plan_of(prices.daily_returns)
+    assert shuffle_keys(plan) == ["ticker", "ticker, trade_date"]
+    assert re.search(r"WindowGroupLimit .*downloaded_at.*Partial", plan)
 
 
 def test_rows_cross_into_python_once_for_all_models(plan_of):

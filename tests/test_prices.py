@@ -20,11 +20,15 @@ def dated(spark, rows):
     return frame(spark, "ticker STRING, asof_date DATE", rows)
 
 
-def test_the_newest_usable_quote_is_the_price(spark):
+@pytest.mark.parametrize(("limit", "listed", "crowded"), [(99, 9, []), (2, 9, ["A"]), (0, 1, None)])
+def test_the_newest_usable_quote_is_the_price(spark, monkeypatch, limit, listed, crowded):
+    monkeypatch.setattr(prices, "CROWDED_QUOTES", limit)
+    monkeypatch.setattr(prices, "MAX_CROWDED_TICKERS", listed)
     quotes = [quote("A", 0, 1.0, 9, hour=0), quote("A", 0, 2.0, 2, hour=1), quote("A", 0, 3.0, 3, hour=1)]
     for download_id, bad in enumerate([None, float("nan"), float("inf"), 0.0, -1.0], 10):
         quotes += [quote("A", 0, bad, download_id, hour=2), quote("A", 1, bad, download_id, hour=2)]
     market = market_of(spark, quotes * 2 + [quote("B", 2, 5.0)])
+    assert market.crowded == crowded
     assert rows_of(market.prices()) == [("A", day(0), 0, 3.0), ("B", day(2), 1, 5.0)]
 
 

@@ -88,7 +88,7 @@ def test_loading_checks_that_a_model_exists_and_is_small_enough(spark, data_root
 
 def explained_by_brute_force(tables, sql) -> dict:
     """The contributions of the newest basic median model, by ticker and period end of the rows that ``sql`` gives."""
-    basic = [row for row in pq.read_table(tables / "model_bundles.parquet").to_pylist() if row["profile_name"] == "basic"]
+    basic = pq.read_table(tables / "model_bundles.parquet", filters=[("profile_name", "=", "basic")]).to_pylist()
     model = max(basic, key=lambda row: row["snapshot_name"])
     own = [("model_id", "=", model["model_id"]), ("quantile_pct", "=", 50)]
     trees = pq.read_table(tables / "model_trees.parquet", filters=own)["nodes"].to_pylist()

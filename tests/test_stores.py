@@ -19,7 +19,9 @@ def pairs(spark, *rows):
     return frame(spark, "k STRING, v INT", rows)
 
 
-def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rewrite_share", "kept_versions"), [(0.25, []), (100, [1])])
+def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkeypatch, rewrite_share, kept_versions):
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
     monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 3)
     table = KeyedTable(spark, tmp_path, ["k"])
     with pytest.raises(MissingInputError):
@@ -32,7 +34,7 @@ def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkey
     assert rows_of(table.read(only=pairs(spark, ("b", 0), ("c", 0)).select("k"))) == [("b", 3)]
 
     table.upsert(pairs(spark, ("c", 4)))
-    assert table.versions.latest().note["base"]
+    assert table.versions.latest().note["builds_on"] == kept_versions
     assert rows_of(table.read()) == [("a", None), ("b", 3), ("c", 4)]
     assert rows_of(first) == [("a", 1), ("b", 1), ("c", 1)]
 

@@ -72,6 +72,16 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     assert sorted(sizes) == [2, 4, 4]
 
 
+def test_a_stream_can_keep_running(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = prices.upsert_prices(watch_folder(spark, tmp_path / "landing", SCHEMAS["price_downloads"], 9), str(tmp_path))
+    running = job.follow("100 milliseconds")
+    frame(spark, "price_downloads", [quote("A", 0, 2.0)]).write.parquet(str(tmp_path / "landing"), mode="append")
+    running.processAllAvailable()
+    running.stop()
+    assert rows_of(job.read(), "adj_close") == [(2.0,)]
+
+
 def test_an_envelope_moves_between_providers_as_attempts_arrive(stream, monkeypatch):
     deliver = stream("provider_attempts", ingestion.land_envelopes)
     columns = "provider", "attempt_id", "request_url"
