@@ -3,26 +3,41 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from ledgercast.errors import LedgercastError, MissingInputError
 from ledgercast.model import explain as explanations
+from ledgercast.model.bundle import ModelBundle
 from ledgercast.model.scoring import score_scenarios
 from ledgercast.operators.envelopes import find_envelopes, latest_snapshot
 from ledgercast.operators.prices import Market
 from ledgercast.operators.reports import unnest_reports
 from ledgercast.plans import datasets, forecasting, ingestion, training
 from ledgercast.plans import refresh as refreshing
-from ledgercast.profiles import PROFILES
+from ledgercast.profiles import LABEL_HORIZON, LEVELS, PROFILES
 from ledgercast.runtime import build_session, materialize
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
-from ledgercast.sources.tables import read_table
+from ledgercast.sources.tables import SCHEMAS, read_table
 from ledgercast.sources.workspace import Workspace
+from ledgercast.streaming.ingestion import land_envelopes, watch_provider_health
+from ledgercast.streaming.job import watch_folder
+from ledgercast.streaming.prices import upsert_prices
+from ledgercast.streaming.statements import track_latest_growth, upsert_statements
 
 logger = logging.getLogger(__name__)
 
+# The streams that need nothing but their input, by the table they keep: its job and the table that it reads.
+STREAMS = {
+    "envelopes": (land_envelopes, "provider_attempts"),
+    "provider-health": (watch_provider_health, "provider_attempts"),
+    "statements": (upsert_statements, "raw_files"),
+    "latest-growth": (track_latest_growth, "income_reports"),
+    "prices": (upsert_prices, "price_downloads"),
+}
+
 OPTIONS = {
     "raw": {"required": True, "help": "folder of SNAPSHOT/TICKER/ENDPOINT.json files"},
     "attempts": {"required": True, "help": "Parquet table of the fetcher's attempts"},
@@ -34,6 +49,12 @@ OPTIONS = {
     "tickers": {"nargs": "+", "help": "tickers in any case"},
     "ticker-file": {"help": "text file with one ticker per line"},
     "known-by": {"type": date.fromisoformat, "help": "use only reports that were public on this day"},
+    "horizon": {"type": int, "default": LABEL_HORIZON, "help": "sessions that the label looks ahead"},
+    "levels": {"type": float, "nargs": "+", "default": LEVELS, "help": "quantile levels to train, ascending"},
+    "kind": {"choices": list(STREAMS), "required": True, "help": "which table to keep current"},
+    "landing": {"required": True, "help": "folder in which the input's Parquet files land"},
+    "files-per-batch": {"type": int, "default": 1000},
+    "follow": {"metavar": "INTERVAL", "help": "keep running, with a batch every interval such as '5 minutes'"},
     "overwrite": {"action": "store_true", "help": "fetch again even where the stored envelope is valid"},
     "start-over": {"action": "store_true", "help": "also run the stages that have finished before"},
 }
@@ -67,22 +88,24 @@ def ingest(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def build_dataset(workspace: Workspace, args: argparse.Namespace) -> None:
     """Turn a snapshot's statements and the prices into a labelled dataset."""
-    snapshot, profile, market = _snapshot(workspace, args), PROFILES[args.profile], _required_market(workspace, args)
+    snapshot, market = _snapshot(workspace, args), _required_market(workspace, args)
+    profile = replace(PROFILES[args.profile], horizon=args.horizon)
     dataset = datasets.build_dataset(workspace, workspace.envelopes.read(), market, snapshot, profile, args.period)
     logger.info("the %s dataset of snapshot %s has %d rows", profile.name, snapshot, dataset.count())
 
 
 def train(workspace: Workspace, args: argparse.Namespace) -> None:
     """Train, validate and save the quantile models of a snapshot."""
-    training.train(workspace, _snapshot(workspace, args), PROFILES[args.profile])
+    profile = replace(PROFILES[args.profile], horizon=args.horizon, levels=tuple(args.levels))
+    training.train(workspace, _snapshot(workspace, args), profile)
 
 
 def predict(workspace: Workspace, args: argparse.Namespace) -> None:
     """Forecast each company's return from its newest statements."""
-    snapshot, profile = _snapshot(workspace, args), PROFILES[args.profile]
-    bundle = workspace.models.load(profile.name, snapshot)
-    forecasts = forecasting.forecast(_latest_features(workspace, snapshot, args), bundle, profile.levels)
-    forecasting.publish_forecasts(workspace.reports(profile.name, snapshot), forecasts)
+    snapshot = _snapshot(workspace, args)
+    bundle = workspace.models.load(args.profile, snapshot)
+    forecasts = forecasting.forecast(_latest_features(workspace, snapshot, args), bundle, _levels(bundle))
+    forecasting.publish_forecasts(workspace.reports(args.profile, snapshot), forecasts)
 
 
 def explain(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -98,7 +121,7 @@ def what_if(workspace: Workspace, args: argparse.Namespace) -> None:
     snapshot = _snapshot(workspace, args)
     bundle = workspace.models.load(args.profile, snapshot)
     scenarios = read_table(workspace.spark, "scenarios", args.scenarios)
-    scored = score_scenarios(_latest_features(workspace, snapshot, args), bundle, scenarios, bundle.quantiles)
+    scored = score_scenarios(_latest_features(workspace, snapshot, args), bundle, scenarios, _levels(bundle))
     workspace.reports(args.profile, snapshot).write("scenarios", scored)
 
 
@@ -116,6 +139,18 @@ def refresh(workspace: Workspace, args: argparse.Namespace) -> None:
     refreshing.refresh(workspace, attempts, _required_market(workspace, args), args.snapshot or _today(), **options)
 
 
+def stream(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Keep a table current as files land, starting where the same stream stopped last time."""
+    set_up, table = STREAMS[args.kind]
+    arrivals = watch_folder(workspace.spark, args.landing, SCHEMAS[table], args.files_per_batch)
+    shared = {"store": workspace.envelopes} if set_up is land_envelopes else {}
+    job = set_up(arrivals, f"{workspace.root}/streams/{args.kind}", **shared)
+    if args.follow:
+        job.follow(args.follow).awaitTermination()
+    else:
+        job.catch_up()
+
+
 _INGESTING = ("snapshot", "tickers", "ticker-file", "period")
 _FORECASTING = ("snapshot", "profile", "period", "prices", "tickers", "known-by")
 COMMANDS = {
@@ -123,13 +158,14 @@ COMMANDS = {
     export_raw: ("raw",),
     pending: (*_INGESTING, "overwrite"),
     ingest: ("attempts", *_INGESTING, "overwrite"),
-    build_dataset: ("prices", "snapshot", "profile", "period"),
-    train: ("snapshot", "profile"),
+    build_dataset: ("prices", "snapshot", "profile", "period", "horizon"),
+    train: ("snapshot", "profile", "horizon", "levels"),
     predict: _FORECASTING,
     explain: _FORECASTING,
     what_if: ("scenarios", *_FORECASTING),
     export_statements: ("snapshot", "period"),
     refresh: ("attempts", "prices", *_INGESTING, "profile", "start-over"),
+    stream: ("kind", "landing", "files-per-batch", "follow"),
 }
 
 
@@ -167,6 +203,11 @@ def _snapshot(workspace: Workspace, args: argparse.Namespace) -> str:
     return snapshot
 
 
+def _levels(bundle: ModelBundle) -> list[float]:
+    """The levels that forecast bands need, and any others that the model was trained for."""
+    return sorted({*LEVELS, *bundle.quantiles})
+
+
 def _ingestion_options(args: argparse.Namespace) -> dict:
     return {"tickers": args.tickers or (), "ticker_file": args.ticker_file, "period": args.period}
 

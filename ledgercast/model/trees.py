@@ -89,14 +89,16 @@ def route(trees: Trees | Shapes, columns: np.ndarray) -> Iterator[tuple[slice, n
     """
     n_rows = columns.shape[1]
     step = max(1, PAIRS_PER_SLICE // max(n_rows, 1))
+    # As an unsigned number, ``UNUSED`` lies above every node's.
+    number = np.min_scalar_type(2 * trees.parent.shape[1] + 1).type
     for start in range(0, len(trees.parent), step):
         part = slice(start, start + step)
-        parent, feature, threshold = trees.parent[part], trees.feature[part], trees.threshold[part]
-        node = np.zeros((len(parent), n_rows), np.int16)
-        for split in range((parent != UNUSED).sum(axis=1).max()):
-            left = columns[feature[:, split]] <= threshold[:, split, None]
-            child = np.int16(2 * split + 2) - left
-            child *= node == parent[:, split, None]
+        parent, feature, threshold = trees.parent[part].astype(number), trees.feature[part], trees.threshold[part]
+        node = np.zeros((len(parent), n_rows), number)
+        for split in range((trees.parent[part] != UNUSED).sum(axis=1).max()):
+            left = columns.take(feature[:, split], axis=0) <= threshold[:, split, None]
+            child = number(2 * split + 2) - left.view(np.uint8)
+            child *= (node == parent[:, split, None]).view(np.uint8)
             np.maximum(node, child, out=node)
         yield part, node
 

@@ -6,6 +6,7 @@ be enriched need a ``ticker`` and an ``asof_date``; their *anchor* is the first
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,10 +76,10 @@ class Market:
         """The same calendar with fewer quotes."""
         return replace(self, quotes=self.quotes.where(condition))
 
-    def on(self, dates: DataFrame) -> "Market":
-        """Only the quotes on the sessions in ``trade_date``. There are no more of those than the calendar has."""
-        wanted = F.broadcast(dates.select("trade_date").distinct())
-        return replace(self, quotes=self.quotes.join(wanted, "trade_date", "left_semi"))
+    def on(self, sessions: Iterable[date]) -> "Market":
+        """Only the quotes of the given sessions. They are literals, so the scan can skip the files of other dates."""
+        listed = ", ".join(f"DATE '{session}'" for session in sessions)
+        return self.where(f"trade_date IN ({listed})" if listed else "false")
 
     def prices(self) -> DataFrame:
         """One price per ticker and session, that of the newest download, partitioned by ticker and in date order.
@@ -128,12 +129,14 @@ def asof_next_session(rows: DataFrame, calendar: TradingCalendar) -> DataFrame:
 def with_offset_prices(rows: DataFrame, market: Market, offsets: Mapping[str, int]) -> DataFrame:
     """Add a column per entry of ``offsets`` with the price that many sessions from the anchor; null if there is none.
 
-    Quotes on sessions that no row asks for are dropped before the shuffle. The rest become one map per ticker, which
-    cannot outgrow the calendar, so rows that are already partitioned by ticker stay where they are.
+    Only the sessions that some row asks for are read. Their prices become one map per ticker, so rows that are already
+    partitioned by ticker stay where they are. Neither the distinct anchors nor a map can outgrow the calendar.
     """
     anchored = derive(rows, _anchor=market.calendar.next_session("asof_date"))
-    dates = ", ".join(market.calendar.date_of(f"_anchor + {offset:d}") for offset in offsets.values())
-    closes = _closes_by_ticker(market.on(anchored.selectExpr(f"explode(array({dates})) AS trade_date")))
+    sessions = dict(enumerate(market.calendar.sessions))
+    anchors = anchored.select("_anchor").dropna().distinct().collect()
+    wanted = {anchor + offset for (anchor,) in anchors for offset in offsets.values()} & sessions.keys()
+    closes = _closes_by_ticker(market.on(sessions[number] for number in sorted(wanted)))
     lookups = {name: f"_closes[_anchor + {offset:d}]" for name, offset in offsets.items()}
     return pick(derive(anchored.join(closes, "ticker", "left"), **lookups), *rows.columns, *offsets)
 
@@ -257,7 +260,7 @@ def known_at_month_ends(panel: DataFrame, market: Market) -> DataFrame:
     starts = derive(panel, _from=months.next_session("asof_date"))
     spans = derive(starts, _until=f"coalesce(lead(_from) {over(['ticker'], 'asof_date')}, {len(months)})")
     current = spans.selectExpr("*", "explode(IF(_from < _until, sequence(_from, _until - 1), NULL)) AS _month")
-    closes = _closes_by_ticker(market.where(f"{months.date_of(months.next_session('trade_date'))} = trade_date"))
+    closes = _closes_by_ticker(market.on(months.sessions))
     known = derive(current, month_end=months.date_of("_month")).join(closes, "ticker")
     return known.selectExpr(
         "month_end",

@@ -117,7 +117,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     workspace, snapshot, attempts = inputs.workspace, inputs.snapshot, inputs.table("provider_attempts")
     workspace.envelopes.import_envelopes(inputs.envelopes())
-    next(ingestion.plan_ingestion(workspace, attempts, snapshot, **inputs.ticker_options).commits())
+    universe = load_tickers(spark, **inputs.ticker_options)
+    next(ingestion.plan_ingestion(workspace, attempts, snapshot, universe).commits())
     ingestion.ingest(workspace, attempts, snapshot, **inputs.ticker_options)
     stored = workspace.envelopes.read()
     return stored.where(stored.snapshot_name == snapshot).select(*ENVELOPE_KEY, "provider", "status_code", "is_valid")

@@ -39,8 +39,10 @@ class EnvelopeStore:
         self._upsert(wrap_responses(answers, fetched_at))
 
     def as_files(self) -> DataFrame:
-        """The store as a table of raw files, ready to be written as a folder."""
-        return self.read().selectExpr(f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json' AS file_path", "file_text")
+        """The store as a table of raw files. A name with a slash is an error, since its file would not be found."""
+        path = f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json'"
+        checked = f"IF(regexp_count({path}, '/') = 2, {path}, raise_error('no envelope can lie at ' || {path}))"
+        return self.read().selectExpr(f"{checked} AS file_path", "file_text")
 
     def _upsert(self, envelopes: DataFrame) -> None:
         self.table.upsert(describe_envelopes(envelopes, self.error_keys))

@@ -1,8 +1,9 @@
 """Upserts on plain Parquet: changes are appended, and a read keeps the winning row of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercast.errors import MissingInputError
@@ -14,6 +15,9 @@ from ledgercast.sources.versions import Version, VersionedFolder
 MAX_CHANGE_SETS = 32
 REWRITE_SHARE = 0.25
 
+# A lookup of up to this many values is pushed down to the files; a larger one is a join.
+MAX_PUSHED_VALUES = 1_000
+
 
 class KeyedTable:
     """A table with one row per ``key``. An upsert costs as much as its changes, however large the table is.
@@ -49,14 +53,14 @@ class KeyedTable:
             self._compact(head)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, which has some of the key columns, just those that match one of its rows."""
+        """The current rows; with ``only``, a frame of one of the key columns, just those with one of its values."""
         head = self.versions.latest()
         if head is None:
             raise MissingInputError(f"no table has been written to {self.versions.root.path}")
+        narrow = (lambda rows: rows) if only is None else _matching(only)
 
         def scan(*numbers: int) -> DataFrame:
-            rows = self._scan(head, numbers)
-            return rows if only is None else pick(rows.join(only, only.columns, "left_semi"), *rows.columns)
+            return narrow(self._scan(head, numbers))
 
         base, *change_sets = _parts(head)
         if not change_sets:
@@ -73,7 +77,8 @@ class KeyedTable:
         base, *change_sets = _parts(head)
         base_size, *change_sizes = (self.versions.location(number).size() for number in _parts(head))
         if sum(change_sizes) >= REWRITE_SHARE * base_size:
-            self.replace(self.read())
+            # Sorted by key, so that a lookup can skip nearly all files by their statistics.
+            self.replace(self.read().orderBy(*self.key))
         else:
             self._write(self._winners(self._scan(head, change_sets)), builds_on=[base])
 
@@ -93,3 +98,12 @@ class KeyedTable:
 
 def _parts(head: Version) -> list[int]:
     return [*head.note["builds_on"], head.number]
+
+
+def _matching(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    [column] = wanted.columns
+    values = [value for (value,) in wanted.distinct().orderBy(column).take(MAX_PUSHED_VALUES + 1)]
+    if len(values) <= MAX_PUSHED_VALUES:
+        listed = F.col(column).isin(values)
+        return lambda rows: rows.where(listed)
+    return lambda rows: pick(rows.join(wanted, column, "left_semi"), *rows.columns)

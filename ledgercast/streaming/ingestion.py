@@ -15,9 +15,8 @@ def land_envelopes(attempts: DataFrame, folder: str, store: EnvelopeStore | None
     The stream's state is each provider's last attempt per request, so the choice can move back and forth.
     """
     store = store or EnvelopeStore(attempts.sparkSession, f"{folder}/envelopes")
-    return StreamJob.upserting(
-        provider_fallback(attempts), folder, lambda answers: store.land(answers, fetch_stamp()), store.read
-    )
+    answers = provider_fallback(attempts, store.error_keys)
+    return StreamJob.upserting(answers, folder, lambda revised: store.land(revised, fetch_stamp()), store.read)
 
 
 def watch_provider_health(attempts: DataFrame, folder: str) -> StreamJob:

@@ -23,7 +23,8 @@ from ledgercast.streaming.job import StreamJob
 
 
 def _price_table(downloads: DataFrame, folder: str) -> KeyedTable:
-    return KeyedTable(downloads.sparkSession, f"{folder}/prices", PRICE_KEY, PRICE_PRECEDENCE)
+    """The date leads the key, because labels look up a few sessions of all tickers."""
+    return KeyedTable(downloads.sparkSession, f"{folder}/prices", ["trade_date", "ticker"], PRICE_PRECEDENCE)
 
 
 def upsert_prices(downloads: DataFrame, folder: str) -> StreamJob:

@@ -98,7 +98,7 @@ def test_ingestion_skips_valid_envelopes_and_stores_all_else(spark, workspace):
 def test_a_stopped_run_resumes_and_overwriting_replaces_valid_envelopes(spark, workspace):
     answers = [attempt(1, "A", PRIMARY, 200, "[1]"), attempt(2, "A", PRIMARY, 200, "[2]", "ratios")]
     attempts = frame(spark, "provider_attempts", answers)
-    next(ingestion.plan_ingestion(workspace, attempts, SNAPSHOT, tickers=["A"]).commits())
+    next(ingestion.plan_ingestion(workspace, attempts, SNAPSHOT, load_tickers(spark, ["A"])).commits())
     halfway = stored_texts(workspace)
     assert len(halfway) == 3
     pending = ingestion.work_list(workspace, SNAPSHOT, tickers=["A"], period="annual")
@@ -122,3 +122,10 @@ def test_further_error_keys_make_quota_notices_count_as_errors(spark, tmp_path):
     ]
     assert ingestion.ingest_attempted(workspace, frame(spark, "provider_attempts", notices)).failed
     assert rows_of(workspace.envelopes.read(), "provider", "is_valid") == [(FALLBACK, False)]
+
+
+def test_a_ticker_that_is_no_folder_name_is_stored_but_not_exported_to_a_wrong_place(spark, workspace):
+    ingestion.ingest_attempted(workspace, frame(spark, "provider_attempts", [attempt(1, "A/B", PRIMARY, 200, "[1]")]))
+    assert rows_of(workspace.envelopes.read(), "ticker", "is_valid") == [("A/B", True)]
+    with pytest.raises(Exception, match="no envelope can lie at"):
+        workspace.envelopes.as_files().collect()

@@ -16,7 +16,7 @@ from ledgercast.profiles import BASIC, FULL, BoostingSettings
 from ledgercast.queries.inputs import Inputs
 from ledgercast.sources.keyed_table import KeyedTable
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
-from tests.builders import NOON, envelope, frame, margin_bundle, quarter_end, raw_files, rows_of
+from tests.builders import NOON, attempt, envelope, frame, margin_bundle, quarter_end, raw_files, rows_of
 
 SMALL = replace(BASIC, boosting=BoostingSettings(max_leaves=2, min_leaf_rows=5), refit_rounds=4)
 
@@ -113,8 +113,8 @@ def test_the_command_line_leads_from_a_raw_folder_to_explained_forecasts(spark,
         ("import-raw", "--raw", tmp_path / "raw"),
         ("pending", *tickers, "--snapshot", inputs.snapshot),
         ("ingest", *attempts, *tickers, "--snapshot", inputs.snapshot),
-        ("build-dataset", *prices),
-        ("train",),
+        ("build-dataset", *prices, "--horizon", 126),
+        ("train", "--horizon", 126, "--levels", 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95),
         ("predict", *prices),
         ("explain",),
         ("what-if", "--scenarios", inputs.folder / "scenarios.parquet"),
@@ -122,6 +122,7 @@ def test_the_command_line_leads_from_a_raw_folder_to_explained_forecasts(spark,
         ("export-raw", "--raw", tmp_path / "copy"),
     ):
         assert run(*command) == 0, command
+    assert run("train") == 1
 
     reports = workspace.reports(FULL.name, inputs.snapshot)
     companies = reports.read("forecasts").count()
@@ -130,16 +131,25 @@ def test_the_command_line_leads_from_a_raw_folder_to_explained_forecasts(spark,
         "label_distribution": 1,
         "missing_rates": 20,
         "spearman_screen": 15,
-        "pinball_loss": 5,
-        "interval_coverage": 2,
-        "gain_importance": 5 * 52,
+        "pinball_loss": 7,
+        "interval_coverage": 3,
+        "gain_importance": 7 * 52,
         "importance_rollup": 52,
         "top_features": 25,
         "top_forecasts": min(companies, 5),
         "top_drivers": 6 * companies,
         "scenarios": 20 * companies,
     }
-    assert companies > 0
+    assert companies > 0 and "q90" in reports.read("forecasts").columns
     assert {name: reports.read(name).count() for name in expected_rows} == expected_rows
     assert not workspace.exports(inputs.snapshot).read().isEmpty()
     assert read_raw_folder(spark, tmp_path / "copy").count() == workspace.envelopes.read().count()
+
+
+def test_the_command_line_streams_answers_into_the_workspace(spark, workspace, tmp_path):
+    landing = str(tmp_path / "landing")
+    for number, ticker in enumerate("AB"):
+        arrival = frame(spark, "provider_attempts", [attempt(number, ticker, "FMP", 200, "[1]")])
+        arrival.write.parquet(landing, mode="append")
+        assert cli.main(["stream", "--workspace", workspace.root, "--kind", "envelopes", "--landing", landing]) == 0
+    assert rows_of(workspace.envelopes.read(), "ticker", "is_valid") == [("A", True), ("B", True)]

@@ -19,6 +19,15 @@ def pairs(spark, *rows):
     return frame(spark, "k STRING, v INT", rows)
 
 
+@pytest.mark.parametrize("pushed_values", [1000, 1])
+def test_a_lookup_reads_only_the_wanted_keys(spark, tmp_path, monkeypatch, pushed_values):
+    monkeypatch.setattr(keyed_table, "MAX_PUSHED_VALUES", pushed_values)
+    table = KeyedTable(spark, tmp_path, ["k", "v"])
+    table.upsert(pairs(spark, ("a", 1), ("a", 2)))
+    table.upsert(pairs(spark, ("a", 1), ("b", 3), ("b", 4)))
+    assert rows_of(table.read(only=pairs(spark, ("", 1), ("", 3), ("", 3)).select("v"))) == [("a", 1), ("b", 3)]
+
+
 @pytest.mark.parametrize(("rewrite_share", "kept_versions"), [(0.25, []), (100, [1])])
 def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkeypatch, rewrite_share, kept_versions):
     monkeypatch.setattr(keyed_table, "REWRITE_SHARE", rewrite_share)
