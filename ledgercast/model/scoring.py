@@ -114,7 +114,7 @@ def _under_every_scenario(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
         ["_pack"],
         _scenarios=f"collect_list(struct({quote_all(scenarios.columns)}))",
     )
-    packs = broadcast_if_small(packs, n_scenarios * (256 + 8 * len(scenarios.columns)))
+    packs = broadcast_if_small(packs, n_packs, SCENARIOS_PER_PACK)
     joined = rows.selectExpr("*", f"explode(sequence(0, {n_packs - 1})) AS _pack").join(packs, "_pack")
     return joined.selectExpr(*map(quote, rows.columns), "explode(_scenarios) AS _scenario")
 

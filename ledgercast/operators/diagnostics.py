@@ -1,6 +1,6 @@
 """Reports on a labelled dataset: its size, its labels, its gaps, and which features move with the label."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from ledgercast.domain import INCOME, PERIOD_END, PERIOD_KEY
 from ledgercast.functions.names import quote, quote_all, text_literal
 from ledgercast.operators.features import publication_lag
-from ledgercast.operators.ordering import ValueBuckets, exact_quantiles, with_rank_counts
+from ledgercast.operators.ordering import ValueBuckets, exact_quantiles, with_bucket_counts, with_rank_counts
 from ledgercast.operators.preparation import column_quantiles, feature_columns
 from ledgercast.operators.prices import Market, asof_next_session, with_offset_prices
-from ledgercast.operators.relational import derive, over, records, summarize, to_long
+from ledgercast.operators.relational import derive, over, records, summarize
 from ledgercast.profiles import LABEL, LABEL_HORIZON
 from ledgercast.runtime import concurrently, materialize
 
@@ -60,18 +60,34 @@ def missing_rates(dataset: DataFrame, label: str = LABEL, top: int = 20) -> Data
 def _pairs(dataset: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per dataset row and feature where both the feature (``x``) and the label (``y``) are known.
 
-    ``row_key`` tells rows with equal values apart, so that ranking can spread them over tasks.
+    The feature goes by its ``position``, which is cheaper to join and shuffle than its name. ``row_key`` tells rows
+    with equal values apart, so that ranking can spread them over tasks.
     """
-    labelled = derive(dataset, y=quote(label), row_key=f"hash({quote_all(PERIOD_KEY)})").where("y IS NOT NULL")
-    return to_long(labelled, ["row_key", "y", *keep], features, "feature", "x").where("x IS NOT NULL")
+    values = ", ".join(f"double({quote(feature)})" for feature in features)
+    labelled = dataset.where(f"{quote(label)} IS NOT NULL").selectExpr(
+        *keep, f"hash({quote_all(PERIOD_KEY)}) AS row_key", f"{quote(label)} AS y", f"array({values}) AS xs"
+    )
+    return labelled.selectExpr(*keep, "row_key", "y", "posexplode_outer(xs) AS (position, x)").where("x IS NOT NULL")
+
+
+def _name_at_position(features: Sequence[str]) -> str:
+    return f"array({', '.join(map(text_literal, features))})[position]"
 
 
-def _bucketed_pairs(dataset: DataFrame, label: str, ranges: int | None = None) -> tuple[DataFrame, list[ValueBuckets]]:
-    """The pairs of all features, and the buckets of either side."""
+def _rank_correlations(
+    dataset: DataFrame, label: str, rank: Callable[[DataFrame, ValueBuckets], DataFrame], ranges: int | None = None
+) -> DataFrame:
+    """The correlation of both sides' average ranks, from the ``smaller`` and ``equal`` counts that ``rank`` adds."""
     features = feature_columns(dataset, label)
     pairs = _pairs(dataset, features, label)
-    fits = (partial(ValueBuckets.fit, pairs, side, ["feature"], len(features), ranges) for side in ("x", "y"))
-    return pairs, concurrently(dataset.sparkSession, *fits)
+    fits = [partial(ValueBuckets.fit, pairs, side, ["position"], len(features), ranges) for side in ("x", "y")]
+    for side in concurrently(dataset.sparkSession, *fits):
+        pairs = derive(rank(pairs, side), **{side.column: "smaller + (equal + 1) / 2"}).select(*pairs.columns)
+    rho = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    correlations = summarize(pairs, ["position"], n_pairs="count(*)", rho=rho)
+    return correlations.where(f"n_pairs > {MIN_PAIRS} AND rho IS NOT NULL").selectExpr(
+        f"{_name_at_position(features)} AS feature", "n_pairs", "greatest(-1D, least(1D, rho)) AS spearman_rho"
+    )
 
 
 def spearman_correlations(dataset: DataFrame, label: str = LABEL) -> DataFrame:
@@ -79,17 +95,7 @@ def spearman_correlations(dataset: DataFrame, label: str = LABEL) -> DataFrame:
 
     A feature with too few pairs or a constant side is left out. ``dataset`` should be stored or materialized.
     """
-    ranked, sides = _bucketed_pairs(dataset, label)
-    for side in sides:
-        counted = with_rank_counts(ranked, side)
-        ranked = derive(counted, **{side.column: "smaller + (equal + 1) / 2"}).select(*ranked.columns)
-    correlations = summarize(
-        ranked,
-        ["feature"],
-        n_pairs="count(*)",
-        spearman_rho="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
-    )
-    return correlations.where(f"n_pairs > {MIN_PAIRS} AND spearman_rho IS NOT NULL")
+    return _rank_correlations(dataset, label, with_rank_counts)
 
 
 def spearman_screen(dataset: DataFrame, label: str = LABEL, top: int = 15) -> DataFrame:
@@ -100,28 +106,12 @@ def spearman_screen(dataset: DataFrame, label: str = LABEL, top: int = 15) -> Da
 
 
 def approx_spearman_correlations(dataset: DataFrame, label: str = LABEL, ranges: int = 128) -> DataFrame:
-    """Rank correlations to within about ``2 / ranges``, from two scans that shuffle only a grid of counts.
+    """Rank correlations to within about ``2 / ranges``, without sorting or shuffling any pair.
 
     Each side is cut into buckets of similar size, and all values of a bucket take its middle rank. A frequent value
     has a bucket to itself, so features with few distinct values are ranked exactly.
     """
-    pairs, sides = _bucketed_pairs(dataset, label, ranges)
-    for side in sides:
-        pairs = side.assign(pairs, f"{side.column}_bucket")
-    grid = summarize(pairs, ["feature", "x_bucket", "y_bucket"], n="count(*)")
-
-    def centred_rank(bucket: str) -> str:
-        return f"double(sum(n) {over(['feature'], bucket)} - sum(n) {over(['feature'], f'{bucket} DESC')})"
-
-    correlations = summarize(
-        derive(grid, x=centred_rank("x_bucket"), y=centred_rank("y_bucket")),
-        ["feature"],
-        n_pairs="sum(n)",
-        rho="try_divide(sum(n * x * y), sqrt(sum(n * x * x)) * sqrt(sum(n * y * y)))",
-    )
-    return correlations.where(f"n_pairs > {MIN_PAIRS} AND rho IS NOT NULL").selectExpr(
-        "feature", "n_pairs", "greatest(-1D, least(1D, rho)) AS spearman_rho"
-    )
+    return _rank_correlations(dataset, label, with_bucket_counts, ranges)
 
 
 def approx_yearly_profile(dataset: DataFrame, label: str = LABEL) -> DataFrame:
@@ -144,14 +134,17 @@ def signal_quintile_returns(panel: DataFrame, signals: Sequence[str], label: str
     Ranking within quarters keeps a signal from looking good merely because it was high before a rising market.
     """
     quarterly = derive(panel, cohort="trunc(asof_date, 'quarter')").select(*PERIOD_KEY, "cohort", *signals, label)
-    pairs = _pairs(materialize(quarterly), signals, label, keep=["cohort"]).withColumnRenamed("feature", "signal")
-    ranked = with_rank_counts(pairs, ValueBuckets.fit(pairs, "x", ["signal", "cohort"]))
-    returns = materialize(ranked.selectExpr("signal", "int(5 * smaller DIV group_size) + 1 AS quintile", "y"))
-    group = ["signal", "quintile"]
-    return (
-        exact_quantiles(returns, "y", [0.5], group)
-        .join(summarize(returns, group, mean_return="avg(y)"), group)
-        .selectExpr(*group, "n_values AS n_rows", "mean_return", "quantiles[0] AS median_return")
+    pairs = _pairs(materialize(quarterly), signals, label, keep=["cohort"])
+    ranked = with_rank_counts(pairs, ValueBuckets.fit(pairs, "x", ["position", "cohort"]))
+    returns = materialize(ranked.selectExpr("position", "int(5 * smaller DIV group_size) + 1 AS quintile", "y"))
+    group = ["position", "quintile"]
+    medians = exact_quantiles(returns, "y", [0.5], group, 5 * len(signals))
+    return medians.join(summarize(returns, group, mean_return="avg(y)"), group).selectExpr(
+        f"{_name_at_position(signals)} AS signal",
+        "quintile",
+        "n_values AS n_rows",
+        "mean_return",
+        "quantiles[0] AS median_return",
     )
 
 

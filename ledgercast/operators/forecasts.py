@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.names import double_literal, quantile_columns, quote, quote_all, text_literal
 from ledgercast.functions.numeric import finite
-from ledgercast.operators.ordering import SUMMARY_ROW_BYTES, exact_quantiles, with_row_numbers
+from ledgercast.operators.ordering import exact_quantiles, with_row_numbers
 from ledgercast.operators.relational import derive, latest_by, summarize, to_long, top_k
 from ledgercast.profiles import LEVELS
 from ledgercast.runtime import broadcast_if_small, materialize
@@ -79,7 +79,7 @@ def uncertainty_flags(forecasts: DataFrame, flags: Mapping[str, str], by: Sequen
                         WHEN {own} >= {WIDE_AT}D * {typical} THEN 'wide'
                         ELSE 'normal' END"""
 
-    compared = rows.join(broadcast_if_small(medians, medians.count() * SUMMARY_ROW_BYTES), "_run", "left")
+    compared = rows.join(broadcast_if_small(medians, medians.count(), len(flags)), "_run", "left")
     return derive(compared, **{flag: judge(width) for flag, width in flags.items()}).drop("_run", "_typical")
 
 

@@ -15,10 +15,10 @@ from ledgercast.functions.names import double_literal, quote, quote_all
 from ledgercast.operators.relational import derive, over, summarize
 from ledgercast.runtime import broadcast_if_small, materialize, parallelism
 
+# A group is cut into more ranges on a larger cluster, but every task sends a sketch that grows with their number.
 MIN_RANGES = 64
-MAX_RANGES = 8192
-# A generous bound on the bytes of one row of counts, group key included.
-SUMMARY_ROW_BYTES = 256
+MAX_RANGES = 2048
+MIN_SKETCH_ACCURACY = 1024
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ class ValueBuckets:
         ranges = ranges or min(max(MIN_RANGES, 2 * parallelism(frame.sparkSession)), MAX_RANGES)
         values = frame.where(f"{quote(column)} IS NOT NULL")
         fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
-        sketch = f"array_distinct(percentile_approx({quote(column)}, array({fractions}), {8 * ranges}))"
+        accuracy = max(MIN_SKETCH_ACCURACY, 2 * ranges)
+        sketch = f"array_distinct(percentile_approx({quote(column)}, array({fractions}), {accuracy}))"
         # A sketch depends on the order of its input, and every later stage must see the same split points.
         split_points = materialize(summarize(values, by, _splits=sketch))
         return cls(values, column, tuple(by), split_points, ranges, max_groups or split_points.count())
@@ -55,8 +56,8 @@ class ValueBuckets:
     def assign(self, frame: DataFrame, name: str = "_bucket") -> DataFrame:
         """Add each row's bucket number, found by a binary search that compiles to straight code."""
         value = quote(self.column)
-        size = self.groups * (8 * self.ranges + SUMMARY_ROW_BYTES)
-        rows = derive(frame.join(broadcast_if_small(self.split_points, size), list(self.by)), _passed="0")
+        split_points = broadcast_if_small(self.split_points, self.groups, self.ranges)
+        rows = derive(frame.join(split_points, list(self.by)), _passed="0")
         for bit in reversed(range((self.ranges - 1).bit_length())):
             step = 1 << bit
             rows = derive(rows, _passed=f"_passed + IF(get(_splits, _passed + {step - 1}) < {value}, {step}, 0)")
@@ -72,6 +73,11 @@ class ValueBuckets:
             _total=f"sum(_size) {over(self.by)}",
         )
 
+    def with_sizes(self, assigned: DataFrame) -> DataFrame:
+        """Join rows that have their bucket number to :meth:`sizes`."""
+        sizes = broadcast_if_small(self.sizes(), self.groups * 2 * self.ranges)
+        return assigned.join(sizes, [*self.by, "_bucket"])
+
 
 def exact_quantiles(
     frame: DataFrame, column: str, levels: Sequence[float], by: Sequence[str], max_groups: int | None = None
@@ -86,7 +92,7 @@ def exact_quantiles(
     positions = [f"({double_literal(level)} * (_total - 1))" for level in levels]
     needed = " OR ".join(f"(_before - 1 < {position} AND {position} < _before + _size)" for position in positions)
     wanted = buckets.sizes().where(needed).drop("_size")
-    wanted = broadcast_if_small(wanted, buckets.groups * 2 * len(levels) * SUMMARY_ROW_BYTES)
+    wanted = broadcast_if_small(wanted, buckets.groups * 2 * len(levels))
 
     bucket_key = [*by, "_bucket"]
     candidates = buckets.assign(buckets.values).join(wanted, bucket_key)
@@ -108,13 +114,12 @@ def with_rank_counts(frame: DataFrame, buckets: ValueBuckets) -> DataFrame:
     ``frame`` holds the rows that ``buckets`` were fitted on, less those without a value. Rows that share a frequent
     value need no sorting, and are scattered by a hash of all their columns.
     """
-    value, bucket_key = quote(buckets.column), [*buckets.by, "_bucket"]
-    tied = "(_bucket & 1) = 1"
-    rows = derive(buckets.assign(frame), _salt=f"IF({tied}, hash({quote_all(frame.columns)}), 0)")
-    inside = over([*bucket_key, "_salt"], value)
-    rows = derive(rows, _lower=f"rank() {inside} - 1", _upto=f"count(*) {inside}")
-    sizes = broadcast_if_small(buckets.sizes(), buckets.groups * 2 * buckets.ranges * SUMMARY_ROW_BYTES)
-    return rows.join(sizes, bucket_key).selectExpr(
+    bucket_key, tied = [*buckets.by, "_bucket"], "(_bucket & 1) = 1"
+    salt = f"IF({tied}, hash({quote_all(frame.columns)}), hash({quote_all(bucket_key)}))"
+    inside = over(["_salt", *bucket_key], quote(buckets.column))
+    salted = derive(buckets.assign(frame), _salt=salt)
+    ranked = derive(salted, _lower=f"rank() {inside} - 1", _upto=f"count(*) {inside}")
+    return buckets.with_sizes(ranked).selectExpr(
         *map(quote, frame.columns),
         "_before + _lower AS smaller",
         f"IF({tied}, _size, _upto - _lower) AS equal",
@@ -122,6 +127,13 @@ def with_rank_counts(frame: DataFrame, buckets: ValueBuckets) -> DataFrame:
     )
 
 
+def with_bucket_counts(frame: DataFrame, buckets: ValueBuckets) -> DataFrame:
+    """:func:`with_rank_counts` as if all values of a bucket were equal, for which no row has to be shuffled."""
+    return buckets.with_sizes(buckets.assign(frame)).selectExpr(
+        *map(quote, frame.columns), "_before AS smaller", "_size AS equal", "_total AS group_size"
+    )
+
+
 def with_row_numbers(frame: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, which counts from 1 in ``order`` within each group, and ``group_size``.
 
@@ -146,5 +158,5 @@ def with_row_numbers(frame: DataFrame, order: Sequence[str | Column], by: Sequen
             f"sum(_size) {over(['_group'])} AS group_size",
         )
     )
-    numbered = ordered.join(broadcast_if_small(shifts, shifts.count() * SUMMARY_ROW_BYTES), ["_group", "_partition"])
+    numbered = ordered.join(broadcast_if_small(shifts, shifts.count()), ["_group", "_partition"])
     return numbered.selectExpr(*map(quote, frame.columns), "_serial + _shift AS row_no", "group_size")

@@ -53,12 +53,14 @@ def quotes_from_matrix(matrix: DataFrame, date_column: str = "trade_date") -> Da
 class Market:
     """Usable quotes, still with their repeats, and the calendar of the dates on which any ticker has one.
 
-    ``crowded`` lists the tickers that have too many quotes for one task; ``None`` means that any may.
+    ``crowded`` lists the tickers that have too many quotes for one task; ``None`` means that any may. Without
+    ``fill_gaps``, daily returns and volatility leave out the moves across sessions that have no price.
     """
 
     quotes: DataFrame
     calendar: TradingCalendar
     crowded: Sequence[str] | None = None
+    fill_gaps: bool = True
 
     @classmethod
     def of(cls, downloads: DataFrame) -> "Market":
@@ -156,17 +158,17 @@ def daily_returns(market: Market) -> DataFrame:
     A session without a price is ``filled`` with the last one and returns 0; the next price takes the whole move.
     """
     by_session = over(["ticker"], "trade_date")
-    spans = derive(
-        market.prices(),
-        previous=f"lag(adj_close) {by_session}",
-        held=f"lead(session_idx, 1, {len(market.calendar)}) {by_session} - session_idx",
-    )
+    previous, gap_return = f"lag(adj_close) {by_session}", "0D"
+    if not market.fill_gaps:
+        previous, gap_return = f"IF(lag(session_idx) {by_session} = session_idx - 1, {previous}, NULL)", "NULL"
+    held = f"lead(session_idx, 1, {len(market.calendar)}) {by_session} - session_idx"
+    spans = derive(market.prices(), previous=previous, held=held)
     days = spans.selectExpr("*", "posexplode(array_repeat(true, held)) AS (age, _)")
     numbered = days.selectExpr(
         "ticker",
         "session_idx + age AS session_idx",
         "adj_close",
-        f"IF(age > 0, 0D, {growth('adj_close', 'previous')}) AS daily_return",
+        f"IF(age > 0, {gap_return}, {growth('adj_close', 'previous')}) AS daily_return",
         "age > 0 AS filled",
     )
     return derive(numbered, trade_date=market.calendar.date_of("session_idx"))

@@ -1,8 +1,10 @@
 """Small relational idioms shared by the other operators."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,19 @@ def latest_by(frame: DataFrame, key: Sequence[str], precedence: Sequence[str]) -
     return top_k(frame, key, order, 1, "_place").drop("_place")
 
 
+def drop_copies(frame: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, also on a stream, where the rows that share a key are copies.
+
+    A stream's ``dropDuplicates`` shuffles every copy to one task, so each task first thins out its own batches.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return frame.mapInArrow(first_of_each, frame.schema).dropDuplicates([key])
+
+
 def union_panels(panels: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), panels)

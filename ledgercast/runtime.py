@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from ledgercast.errors import ConfigurationError, SizeLimitError
 
@@ -70,9 +71,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int) -> DataFrame:
-    """Mark ``frame`` for broadcasting if the given bound on its size allows it; otherwise leave it to a shuffle."""
-    return F.broadcast(frame) if max_bytes <= BROADCAST_LIMIT_BYTES else frame
+def broadcast_if_small(frame: DataFrame, max_rows: int, array_length: int = 1) -> DataFrame:
+    """Mark ``frame`` for broadcasting if that many of its rows fit the limit; otherwise leave it to a shuffle.
+
+    ``array_length`` bounds its arrays and maps. Its strings are taken to be names, not texts.
+    """
+
+    def size_of(data_type: DataType) -> int:
+        match data_type:
+            case StructType():
+                return 8 + sum(size_of(field.dataType) for field in data_type)
+            case ArrayType():
+                return 24 + array_length * size_of(data_type.elementType)
+            case MapType():
+                return 48 + array_length * (size_of(data_type.keyType) + size_of(data_type.valueType))
+            case StringType():
+                return 128
+        return 8
+
+    return F.broadcast(frame) if max_rows * size_of(frame.schema) <= BROADCAST_LIMIT_BYTES else frame
 
 
 @contextmanager

@@ -10,6 +10,8 @@ from ledgercast.model.scoring import score_quantiles
 from ledgercast.operators.envelopes import envelope_files, resolve_layouts
 from ledgercast.operators.features import COMPANY, feature_panel, latest_per_ticker
 from ledgercast.operators.forecasts import QUANTILES, forecast_bands
+from ledgercast.operators.preparation import select_features
+from ledgercast.operators.relational import drop_copies
 from ledgercast.plans.datasets import snapshot_statements
 from ledgercast.plans.forecasting import forecast
 from ledgercast.profiles import BASIC, LEVELS, Profile
@@ -20,7 +22,8 @@ from ledgercast.streaming.job import StreamJob
 
 def score_requests(requests: DataFrame, bundle: ModelBundle, folder: str) -> StreamJob:
     """Append one score per ``request_id``, however often it is sent. Absent feature columns fail before the start."""
-    scored = score_quantiles(requests.dropDuplicates(["request_id"]), bundle, LEVELS)
+    figures = select_features(requests, bundle.features, keep=["request_id", "ticker"])
+    scored = score_quantiles(drop_copies(figures, "request_id"), bundle, LEVELS)
     scores = forecast_bands(scored.select("request_id", "ticker", *QUANTILES)).drop("median")
     path = f"{folder}/scores"
     writer = scores.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/checkpoint")

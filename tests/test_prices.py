@@ -1,5 +1,6 @@
 import random
 import statistics
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -64,7 +65,10 @@ def test_offsets_count_shared_sessions_and_never_wrap(spark):
 def test_a_gap_returns_zero_and_the_next_price_takes_the_whole_move(spark):
     matrix = [(day(0), None, 1), (day(1), 100.0, 1), (day(2), None, 1), (day(3), 110.0, 1), (day(4), None, 1)]
     downloads = prices.quotes_from_matrix(frame(spark, "trade_date DATE, `A.X` DOUBLE, B INT", matrix))
-    returns = prices.daily_returns(Market.of(downloads)).where("ticker = 'A.X'")
+    market = Market.of(downloads).where("ticker = 'A.X'")
+    unbridged = prices.daily_returns(replace(market, fill_gaps=False))
+    assert column_of(unbridged, "daily_return", "trade_date") == [None] * 4
+    returns = prices.daily_returns(market)
     assert column_of(returns, "daily_return", "trade_date") == [None, 0.0, approx(0.1), 0.0]
     assert column_of(returns, "filled", "trade_date") == [False, True, False, True]
 
