@@ -51,6 +51,7 @@ class ModelBundle:
         return [percent / 100 for percent in sorted(self.ensembles)]
 
     def ensemble(self, level: float) -> Trees:
+        """The trees of one level. It is an error if there are none."""
         if level_percent(level) not in self.ensembles:
             raise MissingInputError(f"the {self.profile_name} model of {self.snapshot_name} has no trees for {level}")
         return self.ensembles[level_percent(level)]

@@ -60,6 +60,7 @@ class Trees(NamedTuple):
         return type(self)(*(np.concatenate(pair) for pair in zip(self, others)))
 
     def is_leaf(self) -> np.ndarray:
+        """Per tree and node, whether the node exists and is not split."""
         leaf = np.arange(self.value.shape[1]) <= 2 * self.n_splits[:, None]
         tree, split = np.nonzero(self.parent != UNUSED)
         leaf[tree, self.parent[tree, split]] = False

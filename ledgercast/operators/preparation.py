@@ -17,7 +17,7 @@ from ledgercast.errors import MissingInputError
 from ledgercast.functions.names import double_literal, quote, snake_case
 from ledgercast.functions.numeric import clip, is_number, parse_amount, usable_amount
 from ledgercast.operators.ordering import exact_quantiles, with_row_numbers
-from ledgercast.operators.relational import derive, latest_by, summarize, to_long
+from ledgercast.operators.relational import derive, latest_by, pick, summarize, to_long, union_panels
 from ledgercast.profiles import LABEL
 
 CLIPPED_TAIL = 0.005
@@ -117,7 +117,9 @@ def approx_preparation_stats(
     """Clipping bounds and medians from a single scan, each within ``rank_error`` of its exact rank."""
     # A sketch answers with an actual value, whose rank is rounded; the finer accuracy leaves room for that.
     sketch = f"percentile_approx(value, array({tail}D, 0.5D, {1 - tail}D), {round(4 / rank_error)})"
-    sketched = summarize(to_long(frame, [], columns, "feature", "value"), ["feature"], n="count(value)", at=sketch)
+    # A row of nulls gives every column its line even if the frame is empty.
+    padded = union_panels([pick(frame, *columns), frame.sparkSession.range(1).drop("id")])
+    sketched = summarize(to_long(padded, [], columns, "feature", "value"), ["feature"], n="count(value)", at=sketch)
     return sketched.selectExpr("feature", "n AS n_values", "at[0] AS clip_low", "at[1] AS median", "at[2] AS clip_high")
 
 

@@ -22,8 +22,9 @@ PRICE_KEY = ("ticker", "trade_date")
 PRICE_PRECEDENCE = ("downloaded_at", "download_id")
 SESSIONS_PER_BLOCK = 64
 
-# A ticker that is in every download can hold a large share of all quotes. Above this many it counts as crowded.
-CROWDED_QUOTES = 250_000
+# A ticker that is in every download can hold a large share of all quotes. It counts as crowded above this many, which
+# is more than a century of sessions.
+CROWDED_QUOTES = 30_000
 MAX_CROWDED_TICKERS = 1_000
 
 
@@ -53,7 +54,7 @@ def quotes_from_matrix(matrix: DataFrame, date_column: str = "trade_date") -> Da
 class Market:
     """Usable quotes, still with their repeats, and the calendar of the dates on which any ticker has one.
 
-    ``crowded`` lists the tickers that have too many quotes for one task; ``None`` means that any may. Without
+    ``crowded`` lists the tickers whose repeats could overload a task; ``None`` means that any may. Without
     ``fill_gaps``, daily returns and volatility leave out the moves across sessions that have no price.
     """
 

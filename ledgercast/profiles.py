@@ -165,6 +165,7 @@ class Profile:
 
     @property
     def features(self) -> tuple[str, ...]:
+        """All feature columns of the profile's datasets, in order."""
         return self.statement_features + (PRICE_FEATURES if self.price_features else ())
 
     @property

@@ -30,6 +30,7 @@ class Inputs:
 
     @cached_property
     def scratch(self) -> str:
+        """This query's own folder for whatever it writes."""
         return scratch_folder(self.spark, "query")
 
     @cached_property
@@ -48,6 +49,7 @@ class Inputs:
         return {"tickers": lines.where("origin != 'file'").select("line_text"), "ticker_file": path}
 
     def envelopes(self, snapshots: list[str] | None = None) -> DataFrame:
+        """The envelopes in ``raw_files``, of all snapshots or of the given ones."""
         return envelopes.find_envelopes(self.table("raw_files"), snapshots)
 
     def newest_snapshots(self, count: int | None = None) -> list[str]:
@@ -77,12 +79,15 @@ class Inputs:
         return union_panels(self.table(name).select("filed_at") for name in FEED_TABLES.values())
 
     def feed_statements(self) -> DataFrame:
+        """The feed's current reports, merged into one row per company and period."""
         return statements.merge_statements(reports.current_reports(self.feed_versions()))
 
     def feed_features(self, profile: Profile) -> DataFrame:
+        """The profile's statement features for every period of the feed."""
         return features.feature_panel(self.feed_statements(), profile)
 
     def feed_panel(self, profile: Profile) -> DataFrame:
+        """All the profile's features and its label for every period of the feed."""
         return labelled_panel(self.feed_statements(), self.market, profile)
 
     def income_periods(self) -> DataFrame:
@@ -98,10 +103,12 @@ class Inputs:
         return self.market if Location(self.spark, table_path(self.folder, "price_downloads")).exists() else None
 
     def scores(self) -> DataFrame:
+        """The last logged score per run and ticker."""
         return forecasts.current_scores(self.table("past_scores"))
 
     def model_tables(self) -> tuple[DataFrame, DataFrame]:
         return self.table("model_bundles"), self.table("model_trees")
 
     def bundle(self, profile: Profile, snapshot: str | None = None) -> ModelBundle:
+        """The profile's saved model for ``snapshot``, or its newest."""
         return load_bundle(*self.model_tables(), profile.name, snapshot)

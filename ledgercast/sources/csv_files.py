@@ -1,15 +1,16 @@
 """CSV for people and spreadsheets: reports, and one file per company and statement."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgercast.domain import CASH_FLOW, PERIOD_END, STATEMENT_MEASURES, period_named
+from ledgercast.domain import CASH_FLOW, PERIOD_END, STATEMENT_MEASURES, STATEMENTS, period_named
 from ledgercast.errors import MissingInputError
 from ledgercast.operators.features import free_cash_flow
 from ledgercast.operators.relational import to_long, union_panels
-from ledgercast.runtime import materialize, parallelism
+from ledgercast.runtime import concurrently, materialize, parallelism
 from ledgercast.sources.filesystem import folder_name
 from ledgercast.sources.versions import Version, VersionedFolder
 
@@ -36,6 +37,7 @@ class ReportFolder:
         return rows
 
     def read(self, name: str) -> DataFrame:
+        """The newest version of a report, with the types that it was written with."""
         version = self._versions(name).latest()
         if version is None:
             raise MissingInputError(f"there is no report {name} in {self.root}")
@@ -58,18 +60,21 @@ class StatementExport:
         # The cost is in the number of files, so partitions must not be merged for holding few bytes.
         rows = materialize(free_cash_flow(reports).repartition(parallelism(self.spark), "ticker"))
         with self.versions.new_version() as version:
-            for endpoint, measures in EXPORTED_MEASURES.items():
-                lines = rows.where(f"endpoint = '{endpoint}'").select("ticker", PERIOD_END, *measures)
-                if not lines.isEmpty():
-                    writer = lines.sortWithinPartitions("ticker", PERIOD_END).write.partitionBy("ticker")
-                    writer.options(**CSV_OPTIONS).csv((version.location / folder_name("statement", endpoint)).path)
+            concurrently(self.spark, *(partial(self._write_statement, rows, version, name) for name in STATEMENTS))
 
     def read(self) -> DataFrame:
         """One row per file, data line and measure, with the ``amount`` and the line's number in its file."""
         version = self.versions.latest()
         if version is None:
             raise MissingInputError(f"nothing has been exported to {self.versions.root.path}")
-        return union_panels(self._read_statement(version, endpoint) for endpoint in EXPORTED_MEASURES)
+        listings = (partial(self._read_statement, version, name) for name in STATEMENTS)
+        return union_panels(concurrently(self.spark, *listings))
+
+    def _write_statement(self, rows: DataFrame, version: Version, endpoint: str) -> None:
+        lines = rows.where(f"endpoint = '{endpoint}'").select("ticker", PERIOD_END, *EXPORTED_MEASURES[endpoint])
+        if not lines.isEmpty():
+            writer = lines.sortWithinPartitions("ticker", PERIOD_END).write.partitionBy("ticker")
+            writer.options(**CSV_OPTIONS).csv((version.location / folder_name("statement", endpoint)).path)
 
     def _read_statement(self, version: Version, endpoint: str) -> DataFrame:
         folder, measures = version.location / folder_name("statement", endpoint), EXPORTED_MEASURES[endpoint]

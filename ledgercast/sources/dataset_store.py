@@ -19,6 +19,7 @@ class DatasetStore:
         self.spark, self.root = spark, root
 
     def write(self, profile: str, snapshot: str, dataset: DataFrame) -> None:
+        """Make ``dataset`` that of one profile and snapshot."""
         self.write_many(profile, [snapshot], dataset.select(F.lit(snapshot).alias("snapshot_name"), "*"))
 
     def write_many(self, profile: str, snapshots: Sequence[str], datasets: DataFrame) -> None:
@@ -28,6 +29,7 @@ class DatasetStore:
             datasets.write.partitionBy("snapshot_name").parquet(version.path)
 
     def read(self, profile: str, snapshot: str) -> DataFrame:
+        """The current dataset of one profile and snapshot. It is an error if there is none."""
         for version in self._versions(profile).history():
             if snapshot in version.note["snapshots"]:
                 return self._scan(version, [snapshot]).drop("snapshot_name")

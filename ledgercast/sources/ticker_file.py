@@ -14,7 +14,7 @@ def read_ticker_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a UTF-8 text file, or of all files in a folder."""
     if not Location(spark, path).exists():
         raise MissingInputError(f"the ticker file {path} does not exist")
-    return spark.read.text(str(path)).selectExpr("'file' AS origin", "value AS line_text")
+    return spark.read.text(str(path), lineSep="\n").selectExpr("'file' AS origin", "value AS line_text")
 
 
 def write_ticker_file(lines: DataFrame, path: str) -> None:

@@ -21,9 +21,9 @@ def stored_texts(workspace) -> dict:
 
 def test_tickers_come_from_the_file_and_the_arguments(spark, tmp_path):
     path = tmp_path / "tickers.txt"
-    path.write_text("aaa\n AAA \r\n  # note\n\n bbé\t\nab # x\n", encoding="utf-8")
+    path.write_text("aaa\n AAA \r\n  # note\n\n bbé\t\nab #\rx\n", encoding="utf-8")
     tickers = load_tickers(spark, ["ccc", " d", "#e", "", "aaa"], path)
-    assert [ticker for (ticker,) in rows_of(tickers)] == [" D", "#E", "AAA", "AB # X", "BBÉ", "CCC"]
+    assert [ticker for (ticker,) in rows_of(tickers)] == [" D", "#E", "AAA", "AB #\rX", "BBÉ", "CCC"]
 
 
 def test_an_absent_file_no_tickers_or_an_unknown_period_is_an_error(spark, tmp_path, workspace):

@@ -95,6 +95,8 @@ def test_a_refresh_carries_on_after_its_last_finished_stage(inputs, workspace, m
         patch.setattr(ingestion, "ingest", fail)
         patch.setattr(datasets, "build_dataset", fail)
         resumed = run()
+        with pytest.raises(InterruptedError):
+            run(period="annual")
     assert resumed and resumed == run(start_over=True)
     assert other_snapshots() == untouched
 

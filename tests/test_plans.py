@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ledgercast.operators.forecasts import rank_forecasts
 from ledgercast.queries import datasets, features, forecasts, ingestion, prices, scoring, statements
 
 
@@ -82,3 +83,8 @@ def test_crowded_tickers_are_reduced_inside_the_tasks_before_any_shuffle(plan_of
 def test_rows_cross_into_python_once_for_all_models(plan_of):
     assert plan_of(scoring.score_history).count("ArrowEvalPython") == 1
     assert plan_of(scoring.feature_contributions).count("ArrowEvalPython") == 1
+
+
+def test_a_single_ranking_is_cut_to_its_top_before_it_is_numbered(plan_of):
+    plan = plan_of(lambda spark, tables: rank_forecasts(forecasts.forecast_bands(spark, tables)))
+    assert "TakeOrderedAndProject(limit=5" in plan and "SinglePartition" not in plan

@@ -84,6 +84,32 @@ def test_reports_on_an_empty_dataset(spark):
     assert rows_of(diagnostics.label_distribution(empty)) == [(None,) * 10]
     assert diagnostics.missing_rates(empty).isEmpty()
     assert diagnostics.spearman_screen(empty).isEmpty()
+    assert rows_of(preparation.approx_preparation_stats(empty, ["x"])) == [("x", 0, None, None, None)]
+
+
+def test_sketches_merged_from_many_tasks_keep_their_error_on_odd_columns(spark):
+    rows = spark.range(0, 300_000, 1, 12).selectExpr(
+        "string(IF(id < 100000, 0, id)) AS ticker",
+        "make_date(IF(id = 0, 1999, 2020), 1, 1) AS asof_date",
+        "IF(id = 7, NULL, tan(id)) AS y_12m",
+        "double(id) AS ascending",
+        "IF(id < 298000, 0D, -id) AS mostly_tied",
+        "IF(id = 5, 1D, NULL) AS single",
+        "double(NULL) AS empty",
+    )
+    exact = rows.toArrow().to_pandas()
+    estimates = {row.feature: row[1:] for row in preparation.approx_preparation_stats(rows, rows.columns[2:]).collect()}
+    assert estimates.pop("empty") == (0, None, None, None) and len(estimates) == 4
+    for feature, (n_values, *quantiles) in estimates.items():
+        assert n_values == exact[feature].count()
+        for estimate, level in zip(quantiles, (0.005, 0.5, 0.995)):
+            assert_near_rank(estimate, exact[feature].dropna(), level, 0.001)
+
+    lonely, (_, n_rows, tickers, *quantiles) = rows_of(diagnostics.approx_yearly_profile(rows))
+    assert lonely == (1999, 1, 1, 0.0, 0.0, 0.0, 0.0, 0.0)
+    assert (n_rows, tickers) == (299_998, approx(200_001, rel=0.05))
+    for estimate, level in zip(quantiles, (0.05, 0.25, 0.5, 0.75, 0.95)):
+        assert_near_rank(estimate, exact.y_12m[1:].dropna(), level, 0.005)
 
 
 def test_estimated_bounds_are_within_their_rank_error(spark, data_root):

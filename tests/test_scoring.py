@@ -55,6 +55,18 @@ def test_scoring_fills_unusable_values_goes_left_on_ties_and_sorts(spark):
         scoring.score_quantiles(rows.drop("rev_yoy"), model)
 
 
+def test_contributions_use_fill_values_and_ties_go_to_the_smaller_name(spark):
+    model = bundle({"b": 0.0, "a": 5.0, "Z": 0.0}, {50: [(0.5, 4), ("a", 1.0, (-3.0, 1), (1.0, 3))]})
+    values = [("low", 1.0), ("missing", None), ("nan", float("nan")), ("vast", -1.7e308)]
+    rows = frame(spark, "ticker STRING, a DOUBLE, b DOUBLE, Z DOUBLE", values)
+    strongest = explain.top_drivers(explain.feature_contributions(rows, model, ["ticker"]), top=3)
+    assert rows_of(strongest) == [
+        (ticker, *ranked)
+        for ticker, _ in values
+        for ranked in ((1, "a", -3.0 if ticker == "low" else 1.0), (2, "bias", 0.5), (3, "Z", 0.0))
+    ]
+
+
 def test_models_without_trees_score_nothing(spark):
     rows = frame(spark, "ticker STRING, netMargin DOUBLE", [("A", 1.0)])
     assert scoring.score_with_all(rows, [replace(margin_bundle(), ensembles={})], ["ticker"]).isEmpty()
