@@ -135,9 +135,11 @@ class BoostingSettings:
 class Profile:
     """A recipe from statements to forecasts. Derive variants with :func:`dataclasses.replace`.
 
-    ``refit_rounds`` is how long the saved models train on all rows; ``None`` means as long as was best on the
-    validation rows. ``full_reports`` adds the dataset, coverage and importance reports to a job's output. The last
-    three fields are options of the feature operators; set ``rows_per_year`` to 1 for one-year trends in annual data.
+    - ``refit_rounds`` is how long the saved models train on all rows; ``None`` means as long as validated best.
+    - ``embargo_days`` keeps the rows dated that shortly before a validation or test period out of its training, since
+      their labels reach into it. It should cover the horizon in calendar days.
+    - ``full_reports`` adds the dataset, coverage and importance reports to a job's output.
+    - The last three are options of the feature operators; ``rows_per_year=1`` gives one-year trends in annual data.
     """
 
     name: str
@@ -147,6 +149,7 @@ class Profile:
     patience: int
     refit_rounds: int | None = None
     min_validation_rows: int = 1
+    embargo_days: int = 0
     price_features: bool = False
     clipped_features: tuple[str, ...] = ()
     full_reports: bool = False
@@ -162,6 +165,8 @@ class Profile:
         whole = all(0 < level < 1 and math.isclose(level_percent(level), 100 * level) for level in self.levels)
         if not (percents and whole and percents == sorted(set(percents))):
             raise ConfigurationError("levels must be whole percents between 0.01 and 0.99, in ascending order")
+        if min(self.horizon, self.rows_per_year, self.patience) < 1 or min(self.lag_days, self.embargo_days) < 0:
+            raise ConfigurationError("horizon, rows_per_year and patience must be positive, and no delay negative")
 
     @property
     def features(self) -> tuple[str, ...]:

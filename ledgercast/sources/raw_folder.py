@@ -7,6 +7,7 @@ through Arrow's file systems (local, HDFS, S3, GCS and Azure).
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,7 @@ from ledgercast.runtime import parallelism
 from ledgercast.sources.filesystem import Location
 from ledgercast.sources.tables import SCHEMAS
 
+FOLDERS_PER_BATCH = 10_000
 BYTES_PER_BATCH = 16 << 20
 
 _FILE_FIELDS = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "file_text": pa.string()})
@@ -37,8 +39,9 @@ def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | N
 
     def list_companies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, folder, entries in _listings(uri, batches):
-            companies = [f"{folder}/{entry.base_name}" for entry in entries if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"folder": pa.array(companies, pa.string())})
+            companies = (f"{folder}/{entry.base_name}" for entry in entries if entry.type == fs.FileType.Directory)
+            for some in batched(companies, FOLDERS_PER_BATCH):
+                yield pa.record_batch({"folder": some})
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0

@@ -182,6 +182,17 @@ def test_walking_forward_never_looks_at_later_labels(spark):
     assert training.walk_forward(as_dataset(spark, *sample(300, 8)), PROFILE, rounds=8).isEmpty()
 
 
+def test_an_embargo_keeps_late_rows_out_of_the_models_that_are_judged(spark):
+    columns, labels = sample(1000, 9)
+    labels[630:] += 100
+    dataset, profile = as_dataset(spark, columns, labels), replace(PROFILE, embargo_days=200, refit_rounds=1)
+    run = training.validate_and_refit(dataset, replace(profile, validation_rounds=2), "s")
+    assert max(rows_of(run.validation, "q90")) < (5,) and run.bundle.ensemble(0.9).cover[0, 0] == 1000
+    walked = training.walk_forward(dataset, profile, rounds=2)
+    assert rows_of(walked.groupBy("test_year", "train_rows").count()) == [(2003, 530, 270)]
+    assert max(rows_of(walked, "q90")) < (5,)
+
+
 @pytest.mark.parametrize("option", [{"learning_rate": 0}, {"max_leaves": 1}, {"min_leaf_rows": 0}, {"l2": -1}])
 def test_impossible_settings_are_refused(option):
     with pytest.raises(ConfigurationError):
