@@ -1,7 +1,9 @@
 """Small-file operations on any file system that Spark is configured for."""
 
+import re
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,11 @@ def folder_name(label: str, value: str) -> str:
     return f"{label}={quote(value, safe='')}"
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, and the path within it. Unlike a ``Location``, it works inside tasks."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Location:
     """A path on the Hadoop file system that its scheme names."""
 
@@ -28,6 +35,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
     def folders(self) -> list[str]:
         """The names of the folders directly inside; none if the path is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -5,7 +5,6 @@ and they skip empty files, which here are failed downloads that have to be seen.
 through Arrow's file systems (local, HDFS, S3, GCS and Azure).
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.operators.envelopes import LAYOUT_PREFIX
 from ledgercast.runtime import parallelism
-from ledgercast.sources.filesystem import Location
+from ledgercast.sources.filesystem import Location, open_file_system
 from ledgercast.sources.tables import SCHEMAS
 
 FOLDERS_PER_BATCH = 10_000
@@ -69,7 +68,7 @@ def write_raw_folder(files: DataFrame, root: str) -> int:
     uri = location.uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, base = _open_file_system(uri)
+        target, base = open_file_system(uri)
         for batch in batches:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if {"", ".", ".."} & set(path.split("/")):
@@ -85,12 +84,8 @@ def write_raw_folder(files: DataFrame, root: str) -> int:
     return n_files
 
 
-def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _listings(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[fs.FileSystem, str, list[fs.FileInfo]]]:
-    files, base = _open_file_system(uri)
+    files, base = open_file_system(uri)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             yield files, folder, files.get_file_info(fs.FileSelector(f"{base}/{folder}"))
