@@ -8,7 +8,7 @@ per block, so the shuffles are smaller than the text and have no hot key.
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgercast.errors import SizeLimitError
 from ledgercast.llm.arrays import ArrowColumn, offsets_of, pack, run_offsets, slices, unpack
 from ledgercast.llm.blocks import Blocks
-from ledgercast.llm.frames import Rows, require
+from ledgercast.llm.frames import Rows, require, rows_of
 from ledgercast.llm.text import SPACE, Characters, hash_spans, text_slices
 from ledgercast.runtime import BROADCAST_LIMIT_BYTES
 
@@ -30,6 +30,8 @@ from ledgercast.runtime import BROADCAST_LIMIT_BYTES
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+BLOCK_BYTES = 16 << 20
+
 # No UTF-8 text holds this byte.
 _END_OF_WORD = 0xFF
 _IDS_AT_A_TIME = 1 << 18
@@ -66,19 +68,40 @@ class Vocabulary:
         """The id after the last token's, in the narrowest type that holds it."""
         return np.min_scalar_type(len(self.tokens)).type(len(self.tokens))
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """Join lists of ids with this table, and put each list's bytes together in its order."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), pa.scalar(b""))
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each row's whole ``text`` by its ``token_ids``, without special tokens.
 
     Null and empty texts give no ids. Every row comes back, also repeated ones and those without a ``doc_id``, with
     its other columns; one that is already named ``token_ids`` is replaced. ``block_bytes`` is the text in a task's
     memory.
     """
+    return encode_into(docs, vocabulary, lambda ids: {"token_ids": ids}, "token_ids ARRAY<INT>", block_bytes)
+
+
+def encode_into(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    describe: Callable[[pa.ListArray], Rows],
+    columns: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like ``encode``, but instead of the ids it returns the ``columns`` that ``describe`` makes of their lists.
+
+    The ids outweigh the text, so a job that only needs something smaller should not carry them out of the task.
+    """
     blocks = Blocks.of(docs, block_bytes)
     ask, answer = partial(_send_words, buckets=blocks.count), partial(_encode_words, vocabulary=vocabulary)
     encoded = blocks.consult(ask, "words BINARY", answer, "ids BINARY")
-    reassemble = partial(_reassemble, buckets=blocks.count, end=vocabulary.free_id)
-    return blocks.update(encoded, reassemble, "token_ids ARRAY<INT>")
+    reassemble = partial(_reassemble, buckets=blocks.count, end=vocabulary.free_id, describe=describe)
+    return blocks.update(encoded, reassemble, columns)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -87,16 +110,10 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     Every task holds the token-byte table, so the ids are joined with it where they lie and keep their order.
     """
 
-    def join(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), pa.scalar(b""))
-
     @F.arrow_udf("BINARY")
     def decoded(lists: pa.Array) -> pa.Array:
         parts = slices(offsets_of(lists.value_lengths().fill_null(0)), _IDS_AT_A_TIME, len(lists))
-        return pa.chunked_array([join(lists[some]) for some in parts], pa.binary()).combine_chunks()
+        return pa.chunked_array([vocabulary.decode(lists[some]) for some in parts], pa.binary()).combine_chunks()
 
     return decoded(token_ids)
 
@@ -152,8 +169,9 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def _explode(block: pa.Table, buckets: int) -> tuple[pa.ChunkedArray, list[np.ndarray], np.ndarray]:
     """A block's pre-tokens in chunks coded by one dictionary, each chunk's text offsets, and each word's bucket."""
-    pretokens, offsets = zip(*(split_pretokens(block["text"][some]) for some in text_slices(block["text"])))
-    coded = pa.chunked_array([some.dictionary_encode() for some in pretokens]).unify_dictionaries()
+    split = (split_pretokens(block["text"][some]) for some in text_slices(block["text"]))
+    chunks, offsets = zip(*((pretokens.dictionary_encode(), offsets) for pretokens, offsets in split))
+    coded = pa.chunked_array(chunks).unify_dictionaries()
     data, bounds = unpack(coded.chunk(0).dictionary)
     return coded, offsets, (hash_spans(data, bounds[:-1], bounds[1:]) % buckets).astype(np.min_scalar_type(buckets))
 
@@ -177,7 +195,9 @@ def _encode_words(parcels: pa.Table, vocabulary: Vocabulary) -> Rows:
     return {"ids": pack(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])}
 
 
-def _reassemble(block: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger) -> Rows:
+def _reassemble(
+    block: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger, describe: Callable[[pa.ListArray], Rows]
+) -> Rows:
     coded, text_offsets, homes = _explode(block, buckets)
     ids, _ = unpack(answers.sort_by("bucket")["ids"], end.dtype)
     ends = np.flatnonzero(ids == end)
@@ -186,5 +206,6 @@ def _reassemble(block: pa.Table, answers: pa.Table, buckets: int, end: np.unsign
     chunks = []
     for words, offsets in zip(coded.chunks, text_offsets, strict=True):
         by_position = by_word.take(words.indices)
-        chunks.append(pa.ListArray.from_arrays(by_position.offsets.take(offsets), by_position.values))
-    return {"token_ids": pa.chunked_array(chunks)}
+        by_text = pa.ListArray.from_arrays(by_position.offsets.take(offsets), by_position.values)
+        chunks.append(pa.table(describe(by_text)))
+    return rows_of(pa.concat_tables(chunks))

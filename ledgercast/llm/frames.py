@@ -25,6 +25,10 @@ def require(condition: bool, message: str) -> None:
         raise ConfigurationError(message)
 
 
+def rows_of(table: pa.Table) -> dict[str, pa.ChunkedArray]:
+    return dict(zip(table.column_names, table.columns))
+
+
 def valid_text() -> Column:
     """The column ``text``, with replacement characters for any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
@@ -97,6 +101,8 @@ def _conformer(schema: str | StructType) -> Callable[[Rows], pa.Table]:
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def conform(rows: Rows) -> pa.Table:
+        # Workers are pooled, and each would otherwise keep the most memory that any of its tasks has needed.
+        pa.default_memory_pool().release_unused()
         return pa.table({name: rows[name] for name in fields.names}, fields) if rows else fields.empty_table()
 
     return conform

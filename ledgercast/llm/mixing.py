@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.frames import WORD_PATTERN, Rows, per_group, require
+from ledgercast.llm.frames import WORD_PATTERN, Rows, per_group, require, rows_of
 from ledgercast.runtime import broadcast_if_small, materialize
 
 LANDING_UNITS = 12
@@ -117,7 +117,7 @@ def _round_cell(units: pa.Table) -> Rows:
     chances = fly(chances, rows, words, random)
     if units["cells"][0].as_py() == 1:
         chances = land(chances, rows, words, random)
-    return dict(zip(units.column_names, units.columns)) | {"expected": certain + chances}
+    return rows_of(units) | {"expected": certain + chances}
 
 
 def fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -1,15 +1,14 @@
 """The operators with their production settings, over the tables ``documents``, ``labels`` and ``embeddings``."""
 
-import hashlib
-from itertools import pairwise
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgercast.llm import bpe
-from ledgercast.llm.arrays import offsets_of
 from ledgercast.llm.embedding_dedup import near_duplicate_vectors
+from ledgercast.llm.frames import Rows
 from ledgercast.llm.jaccard import jaccard_join
 from ledgercast.llm.language import fit_languages, identify_languages
 from ledgercast.llm.mixing import mix_sources
@@ -82,13 +81,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens, a digest of their ids, and one of the bytes that they decode to."""
     vocabulary = read_vocabulary()
-    encoded = bpe.encode(read_documents(spark, folder).select("doc_id", "text"), vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "STRING")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+
+    def digests(lists: pa.ListArray) -> Rows:
+        return {
+            "n_tokens": lists.value_lengths(),
+            "ids_sha256": [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+            "decoded_sha256": [sha256(text).hexdigest() for text in vocabulary.decode(lists).to_pylist()],
+        }
+
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return bpe.encode_into(docs, vocabulary, digests, "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> FactorizationMachine:
@@ -109,9 +111,3 @@ def _held_out(fold: int, folds: int) -> Column:
 def _verdicts(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", _held_out(*fold).alias("held_out"), "score", predicted.alias("predicted"))
-
-
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, written as little-endian 32-bit integers."""
-    ids, offsets = lists.flatten().to_numpy().astype("<i4", copy=False), offsets_of(lists.value_lengths())
-    return pa.array([hashlib.sha256(ids[start:stop]).hexdigest() for start, stop in pairwise(offsets)], pa.string())

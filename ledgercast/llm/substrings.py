@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack, ranges, run_offsets, sums, unpack
 from ledgercast.llm.blocks import Blocks, read_census, take_census
 from ledgercast.llm.fm_index import FmIndex
-from ledgercast.llm.frames import Rows, per_group, require
+from ledgercast.llm.frames import Rows, per_group, require, rows_of
 from ledgercast.llm.text import Spans, hash_ngrams, hash_spans, ngram_starts, runs, split_words
 
 WORDS_PER_PLACE = 1024
@@ -136,7 +136,7 @@ def _search_shard(mail: pa.Table, width: int, shards: int) -> Rows:
         def described(starts: np.ndarray, stops: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
             origin, shift = origins.take(owners[starts]), first_words[owners[starts]]
             placed = {"dealt": np.zeros(len(starts), bool), "start": starts + shift, "stop": stops + shift}
-            return pa.table(dict(zip(origin.column_names, origin.columns)) | placed | columns, mail.schema)
+            return pa.table(rows_of(origin) | placed | columns, mail.schema)
 
         found.append(described(repeats.starts, repeats.stops, text=pa.nulls(len(repeats.starts), pa.string())))
         windows, _ = ngram_starts(offsets, width)
@@ -147,8 +147,7 @@ def _search_shard(mail: pa.Table, width: int, shards: int) -> Rows:
             hashes = hash_ngrams(hash_spans(data, words.starts[inside], words.stops[inside]), width)[::width]
             texts = _excerpts(data, words, new, new + width)
             found.append(described(new, new + width, shard=(hashes % shards).astype(np.int64), text=texts))
-    found = pa.concat_tables(found)
-    return dict(zip(found.column_names, found.columns))
+    return rows_of(pa.concat_tables(found))
 
 
 def _matching_statistics(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
