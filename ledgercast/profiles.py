@@ -106,12 +106,34 @@ def label_name(horizon: int) -> str:
 
 
 @dataclass(frozen=True)
-class BoostingSettings:
-    """How each tree of a quantile ensemble is grown.
+class Waves:
+    """How many trees of an ensemble share a pass over the rows.
 
-    ``max_wave`` bounds how many trees of an ensemble start, or get their leaf values, in one pass over the rows.
+    A pass starts ``first`` trees, or the share ``growth`` of those started so far, since early trees change the
+    residuals most. It starts at most ``widest``, and gives leaf values to no more. If they are set, at most
+    ``max_growing`` trees are unfinished at a time, and a tree makes only its ``splits_per_pass`` best splits in a pass.
     """
 
+    first: int = 4
+    growth: float = 0.25
+    widest: int = 20
+    max_growing: int | None = None
+    splits_per_pass: int | None = None
+
+    def __post_init__(self) -> None:
+        counts = self.first, self.widest, self.max_growing, self.splits_per_pass
+        if self.growth < 0 or any(count is not None and count < 1 for count in counts):
+            raise ConfigurationError("the counts of a wave must be positive, and its growth cannot be negative")
+
+
+# Classic boosting: every tree sees all earlier ones and grows best leaf first. It takes a pass for each leaf.
+ONE_AT_A_TIME = Waves(max_growing=1, splits_per_pass=1)
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How each tree of a quantile ensemble is grown."""
+
     learning_rate: float = 0.05
     max_leaves: int = 31
     min_leaf_rows: int = 50
@@ -120,15 +142,15 @@ class BoostingSettings:
     l1: float = 0.0
     l2: float = 0.0
     seed: int = 42
-    max_wave: int = 20
+    waves: Waves = Waves()
 
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.feature_fraction)):
             raise ConfigurationError("learning_rate, row_fraction and feature_fraction must lie in (0, 1]")
         if not 2 <= self.max_leaves <= 1024:
             raise ConfigurationError("max_leaves must lie between 2 and 1024")
-        if min(self.min_leaf_rows, self.max_wave) < 1 or min(self.l1, self.l2) < 0:
-            raise ConfigurationError("min_leaf_rows and max_wave must be positive, and penalties cannot be negative")
+        if self.min_leaf_rows < 1 or min(self.l1, self.l2) < 0:
+            raise ConfigurationError("min_leaf_rows must be positive, and penalties cannot be negative")
 
 
 @dataclass(frozen=True)

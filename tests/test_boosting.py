@@ -13,10 +13,10 @@ from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.model import boosting
 from ledgercast.model.decisions import best_splits, residual_quantiles
 from ledgercast.model.growth import Fit
-from ledgercast.model.histograms import RESIDUAL_BUCKETS, residual_bucket
+from ledgercast.model.histograms import residual_bucket
 from ledgercast.model.trees import predict, tree_outputs, trees_to_nodes
 from ledgercast.plans import training
-from ledgercast.profiles import BASIC, BoostingSettings
+from ledgercast.profiles import BASIC, ONE_AT_A_TIME, BoostingSettings, Waves
 from tests.brute_force import pinball
 from tests.builders import frame, rows_of
 
@@ -68,17 +68,54 @@ def test_the_best_split_is_that_of_an_exhaustive_search():
         for cut in range(8)
         if 50 <= (left := cells[feature] <= cut).sum() <= 250
     ]
-    counts = np.array([[[np.bincount(own[below == side], minlength=8) for own in cells] for side in (False, True)]])
-    found = best_splits(counts, np.array([[True, True, False]]), 0.25, settings)
+    counts = np.array([[[np.bincount(own[below == side], minlength=8) for side in (False, True)]] for own in cells[:2]])
+    found = best_splits(counts, np.array([0, 1]), 0.25, settings)
     assert [values[0] for values in found] == approx(list(max(candidates)))
 
 
+def test_a_root_split_is_the_best_of_all_bin_edges(spark):
+    generator = np.random.default_rng(0)
+    columns = np.stack([generator.permutation(2550) // 10 for _ in FEATURES]).astype(float)
+    labels = 3.0 * (columns[0] > 100) + 5.0 * (columns[1] > 233) + generator.normal(size=2550)
+    stump = BoostingSettings(max_leaves=2, min_leaf_rows=30, row_fraction=1, feature_fraction=1)
+    for percent, ([constant], (root, *_)) in stored(fit(as_dataset(spark, columns, labels), Fit(1), stump)).items():
+        gradient = (labels <= constant["leaf_value"]) - percent / 100
+        purity, feature, threshold = max(
+            (sum(gradient[side].sum() ** 2 / side.sum() for side in (values <= edge, values > edge)), feature, edge)
+            for feature, values in zip(FEATURES, columns)
+            for edge in np.arange(2.5, 252)
+        )
+        assert (root["feature"], root["threshold"]) == (feature, threshold)
+        assert root["gain"] == approx(purity - gradient.sum() ** 2 / 2550)
+
+
+def test_a_leaf_a_thousand_spreads_out_steps_to_its_quantile(spark):
+    columns, labels = sample(2000, 1)
+    columns[1] = np.arange(2000) < 180
+    labels[:180] += 4000
+    stump = BoostingSettings(learning_rate=1, max_leaves=2, row_fraction=1, feature_fraction=1)
+    trees = fit(as_dataset(spark, columns, labels), Fit(1), stump)[90]
+    assert np.ptp(np.quantile(labels, [0.1, 0.9])) < 4
+    assert predict(trees, columns[:, :180]) == approx(np.quantile(labels[:180], 0.9), rel=0.016)
+
+
+def test_waves_lose_little_against_one_tree_at_a_time(spark):
+    dataset, (columns, labels) = as_dataset(spark, *sample(3000, 1)), sample(20_000, 2)
+    settings, losses = replace(SETTINGS, max_leaves=3), []
+    for waves in (Waves(), ONE_AT_A_TIME):
+        ensembles = fit(dataset, Fit(30), replace(settings, waves=waves))
+        assert all(trees.n_splits.tolist() == [0] + 30 * [2] for trees in ensembles.values())
+        losses.append(sum(pinball(labels, predict(trees, columns), p / 100) for p, trees in ensembles.items()))
+    constant = sum(pinball(labels, np.quantile(labels, level), level) for level in LEVELS)
+    assert losses[0] < 1.02 * losses[1] < 0.75 * constant
+
+
 @pytest.mark.parametrize("level", [0.05, 0.5, 0.95])
-@pytest.mark.parametrize("shift", [-3.0, 0.0, 0.2])
+@pytest.mark.parametrize("shift", [-1e200, -3.0, 0.0, 0.2, 1000.0])
 def test_leaf_quantiles_from_histograms_are_close_to_exact(level, shift):
     residuals = np.random.default_rng(0).standard_t(3, 500) * 0.3 + shift
-    counts = np.bincount(residual_bucket(residuals, 1.0), minlength=RESIDUAL_BUCKETS)
-    assert residual_quantiles(counts[None], level, 1.0)[0] == approx(np.quantile(residuals, level), rel=0.06, abs=2e-3)
+    [found] = residual_quantiles(np.bincount(residual_bucket(residuals, 1.0)), 1, level, 1.0)
+    assert found == approx(np.quantile(residuals, level), rel=0.016, abs=1e-3)
 
 
 def test_unseen_rows_get_nearly_the_true_quantiles(fitted):
@@ -109,13 +146,13 @@ def test_the_model_is_the_same_for_any_partitioning_and_after_task_failures(spar
     count_rows = boosting.count_rows
 
     def failing_once(requests, batches):
-        for batch in count_rows(requests, batches):
-            yield batch
+        for tally in count_rows(requests, batches):
+            yield tally
             if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (1, 0):
                 raise OSError("a failure made up for this test")
 
     monkeypatch.setattr(boosting, "count_rows", failing_once)
-    limits = {"MAX_ROWS_PER_TASK": 130, "MERGE_FAN_IN": 3, "MAX_FETCHED_COUNTS": 0, "PASSES_PER_CHECKPOINT": 2}
+    limits = {"MAX_ROWS_PER_TASK": 130, "MERGE_FAN_IN": 3, "PASSES_PER_CHECKPOINT": 2}
     for name, value in limits.items():
         monkeypatch.setattr(boosting, name, value)
     assert stored(fit(dataset.repartition(7), Fit(6))) == expected

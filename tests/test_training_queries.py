@@ -1,6 +1,7 @@
 """The training queries with their real settings: the right rows, and predictions that beat constant quantiles."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from ledgercast.queries import datasets_sql, ingestion_sql, training
@@ -13,19 +14,31 @@ def tables(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def more_tables(data_root):
+    """The sample with over 5,000 labelled rows, from which on a model must beat constants on unseen rows."""
+    return str(data_root / "sf0.1")
+
+
 def levels_of(frame) -> dict[str, float]:
     return {column: int(column[1:]) / 100 for column in frame.columns if column.startswith("q")}
 
 
+def summed_loss(frame, label, constants_from=None) -> float:
+    """The loss of the frame's predictions over all rows and levels, or that of some labels' constant quantiles."""
+    return len(frame) * sum(
+        pinball(frame[label], frame[column] if constants_from is None else constants_from.quantile(level), level)
+        for column, level in levels_of(frame).items()
+    )
+
+
 def loss_against_constants(frame, label) -> float:
-    labels, levels = frame[label], levels_of(frame)
-    constant = sum(pinball(labels, labels.quantile(level), level) for level in levels.values())
-    return sum(pinball(labels, frame[column], level) for column, level in levels.items()) / constant
+    return summed_loss(frame, label) / summed_loss(frame, label, frame[label])
 
 
-def assert_calibrated(frame, label):
+def assert_calibrated(frame, label, within=0.05):
     for column, level in levels_of(frame).items():
-        assert (frame[label] <= frame[column]).mean() == pytest.approx(level, abs=0.05)
+        assert (frame[label] <= frame[column]).mean() == pytest.approx(level, abs=within)
 
 
 def assert_finite_and_sorted(frame):
@@ -34,13 +47,16 @@ def assert_finite_and_sorted(frame):
 
 
 @pytest.mark.parametrize("query", [training.train_basic, training.train_and_report])
-def test_the_newest_fifth_is_predicted(spark, tables, query):
-    result = query(spark, tables).toArrow()
+def test_the_newest_fifth_is_predicted_better_than_by_constants(spark, more_tables, query):
+    result = query(spark, more_tables).toArrow()
     columns = ["ticker", "fiscalDateEnding", "asof_date", "y_12m"]
-    split = datasets_sql.split_by_time(datasets_sql.BUILD_DATASET_BASIC)
-    expected = connect(tables).sql(f"SELECT {', '.join(columns)} FROM ({split}) WHERE split = 'valid'")
-    assert_same_table(result.select(columns), expected.to_arrow_table())
-    assert np.isfinite(result.drop_columns(columns).to_pandas()).all(axis=None)
+    split = connect(more_tables).sql(datasets_sql.split_by_time(datasets_sql.BUILD_DATASET_BASIC)).to_arrow_table()
+    older, newest = (split.filter(pc.field("split") == part) for part in ("train", "valid"))
+    assert_same_table(result.select(columns), newest.select(columns))
+    predicted = result.to_pandas()
+    assert split.num_rows >= 5000 and np.isfinite(predicted.drop(columns=columns)).all(axis=None)
+    assert summed_loss(predicted, "y_12m") < 0.995 * summed_loss(predicted, "y_12m", older["y_12m"].to_pandas())
+    assert_calibrated(predicted, "y_12m", within=0.1)
 
 
 def test_fitted_values_beat_the_constants_and_are_calibrated(spark, tables):
@@ -58,19 +74,26 @@ def test_a_custom_recipe_scores_all_rows_at_its_own_levels(spark, tables):
     assert_calibrated(labelled, "y_6m")
 
 
-def test_every_year_with_enough_history_is_tested(spark, tables):
-    result = training.walk_forward_validation(spark, tables).toArrow()
+def test_every_year_with_enough_history_is_forecast_better_than_by_its_constants(spark, more_tables):
+    result = training.walk_forward_validation(spark, more_tables).toArrow()
     expected = f"""
         SELECT ticker, fiscalDateEnding, year(asof_date)::INTEGER AS test_year,
                rank() OVER (ORDER BY test_year) - 1 AS train_rows, y_12m
         FROM ({datasets_sql.USABLE_ROWS}) QUALIFY train_rows >= 200"""
-    assert_same_table(result.select(range(5)), connect(tables).sql(expected).to_arrow_table())
-    assert_finite_and_sorted(result.to_pandas())
+    assert_same_table(result.select(range(5)), connect(more_tables).sql(expected).to_arrow_table())
+    predicted = result.to_pandas()
+    assert_finite_and_sorted(predicted)
+    known = connect(more_tables).sql(f"SELECT year(asof_date) AS year, y_12m FROM ({datasets_sql.USABLE_ROWS})").df()
+    by_year = (summed_loss(own, "y_12m", known.y_12m[known.year < year]) for year, own in predicted.groupby("test_year"))
+    assert len(known) >= 5000 and summed_loss(predicted, "y_12m") < 0.995 * sum(by_year)
 
 
 def test_early_stopping_reports_every_level(spark, tables):
     summary = training.early_stop_refit(spark, tables).toArrow().to_pandas()
-    n_rows = len(connect(tables).sql(datasets_sql.USABLE_ROWS))
+    split = connect(tables).sql(datasets_sql.split_by_time(datasets_sql.USABLE_ROWS)).df()
+    n_rows, older, newest = len(split), split.y_12m[split.split == "train"], split.y_12m[split.split == "valid"]
+    constant = np.array([pinball(newest, older.quantile(level), level) for level in summary.quantile_pct / 100])
+    assert (summary.pinball_loss <= constant + 1e-9).all() and summary.pinball_loss.sum() < 0.995 * constant.sum()
     assert sorted(summary.quantile_pct) == [5, 25, 50, 75, 95]
     assert set(summary.refit_rows) == {n_rows} and set(summary.validation_rows) == {n_rows - 4 * n_rows // 5}
     assert summary.refit_rounds.between(0, 4999).all() and summary.refit_rounds.any()
