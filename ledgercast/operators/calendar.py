@@ -1,25 +1,19 @@
 """The trading calendar that all tickers share, and lookups in it."""
 
-from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 
-from ledgercast.errors import SizeLimitError
-
-# Four centuries, which keeps each lookup table under a megabyte.
-MAX_CALENDAR_DAYS = 146_100
-
 _EPOCH = date(1970, 1, 1).toordinal()
 
 
-def _constant_array(numbers: Iterable[int]) -> str:
+def _constant_array(numbers: Iterable[int], element_type: str = "INT") -> str:
     """An array that Spark folds into one constant, without parsing an expression per element."""
-    return f"try_cast(split('{','.join(map(str, numbers))}', ',') AS ARRAY<INT>)"
+    return f"try_cast(split('{','.join(map(str, numbers))}', ',') AS ARRAY<{element_type}>)"
 
 
 @dataclass(frozen=True)
@@ -28,6 +22,7 @@ class TradingCalendar:
 
     Its size depends on the years covered, not on the number of tickers or downloads. So it is embedded in plans as
     constant arrays, and the as-of join of any table with the calendar is an array lookup instead of a shuffle.
+    The lookup keeps one bit per day, so even prices from the year 1 to the year 9999 need less than a megabyte.
     """
 
     sessions: tuple[date, ...]
@@ -35,12 +30,7 @@ class TradingCalendar:
     @classmethod
     def of(cls, quotes: DataFrame) -> "TradingCalendar":
         """The calendar whose sessions are the distinct values of ``trade_date``."""
-        dates = quotes.select("trade_date").distinct().orderBy("trade_date").take(MAX_CALENDAR_DAYS + 1)
-        return cls(tuple(row.trade_date for row in dates))
-
-    def __post_init__(self) -> None:
-        if self.sessions and (self.sessions[-1] - self.sessions[0]).days >= MAX_CALENDAR_DAYS:
-            raise SizeLimitError(f"prices run from {self.sessions[0]} to {self.sessions[-1]}; some dates must be wrong")
+        return cls(tuple(sorted(day for (day,) in quotes.select("trade_date").dropna().distinct().collect())))
 
     def __len__(self) -> int:
         return len(self.sessions)
@@ -49,8 +39,10 @@ class TradingCalendar:
         """The number of the first session on or after ``day``; null after the last session or for a null day."""
         if not self.sessions:
             return "int(NULL)"
-        elapsed = f"datediff({day}, DATE '{self.sessions[0]}')"
-        return f"get({self._session_by_day}, IF({elapsed} < 0, 0, {elapsed}))"
+        elapsed = f"greatest(datediff({day}, DATE '{self.sessions[0]}'), 0)"
+        earlier, word = (f"get({array}, shiftright({elapsed}, 6))" for array in self._sessions_by_word)
+        number = f"{earlier} + bit_count({word} & ~shiftleft(-1L, {elapsed} % 64))"
+        return f"IF({day} <= DATE '{self.sessions[-1]}', {number}, NULL)"
 
     def date_of(self, session: str) -> str:
         """The date of the session numbered ``session``; null outside the calendar, which never wraps around."""
@@ -66,6 +58,11 @@ class TradingCalendar:
         return _constant_array(day.toordinal() - _EPOCH for day in self.sessions)
 
     @cached_property
-    def _session_by_day(self) -> str:
-        days = [day.toordinal() for day in self.sessions]
-        return _constant_array(bisect_left(days, day) for day in range(days[0], days[-1] + 1))
+    def _sessions_by_word(self) -> tuple[str, str]:
+        """For every 64 days from the first session on: the sessions before them, and a bit for each that is one."""
+        elapsed = [(day - self.sessions[0]).days for day in self.sessions]
+        words = [0] * (elapsed[-1] // 64 + 1)
+        for days in elapsed:
+            words[days // 64] |= 1 << days % 64
+        signed = (word - (word >> 63 << 64) for word in words)
+        return _constant_array(accumulate(map(int.bit_count, words), initial=0)), _constant_array(signed, "BIGINT")

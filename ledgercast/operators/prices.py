@@ -7,6 +7,7 @@ be enriched need a ``ticker`` and an ``asof_date``; their *anchor* is the first
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgercast.functions.numeric import finite, growth
 from ledgercast.operators.calendar import TradingCalendar
 from ledgercast.operators.relational import derive, latest_by, over, pick, records, summarize, to_long
 from ledgercast.profiles import LABEL_HORIZON, MOMENTUM_SPANS, VOLATILITY_SPANS, label_name
-from ledgercast.runtime import concurrently, materialize
+from ledgercast.runtime import broadcast_if_small, materialize
 
 PRICE_KEY = ("ticker", "trade_date")
 PRICE_PRECEDENCE = ("downloaded_at", "download_id")
@@ -54,26 +55,27 @@ def quotes_from_matrix(matrix: DataFrame, date_column: str = "trade_date") -> Da
 class Market:
     """Usable quotes, still with their repeats, and the calendar of the dates on which any ticker has one.
 
-    ``crowded`` lists the tickers whose repeats could overload a task; ``None`` means that any may. Without
-    ``fill_gaps``, daily returns and volatility leave out the moves across sessions that have no price.
+    If they are ``settled``, there is just one per ticker and date already. Without ``fill_gaps``, daily returns and
+    volatility leave out the moves across sessions that have no price.
     """
 
     quotes: DataFrame
     calendar: TradingCalendar
-    crowded: Sequence[str] | None = None
+    settled: bool = False
     fill_gaps: bool = True
 
     @classmethod
     def of(cls, downloads: DataFrame) -> "Market":
-        """Find the sessions and the crowded tickers, from two narrow scans."""
+        """Find the sessions, from one narrow scan."""
         quotes = usable_quotes(downloads)
+        return cls(quotes, TradingCalendar.of(quotes))
 
-        def crowded_tickers() -> list[str] | None:
-            counts = downloads.groupBy("ticker").count().where(f"count > {CROWDED_QUOTES}")
-            found = counts.orderBy("ticker").take(MAX_CROWDED_TICKERS + 1)
-            return [row.ticker for row in found] if len(found) <= MAX_CROWDED_TICKERS else None
-
-        return cls(quotes, *concurrently(downloads.sparkSession, lambda: TradingCalendar.of(quotes), crowded_tickers))
+    @cached_property
+    def crowded(self) -> list[str] | None:
+        """The tickers whose repeats could overload a task; ``None`` means that any may."""
+        counts = self.quotes.groupBy("ticker").count().where(f"count > {CROWDED_QUOTES}")
+        found = [] if self.settled else counts.orderBy("ticker").take(MAX_CROWDED_TICKERS + 1)
+        return [row.ticker for row in found] if len(found) <= MAX_CROWDED_TICKERS else None
 
     def where(self, condition: Column | str) -> "Market":
         """The same calendar with fewer quotes."""
@@ -82,7 +84,30 @@ class Market:
     def on(self, sessions: Iterable[date]) -> "Market":
         """Only the quotes of the given sessions. They are literals, so the scan can skip the files of other dates."""
         listed = ", ".join(f"DATE '{session}'" for session in sessions)
-        return self.where(f"trade_date IN ({listed})" if listed else "false")
+        return self._settling(self.quotes.where(f"trade_date IN ({listed})" if listed else "false"))
+
+    def leading_up_to(self, rows: DataFrame, lookback: int) -> "Market":
+        """Only the quotes that give each ticker's prices and returns from ``lookback`` sessions before its anchor on.
+
+        Those are the quotes of that window and the last price before it, which a halted ticker carries into it. All
+        others are dropped before any shuffle. ``rows`` has one row per ticker and should be materialized.
+        """
+        calendar = self.calendar
+        anchors = rows.selectExpr("ticker", f"{calendar.next_session('asof_date')} AS _anchor").dropna()
+        n_tickers, first, last = anchors.selectExpr("count(*)", "min(_anchor)", "max(_anchor)").first()
+        if not n_tickers:
+            return self.on([])
+        start = calendar.date_of(f"greatest(_anchor - {lookback:d}, 0)")
+        windows = anchors.selectExpr("ticker", f"{start} AS _from", f"{calendar.date_of('_anchor')} AS _until")
+        quotes = self.quotes.join(broadcast_if_small(windows, n_tickers), "ticker")
+
+        # The literal bounds repeat what the windows say, in a form that reaches the scan.
+        numbers = first - lookback, last - lookback, last
+        first_start, last_start, end = (f"DATE '{calendar.sessions[max(number, 0)]}'" for number in numbers)
+        inside = quotes.where(f"trade_date BETWEEN _from AND _until AND trade_date BETWEEN {first_start} AND {end}")
+        before = quotes.where(f"trade_date < _from AND trade_date < {last_start}")
+        carried = latest_by(before, ["ticker"], ["trade_date", *PRICE_PRECEDENCE])
+        return self._settling(inside.unionByName(carried).drop("_from", "_until"))
 
     def prices(self) -> DataFrame:
         """One price per ticker and session, that of the newest download, partitioned by ticker and in date order.
@@ -94,6 +119,10 @@ class Market:
         session = self.calendar.next_session("trade_date")
         return marked.where("_is_newest").selectExpr(*PRICE_KEY, f"{session} AS session_idx", "adj_close")
 
+    def _settling(self, few_quotes: DataFrame) -> "Market":
+        """Few quotes are cheaper to reduce right away than to scan once more for their crowded tickers."""
+        return replace(self, quotes=few_quotes if self.settled else newest_quotes(few_quotes), settled=True)
+
     def _without_crowds(self) -> DataFrame:
         if self.crowded is None:
             return newest_quotes(self.quotes)
@@ -116,7 +145,7 @@ def prices_for(rows: DataFrame, market: Market, margin: int = LABEL_HORIZON) ->
     anchor = f"coalesce({calendar.next_session('asof_date')}, {final})"
     first, last = rows.selectExpr(f"{anchor} AS anchor").selectExpr("min(anchor)", "max(anchor)").first()
     if first is None or not calendar:
-        return market.where("false").prices()
+        return market.on([]).prices()
     start, end = calendar.sessions[max(first - margin, 0)], calendar.sessions[min(last + margin, final)]
     in_range = market.where(F.col("trade_date").between(start, end))
     return in_range.prices().join(rows.select("ticker").distinct(), "ticker", "left_semi")

@@ -60,11 +60,12 @@ def mature_labels(downloads: DataFrame, reports: DataFrame, folder: str, horizon
         calendar = TradingCalendar(tuple(sorted({*before.sessions, *TradingCalendar.of(arrived).sessions})))
 
         dated = derive(reports, dates=label_dates(calendar))
-        moved = dated.where(f"dates IS DISTINCT FROM {label_dates(before)}")
+        moved = dated.where("false" if calendar == before else f"dates IS DISTINCT FROM {label_dates(before)}")
         repriced = dated.selectExpr("*", "explode(dates) AS trade_date").join(arrived, list(PRICE_KEY), "left_semi")
         affected = materialize(moved.unionByName(repriced.drop("trade_date")).distinct())
         windows = affected.selectExpr(*IDENTIFIERS, "dates[0] AS start_date", "dates[1] AS end_date")
-        labelled = forward_returns(windows, Market(prices.read(), calendar, crowded=()), [horizon])
+        market = Market(prices.read(only=affected.select("ticker")), calendar, settled=True)
+        labelled = forward_returns(windows, market, [horizon])
         labels.upsert(labelled.dropna(subset=[label_name(horizon)]), within=affected)
         # Recorded last: if the batch is repeated after a crash, it still sees which dates it moves.
         if calendar != before:

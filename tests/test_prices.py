@@ -6,11 +6,10 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from ledgercast.errors import SizeLimitError
 from ledgercast.operators import prices
 from ledgercast.operators.calendar import TradingCalendar
 from ledgercast.operators.prices import Market
-from tests.builders import column_of, day, frame, quote, rows_of
+from tests.builders import NOON, column_of, day, frame, quote, rows_of
 
 
 def market_of(spark, quotes) -> Market:
@@ -45,9 +44,26 @@ def test_a_report_waits_for_the_next_session(spark):
     ]
 
 
-def test_a_calendar_of_absurd_length_is_refused():
-    with pytest.raises(SizeLimitError):
-        TradingCalendar((date(1, 1, 1), date(2020, 1, 1)))
+def test_prices_on_the_first_and_last_possible_dates_are_sessions_like_any_other(spark):
+    days = date.min, day(0), day(1), date.max
+    downloads = frame(spark, "price_downloads", [(1, "A", when, 2.0**n, NOON) for n, when in enumerate(days)])
+    assert rows_of(prices.session_table(downloads)) == [(when, n, 1) for n, when in enumerate(days)]
+    market, rows = Market.of(downloads), dated(spark, [("A", when) for when in (date.min, day(-9), day(1), day(2))])
+    assert column_of(prices.asof_next_session(rows, market.calendar), "session_date", "asof_date") == list(days)
+    assert column_of(prices.forward_returns(rows, market, [1]), "y_1d", "asof_date") == [1.0, 1.0, 1.0, None]
+
+
+def test_the_window_before_an_anchor_gives_the_same_features_as_the_whole_history(spark):
+    generator = random.Random(3)
+    listed = {"always": range(90), "halted": [*range(9), *range(62, 90)], "delisted": range(20), "late": range(65, 90)}
+    quotes = [quote(t, n, generator.uniform(5, 50), copy) for t, days in listed.items() for n in days for copy in (1, 2)]
+    market = market_of(spark, [*quotes, quote("unasked", 60, 1.0), quote("unlisted", 60, 1.0)])
+    rows = dated(spark, [*((ticker, day(70)) for ticker in (*listed, "never")), ("unlisted", day(99))])
+    narrowed = market.leading_up_to(rows, 20)
+    whole, pruned = (prices.with_market_columns(rows, m, {"m": 20}, {"v": 20}) for m in (market, narrowed))
+    assert rows_of(pruned) == rows_of(whole)
+    kept = dict(rows_of(narrowed.quotes.groupBy("ticker").count()))
+    assert kept == {"always": 21 + 1, "halted": 9 + 1, "delisted": 0 + 1, "late": 6}
 
 
 def test_offsets_count_shared_sessions_and_never_wrap(spark):
