@@ -8,14 +8,18 @@ from ledgercast.operators.relational import derive
 from ledgercast.operators.reports import report_figures
 from ledgercast.profiles import BASIC
 from ledgercast.queries.inputs import Inputs
+from ledgercast.sources.filesystem import Location
+from ledgercast.sources.tables import table_path
 from ledgercast.streaming import forecasts, ingestion, prices, statements
-from ledgercast.streaming.job import replay
+from ledgercast.streaming.job import REPLAY_BATCHES, replay, replay_files
 
 
 def _replay(inputs: Inputs, name: str) -> DataFrame:
-    table = inputs.table(name)
+    table, path = inputs.table(name), table_path(inputs.folder, name)
+    if Location(inputs.spark, path).count("*.parquet") >= REPLAY_BATCHES:
+        return replay_files(inputs.spark, path, table.schema)
     if "request_url" in table.columns:
-        # A replay copies the table, and credentials should not spread to the copy.
+        # This replay copies the table, and credentials should not spread to the copy.
         table = derive(table, request_url=redact_url("request_url"))
     return replay(table, f"{inputs.scratch}/arrivals")
 

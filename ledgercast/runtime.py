@@ -36,13 +36,23 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# Without this, Spark takes a JSON object that repeats a key for corrupt.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _CHOOSING_FOLDER = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to them or override them."""
     builder = SparkSession.builder.appName("ledgercast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the settings that results depend on. Operators never change a session."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +86,11 @@ def broadcast_if_small(frame: DataFrame, max_rows: int, array_length: int = 1) -
 
     ``array_length`` bounds its arrays and maps. Its strings are taken to be names, not texts.
     """
+    return F.broadcast(frame) if is_small(frame, max_rows, array_length) else frame
+
+
+def is_small(frame: DataFrame, max_rows: int, array_length: int = 1) -> bool:
+    """The size check of :func:`broadcast_if_small`."""
 
     def size_of(data_type: DataType) -> int:
         match data_type:
@@ -89,7 +104,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int, array_length: int = 1) -
                 return 128
         return 8
 
-    return F.broadcast(frame) if max_rows * size_of(frame.schema) <= BROADCAST_LIMIT_BYTES else frame
+    return max_rows * size_of(frame.schema) <= BROADCAST_LIMIT_BYTES
 
 
 @contextmanager

@@ -43,6 +43,19 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def names(self, pattern: str) -> list[str]:
+        """The names directly inside that match the regular expression, fetched in one call however many there are."""
+        if not self.exists():
+            return []
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        return re.findall(f"/({pattern})[,}}]", apache.commons.lang3.ArrayUtils.toString(paths))
+
+    def count(self, pattern: str) -> int:
+        """How many entries directly inside have a name that matches the glob ``pattern``."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._files.listStatus(self._path, matching))
+
     def size(self) -> int:
         """The bytes in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ledgercast.errors import MissingInputError
 from ledgercast.operators.relational import derive, latest_by, pick
+from ledgercast.runtime import is_small
 from ledgercast.sources.versions import Version, VersionedFolder
 
 # This many sets of changes are merged into one, so that reads stay cheap. The base is rewritten along with them only
@@ -63,16 +64,18 @@ class KeyedTable:
             return narrow(self._scan(head, numbers))
 
         base, *change_sets = _parts(head)
-        if not change_sets:
-            current = scan(base)
-        elif self.precedence:
-            current = self._winners(scan(base, *change_sets))
-        else:
-            changes = scan(*change_sets)
-            untouched = scan(base).join(changes.select(*self.key), self.key, "left_anti")
-            current = self._winners(changes).unionByName(untouched)
+        current = self._merged(scan(base), scan(*change_sets)) if change_sets else scan(base)
         return current.where("NOT _withdrawn").drop("_version", "_withdrawn")
 
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys are few enough to broadcast, only their rows are ranked and the base is not shuffled."""
+        changed = changes.select(*self.key)
+        if not is_small(changed, changed.count()):
+            return self._winners(base.unionByName(changes))
+        if self.precedence:
+            changes = changes.unionByName(base.join(F.broadcast(changed), self.key, "left_semi"))
+        return self._winners(changes).unionByName(base.join(F.broadcast(changed), self.key, "left_anti"))
+
     def _compact(self, head: Version) -> None:
         base, *change_sets = _parts(head)
         base_size, *change_sizes = (self.versions.location(number).size() for number in _parts(head))

@@ -5,7 +5,6 @@ never disturbed. Superseded versions stay until a retention job removes them. A
 """
 
 import json
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -30,14 +29,15 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """The successive versions of one output."""
+    """The successive versions of one output. It is listed once; after that, only the next numbers are looked for."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = Location(spark, root)
+        self._seen: list[int] = []
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for number in self._numbers():
+        for number in reversed(self._numbers()):
             location = self.location(number)
             commit = location / COMMIT_FILE
             if commit.exists():
@@ -49,7 +49,7 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, **note) -> Iterator[Version]:
         """A fresh folder to write to, committed with ``note`` if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
+        number = max(self._numbers()[-1:], default=0) + 1
         version = Version(number, self.location(number), note)
         yield version
         (version.location / COMMIT_FILE).write_text(json.dumps(note))
@@ -63,4 +63,9 @@ class VersionedFolder:
         return self.root / f"v{number:06d}"
 
     def _numbers(self) -> list[int]:
-        return sorted((int(name[1:]) for name in self.root.folders() if re.fullmatch("v[0-9]+", name)), reverse=True)
+        """The numbers in use, ascending. If the last known one is gone, others have cleaned up and written since."""
+        if not self._seen or not self.location(self._seen[-1]).exists():
+            self._seen = sorted(int(name[1:]) for name in self.root.names("v[0-9]+"))
+        while self._seen and self.location(self._seen[-1] + 1).exists():
+            self._seen.append(self._seen[-1] + 1)
+        return self._seen

@@ -41,9 +41,10 @@ def refresh_forecasts(
     landed = KeyedTable(files.sparkSession, f"{folder}/files", [*ENVELOPE_KEY, "prefixed"])
     forecasts = KeyedTable(files.sparkSession, f"{folder}/forecasts", COMPANY)
 
-    def apply(arrived: DataFrame) -> None:
+    def apply(batch: DataFrame) -> None:
+        arrived = materialize(batch)
         landed.upsert(arrived)
-        companies = materialize(arrived.select(*COMPANY).distinct())
+        companies = arrived.select(*COMPANY).distinct()
         statements = snapshot_statements(resolve_layouts(materialize(landed.read(only=companies))), snapshot)
         rows = latest_per_ticker(feature_panel(statements, profile))
         forecasts.upsert(forecast(rows, bundle, profile.levels), within=companies)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgercast.sources.filesystem import Location
+
+REPLAY_BATCHES = 3
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,12 +45,15 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, fil
     return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of about ``batches`` micro-batches, to backfill a stream from history.
 
     A file source cannot split a file between batches, so the rows are first laid out as several files in ``folder``.
     """
-    spark = table.sparkSession
     table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table.schema, math.ceil(n_files / batches))
+    return replay_files(table.sparkSession, folder, table.schema, batches)
+
+
+def replay_files(spark: SparkSession, folder: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The Parquet files that are in ``folder`` already, streamed from there in about ``batches`` micro-batches."""
+    return watch_folder(spark, folder, schema, math.ceil(Location(spark, folder).count("*.parquet") / batches))

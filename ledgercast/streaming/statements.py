@@ -8,6 +8,7 @@ from ledgercast.operators import features
 from ledgercast.operators.envelopes import DATED_SNAPSHOT, envelope_files
 from ledgercast.operators.relational import derive, latest_by, over
 from ledgercast.operators.reports import VERSION_PRECEDENCE, conform_reports, feed_versions, unnest_reports
+from ledgercast.runtime import materialize
 from ledgercast.sources.keyed_table import KeyedTable
 from ledgercast.streaming.job import StreamJob
 
@@ -36,8 +37,9 @@ def track_latest_growth(income_reports: DataFrame, folder: str) -> StreamJob:
     latest = KeyedTable(spark, f"{folder}/latest", features.COMPANY)
 
     def apply(versions: DataFrame) -> None:
-        reports.upsert(latest_by(versions, REPORT_KEY, VERSION_PRECEDENCE))
-        history = conform_reports(reports.read(only=versions.select("ticker").distinct()), REPORT_KEY)
+        arrived = materialize(latest_by(versions, REPORT_KEY, VERSION_PRECEDENCE))
+        reports.upsert(arrived)
+        history = conform_reports(reports.read(only=arrived.select("ticker")), REPORT_KEY)
         panel = features.yoy_growth(features.margins(features.publication_lag(history)))
         counted = derive(panel, periods=f"count(*) {over(features.COMPANY)}")
         latest.upsert(

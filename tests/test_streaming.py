@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgercast.errors import MissingInputError
+from ledgercast.queries import streams
 from ledgercast.sources.keyed_table import KeyedTable
 from ledgercast.sources.tables import SCHEMAS
 from ledgercast.streaming import forecasts, ingestion, prices, statements
@@ -72,6 +73,13 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
     assert sorted(sizes) == [2, 4, 4]
 
 
+def test_a_table_of_several_files_is_replayed_without_a_copy(spark, tmp_path, monkeypatch):
+    downloads = frame(spark, "price_downloads", [quote("A", number, 1.0) for number in range(7)])
+    downloads.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "price_downloads.parquet"))
+    monkeypatch.delattr(streams, "replay")
+    assert streams.stream_price_upsert(spark, tmp_path).count() == 7
+
+
 def test_a_stream_can_keep_running(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     job = prices.upsert_prices(watch_folder(spark, tmp_path / "landing", SCHEMAS["price_downloads"], 9), str(tmp_path))
