@@ -5,20 +5,24 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgercast.errors import LedgercastError, MissingInputError
+from ledgercast.functions.documents import redact_json_text
 from ledgercast.model import explain as explanations
 from ledgercast.model.bundle import ModelBundle
 from ledgercast.model.scoring import score_scenarios
 from ledgercast.operators.envelopes import find_envelopes, latest_snapshot
 from ledgercast.operators.prices import Market
+from ledgercast.operators.relational import derive
 from ledgercast.operators.reports import unnest_reports
 from ledgercast.plans import datasets, forecasting, ingestion, training
 from ledgercast.plans import refresh as refreshing
 from ledgercast.profiles import LABEL_HORIZON, LEVELS, PROFILES
 from ledgercast.runtime import build_session, materialize
+from ledgercast.sources.price_matrices import import_price_matrices
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
 from ledgercast.sources.tables import SCHEMAS, read_table
 from ledgercast.sources.workspace import Workspace
@@ -42,6 +46,7 @@ OPTIONS = {
     "raw": {"required": True, "help": "folder of SNAPSHOT/TICKER/ENDPOINT.json files"},
     "attempts": {"required": True, "help": "Parquet table of the fetcher's attempts"},
     "prices": {"help": "Parquet table of price downloads"},
+    "matrices": {"required": True, "help": "folder of ID.csv and ID@TICKER.csv price files"},
     "scenarios": {"required": True, "help": "Parquet table of feature overrides"},
     "snapshot": {"help": "default: today's date (UTC) when ingesting, otherwise the latest snapshot"},
     "profile": {"choices": list(PROFILES), "default": "full"},
@@ -63,13 +68,22 @@ OPTIONS = {
 def import_raw(workspace: Workspace, args: argparse.Namespace) -> None:
     """Take a folder of JSON envelopes into the envelope store."""
     snapshots = [args.snapshot] if args.snapshot else None
-    files = materialize(read_raw_folder(workspace.spark, args.raw, snapshots))
-    workspace.envelopes.import_envelopes(find_envelopes(files))
+    # Keys are taken out first, since a checkpoint would copy them to the shared folder.
+    files = derive(read_raw_folder(workspace.spark, args.raw, snapshots), file_text=redact_json_text("file_text"))
+    workspace.envelopes.import_envelopes(find_envelopes(materialize(files)))
+
+
+def import_prices(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Turn a folder of wide date-by-ticker CSV files into a new table of price downloads."""
+    table = import_price_matrices(workspace.spark, args.matrices, args.prices or f"{workspace.root}/prices")
+    logger.info("imported %d prices", table.count())
 
 
 def export_raw(workspace: Workspace, args: argparse.Namespace) -> None:
     """Write the envelope store as a new folder of JSON envelopes."""
     logger.info("wrote %d files", write_raw_folder(workspace.envelopes.as_files(), args.raw))
+    if left_out := workspace.envelopes.unexportable().count():
+        logger.warning("left out %d envelopes whose snapshot or ticker cannot name a folder", left_out)
 
 
 def pending(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -155,6 +169,7 @@ _INGESTING = ("snapshot", "tickers", "ticker-file", "period")
 _FORECASTING = ("snapshot", "profile", "period", "prices", "tickers", "known-by")
 COMMANDS = {
     import_raw: ("raw", "snapshot"),
+    import_prices: ("matrices", "prices"),
     export_raw: ("raw",),
     pending: (*_INGESTING, "overwrite"),
     ingest: ("attempts", *_INGESTING, "overwrite"),
@@ -223,7 +238,7 @@ def _latest_features(workspace: Workspace, snapshot: str, args: argparse.Namespa
         workspace.envelopes.read(),
         snapshot,
         PROFILES[args.profile],
-        market=_required_market(workspace, args) if args.prices else None,
+        prices=partial(_required_market, workspace, args) if args.prices else None,
         period=args.period,
         tickers=args.tickers,
         known_by=args.known_by,

@@ -3,7 +3,7 @@
 The *bundle table* has one row of metadata and fill values per model. The *tree table* has one row per tree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,7 +26,7 @@ TREE_SCHEMA = """model_id BIGINT, quantile_pct INT, tree_no INT, nodes ARRAY<STR
 # Every scoring task holds a copy of the loaded models. Their size follows from the training settings, not from the
 # data: the full profile can reach 6.3 million nodes.
 MAX_LOADED_NODES = 8_000_000
-MAX_LOADED_BUNDLES = 1_000
+MODELS_PER_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -61,21 +61,49 @@ class ModelBundle:
         return {name: value for name, value in vars(self).items() if name != "ensembles"}
 
 
-def load_bundles(bundles: DataFrame, trees: DataFrame) -> list[ModelBundle]:
-    """The models in ``bundles``, with their trees."""
-    listed = bundles.limit(MAX_LOADED_BUNDLES + 1).toArrow().to_pylist()
-    if len(listed) > MAX_LOADED_BUNDLES:
-        raise SizeLimitError(f"at most {MAX_LOADED_BUNDLES} models can be loaded at once")
+def bundle_groups(bundles: DataFrame, trees: DataFrame) -> Iterator[list[dict]]:
+    """The rows of a bundle table of any length, in groups whose models are small enough to be loaded together."""
+    group, n_nodes = [], 0
+    sized = bundles.join(_loaded_sizes(trees), "model_id", "left").fillna(0, "n_nodes").drop("largest")
+    for metadata in bundle_rows(sized):
+        size = metadata.pop("n_nodes")
+        if group and (n_nodes + size > MAX_LOADED_NODES or len(group) == MODELS_PER_GROUP):
+            yield group
+            group, n_nodes = [], 0
+        group.append(metadata)
+        n_nodes += size
+    yield group
+
+
+def bundle_rows(bundles: DataFrame) -> Iterator[dict]:
+    """The rows of a bundle table by model id, fetched a few at a time."""
+    page = bundles
+    while True:
+        rows = page.orderBy("model_id").limit(MODELS_PER_GROUP).toArrow().to_pylist()
+        yield from rows
+        if len(rows) < MODELS_PER_GROUP:
+            return
+        page = bundles.where(F.col("model_id") > rows[-1]["model_id"])
+
+
+def load_bundles(listed: Sequence[dict], trees: DataFrame) -> list[ModelBundle]:
+    """The models of some rows of the bundle table, with their trees."""
     ensembles = load_ensembles(trees, {row["model_id"]: row["features"] for row in listed})
     return [ModelBundle(**row, ensembles=ensembles[row["model_id"]]) for row in listed]
 
 
+def _loaded_sizes(trees: DataFrame) -> DataFrame:
+    """Per model, its ``largest`` tree and its ``n_nodes`` in memory, where a level's trees are padded to one size."""
+    levels = summarize(trees, ["model_id", "quantile_pct"], n_trees="count(*)", largest="max(array_size(nodes))")
+    return summarize(levels, ["model_id"], n_nodes="sum(n_trees * largest)", largest="max(largest)")
+
+
 def load_ensembles(trees: DataFrame, features: Mapping[int, Sequence[str]]) -> dict[int, dict[int, Trees]]:
     """By model and level, the trees of the models whose ids and feature lists are given."""
     wanted = trees.where(F.col("model_id").isin(*features))
-    n_trees, largest = wanted.selectExpr("count(*)", "coalesce(max(array_size(nodes)), 0)").first()
-    if n_trees * largest > MAX_LOADED_NODES or largest > MAX_NODES_PER_TREE:
-        raise SizeLimitError(f"{n_trees} trees of up to {largest} nodes are too many to load at once")
+    n_nodes, largest = _loaded_sizes(wanted).selectExpr("ifnull(sum(n_nodes), 0)", "ifnull(max(largest), 0)").first()
+    if n_nodes > MAX_LOADED_NODES or largest > MAX_NODES_PER_TREE:
+        raise SizeLimitError(f"{n_nodes} nodes, up to {largest} of them in one tree, are too many to load at once")
     stored = wanted.toArrow().sort_by("tree_no")
     ensembles = {model_id: {} for model_id in features}
     for model_id, percent in sorted(set(zip(stored["model_id"].to_pylist(), stored["quantile_pct"].to_pylist()))):
@@ -90,10 +118,10 @@ def load_bundle(bundles: DataFrame, trees: DataFrame, profile: str, snapshot: st
     matching = bundles.where(F.col("profile_name") == profile)
     if snapshot is not None:
         matching = matching.where(F.col("snapshot_name") == snapshot)
-    found = load_bundles(matching.orderBy(F.desc("snapshot_name"), F.desc("model_id")).limit(1), trees)
+    found = matching.orderBy(F.desc("snapshot_name"), F.desc("model_id")).limit(1).toArrow().to_pylist()
     if not found:
         raise MissingInputError(f"no {profile} model is saved" + (f" for snapshot {snapshot}" if snapshot else ""))
-    return found[0]
+    return load_bundles(found, trees)[0]
 
 
 def bundle_table(spark: SparkSession, bundles: Sequence[ModelBundle]) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.names import quantile_columns, quote, quote_all, snake_case
 from ledgercast.functions.numeric import LARGEST_AMOUNT, parse_amount
-from ledgercast.model.bundle import ModelBundle
+from ledgercast.model.bundle import ModelBundle, bundle_groups, load_bundles
 from ledgercast.model.trees import Shapes, as_columns, as_vectors, predict, tree_outputs
 from ledgercast.operators.forecasts import monotone_quantiles
 from ledgercast.operators.preparation import feature_sources
-from ledgercast.operators.relational import derive, pick, summarize
-from ledgercast.runtime import broadcast_if_small
+from ledgercast.operators.relational import derive, pick, summarize, union_panels
+from ledgercast.runtime import broadcast_if_small, materialize
 
 SCENARIOS_PER_PACK = 1_000
 
@@ -80,6 +80,17 @@ def score_with_all(rows: DataFrame, bundles: Sequence[ModelBundle], keep: Sequen
     return by_model.selectExpr("model_id", *map(quote, keep), by_level)
 
 
+def score_with_catalog(rows: DataFrame, bundles: DataFrame, trees: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """:func:`score_with_all` for model tables of any size. A group's scores are stored before the next one is loaded."""
+    groups, scores = bundle_groups(bundles, trees), []
+    group = next(groups)
+    for following in groups:
+        rows = rows if scores else materialize(rows)
+        scores.append(materialize(score_with_all(rows, load_bundles(group, trees), keep)))
+        group = following
+    return union_panels([*scores, score_with_all(rows, load_bundles(group, trees), keep)])
+
+
 def score_scenarios(rows: DataFrame, bundle: ModelBundle, scenarios: DataFrame, levels: Sequence[float]) -> DataFrame:
     """One row per ticker of ``rows`` and scenario, with the forecast as it is (``base_q5``, ...) and as it would be.
 

@@ -74,20 +74,32 @@ def _name_at_position(features: Sequence[str]) -> str:
     return f"array({', '.join(map(text_literal, features))})[position]"
 
 
+def rank_correlation(
+    pairs: DataFrame,
+    by: Sequence[str],
+    rank: Callable[[DataFrame, ValueBuckets], DataFrame] = with_rank_counts,
+    max_groups: int | None = None,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Per group, ``n_pairs`` and the correlation ``spearman_rho`` of the average ranks of ``x`` and ``y``.
+
+    Ranks come from the ``smaller`` and ``equal`` counts that ``rank`` adds. A group with too few pairs or a constant
+    side is left out.
+    """
+    fits = [partial(ValueBuckets.fit, pairs, side, by, max_groups, ranges) for side in ("x", "y")]
+    for side in concurrently(pairs.sparkSession, *fits):
+        pairs = derive(rank(pairs, side), **{side.column: "smaller + (equal + 1) / 2"}).select(*pairs.columns)
+    rho = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    correlations = summarize(pairs, by, n_pairs="count(*)", rho=rho).where(f"n_pairs > {MIN_PAIRS} AND rho IS NOT NULL")
+    return correlations.selectExpr(*map(quote, by), "n_pairs", "greatest(-1D, least(1D, rho)) AS spearman_rho")
+
+
 def _rank_correlations(
     dataset: DataFrame, label: str, rank: Callable[[DataFrame, ValueBuckets], DataFrame], ranges: int | None = None
 ) -> DataFrame:
-    """The correlation of both sides' average ranks, from the ``smaller`` and ``equal`` counts that ``rank`` adds."""
     features = feature_columns(dataset, label)
-    pairs = _pairs(dataset, features, label)
-    fits = [partial(ValueBuckets.fit, pairs, side, ["position"], len(features), ranges) for side in ("x", "y")]
-    for side in concurrently(dataset.sparkSession, *fits):
-        pairs = derive(rank(pairs, side), **{side.column: "smaller + (equal + 1) / 2"}).select(*pairs.columns)
-    rho = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    correlations = summarize(pairs, ["position"], n_pairs="count(*)", rho=rho)
-    return correlations.where(f"n_pairs > {MIN_PAIRS} AND rho IS NOT NULL").selectExpr(
-        f"{_name_at_position(features)} AS feature", "n_pairs", "greatest(-1D, least(1D, rho)) AS spearman_rho"
-    )
+    correlations = rank_correlation(_pairs(dataset, features, label), ["position"], rank, len(features), ranges)
+    return correlations.selectExpr(f"{_name_at_position(features)} AS feature", "n_pairs", "spearman_rho")
 
 
 def spearman_correlations(dataset: DataFrame, label: str = LABEL) -> DataFrame:

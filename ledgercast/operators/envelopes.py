@@ -14,18 +14,22 @@ from ledgercast.functions.names import text_literal
 from ledgercast.operators.relational import derive, summarize
 
 LAYOUT_PREFIX = "snapshot"
+LAYOUTS = ("", f"{LAYOUT_PREFIX}/")
 DATED_SNAPSHOT = r"\A[0-9]{8}\z"
 ENVELOPE_PATH = rf"\A(?:{LAYOUT_PREFIX}/)?[^/]+/[^/]+/(?:{'|'.join(e.name for e in ENDPOINTS)})\.json\z"
 
 
-def envelope_files(files: DataFrame, snapshots: Sequence[str] | None = None) -> DataFrame:
+def envelope_files(
+    files: DataFrame, snapshots: Sequence[str] | None = None, layouts: Sequence[str] = LAYOUTS
+) -> DataFrame:
     """The files at ``[snapshot/]SNAPSHOT/TICKER/ENDPOINT.json``, keyed by their path and marked if ``prefixed``.
 
-    ``snapshots`` narrows the scan by the start of the path, a test that Parquet applies to whole row groups.
+    ``snapshots`` and ``layouts`` narrow the scan by the start of the path, which Parquet tests for whole row groups.
     """
-    if snapshots is not None:
-        folders = [f"{layout}{name}/" for name in snapshots for layout in ("", f"{LAYOUT_PREFIX}/")]
-        files = files.where(" OR ".join(f"startswith(file_path, {text_literal(f)})" for f in folders) or "false")
+    folders = [""] if snapshots is None else [f"{name}/" for name in snapshots]
+    starts = [layout + folder for folder in folders for layout in layouts]
+    if all(starts):
+        files = files.where(" OR ".join(f"startswith(file_path, {text_literal(start)})" for start in starts) or "false")
     keyed = files.where(f"file_path RLIKE {text_literal(ENVELOPE_PATH)}").selectExpr(
         "split_part(file_path, '/', -3) AS snapshot_name",
         "split_part(file_path, '/', -2) AS ticker",
@@ -41,20 +45,22 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
 
     Only paths decide this, and the text of unprefixed files never takes part in the join.
     """
-    plain = files.where("NOT prefixed")
-    company = ["snapshot_name", "ticker"]
-    standing_in = files.where("prefixed").join(plain.select(*company), company, "left_anti")
-    return plain.unionByName(standing_in).drop("prefixed")
+    return _with_stand_ins(files, files)
 
 
 def find_envelopes(files: DataFrame, snapshots: Sequence[str] | None = None) -> DataFrame:
-    """The envelopes among raw files, of all snapshots or only the given ones."""
-    return resolve_layouts(envelope_files(files, snapshots))
+    """The envelopes among raw files, of all snapshots or only the given ones. Each layout's scan reads its own paths."""
+    return _with_stand_ins(*(envelope_files(files, snapshots, [layout]) for layout in LAYOUTS))
+
+
+def _with_stand_ins(plain: DataFrame, prefixed: DataFrame) -> DataFrame:
+    plain, company = plain.where("NOT prefixed"), ["snapshot_name", "ticker"]
+    standing_in = prefixed.where("prefixed").join(plain.select(*company), company, "left_anti")
+    return plain.unionByName(standing_in).drop("prefixed")
 
 
 def with_document(frame: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add the parsed form of JSON ``text``. Of a key that an object repeats, the last value counts."""
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the parsed form of JSON ``text``. In a prepared session, the last value of a repeated key counts."""
     return derive(frame, **{name: json.parse_document(text)})
 
 
@@ -89,11 +95,12 @@ def describe_envelopes(envelopes: DataFrame, error_keys: Sequence[str] = json.ER
 
 
 def wrap_responses(answers: DataFrame, fetched_at: str) -> DataFrame:
-    """Envelopes for provider answers, each holding the response verbatim and no credential."""
+    """Envelopes for provider answers, each holding the response verbatim but for any API key that it echoes."""
     metadata = f"""to_json(struct(
         ticker, endpoint, provider, {json.redact_url("request_url")} AS request_url, status_code,
         {text_literal(fetched_at)} AS fetched_at))"""
-    text = rf"""concat('{{\n  "_metadata": ', {metadata}, ',\n  "response": ', response, '\n}}')"""
+    response = json.redact_json_text("response")
+    text = rf"""concat('{{\n  "_metadata": ', {metadata}, ',\n  "response": ', {response}, '\n}}')"""
     return answers.selectExpr(*ENVELOPE_KEY, "attempt_id", f"{text} AS file_text")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgercast.domain import CASH_FLOW, INCOME, MEASURES, PERIOD_END, PERIOD_KEY, REPORT_KEY
 from ledgercast.functions.names import quote, quote_all, text_literal
 from ledgercast.operators import features
-from ledgercast.operators.relational import derive, over, summarize
-from ledgercast.operators.reports import conform_reports, report_figures
+from ledgercast.operators.relational import derive, latest_by, over, records, summarize
+from ledgercast.operators.reports import VERSION_PRECEDENCE, conform_reports, report_figures
 
 CHARTED_MEASURES = (
     "totalRevenue",
@@ -23,11 +23,16 @@ CHARTED_MEASURES = (
     "operatingCashflow",
     "capitalExpenditures",
 )
+CHART_SERIES = {
+    "revenue": ("totalRevenue", "netIncome", "grossProfit", "operatingIncome"),
+    "margins": ("grossMargin", "operatingMargin", "netMargin"),
+    "cash_flow": ("operatingCashflow", "capitalExpenditures", "freeCashFlow"),
+}
 
 
 def _side_by_side(reports: DataFrame, company: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The full outer join of the three statements as one aggregation, which leaves the rows partitioned by company."""
-    rows = conform_reports(reports, [*company, "endpoint", PERIOD_END], measures).repartition(*company)
+    """The full outer join of the three statements as one aggregation, which leaves the rows partitioned by ticker."""
+    rows = conform_reports(reports, [*company, "endpoint", PERIOD_END], measures).repartition("ticker")
     amounts = {measure: f"max({measure})" for measure in measures}
     return summarize(rows, [*company, PERIOD_END], has_income=f"bool_or(endpoint = '{INCOME}')", **amounts)
 
@@ -45,6 +50,52 @@ def income_cash_view(reports: DataFrame) -> DataFrame:
     return view.select(*PERIOD_KEY, *CHARTED_MEASURES, "freeCashFlow", "grossMargin", "operatingMargin", "netMargin")
 
 
+def chart_points(view: DataFrame) -> DataFrame:
+    """One row per ``chart``, ``series`` and period that a company's :func:`income_cash_view` plots.
+
+    The revenue chart has the periods with revenue, and the series that have a value in any of them. Margins are plotted
+    where they exist. The cash-flow chart has all periods, gaps included, unless it would be empty altogether.
+    """
+    has_cash_flow = f"count(coalesce({quote_all(CHART_SERIES['cash_flow'])})) {over(['ticker'])} > 0"
+    conditions = {
+        "revenue": f"totalRevenue IS NOT NULL AND count(totalRevenue + {{series}}) {over(['ticker'])} > 0",
+        "margins": "{series} IS NOT NULL",
+        "cash_flow": has_cash_flow,
+    }
+    charts = {series: chart for chart, own in CHART_SERIES.items() for series in own}
+    marked = derive(view, **{f"_{series}": conditions[chart].format(series=series) for series, chart in charts.items()})
+    points = records(
+        {"chart": text_literal(chart), "series": text_literal(series), "point_value": series, "shown": f"_{series}"}
+        for series, chart in charts.items()
+    )
+    plotted = marked.selectExpr(*PERIOD_KEY, f"inline({points})").where("shown")
+    return plotted.select("ticker", "chart", "series", PERIOD_END, "point_value")
+
+
+def reports_as_known(versions: DataFrame, lag_days: int) -> DataFrame:
+    """For each income period, the company's reports up to that period as they stood when it became usable.
+
+    ``seen_from`` holds its ``period_end``, its ``asof_date`` (``lag_days`` after the end, or else the day after its
+    first income filing, in UTC) and whether any report of the period was ``filed_later``. Versions are first reduced
+    to one per day of filing, so a ticker's rows are bounded by dates, and they never leave the ticker's partition.
+    """
+    filed_on = "date(timestampadd(MICROSECOND, unix_micros(filed_at), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+    dated = derive(versions, _known_from=f"date_add({filed_on}, 1)")
+    daily = latest_by(dated, [*REPORT_KEY, "_known_from"], VERSION_PRECEDENCE).repartition("ticker")
+    spans = derive(
+        daily,
+        _replaced_on=f"lead(_known_from) {over(REPORT_KEY, '_known_from')}",
+        _first_income=f"endpoint = '{INCOME}' AND row_number() {over(REPORT_KEY, '_known_from')} = 1",
+        _last_news=f"max(_known_from) {over(PERIOD_KEY)}",
+        _usable_from=f"greatest(date_add({PERIOD_END}, {lag_days:d}), _known_from)",
+    )
+    view = f"struct({PERIOD_END} AS period_end, _usable_from AS asof_date, _last_news > _usable_from AS filed_later)"
+    viewed = derive(spans, _views=f"collect_list(IF(_first_income, {view}, NULL)) {over(['ticker'])}")
+    current = "_known_from <= seen_from.asof_date AND (_replaced_on IS NULL OR seen_from.asof_date < _replaced_on)"
+    seen = viewed.selectExpr("*", "explode(_views) AS seen_from").where(f"{PERIOD_END} <= seen_from.period_end")
+    return seen.where(current).select("seen_from", *versions.drop(*VERSION_PRECEDENCE).columns)
+
+
 def statement_gaps(reports: DataFrame) -> DataFrame:
     """Per snapshot, response shape and measure: how many reports lack it, and how many companies never have it."""
     source = ["snapshot_name", "shape"]

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.domain import STATEMENTS, period_named
+from ledgercast.domain import PERIOD_END, PERIOD_KEY, STATEMENTS, period_named
 from ledgercast.errors import MissingInputError
 from ledgercast.operators import diagnostics
 from ledgercast.operators.features import COMPANY, feature_panel
 from ledgercast.operators.preparation import usable_rows, winsorize
-from ledgercast.operators.prices import Market, with_market_columns
+from ledgercast.operators.prices import Market, forward_returns, with_market_columns
 from ledgercast.operators.reports import unnest_reports
-from ledgercast.operators.statements import merge_statements
+from ledgercast.operators.statements import merge_statements, reports_as_known
 from ledgercast.profiles import MOMENTUM_SPANS, VOLATILITY_SPANS, Profile
 from ledgercast.runtime import concurrently, materialize
 from ledgercast.sources.csv_files import ReportFolder
@@ -42,6 +42,20 @@ def assemble_dataset(
     return usable_rows(panel, [profile.label])
 
 
+def point_in_time_dataset(versions: DataFrame, market: Market, profile: Profile) -> DataFrame:
+    """Every income period's statement features as they could be computed on its ``asof_date``, and the return since.
+
+    Restatements and late filings never change a row; ``filed_later`` says whether its own period has had any.
+    """
+    company = (*COMPANY, "seen_from")
+    known = reports_as_known(versions, profile.lag_days)
+    panel = feature_panel(merge_statements(known, company), profile, company)
+    rows = panel.where(f"{PERIOD_END} = seen_from.period_end").select(
+        *PERIOD_KEY, "seen_from.asof_date", "seen_from.filed_later", *profile.statement_features
+    )
+    return forward_returns(materialize(rows), market, [profile.horizon])
+
+
 def build_dataset(
     workspace: Workspace,
     envelopes: DataFrame,

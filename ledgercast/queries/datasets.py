@@ -16,6 +16,9 @@ from ledgercast.runtime import materialize
 
 REQUEST_COLUMNS = ("request_id", "ticker", "requested_at")
 
+# The point-in-time dataset belongs to no ingestion run and is stored under this name.
+AS_FILED = "as-filed"
+
 # Accruals, margin stability, efficiency and momentum.
 SIGNALS = ("AccrualsTA", "netMargin_roll8_std", "assetTurnover", "mom_12m")
 
@@ -55,10 +58,18 @@ def dataset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic datasets of all dated snapshots, after a backfill and a rebuild of the latest one."""
     inputs = Inputs(spark, data_dir)
     for snapshots in (inputs.newest_snapshots(), inputs.latest):
-        datasets.backfill_datasets(inputs.workspace, inputs.envelopes(), inputs.market, snapshots, BASIC)
+        datasets.backfill_datasets(inputs.workspace, inputs.envelopes(snapshots), inputs.market, snapshots, BASIC)
     return inputs.workspace.datasets.read_all(BASIC.name)
 
 
+def point_in_time_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's basic features from only the report versions filed when each period became usable, as stored."""
+    inputs = Inputs(spark, data_dir)
+    dataset = datasets.point_in_time_dataset(inputs.feed_versions(), inputs.market, BASIC)
+    inputs.workspace.datasets.write(BASIC.name, AS_FILED, dataset)
+    return inputs.workspace.datasets.read(BASIC.name, AS_FILED)
+
+
 def labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research panel: all 52 features and the forward return for every period of the feed, unclipped."""
     return Inputs(spark, data_dir).feed_panel(FULL)

@@ -1,11 +1,12 @@
 """The results of :mod:`ledgercast.queries.datasets` in DuckDB's SQL."""
 
+from ledgercast.domain import STATEMENTS
 from ledgercast.functions.names import snake_case
 from ledgercast.profiles import BASIC, FULL, PRICE_FEATURES
 from ledgercast.queries.features_sql import FEATURES_BASIC, FEATURES_FULL, FILINGS, features_of
 from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, number_in, usable
 from ledgercast.queries.prices_sql import FORWARD_RETURN_LABEL, with_lookups
-from ledgercast.queries.statements_sql import statements_of
+from ledgercast.queries.statements_sql import statements_of, versions_of
 
 
 def _labelled(panel: str) -> str:
@@ -46,6 +47,29 @@ LABELLED_PANEL = with_lookups(FEATURES_FULL, *PRICE_FEATURES, "y_12m")
 
 USABLE_ROWS = _labelled(FEATURES_BASIC)
 
+_FIRST_USABLE = f"""
+SELECT ticker, fiscalDateEnding AS period,
+       greatest(period + 45, min(filed_on) FILTER (is_income) + 1) AS usable_on, max(filed_on) >= usable_on AS filed_later
+FROM (SELECT *, make_timestamp(epoch_us(filed_at))::DATE AS filed_on FROM ({FILINGS}))
+WHERE period IS NOT NULL GROUP BY ticker, fiscalDateEnding HAVING bool_or(is_income)"""
+
+_KNOWN_REPORTS = [
+    f"""(SELECT DISTINCT ON (ticker, period, fiscalDateEnding) * EXCLUDE (filed_at, report_id, usable_on, filed_later)
+         FROM ({_FIRST_USABLE}) JOIN ({versions_of(endpoint)}) USING (ticker)
+         WHERE epoch_us(filed_at) < epoch_us(usable_on::TIMESTAMP) ORDER BY filed_at DESC, report_id DESC)"""
+    for endpoint in STATEMENTS
+]
+
+_KNOWN_STATEMENTS = """
+FROM {} FULL JOIN {} USING (ticker, period, fiscalDateEnding) FULL JOIN {} USING (ticker, period, fiscalDateEnding)"""
+
+_AS_FILED = f"""
+SELECT ticker, fiscalDateEnding, usable_on AS asof_date, filed_later, {", ".join(BASIC.features)}
+FROM ({features_of(_KNOWN_STATEMENTS.format(*_KNOWN_REPORTS), BASIC.features, "ticker, period")})
+JOIN ({_FIRST_USABLE}) USING (ticker, period) WHERE fiscalDateEnding = period"""
+
+POINT_IN_TIME_DATASET = with_lookups(_AS_FILED, "y_12m")
+
 _FEED_PERIODS = f"""
 SELECT DISTINCT ticker, fiscalDateEnding, fiscalDateEnding + 45 AS asof_date,
        bool_or(is_income) OVER (PARTITION BY ticker) AS has_income

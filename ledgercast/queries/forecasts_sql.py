@@ -70,3 +70,17 @@ WITH bands AS (
 SELECT snapshot_name, profile_name, "interval", count(*) AS n_rows,
        count(*) FILTER (low <= y_12m AND y_12m <= high) / count(*) AS coverage
 FROM bands WHERE y_12m + low + high IS NOT NULL GROUP BY ALL"""
+
+RANKING_BACKTEST = f"""
+WITH scored AS (
+    SELECT *, unnest(['median', 'blend']) AS ranking, unnest([q50, 0.5::DOUBLE * q75 + 0.5::DOUBLE * q50]) AS score
+    FROM ({with_lookups(FORECAST_BANDS, "y_12m")}) WHERE q95 IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER ({_RUN}, ranking ORDER BY score DESC, iqr_width, ticker) <= 5 AS picked,
+           rank() OVER by_score + count(*) OVER by_score AS x, rank() OVER by_label + count(*) OVER by_label AS y
+    FROM scored WINDOW by_score AS ({_RUN}, ranking, y_12m IS NULL ORDER BY score),
+                       by_label AS ({_RUN}, ranking, y_12m IS NULL ORDER BY y_12m))
+SELECT snapshot_name, profile_name, ranking, count(y_12m) AS n_rows, avg(y_12m) AS mean_return,
+       count(y_12m) FILTER (picked) AS labelled_picks, avg(y_12m) FILTER (picked) AS picks_return,
+       CASE WHEN n_rows > 20 THEN nullif(corr(x, y) FILTER (y_12m IS NOT NULL), 'NaN') END AS spearman_rho
+FROM ranked GROUP BY snapshot_name, profile_name, ranking HAVING n_rows > 0"""

@@ -7,7 +7,7 @@ from ledgercast.operators import envelopes, overview, requests
 from ledgercast.plans import ingestion
 from ledgercast.queries.inputs import Inputs
 from ledgercast.runtime import materialize
-from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
+from ledgercast.sources.raw_folder import is_plain_path, read_raw_folder, write_raw_folder
 from ledgercast.sources.ticker_file import load_tickers
 
 ENVELOPE_METADATA = ("readable", "provider", "request_url", "status_code", "fetched_at", "response_kind")
@@ -20,7 +20,7 @@ def _universe(inputs: Inputs) -> DataFrame:
 def _through_raw_folder(inputs: Inputs, files: DataFrame) -> DataFrame:
     """The described envelopes among ``files``, after these were written as a folder tree and read from there."""
     root = f"{inputs.scratch}/raw"
-    write_raw_folder(files, root)
+    write_raw_folder(files.where(f"endswith(file_path, '.json') AND {is_plain_path('file_path')}"), root)
     described = envelopes.describe_envelopes(envelopes.envelope_files(read_raw_folder(inputs.spark, root)))
     return envelopes.resolve_layouts(materialize(described.drop("file_text")))
 

@@ -11,9 +11,8 @@ from ledgercast.operators import envelopes, features, forecasts, prices, reports
 from ledgercast.operators.relational import union_panels
 from ledgercast.plans.datasets import labelled_panel
 from ledgercast.profiles import Profile
-from ledgercast.runtime import scratch_folder
+from ledgercast.runtime import prepare_session, scratch_folder
 from ledgercast.sources.csv_files import ReportFolder
-from ledgercast.sources.filesystem import Location
 from ledgercast.sources.tables import FEED_TABLES, read_table, table_path
 from ledgercast.sources.ticker_file import write_ticker_file
 from ledgercast.sources.workspace import Workspace
@@ -23,7 +22,7 @@ class Inputs:
     """The tables in one folder, for the length of one query."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = prepare_session(spark), folder
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, name, table_path(self.folder, name))
@@ -96,11 +95,10 @@ class Inputs:
 
     @cached_property
     def market(self) -> prices.Market:
-        return prices.Market.of(self.table("price_downloads"))
+        return self.open_market()
 
-    def market_if_any(self) -> prices.Market | None:
-        """For forecasts, which go on without prices."""
-        return self.market if Location(self.spark, table_path(self.folder, "price_downloads")).exists() else None
+    def open_market(self) -> prices.Market:
+        return prices.Market.of(self.table("price_downloads"))
 
     def scores(self) -> DataFrame:
         """The last logged score per run and ticker."""

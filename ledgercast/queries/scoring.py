@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import PERIOD_KEY
 from ledgercast.model import explain, scoring
-from ledgercast.model.bundle import load_bundles
+from ledgercast.operators.envelopes import envelope_files, newest_snapshots
 from ledgercast.operators.forecasts import QUANTILES, uncertainty_flags
 from ledgercast.operators.preparation import distinct_requests
 from ledgercast.plans import forecasting
 from ledgercast.profiles import BASIC, FULL, LEVELS, Profile
 from ledgercast.queries.inputs import Inputs
-from ledgercast.runtime import materialize
+
+REVISION_SCHEMA = """ticker STRING, status STRING, old_asof_date DATE, new_asof_date DATE, old_median DOUBLE,
+    new_median DOUBLE, data_effect DOUBLE, model_effect DOUBLE"""
 
 
 def predict_latest_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,15 +26,15 @@ def predict_latest_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's forecast from statements and prices, by the snapshot's full model; also written as CSV."""
     inputs = Inputs(spark, data_dir)
     envelopes, bundle = inputs.latest_envelopes(), inputs.bundle(FULL, inputs.snapshot)
-    forecasts = forecasting.predict_latest(envelopes, inputs.snapshot, FULL, bundle, market=inputs.market_if_any())
+    forecasts = forecasting.predict_latest(envelopes, inputs.snapshot, FULL, bundle, prices=inputs.open_market)
     return forecasting.publish_forecasts(inputs.report_folder, forecasts)
 
 
 def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both profiles' forecasts of each company from the same feature rows, told apart by ``profile_name``."""
     inputs = Inputs(spark, data_dir)
-    snapshot, market = inputs.snapshot, inputs.market_if_any()
-    rows = materialize(forecasting.latest_features(inputs.latest_envelopes(), snapshot, FULL, market=market))
+    snapshot, envelopes = inputs.snapshot, inputs.latest_envelopes()
+    rows = forecasting.latest_features(envelopes, snapshot, FULL, prices=inputs.open_market)
 
     def forecasts(profile: Profile) -> DataFrame:
         scored = forecasting.forecast(rows, inputs.bundle(profile, snapshot), profile.levels)
@@ -47,6 +49,20 @@ def forecast_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty_flags(forecasts, {"uncertainty": "p90_width"})
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each median forecast moved between the last two snapshots with a basic model; no rows if there are fewer."""
+    inputs = Inputs(spark, data_dir)
+    bundles, trees = inputs.model_tables()
+    basic = bundles.where(bundles.profile_name == BASIC.name)
+    with_median = basic.join(trees.where("quantile_pct = 50"), "model_id", "semi")
+    ingested = envelope_files(inputs.table("raw_files")).select("snapshot_name").distinct()
+    snapshots = newest_snapshots(ingested.join(with_median, "snapshot_name", "semi"), 2)
+    if len(snapshots) < 2:
+        return spark.createDataFrame([], REVISION_SCHEMA)
+    new, old = (inputs.bundle(BASIC, snapshot) for snapshot in snapshots)
+    return forecasting.revisions(inputs.envelopes(snapshots), BASIC, old, new)
+
+
 def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six features that push each company's latest basic median forecast most, up or down."""
     inputs = Inputs(spark, data_dir)
@@ -57,7 +73,7 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each company's latest full forecast moves under every stored set of feature overrides."""
     inputs = Inputs(spark, data_dir)
-    rows = forecasting.latest_features(inputs.latest_envelopes(), inputs.snapshot, FULL, market=inputs.market_if_any())
+    rows = forecasting.latest_features(inputs.latest_envelopes(), inputs.snapshot, FULL, prices=inputs.open_market)
     return scoring.score_scenarios(rows, inputs.bundle(FULL, inputs.snapshot), inputs.table("scenarios"), LEVELS)
 
 
@@ -71,7 +87,7 @@ def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period of the feed scored by every saved model, so that profiles and snapshots can be compared."""
     inputs = Inputs(spark, data_dir)
-    return scoring.score_with_all(inputs.feed_panel(FULL), load_bundles(*inputs.model_tables()), PERIOD_KEY)
+    return scoring.score_with_catalog(inputs.feed_panel(FULL), *inputs.model_tables(), PERIOD_KEY)
 
 
 def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from ledgercast.queries.datasets_sql import (
     SNAPSHOT_FEATURES_BASIC,
     SNAPSHOT_FEATURES_FULL,
 )
-from ledgercast.queries.features_sql import newest_rows
+from ledgercast.queries.features_sql import features_of, newest_rows
 from ledgercast.queries.forecasts_sql import BANDS, SORTED_QUANTILES, width_flag
-from ledgercast.queries.ingestion_sql import LATEST_SNAPSHOT, usable
+from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, LATEST_SNAPSHOT, usable
 from ledgercast.queries.prices_sql import with_lookups
+from ledgercast.queries.statements_sql import statements_of
 
 NODES = "SELECT tree_id, model_id, quantile_pct, tree_no, unnest(nodes, recursive := true) FROM model_trees"
 
@@ -55,14 +56,18 @@ def _scored(rows: str, keep: str, profile: Profile, model: str) -> str:
     SELECT {keep}, {SORTED_QUANTILES} FROM inputs JOIN outputs USING (row_id)"""
 
 
-_LATEST_FULL = with_lookups(newest_rows(SNAPSHOT_FEATURES_FULL), *PRICE_FEATURES)
+def full_forecasts(rows: str) -> str:
+    """The forecasts for feature rows by the latest snapshot's full model."""
+    return f"SELECT *, {BANDS} FROM ({_scored(rows, 'ticker, asof_date', FULL, _snapshot_model(FULL))})"
+
+
+LATEST_FULL_FEATURES = with_lookups(newest_rows(SNAPSHOT_FEATURES_FULL), *PRICE_FEATURES)
 
 PREDICT_LATEST_BASIC = f"""
 SELECT *, {BANDS}
 FROM ({_scored(newest_rows(SNAPSHOT_FEATURES_BASIC), "ticker, asof_date", BASIC, _snapshot_model(BASIC))})"""
 
-PREDICT_LATEST_FULL = f"""
-SELECT *, {BANDS} FROM ({_scored(_LATEST_FULL, "ticker, asof_date", FULL, _snapshot_model(FULL))})"""
+PREDICT_LATEST_FULL = full_forecasts(LATEST_FULL_FEATURES)
 
 PREDICT_LATEST = f"""
 SELECT 'basic' AS profile_name, * FROM ({PREDICT_LATEST_BASIC})
@@ -71,6 +76,29 @@ UNION ALL SELECT 'full', * FROM ({PREDICT_LATEST_FULL})"""
 FORECAST_UNCERTAINTY = f"""
 SELECT * EXCLUDE (iqr_width, median), {width_flag("p90_width", "")} AS uncertainty FROM ({PREDICT_LATEST_BASIC})"""
 
+_LAST_TWO = f"""
+SELECT snapshot_name, model_id, snapshot_name = max(snapshot_name) OVER () AS is_new FROM model_bundles
+WHERE profile_name = 'basic' AND snapshot_name IN ({DATED_SNAPSHOTS})
+  AND model_id IN (SELECT model_id FROM model_trees WHERE quantile_pct = 50)
+QUALIFY count(*) OVER () > 1 ORDER BY snapshot_name DESC LIMIT 2"""
+
+_LAST_TWO_STATEMENTS = statements_of("quarterly", f"SELECT snapshot_name FROM ({_LAST_TWO})")
+
+_LAST_TWO_ROWS = f"""
+SELECT * EXCLUDE (model_id) RENAME (is_new AS new_row)
+FROM ({features_of(_LAST_TWO_STATEMENTS, ("asof_date", *BASIC.features), "snapshot_name, ticker")})
+JOIN ({_LAST_TWO}) USING (snapshot_name) QUALIFY asof_date = max(asof_date) OVER (PARTITION BY snapshot_name, ticker)"""
+
+FORECAST_REVISIONS = f"""
+{leaves_reached(_LAST_TWO_ROWS, BASIC.features, f"SELECT model_id FROM ({_LAST_TWO})")}
+SELECT ticker, CASE WHEN bool_and(new_row) THEN 'added' WHEN bool_or(new_row) THEN 'kept' ELSE 'dropped' END AS status,
+       max(asof_date) FILTER (NOT new_row) AS old_asof_date, max(asof_date) FILTER (new_row) AS new_asof_date,
+       max(total) FILTER (NOT new_row AND NOT is_new) AS old_median, max(total) FILTER (new_row AND is_new) AS new_median,
+       max(total) FILTER (new_row AND NOT is_new) - old_median AS data_effect,
+       new_median - max(total) FILTER (new_row AND NOT is_new) AS model_effect
+FROM inputs JOIN predictions USING (row_id) JOIN ({_LAST_TWO}) USING (model_id)
+WHERE quantile_pct = 50 GROUP BY ticker"""
+
 SCORE_QUANTILES = _scored(REQUEST_FEATURES, "request_id, ticker", BASIC, newest_model(BASIC))
 
 SCORE_HISTORY = f"""
@@ -93,7 +121,7 @@ _OVERRIDES = ", ".join(
 
 _UNDER_SCENARIOS = f"""
 SELECT * REPLACE ({_OVERRIDES}), s.scenario_id
-FROM (SELECT *, unnest((SELECT list(scenarios) FROM scenarios)) AS s FROM ({_LATEST_FULL}))"""
+FROM (SELECT *, unnest((SELECT list(scenarios) FROM scenarios)) AS s FROM ({LATEST_FULL_FEATURES}))"""
 
 SCENARIO_SCORING = f"""
 SELECT ticker, scenario_id, b.q5 AS base_q5, b.q25 AS base_q25, b.q50 AS base_q50, b.q75 AS base_q75,

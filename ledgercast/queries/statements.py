@@ -33,6 +33,11 @@ def income_cash_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.income_cash_view(unnest_reports(envelopes, statements=[INCOME, CASH_FLOW]))
 
 
+def viewer_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of every company's revenue, margin and cash-flow charts in the latest snapshot."""
+    return statements.chart_points(income_cash_view(spark, data_dir))
+
+
 def statement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which statement fields come missing or unusable, per snapshot and response shape."""
     return statements.statement_gaps(unnest_reports(Inputs(spark, data_dir).envelopes()))

@@ -84,6 +84,20 @@ SELECT *, operatingCashflow - capitalExpenditures AS freeCashFlow,
 FROM (SELECT ticker, fiscalDateEnding, {_pivoted(STATEMENT_MEASURES[INCOME][:4] + STATEMENT_MEASURES[CASH_FLOW][:2])}
       FROM ({_figures()}) WHERE endpoint <> '{BALANCE}' GROUP BY ALL)"""
 
+VIEWER_CHART_SERIES = f"""
+WITH points AS (
+    FROM (SELECT *, totalRevenue IS NOT NULL AS has_revenue FROM ({INCOME_CASH_VIEW}))
+    UNPIVOT INCLUDE NULLS (point_value FOR series IN (COLUMNS(* EXCLUDE (ticker, fiscalDateEnding, has_revenue)))))
+SELECT ticker,
+       CASE WHEN series LIKE '%Margin' THEN 'margins'
+            WHEN series IN ('operatingCashflow', 'capitalExpenditures', 'freeCashFlow') THEN 'cash_flow'
+            ELSE 'revenue' END AS chart,
+       series, fiscalDateEnding, point_value
+FROM points WHERE has_revenue OR chart = 'cash_flow'
+QUALIFY CASE chart WHEN 'margins' THEN point_value IS NOT NULL
+                   WHEN 'revenue' THEN count(point_value) OVER (PARTITION BY ticker, series) > 0
+                   ELSE count(point_value) OVER (PARTITION BY ticker, chart) > 0 END"""
+
 STATEMENT_GAPS = f"""
 SELECT snapshot_name, shape, measure, count(*) AS reports, count(*) - count(amount) AS missing,
        missing / reports AS missing_rate, count(DISTINCT ticker) AS tickers,
@@ -112,7 +126,8 @@ FROM (FROM figures
       FROM figures WHERE endpoint = '{CASH_FLOW}' GROUP BY ticker, endpoint, fiscalDateEnding)"""
 
 
-def _versions(endpoint: str) -> str:
+def versions_of(endpoint: str) -> str:
+    """All dated versions in one of the feed's tables."""
     amounts = ", ".join(f"{usable(snake_case(measure))} AS {measure}" for measure in STATEMENT_MEASURES[endpoint])
     return f"""
     SELECT ticker, fiscal_date_ending AS fiscalDateEnding, filed_at, report_id, {amounts}
@@ -123,12 +138,12 @@ def current_reports(endpoint: str) -> str:
     """The last-filed version of every report in one of the feed's tables."""
     return f"""
     SELECT DISTINCT ON (ticker, fiscalDateEnding) * EXCLUDE (filed_at, report_id)
-    FROM ({_versions(endpoint)}) ORDER BY filed_at DESC, report_id DESC"""
+    FROM ({versions_of(endpoint)}) ORDER BY filed_at DESC, report_id DESC"""
 
 
 COERCE_STATEMENTS = " UNION ".join(
     f"""SELECT ticker, '{endpoint}' AS endpoint, fiscalDateEnding, report_id, measure, amount
-        FROM ({_versions(endpoint)}) UNPIVOT INCLUDE NULLS (amount FOR measure IN ({", ".join(measures)}))"""
+        FROM ({versions_of(endpoint)}) UNPIVOT INCLUDE NULLS (amount FOR measure IN ({", ".join(measures)}))"""
     for endpoint, measures in STATEMENT_MEASURES.items()
 )
 

@@ -1,14 +1,13 @@
 """Queries that train, save and inspect models."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import PERIOD_KEY
 from ledgercast.functions.names import quantile_columns
 from ledgercast.functions.numeric import ratio
-from ledgercast.model.bundle import ModelBundle, bundle_table, describe_bundles, load_bundles, tree_table
+from ledgercast.model.bundle import ModelBundle, bundle_table, describe_bundles, tree_table
 from ledgercast.model.scoring import loss_by_round, score_quantiles
 from ledgercast.operators import evaluation
 from ledgercast.operators.forecasts import QUANTILES
@@ -19,7 +18,7 @@ from ledgercast.plans import datasets, training
 from ledgercast.plans.refresh import refresh
 from ledgercast.profiles import BASIC, FULL, LABEL, BoostingSettings, Profile
 from ledgercast.queries.inputs import Inputs
-from ledgercast.runtime import concurrently, materialize
+from ledgercast.runtime import materialize
 from ledgercast.sources.model_store import ModelStore
 
 # Models fitted on the statement feed belong to no ingestion run and are saved under this name.
@@ -128,9 +127,8 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every model from the catalog tables into a model store, and list the levels that load from there."""
     inputs = Inputs(spark, data_dir)
-    store, bundles = inputs.workspace.models, load_bundles(*inputs.model_tables())
-    loaded = concurrently(spark, *(partial(_save_and_load, store, bundle) for bundle in bundles))
-    return describe_bundles(bundle_table(spark, loaded), tree_table(spark, loaded))
+    store = inputs.workspace.models
+    return describe_bundles(*store.catalog(store.save_catalog(*inputs.model_tables())))
 
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:

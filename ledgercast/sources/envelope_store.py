@@ -8,8 +8,11 @@ from ledgercast.domain import ENVELOPE_KEY
 from ledgercast.functions.documents import ERROR_KEYS, redact_json_text
 from ledgercast.operators.envelopes import describe_envelopes, wrap_responses
 from ledgercast.sources.keyed_table import KeyedTable
+from ledgercast.sources.raw_folder import is_plain_path
 
 _ENVELOPE_SCHEMA = "snapshot_name STRING, ticker STRING, endpoint STRING, attempt_id BIGINT, file_text STRING"
+_PATH = f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json'"
+_HAS_PATH = f"regexp_count({_PATH}, '/') = 2 AND {is_plain_path(_PATH)}"
 
 
 class EnvelopeStore:
@@ -39,10 +42,12 @@ class EnvelopeStore:
         self._upsert(wrap_responses(answers, fetched_at))
 
     def as_files(self) -> DataFrame:
-        """The store as a table of raw files. A name with a slash is an error, since its file would not be found."""
-        path = f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json'"
-        checked = f"IF(regexp_count({path}, '/') = 2, {path}, raise_error('no envelope can lie at ' || {path}))"
-        return self.read().selectExpr(f"{checked} AS file_path", "file_text")
+        """The store as a table of raw files, without the envelopes that :meth:`unexportable` lists."""
+        return self.read().where(_HAS_PATH).selectExpr(f"{_PATH} AS file_path", "file_text")
+
+    def unexportable(self) -> DataFrame:
+        """The keys whose snapshot or ticker, such as ``BRK/B``, cannot be the name of a folder."""
+        return self.read().where(f"NOT ({_HAS_PATH})").select(*ENVELOPE_KEY)
 
     def _upsert(self, envelopes: DataFrame) -> None:
         self.table.upsert(describe_envelopes(envelopes, self.error_keys))

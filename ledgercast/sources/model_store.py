@@ -1,13 +1,17 @@
 """The saved models: Parquet trees, JSON fill values and JSON metadata per profile and snapshot."""
 
 import json
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import MissingInputError
-from ledgercast.model.bundle import TREE_SCHEMA, ModelBundle, load_ensembles, tree_table
-from ledgercast.sources.filesystem import folder_name
+from ledgercast.model.bundle import BUNDLE_SCHEMA, TREE_SCHEMA, ModelBundle, bundle_rows, load_ensembles, tree_table
+from ledgercast.runtime import MAX_CONCURRENT_JOBS, concurrently
+from ledgercast.sources.filesystem import Location, folder_name
 from ledgercast.sources.versions import VersionedFolder
 
 TREES_FOLDER = "trees"
@@ -23,23 +27,27 @@ class ModelStore:
 
     def save(self, bundle: ModelBundle) -> None:
         """Make ``bundle`` the model of its profile and snapshot."""
-        metadata = bundle.metadata() | {"created_at": bundle.created_at.isoformat()}
-        fill_values = dict(zip(bundle.features, metadata.pop("fill_values"), strict=True))
-        with self._versions(bundle.profile_name, bundle.snapshot_name).new_version() as version:
-            tree_table(self.spark, [bundle]).write.parquet((version.location / TREES_FOLDER).path)
-            (version.location / FILL_VALUES_FILE).write_text(json.dumps(fill_values, indent=2))
-            (version.location / METADATA_FILE).write_text(json.dumps(metadata, indent=2))
+        self._write(bundle.metadata(), tree_table(self.spark, [bundle]))
+
+    def save_catalog(self, bundles: DataFrame, trees: DataFrame) -> list[tuple[str, str]]:
+        """Save every model of the two tables without loading its trees, and return their profiles and snapshots."""
+        saved = []
+        for some in batched(bundle_rows(bundles), 2 * MAX_CONCURRENT_JOBS):
+            writes = (partial(self._write, row, trees.where(f"model_id = {row['model_id']:d}")) for row in some)
+            concurrently(self.spark, *writes)
+            saved += [(row["profile_name"], row["snapshot_name"]) for row in some]
+        return saved
+
+    def catalog(self, models: Iterable[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+        """The metadata and the trees of the models with the given profiles and snapshots, as tables over their files."""
+        found = [self._parts(*model) for model in models]
+        metadata, trees = ([parts[name].path for parts in found] for name in (METADATA_FILE, TREES_FOLDER))
+        bundles = self.spark.read.schema(BUNDLE_SCHEMA).json(metadata, multiLine=True, mode="FAILFAST")
+        return bundles.drop("fill_values"), self.spark.read.schema(TREE_SCHEMA).parquet(*trees)
 
     def load(self, profile: str, snapshot: str) -> ModelBundle:
         """The saved model. A listed level may lack trees, but metadata and fill values have to be there."""
-        version = self._versions(profile, snapshot).latest()
-        if version is None:
-            raise MissingInputError(f"no {profile} model is saved for snapshot {snapshot}")
-        parts = {name: version.location / name for name in (METADATA_FILE, FILL_VALUES_FILE, TREES_FOLDER)}
-        absent = [name for name, location in parts.items() if not location.exists()]
-        if absent:
-            raise MissingInputError(f"the model in {version.path} lacks {' and '.join(absent)}")
-
+        parts = self._parts(profile, snapshot)
         metadata, fill_values = (json.loads(parts[name].read_text()) for name in (METADATA_FILE, FILL_VALUES_FILE))
         model_id, features = metadata["model_id"], metadata["features"]
         trees = self.spark.read.schema(TREE_SCHEMA).parquet(parts[TREES_FOLDER].path)
@@ -49,6 +57,24 @@ class ModelStore:
             ensembles=load_ensembles(trees, {model_id: features})[model_id],
         )
 
+    def _write(self, row: Mapping, trees: DataFrame) -> None:
+        metadata = {**row, "created_at": row["created_at"].isoformat()}
+        fill_values = dict(zip(row["features"], metadata.pop("fill_values"), strict=True))
+        with self._versions(row["profile_name"], row["snapshot_name"]).new_version() as version:
+            trees.write.parquet((version.location / TREES_FOLDER).path)
+            (version.location / FILL_VALUES_FILE).write_text(json.dumps(fill_values, indent=2))
+            (version.location / METADATA_FILE).write_text(json.dumps(metadata, indent=2))
+
+    def _parts(self, profile: str, snapshot: str) -> dict[str, Location]:
+        version = self._versions(profile, snapshot).latest()
+        if version is None:
+            raise MissingInputError(f"no {profile} model is saved for snapshot {snapshot}")
+        parts = {name: version.location / name for name in (METADATA_FILE, FILL_VALUES_FILE, TREES_FOLDER)}
+        absent = [name for name, location in parts.items() if not location.exists()]
+        if absent:
+            raise MissingInputError(f"the model in {version.path} lacks {' and '.join(absent)}")
+        return parts
+
     def _versions(self, profile: str, snapshot: str) -> VersionedFolder:
         folder = f"{folder_name('profile', profile)}/{folder_name('snapshot', snapshot)}"
         return VersionedFolder(self.spark, f"{self.root}/{folder}")

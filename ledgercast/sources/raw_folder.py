@@ -27,7 +27,8 @@ _FILE_FIELDS = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp(
 def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | None = None) -> DataFrame:
     """The JSON files in all company folders of both layouts, as ``file_path``, ``modified_at`` and ``file_text``.
 
-    ``snapshots`` keeps the other snapshots' folders from being listed. A file that is not UTF-8 reads as empty.
+    ``snapshots`` keeps the other snapshots' folders from being listed. Bytes that are not UTF-8 read as backslash escapes,
+    so such a file keeps its content and still is no valid JSON.
     """
     location = Location(spark, root)
     if not location.exists():
@@ -60,6 +61,11 @@ def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | N
     return companies.mapInArrow(read_files, SCHEMAS["raw_files"])
 
 
+def is_plain_path(path: str) -> str:
+    """Whether ``path`` can be written below a folder: none of its parts is empty, ``.`` or ``..``."""
+    return f"NOT arrays_overlap(split({path}, '/'), array('', '.', '..'))"
+
+
 def write_raw_folder(files: DataFrame, root: str) -> int:
     """Write each ``file_text`` to its ``file_path`` below the new folder ``root``, and count the files."""
     location = Location(files.sparkSession, root)
@@ -93,8 +99,4 @@ def _listings(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[fs.
 
 def _read_text(files: fs.FileSystem, path: str) -> str:
     with files.open_input_stream(path, compression=None) as stream:
-        content = stream.read()
-    try:
-        return content.decode()
-    except UnicodeDecodeError:
-        return ""
+        return stream.read().decode(errors="backslashreplace")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ledgercast.functions.documents import ERROR_KEYS
+from ledgercast.runtime import prepare_session
 from ledgercast.sources.csv_files import ReportFolder, StatementExport
 from ledgercast.sources.dataset_store import DatasetStore
 from ledgercast.sources.envelope_store import EnvelopeStore
@@ -17,7 +18,7 @@ class Workspace:
     """The stores below one root folder. ``error_keys`` mark the provider answers that ingestion counts as errors."""
 
     def __init__(self, spark: SparkSession, root: str, error_keys: Sequence[str] = ERROR_KEYS) -> None:
-        self.spark, self.root = spark, str(root).rstrip("/")
+        self.spark, self.root = prepare_session(spark), str(root).rstrip("/")
         self.envelopes = EnvelopeStore(spark, f"{self.root}/envelopes", error_keys)
         self.datasets = DatasetStore(spark, f"{self.root}/datasets")
         self.models = ModelStore(spark, f"{self.root}/models")

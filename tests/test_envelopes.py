@@ -7,6 +7,7 @@ import pytest
 from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.functions.documents import redact_json_text, redact_url
 from ledgercast.operators import envelopes, overview
+from ledgercast.queries.ingestion import scan_envelopes
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
 from tests.builders import REDACTED_URL, column_of, envelope, frame, raw_files, rows_of
 
@@ -117,7 +118,8 @@ def test_a_raw_folder_reads_back_as_written_including_empty_files(spark, tmp_pat
     files = {"trial run/É # X/ratios.json": envelope(["é"]), "snapshot/1/_A/ratios.json": "", "1/B/x.json": "\r"}
     assert write_raw_folder(raw_files(spark, files), root) == 3
     (root / "1/B/ratios.json").write_bytes(b'{"a": "\xff"}')
-    assert dict(rows_of(read_raw_folder(spark, root), "file_path", "file_text")) == files | {"1/B/ratios.json": ""}
+    escaped = {"1/B/ratios.json": r'{"a": "\xff"}'}
+    assert dict(rows_of(read_raw_folder(spark, root), "file_path", "file_text")) == files | escaped
     assert read_raw_folder(spark, root, ["trial run"]).count() == 1
 
 
@@ -128,3 +130,16 @@ def test_a_raw_folder_is_neither_overwritten_nor_escaped(spark, tmp_path):
         write_raw_folder(raw_files(spark, {"../outside.json": ""}), tmp_path / "raw")
     with pytest.raises(MissingInputError):
         read_raw_folder(spark, tmp_path / "absent")
+
+
+def test_stray_paths_that_no_folder_could_hold_are_ignored(spark, tmp_path):
+    paths = ["1/A/ratios.json", "./notes.txt", "../up.json", "/root.json", "1//x.json", "1/A"]
+    raw_files(spark, dict.fromkeys(paths, "{}")).write.parquet(str(tmp_path / "raw_files.parquet"))
+    assert rows_of(scan_envelopes(spark, tmp_path), "ticker", "readable") == [("A", True)]
+
+
+def test_parsing_leaves_the_session_as_it_is(spark):
+    other = spark.newSession()
+    before = other.conf.getAll
+    envelopes.parse_envelopes(raw_files(other, {"1/A/ratios.json": "{}"}))
+    assert other.conf.getAll == before

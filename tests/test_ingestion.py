@@ -10,7 +10,7 @@ from ledgercast.operators.requests import provider_fallback
 from ledgercast.plans import ingestion
 from ledgercast.sources.ticker_file import load_tickers
 from ledgercast.sources.workspace import Workspace
-from tests.builders import MADE_UP_KEY, REDACTED_URL, SNAPSHOT, attempt, envelope, frame, raw_files, rows_of
+from tests.builders import MADE_UP_KEY, REDACTED_URL, SNAPSHOT, URL, attempt, envelope, frame, raw_files, rows_of
 
 PRIMARY, FALLBACK = "FMP", "ALPHA_VANTAGE"
 
@@ -125,7 +125,16 @@ def test_further_error_keys_make_quota_notices_count_as_errors(spark, tmp_path):
 
 
 def test_a_ticker_that_is_no_folder_name_is_stored_but_not_exported_to_a_wrong_place(spark, workspace):
-    ingestion.ingest_attempted(workspace, frame(spark, "provider_attempts", [attempt(1, "A/B", PRIMARY, 200, "[1]")]))
-    assert rows_of(workspace.envelopes.read(), "ticker", "is_valid") == [("A/B", True)]
-    with pytest.raises(Exception, match="no envelope can lie at"):
-        workspace.envelopes.as_files().collect()
+    attempts = [attempt(number, ticker, PRIMARY, 200, "[1]") for number, ticker in enumerate(["..", "A/B", "C"])]
+    ingestion.ingest_attempted(workspace, frame(spark, "provider_attempts", attempts))
+    assert rows_of(workspace.envelopes.read(), "ticker", "is_valid") == [("..", True), ("A/B", True), ("C", True)]
+    assert rows_of(workspace.envelopes.as_files(), "file_path") == [(f"{SNAPSHOT}/C/income_statement.json",)]
+    assert rows_of(workspace.envelopes.unexportable(), "ticker") == [("..",), ("A/B",)]
+
+
+def test_a_key_that_an_answer_echoes_is_not_stored(spark, workspace):
+    bodies = {"A": json.dumps({"error": f"no access to {URL}"}), "B": f'<a href="{URL}">retry</a>'}
+    attempts = [attempt(number, ticker, PRIMARY, 403, body) for number, (ticker, body) in enumerate(bodies.items())]
+    ingestion.ingest_attempted(workspace, frame(spark, "provider_attempts", attempts))
+    for text in stored_texts(workspace).values():
+        assert MADE_UP_KEY not in text and REDACTED_URL in str(json.loads(text)["response"])

@@ -1,12 +1,14 @@
 """The batch jobs and the command line from end to end, on the smallest sample tables."""
 
 from dataclasses import replace
+from datetime import UTC, date, datetime, time, timedelta
 
 import pytest
 
 from ledgercast import cli
 from ledgercast.domain import INCOME, PERIOD_KEY
 from ledgercast.errors import ConfigurationError, MissingInputError
+from ledgercast.operators.calendar import TradingCalendar
 from ledgercast.operators.envelopes import find_envelopes
 from ledgercast.operators.prices import Market
 from ledgercast.operators.reports import feed_versions
@@ -16,7 +18,10 @@ from ledgercast.profiles import BASIC, FULL, BoostingSettings
 from ledgercast.queries.inputs import Inputs
 from ledgercast.sources.keyed_table import KeyedTable
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
-from tests.builders import NOON, attempt, envelope, frame, margin_bundle, quarter_end, raw_files, rows_of
+from ledgercast.sources.tables import read_table
+from ledgercast.streaming.forecasts import refresh_forecasts
+from ledgercast.streaming.job import replay
+from tests.builders import MADE_UP_KEY, NOON, attempt, envelope, frame, margin_bundle, quarter_end, raw_files, rows_of
 
 SMALL = replace(BASIC, boosting=BoostingSettings(max_leaves=2, min_leaf_rows=5), refit_rounds=4)
 
@@ -51,6 +56,54 @@ def test_forecasts_take_tickers_in_any_case_and_go_on_without_prices(spark):
         forecasting.predict_latest(envelopes, "s", FULL, margin_bundle(), tickers=["absent"])
 
 
+@pytest.mark.parametrize("source", ["absent", "corrupt", "other columns", "fails late"])
+def test_forecasts_go_on_after_any_price_failure(spark, tmp_path, source):
+    # Both broken sources are made up for the test.
+    (tmp_path / "corrupt").write_text("no Parquet")
+    spark.range(1).write.parquet(str(tmp_path / "other columns"))
+
+    def open_prices():
+        if source == "fails late":
+            return Market(read_table(spark, "price_downloads", tmp_path / "corrupt"), TradingCalendar((date.max,)))
+        return Market.of(read_table(spark, "price_downloads", tmp_path / source))
+
+    rows = frame(spark, "ticker STRING, asof_date DATE", [("A", quarter_end(0))])
+    assert rows_of(forecasting.with_price_features(rows, open_prices)) == [("A", quarter_end(0), *[None] * 5)]
+
+
+def test_batch_and_stream_date_a_forecast_by_the_profile_whatever_the_model_was_trained_with(spark, tmp_path):
+    model, income = replace(margin_bundle(), publication_lag_days=60), envelope([{"date": "2024-03-31", "revenue": 1}])
+    files = raw_files(spark, {"s/A/income_statement.json": income})
+    batch = rows_of(forecasting.predict_latest(find_envelopes(files), "s", BASIC, model))
+    stream = refresh_forecasts(replay(files, str(tmp_path / "landing")), "s", model, str(tmp_path))
+    assert batch == rows_of(stream.catch_up()) and batch[0][1] == date(2024, 5, 15)
+
+
+def test_a_point_in_time_row_ignores_what_was_filed_from_its_own_day_on(spark):
+    def filed(number, quarter, days_after, revenue, seconds=0):
+        midnight = datetime.combine(quarter_end(quarter) + timedelta(days_after), time(), UTC)
+        return number, "A", quarter_end(quarter), midnight + timedelta(seconds=seconds), revenue
+
+    reports = [filed(n, n, 30, 10.0) for n in range(5)]
+    reports += [filed(5, 5, 100, 40.0), filed(6, 4, 45, 30.0, seconds=-1), filed(7, 4, 45, 99.0), filed(8, 1, 400, 20.0)]
+    market = Market.of(frame(spark, "price_downloads", []))
+    dataset = datasets.point_in_time_dataset(income_versions(spark, *reports), market, BASIC)
+    shown = ["fiscalDateEnding", "datediff(asof_date, fiscalDateEnding)", "filed_later", "totalRevenue", "revYoY"]
+    assert [row[1:] for row in rows_of(dataset.selectExpr(*shown))] == [
+        *((45, quarter == 1, 10.0, None) for quarter in range(4)),
+        (45, True, 30.0, 2.0),
+        (101, False, 40.0, 1.0),
+    ]
+
+
+def test_importing_a_raw_folder_copies_no_key_to_the_shared_folder(spark, workspace, tmp_path, monkeypatch):
+    checkpointed = []
+    monkeypatch.setattr(cli, "materialize", lambda files: checkpointed.extend(rows_of(files, "file_text")) or files)
+    write_raw_folder(raw_files(spark, {"s/A/ratios.json": envelope([1])}), tmp_path / "raw")
+    assert cli.main(["import-raw", "--workspace", workspace.root, "--raw", str(tmp_path / "raw")]) == 0
+    assert checkpointed and MADE_UP_KEY not in str(checkpointed)
+
+
 def test_merging_the_same_reports_again_changes_nothing(spark, tmp_path):
     held = income_versions(spark, *((n, "A", quarter_end(n), NOON, 1.0, None) for n in range(3)))
     incoming = income_versions(spark, *((n, "A", quarter_end(n), NOON, x) for n, x in ((1, 1.0), (2, None), (3, 1.0))))

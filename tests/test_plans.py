@@ -6,6 +6,9 @@ import pytest
 
 from ledgercast.operators.forecasts import rank_forecasts
 from ledgercast.queries import datasets, features, forecasts, ingestion, prices, scoring, statements
+from ledgercast.queries.inputs import Inputs
+from ledgercast.runtime import materialize
+from ledgercast.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
@@ -44,7 +47,35 @@ def test_statements_are_parsed_once_from_one_snapshot_and_shuffled_once(plan_of)
     plan = plan_of(statements.typed_statements)
     assert plan.count("parseJson") == plan.count("file_text:string") == 2
     assert shuffle_keys(plan).count("ticker") == 1
-    assert all("StringStartsWith(file_path" in filters for filters in re.findall(r"PushedFilters: \[.*?\]", plan))
+    with_text = [line for line in plan.splitlines() if "file_text:string" in line]
+    [plain], [prefixed] = (re.findall(r"StringStartsWith\(file_path,(.*?)\)", line) for line in with_text)
+    assert re.fullmatch("[0-9]{8}/", plain) and prefixed == f"snapshot/{plain}"
+
+
+def test_stand_in_files_of_all_snapshots_are_found_by_their_prefix(plan_of):
+    with_text = [line for line in plan_of(ingestion.envelope_validity).splitlines() if "file_text:string" in line]
+    assert ["StringStartsWith(file_path,snapshot/)" in line for line in with_text] == [False, True]
+
+
+def test_forecasts_shuffle_only_recent_quotes_and_one_earlier_price_per_ticker(plan_of):
+    def recent_prices(spark, tables):
+        rows = materialize(features.latest_per_ticker(spark, tables).select("ticker", "asof_date"))
+        return Inputs(spark, tables).market.leading_up_to(rows, 252).prices()
+
+    plan = plan_of(recent_prices)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert "GreaterThanOrEqual(trade_date" in plan and "LessThan(trade_date" in plan
+    assert re.search(r"WindowGroupLimit \[ticker#\d+\], \[trade_date.*Partial", plan)
+
+
+@pytest.mark.parametrize("precedence", [[], ["id"]])
+def test_a_small_change_does_not_shuffle_the_table_that_it_is_merged_into(spark, plan_of, tmp_path, precedence):
+    table = KeyedTable(spark, tmp_path, ["k"], precedence)
+    for n_rows in (1000, 3):
+        table.upsert(spark.range(n_rows).selectExpr("id AS k", "id"))
+    plan = plan_of(lambda *_: table.read())
+    assert shuffle_keys(plan) == ["k"] and not shuffle_keys(plan[plan.index("LeftAnti") :])
+    assert plan.count("v000001") == plan.count("BroadcastHashJoin")
 
 
 def test_listing_companies_reads_no_file_text(plan_of):

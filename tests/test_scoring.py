@@ -12,12 +12,12 @@ from ledgercast.model import bundle as bundles
 from ledgercast.model import explain, scoring
 from ledgercast.model.trees import predict, trees_to_nodes
 from ledgercast.profiles import BASIC, LEVELS
-from ledgercast.queries import datasets_sql, features_sql
+from ledgercast.queries import datasets_sql, features_sql, scoring_sql, training, training_sql
 from ledgercast.queries import scoring as queries
 from ledgercast.queries.inputs import Inputs
 from tests import brute_force
 from tests.builders import bundle, frame, margin_bundle, nodes_of, rows_of
-from tests.support import connect
+from tests.support import assert_same_table, connect
 
 FEATURES = ["a", "b", "c", "d", "unused"]
 GRID = st.sampled_from([-1.0, 0.0, 1.0, 2.0])
@@ -98,6 +98,24 @@ def test_loading_checks_that_a_model_exists_and_is_small_enough(spark, data_root
         inputs.bundle(BASIC)
 
 
+def test_a_catalog_may_exceed_the_limit_that_each_of_its_models_keeps(spark, data_root, monkeypatch):
+    tables = data_root / "sf0.001"
+    levels = "SELECT model_id, count(*) * max(len(nodes)) AS n FROM model_trees GROUP BY model_id, quantile_pct"
+    sizes = [size for (size,) in connect(tables).sql(f"SELECT sum(n) FROM ({levels}) GROUP BY model_id").fetchall()]
+    monkeypatch.setattr(bundles, "MODELS_PER_GROUP", 2)
+    for query, sql, limit in (
+        (queries.score_history, scoring_sql.SCORE_HISTORY, max(sizes)),
+        (training.model_store, training_sql.MODEL_STORE, 0),
+    ):
+        monkeypatch.setattr(bundles, "MAX_LOADED_NODES", limit)
+        assert_same_table(query(spark, tables).toArrow(), connect(tables).sql(sql).to_arrow_table())
+
+
+def test_an_empty_catalog_is_saved_and_described(spark, workspace):
+    tables = bundles.bundle_table(spark, []), bundles.tree_table(spark, [])
+    assert bundles.describe_bundles(*workspace.models.catalog(workspace.models.save_catalog(*tables))).isEmpty()
+
+
 def explained_by_brute_force(tables, sql) -> dict:
     """The contributions of the newest basic median model, by ticker and period end of the rows that ``sql`` gives."""
     basic = pq.read_table(tables / "model_bundles.parquet", filters=[("profile_name", "=", "basic")]).to_pylist()

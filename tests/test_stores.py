@@ -8,9 +8,11 @@ from ledgercast.model.bundle import tree_table
 from ledgercast.operators.envelopes import find_envelopes
 from ledgercast.operators.reports import unnest_reports
 from ledgercast.sources import keyed_table
+from ledgercast.sources.filesystem import Location
 from ledgercast.sources.keyed_table import KeyedTable
+from ledgercast.sources.price_matrices import import_price_matrices, matrix_file_name
 from ledgercast.sources.versions import VersionedFolder
-from tests.builders import SNAPSHOT, envelope, frame, margin_bundle, raw_files, rows_of
+from tests.builders import SNAPSHOT, day, envelope, frame, margin_bundle, raw_files, rows_of
 
 
 def pairs(spark, *rows):
@@ -46,7 +48,9 @@ def test_upserts_replace_withdraw_and_survive_compaction(spark, tmp_path, monkey
     assert rows_of(first) == [("a", 1), ("b", 1), ("c", 1)]
 
 
-def test_with_precedence_the_order_of_upserts_does_not_matter(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_with_precedence_the_order_of_upserts_does_not_matter(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("ledgercast.runtime.BROADCAST_LIMIT_BYTES", broadcast_bytes)
     table = KeyedTable(spark, tmp_path, ["k"], precedence=["v"])
     table.upsert(pairs(spark, ("a", 5), ("b", 1)))
     table.upsert(pairs(spark, ("a", 2), ("b", 2)))
@@ -64,6 +68,32 @@ def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
+def test_versions_are_listed_once_and_those_of_other_writers_are_still_found(spark, tmp_path, monkeypatch):
+    reader, writer = VersionedFolder(spark, tmp_path), VersionedFolder(spark, tmp_path)
+    writer.record(n=1)
+    assert reader.latest().note == writer.latest().note == {"n": 1}
+    monkeypatch.delattr(Location, "names")
+    for n in (2, 3):
+        writer.record(n=n)
+    assert [version.note["n"] for version in reader.history()] == [3, 2, 1]
+
+
+def test_price_matrices_keep_their_own_tickers_and_only_usable_cells(spark, tmp_path):
+    (folder := tmp_path / "matrices").mkdir()
+    (folder / "1.csv").write_text("Date,n/a\n2020-01-01,nan\n")
+    with pytest.raises(MissingInputError, match="holds a price"):
+        import_price_matrices(spark, folder, tmp_path / "prices")
+    (folder / "2.csv").write_text('Date,a.X,"A,B",007\n2020-01-02,1e308,-1\n\nTotal,1,1,1\n2020-01-01,,0.1,3\n')
+    (folder / matrix_file_name(3, "BRK/B é")).write_text("Date,Close,Adj Close\n" + "2020-01-01,9,4\n" * 2)
+    (folder / "notes.csv").write_text("Date,Z\n2020-01-01,1\n")
+    assert rows_of(import_price_matrices(spark, folder, tmp_path / "prices").drop("downloaded_at")) == [
+        (2, "007", day(0), 3.0),
+        (2, "A,B", day(0), 0.1),
+        (2, "a.X", day(1), 1e308),
+        (3, "BRK/B é", day(0), 4.0),
+    ]
+
+
 def test_rebuilding_a_dataset_replaces_only_its_own_snapshot_and_profile(spark, workspace):
     store = workspace.datasets
     backfill = frame(spark, "snapshot_name STRING, k STRING, v INT", [("007", "a", None), ("008", "b", 1)])
