@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.names import quote
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, ranges
 from ledgercast.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
-from ledgercast.llm.frames import Rows, per_batch, per_cogroup, per_group, require, with_parts
+from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_cogroup, per_group, require
 from ledgercast.llm.graph import FINDINGS, NODE, LinkTally, node_of_copies, summarize_links
 from ledgercast.llm.vectors import digest_of, is_usable, unit_rows
 from ledgercast.runtime import materialize
@@ -75,7 +75,7 @@ def _split_cells(points: DataFrame, point_type: str, reach: float, cell_rows: in
         if parts.where("parts > 1").count() == 0:
             pairs = pairs.selectExpr("a.cell AS a", "b.cell AS b").where("a < b")
             return reduce(DataFrame.union, finished, points.select("cell", "point")), pairs
-        points = with_parts(points.select("cell", "point"), parts, ["cell"])
+        points = points.select("cell", "point").transform(parts_lookup(parts, ["cell"]))
         finished.append(points.where("parts = 1").drop("parts"))
         points = materialize(_assign_to_pivots(points.where("parts > 1"), point_type))
         ball = F.struct("cell", F.first("centre", ignorenulls=True).alias("centre"), F.max("distance").alias("radius"))

@@ -80,14 +80,15 @@ def per_cogroup(
     return left.cogroup(right).applyInArrow(lambda ours, theirs: conform(function(ours, theirs)), schema)
 
 
-def with_parts(frame: DataFrame, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the other columns of ``parts``, which say into how many parts each key is split.
+def parts_lookup(parts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins the other columns of ``parts``, which say into how many parts each key is split.
 
-    Only keys that are split at all take part, and they are few, so ``frame`` is rarely shuffled for this.
+    Only keys that are split at all take part, and they are few, so a frame is rarely shuffled for this.
     """
     counts = [name for name in parts.columns if name not in keys]
     split = materialize(parts.where(F.greatest(F.lit(1), *counts) > 1))
-    return frame.join(broadcast_if_small(split, split.count()), list(keys), "left").fillna(1, counts)
+    split = broadcast_if_small(split, split.count())
+    return lambda frame: frame.join(split, list(keys), "left").fillna(1, counts)
 
 
 def bounded_sample(frame: DataFrame, max_rows: int, seed: int) -> DataFrame:

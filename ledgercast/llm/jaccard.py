@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack, ranges, run_offsets, sums, unpack
 from ledgercast.llm.blocks import Blocks, read_census, take_census
-from ledgercast.llm.frames import Rows, per_batch, per_group, require, with_parts
+from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_group, require
 from ledgercast.llm.graph import FINDINGS, NODE, LinkTally, node_of_copies, summarize_links
 from ledgercast.llm.text import hash_ngrams, hash_spans, split_words
 from ledgercast.runtime import materialize
@@ -121,7 +121,8 @@ def _groups(profiles: DataFrame, group_tokens: int) -> DataFrame:
     sets = profiles.groupBy("digest", "size", "signature", "n_rare")
     sets = sets.agg(node_of_copies(), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
     group_id = F.xxhash64("signature", F.pmod(F.xxhash64("digest"), "parts"))
-    return per_group(with_parts(sets, parts, ["signature"]).withColumn("group_id", group_id), ["group_id"], _store, _GROUPS)
+    grouped = sets.transform(parts_lookup(parts, ["signature"])).withColumn("group_id", group_id)
+    return per_group(grouped, ["group_id"], _store, _GROUPS)
 
 
 def _store(sets: pa.Table) -> Rows:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import ranges, run_offsets
-from ledgercast.llm.frames import Rows, per_batch, per_cogroup, require, with_parts
+from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_cogroup, require
 from ledgercast.llm.vectors import digest_of, equally_long, is_usable, scaled_rows, unit_rows
 from ledgercast.runtime import broadcast_if_small, materialize
 
@@ -153,12 +153,12 @@ def _search(corpus: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> Da
         F.ceil(F.greatest(F.count_if("is_filed"), F.lit(1)) / tile_rows).alias("n_columns"),
         F.ceil(F.greatest(F.count_if(~F.col("is_filed")), F.lit(1)) / tile_rows).alias("n_rows"),
     )
-    parts = materialize(parts)
+    with_parts = parts_lookup(parts, bucket)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         one = f"pmod(xxhash64(vec_id, embedding), n_{own}s) AS {own}"
         every = f"explode(sequence(0L, n_{other}s - 1)) AS {other}"
-        return with_parts(side, parts, bucket).selectExpr(*side.columns, one, every)
+        return with_parts(side).selectExpr(*side.columns, one, every)
 
     sides = tiled(probing, "row", "column"), tiled(filed, "column", "row")
     schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"

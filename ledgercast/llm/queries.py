@@ -3,7 +3,7 @@
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm import bpe
@@ -17,6 +17,7 @@ from ledgercast.llm.quality import fit_quality, score_quality
 from ledgercast.llm.substrings import remove_repeated_passages
 from ledgercast.llm.tables import read_corpus_table, read_documents, read_vocabulary
 from ledgercast.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
+from ledgercast.operators.ordering import with_row_numbers
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -100,8 +101,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> FactorizationMachine:
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their code points, with null last."""
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return docs.select("source").distinct().withColumn("weight", (number - 1) % 3 + 1)
+    numbered = with_row_numbers(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    return numbered.selectExpr("source", "(row_no - 1) % 3 + 1 AS weight")
 
 
 def _held_out(fold: int, folds: int) -> Column:
