@@ -71,17 +71,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     practice (Kiveris et al., 2014). Both are aggregations and joins, so no task holds all neighbours of a node.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    edges = materialize(edges.where("node != root").distinct())
-    while not _only_stars(edges):
-        beyond = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-        large = edges.join(beyond, F.col("root") == F.col("via"), "left")
+    edges = edges.where("node != root")
+    while True:
+        edges = materialize(edges.distinct())
+        # Stored first, because Spark can only split a star's many edges between tasks if it shuffles both sides anew.
+        inner = materialize(_inner_nodes(edges))
+        if inner.count() == 0:
+            return edges
+        large = edges.join(inner.toDF("root", "least"), "root", "left")
         large = large.select("node", F.coalesce("least", "root").alias("root"))
         small = large.join(large.groupBy("node").agg(F.min("root").alias("least")), "node")
-        edges = materialize(small.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct())
-    return edges
+        edges = small.selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether each node that has a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
-    return ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS inside")).where("inside").count() == 0
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither the centre nor a leaf of a star, each with its least neighbour."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(F.min("smaller").alias("least"), F.count("*").alias("neighbours"))
+    return nodes.where("least IS NOT NULL AND neighbours > 1").drop("neighbours")
