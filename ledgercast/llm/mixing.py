@@ -31,7 +31,7 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    cell_rows: int = 20_000,
+    cell_rows: int = 2_000,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document a mix takes, so that each ``source`` gives its weight's worth.
 
