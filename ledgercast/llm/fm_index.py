@@ -90,7 +90,7 @@ class FmIndex:
             statistics[at] = matched = np.where(grown, matched + 1, self._shared[border])
             at = at - settled
             if not (going := at >= first).all():
-                at, first, matched, owners, rows = at[going], first[going], matched[going], owners[going], rows[:, going]
+                at, first, matched, owners, rows = (each[..., going] for each in (at, first, matched, owners, rows))
         return statistics
 
 

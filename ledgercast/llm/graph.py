@@ -65,7 +65,7 @@ def summarize_links(items: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of an edge list with the least node of its component as ``root``; the roots themselves are left out.
+    """Each ``node`` of an edge list with the least node of its component as ``root``; roots are left out.
 
     Large-star and small-star steps alternate until only stars remain, which takes a logarithmic number of rounds in
     practice (Kiveris et al., 2014). Both are aggregations and joins, so no task holds all neighbours of a node.

@@ -150,7 +150,8 @@ def _meetings(groups: DataFrame) -> DataFrame:
     pairs = rows.toDF("token", "left_id").join(rows.toDF("token", "right_id"), "token").where("left_id < right_id")
     pairs = pairs.select("left_id", "right_id").distinct()
     stored = groups.select("group_id", F.struct("members", "tokens", "steps").alias("queries"))
-    others = pairs.join(stored.toDF("left_id", "queries"), "left_id").join(stored.toDF("right_id", "target"), "right_id")
+    others = pairs.join(stored.toDF("left_id", "queries"), "left_id")
+    others = others.join(stored.toDF("right_id", "target"), "right_id")
     own = stored.where("size(queries.members) > 1").select("queries")
     return others.select("queries", "target").unionByName(own, allowMissingColumns=True)
 

@@ -126,7 +126,9 @@ def _vectors_at_a_time(probes: int) -> int:
     return max(1, min(1024, SCORES_AT_A_TIME // probes**2))
 
 
-def _probes_needed(family: CrossPolytopes, sample: DataFrame, corpus: DataFrame, truth: DataFrame, recall: float) -> int:
+def _probes_needed(
+    family: CrossPolytopes, sample: DataFrame, corpus: DataFrame, truth: DataFrame, recall: float
+) -> int:
     """The least number of probes per table that reaches the share ``recall`` of the sample's true neighbours."""
     wanted = materialize(truth.select("query_id", "vec_id"))
     pairs = corpus.join(broadcast_if_small(wanted, wanted.count()), "vec_id").dropDuplicates(["query_id", "vec_id"])

@@ -30,7 +30,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     after a file's last separator are a document that is not terminated; bytes short of a whole token are ignored.
 
     Empty files and rows with a null give no documents, a file listed twice counts once, and other columns are ignored.
-    ``dtype`` is NumPy's name for the ids' type. A task holds ``block_tokens`` ids at a time, however long documents are.
+    ``dtype`` is NumPy's name for the ids' type. A task holds ``block_tokens`` ids, however long documents are.
     """
     width, limits = np.dtype(dtype).itemsize, np.iinfo(dtype)
     require(limits.min <= separator <= limits.max, f"the separator {separator} is no value of type {dtype}")

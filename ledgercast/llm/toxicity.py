@@ -122,7 +122,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
             yield {"term": coded.dictionary, "toxic": toxic, "clean": np.bincount(columns) - toxic}
 
     counts = per_batch(examples, count_texts, "term BIGINT, toxic DOUBLE, clean DOUBLE").groupBy("term")
-    counts = materialize(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1"))
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = materialize(counts.where("toxic + clean > 1"))
     usual = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0] or 0.5
     toxic, clean = F.col("toxic"), F.col("clean")
     evidence = sum(F.zeroifnull(n * F.log(n / (toxic + clean) / p)) for n, p in ((toxic, usual), (clean, 1 - usual)))

@@ -66,7 +66,7 @@ def test_wide_ids_broken_text_and_unknown_ids(spark):
     # The last byte is not UTF-8; this text is made up for the test.
     [row] = encode(spark.sql("SELECT 1L AS doc_id, string(X'616263FF') AS text"), vocabulary).collect()
     assert row.token_ids == [70_000, *"c�".encode()]
-    lists = spark.createDataFrame([([70_000, 99],), ([],), (None,), ([300],), ([-1],), ([10**6],), ([None],)], "ids ARRAY<INT>")
+    lists = spark.createDataFrame(zip([[70_000, 99], [], None, [300], [-1], [10**6], [None]]), "ids ARRAY<INT>")
     assert [row[0] for row in lists.select(decode("ids", vocabulary)).collect()] == [b"abc", b"", *[None] * 5]
 
 

@@ -78,8 +78,8 @@ def test_models_of_empty_tables_know_nothing(spark):
     assert scores_of(spark, score_quality, quality, ["text", None]).tolist() == [0.5, 0]
     profiles = fit_languages(nothing)
     assert identify_languages(spark.createDataFrame([(1, "text")], DOCUMENTS), profiles).first()[2:] == ("und", 0)
-    for scored in (score_toxicity(nothing, toxicity), score_quality(nothing, quality), identify_languages(nothing, profiles)):
-        assert scored.collect() == []
+    for score, model in ((score_toxicity, toxicity), (score_quality, quality), (identify_languages, profiles)):
+        assert score(nothing, model).collect() == []
 
 
 @pytest.mark.parametrize("size", [2, 3, 4])
@@ -103,6 +103,7 @@ def test_languages_are_told_apart_by_the_order_of_their_letters(spark):
     profiles = fit_languages(with_clashes(spark.createDataFrame(taught, SPOKEN)))
     asked = [(speak(lang, 4), lang) for lang in 30 * list(syllables)] + [(None, "und"), ("", "und"), ("12 !", "und")]
     asked += [(f"{speak('xa', 500)} {speak('xb', 100_000)}", "xb"), ("山", "xc"), ("山", "xc")]
-    found = identify_languages(with_clashes(spark.createDataFrame(asked, "text STRING, lang STRING")), profiles).collect()
+    docs = with_clashes(spark.createDataFrame(asked, "text STRING, lang STRING"))
+    found = identify_languages(docs, profiles).collect()
     assert profiles.languages == ("xa", "xb", "xc") and [row.lang_pred for row in found] == [lang for _, lang in asked]
     assert all(0 < row.score <= 1 or (row.lang, row.score) == ("und", 0) for row in found)

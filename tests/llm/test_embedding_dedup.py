@@ -59,7 +59,7 @@ def test_odd_rows_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(2 * odd)]
     rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0, 0.0], 0), (15, [1.0, 0.0], 1)]
-    rows += [(None, [1.0, 0.0], 0), (20, [1e300, 0.0], 0), (21, [1.0, 0.1], 0), (21, [1.0, 0.1], 0), (21, [0.0, 1.0], 0)]
+    rows += [(None, [1.0, 0.0], 0), (20, [1e300, 0.0], 0), (21, [0.0, 1.0], 0)] + 2 * [(21, [1.0, 0.1], 0)]
     found = near_duplicate_vectors(with_clashes(spark.createDataFrame(rows, VECTORS)), within=["label"]).collect()
     linked = [(20, 2, 20, True), (21, 2, 20, False), (21, 2, 20, False)]
     assert in_order(found) == in_order([(n, 0, n, True) for n in (*range(16), None, 21)] + linked)

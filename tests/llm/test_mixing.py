@@ -28,8 +28,9 @@ def test_the_flight_keeps_both_totals_and_every_chance_on_average():
 @pytest.mark.parametrize("cell_rows", [20_000, 60])
 def test_sources_meet_their_targets_in_words_and_documents_under_any_partitioning(spark, cell_rows):
     rng = random.Random(0)
-    rows = [(n, "w " * rng.randrange(200), rng.choices(["big", "mid", "tiny", None], [30, 9, 1, 9])[0]) for n in range(1500)]
-    docs, weights = spark.createDataFrame(rows, SOURCED), weights_of(spark, ("big", 1.0), ("mid", 2.0), ("tiny", 3.0), (None, 1.0))
+    sources = rng.choices(["big", "mid", "tiny", None], [30, 9, 1, 9], k=1500)
+    docs = spark.createDataFrame([(n, "w " * rng.randrange(200), source) for n, source in enumerate(sources)], SOURCED)
+    weights = weights_of(spark, ("big", 1.0), ("mid", 2.0), ("tiny", 3.0), (None, 1.0))
     plan = mix_sources(docs, weights, cell_rows=cell_rows).collect()
     assert in_order(plan) == in_order(mix_sources(docs.repartition(5), weights, cell_rows=cell_rows).collect())
 

@@ -49,7 +49,8 @@ def test_stages_take_odd_rows_and_empty_tables(spark, folder, name, stage):
     docs = with_clashes(spark.createDataFrame(rows, SCHEMA))
     result = stage(spark, docs, folder)
     if name == "byte_bpe":
-        assert in_order(result.selectExpr("doc_id", "n_tokens > 0").collect()) == in_order((r[0], bool(r[1])) for r in rows)
+        expected = [(doc_id, bool(text)) for doc_id, text, *_ in rows]
+        assert in_order(result.selectExpr("doc_id", "n_tokens > 0").collect()) == in_order(expected)
     else:
         assert result.columns == list(DOCUMENT_COLUMNS)
         assert in_order(result.collect()) == in_order(set(rows) if name == "ngram_jaccard_join" else rows)

@@ -61,7 +61,8 @@ def test_held_out_languages_are_recognized(ask):
 def test_token_digests_equal_those_of_the_library(ask):
     ranks = read_vocabulary().ranks()
     library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    sql = "SELECT text, n_tokens, ids_sha256, decoded_sha256 = sha256(text) FROM documents LEFT JOIN result USING (doc_id)"
+    sql = """SELECT text, n_tokens, ids_sha256, decoded_sha256 = sha256(text)
+        FROM documents LEFT JOIN result USING (doc_id)"""
     for text, *found in ask(queries.token_round_trip, sql):
         ids = np.array(library.encode_ordinary(text), "<u4")
         assert found == [len(ids), hashlib.sha256(ids).hexdigest(), True]

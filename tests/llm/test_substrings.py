@@ -48,7 +48,8 @@ def test_the_wavelet_tree_ranks_like_counting_and_needs_about_the_entropy():
 @given(st.lists(st.tuples(st.integers(0, 3), st.text("abc", min_size=1, max_size=25)), min_size=1, max_size=7))
 def test_matching_statistics_equal_a_plain_search_of_smaller_owners(passages):
     owners, texts = zip(*passages)
-    arguments = np.unique(list("".join(texts)), return_inverse=True)[1], offsets_of([*map(len, texts)]), np.array(owners)
+    _, symbols = np.unique(list("".join(texts)), return_inverse=True)
+    arguments = symbols, offsets_of([*map(len, texts)]), np.array(owners)
 
     def longest(rest, owner):
         return sum(any(rest[: n + 1] in text for other, text in passages if other < owner) for n in range(len(rest)))
@@ -57,7 +58,9 @@ def test_matching_statistics_equal_a_plain_search_of_smaller_owners(passages):
     assert FmIndex(*arguments).matching_statistics(*arguments).tolist() == expected
 
 
-@pytest.mark.parametrize(("width", "vocabulary", "copies_per_shard"), [(13, 500, 256), (13, 2, 2), (4, 9, 4), (1, 900, 2)])
+@pytest.mark.parametrize(
+    ("width", "vocabulary", "copies_per_shard"), [(13, 500, 256), (13, 2, 2), (4, 9, 4), (1, 900, 2)]
+)
 def test_cuts_equal_brute_force_whether_or_not_frequent_anchors_are_dealt(spark, width, vocabulary, copies_per_shard):
     rng = random.Random(width)
     texts, passage = [prose(rng, rng.randrange(1, 400), vocabulary) for _ in range(25)], prose(rng, 60, vocabulary)
