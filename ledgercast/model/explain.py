@@ -54,19 +54,30 @@ def shapley_values(rules: Sequence[LeafRule], columns: np.ndarray) -> np.ndarray
     A leaf's weight is a product with one factor per feature: whether the row is inside, if the feature is known,
     and the share of cover otherwise. If each feature is known with probability t, a feature's Shapley value is its
     expected marginal effect integrated over t (Owen, 1972). That is a polynomial, which Gauss-Legendre quadrature
-    integrates exactly.
+    integrates exactly. It depends only on the features for which a row is inside, so where a leaf has fewer such
+    patterns than there are rows, each pattern is integrated once and looked up.
     """
     quadrature = cache(np.polynomial.legendre.leggauss)
-    result = np.zeros((len(columns) + 1, columns.shape[1]))
-    for rule in rules:
-        result[-1] += rule.value * rule.share.prod()
-        values = columns[rule.features]
-        surprise = ((values > rule.low) & (values <= rule.high)) - rule.share
+
+    def effects(rule: LeafRule, inside: np.ndarray) -> np.ndarray:
+        surprise = inside - rule.share
         others = np.zeros_like(surprise)
         for point, weight in zip(*quadrature(len(rule.features) // 2 + 1)):
             factors = rule.share + (point + 1) / 2 * surprise
             others += weight / 2 * factors.prod(axis=0) / factors
-        result[rule.features] += rule.value * surprise * others
+        return rule.value * surprise * others
+
+    result = np.zeros((len(columns) + 1, columns.shape[1]))
+    for rule in rules:
+        result[-1] += rule.value * rule.share.prod()
+        values, n_patterns = columns[rule.features], 1 << len(rule.features)
+        inside = (values > rule.low) & (values <= rule.high)
+        if n_patterns < columns.shape[1]:
+            bits = np.arange(len(rule.features), dtype=np.uint32)[:, None]
+            found = effects(rule, np.arange(n_patterns) >> bits & 1).take((inside << bits).sum(0, np.intp), axis=1)
+        else:
+            found = effects(rule, inside)
+        result[rule.features] += found
     return result
 
 
