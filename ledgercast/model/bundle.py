@@ -64,8 +64,8 @@ class ModelBundle:
 def bundle_groups(bundles: DataFrame, trees: DataFrame) -> Iterator[list[dict]]:
     """The rows of a bundle table of any length, in groups whose models are small enough to be loaded together."""
     group, n_nodes = [], 0
-    sized = bundles.join(_loaded_sizes(trees), "model_id", "left").fillna(0, "n_nodes").drop("largest")
-    for metadata in bundle_rows(sized):
+    sizes = summarize(_level_sizes(trees), ["model_id"], n_nodes="sum(n_nodes)")
+    for metadata in bundle_rows(bundles.join(sizes, "model_id", "left").fillna(0, "n_nodes")):
         size = metadata.pop("n_nodes")
         if group and (n_nodes + size > MAX_LOADED_NODES or len(group) == MODELS_PER_GROUP):
             yield group
@@ -92,16 +92,17 @@ def load_bundles(listed: Sequence[dict], trees: DataFrame) -> list[ModelBundle]:
     return [ModelBundle(**row, ensembles=ensembles[row["model_id"]]) for row in listed]
 
 
-def _loaded_sizes(trees: DataFrame) -> DataFrame:
-    """Per model, its ``largest`` tree and its ``n_nodes`` in memory, where a level's trees are padded to one size."""
-    levels = summarize(trees, ["model_id", "quantile_pct"], n_trees="count(*)", largest="max(array_size(nodes))")
-    return summarize(levels, ["model_id"], n_nodes="sum(n_trees * largest)", largest="max(largest)")
+def _level_sizes(trees: DataFrame) -> DataFrame:
+    """Per model and level, its ``largest`` tree and its ``n_nodes`` in memory, where all trees are padded to that."""
+    largest = "max(array_size(nodes))"
+    return summarize(trees, ["model_id", "quantile_pct"], n_nodes=f"count(*) * {largest}", largest=largest)
 
 
 def load_ensembles(trees: DataFrame, features: Mapping[int, Sequence[str]]) -> dict[int, dict[int, Trees]]:
     """By model and level, the trees of the models whose ids and feature lists are given."""
     wanted = trees.where(F.col("model_id").isin(*features))
-    n_nodes, largest = _loaded_sizes(wanted).selectExpr("ifnull(sum(n_nodes), 0)", "ifnull(max(largest), 0)").first()
+    levels = _level_sizes(wanted).collect()
+    n_nodes, largest = sum(level.n_nodes for level in levels), max((level.largest for level in levels), default=0)
     if n_nodes > MAX_LOADED_NODES or largest > MAX_NODES_PER_TREE:
         raise SizeLimitError(f"{n_nodes} nodes, up to {largest} of them in one tree, are too many to load at once")
     stored = wanted.toArrow().sort_by("tree_no")

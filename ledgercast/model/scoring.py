@@ -81,7 +81,7 @@ def score_with_all(rows: DataFrame, bundles: Sequence[ModelBundle], keep: Sequen
 
 
 def score_with_catalog(rows: DataFrame, bundles: DataFrame, trees: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """:func:`score_with_all` for model tables of any size. A group's scores are stored before the next one is loaded."""
+    """:func:`score_with_all` for model tables of any size. A group's scores are stored before the next is loaded."""
     groups, scores = bundle_groups(bundles, trees), []
     group = next(groups)
     for following in groups:

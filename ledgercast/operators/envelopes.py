@@ -49,7 +49,7 @@ def resolve_layouts(files: DataFrame) -> DataFrame:
 
 
 def find_envelopes(files: DataFrame, snapshots: Sequence[str] | None = None) -> DataFrame:
-    """The envelopes among raw files, of all snapshots or only the given ones. Each layout's scan reads its own paths."""
+    """The envelopes among raw files, of all snapshots or only the given ones. Each layout scans its own paths."""
     return _with_stand_ins(*(envelope_files(files, snapshots, [layout]) for layout in LAYOUTS))
 
 

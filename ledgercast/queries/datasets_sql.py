@@ -49,7 +49,8 @@ USABLE_ROWS = _labelled(FEATURES_BASIC)
 
 _FIRST_USABLE = f"""
 SELECT ticker, fiscalDateEnding AS period,
-       greatest(period + 45, min(filed_on) FILTER (is_income) + 1) AS usable_on, max(filed_on) >= usable_on AS filed_later
+       greatest(period + 45, min(filed_on) FILTER (is_income) + 1) AS usable_on,
+       max(filed_on) >= usable_on AS filed_later
 FROM (SELECT *, make_timestamp(epoch_us(filed_at))::DATE AS filed_on FROM ({FILINGS}))
 WHERE period IS NOT NULL GROUP BY ticker, fiscalDateEnding HAVING bool_or(is_income)"""
 

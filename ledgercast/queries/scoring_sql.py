@@ -93,7 +93,8 @@ FORECAST_REVISIONS = f"""
 {leaves_reached(_LAST_TWO_ROWS, BASIC.features, f"SELECT model_id FROM ({_LAST_TWO})")}
 SELECT ticker, CASE WHEN bool_and(new_row) THEN 'added' WHEN bool_or(new_row) THEN 'kept' ELSE 'dropped' END AS status,
        max(asof_date) FILTER (NOT new_row) AS old_asof_date, max(asof_date) FILTER (new_row) AS new_asof_date,
-       max(total) FILTER (NOT new_row AND NOT is_new) AS old_median, max(total) FILTER (new_row AND is_new) AS new_median,
+       max(total) FILTER (NOT new_row AND NOT is_new) AS old_median,
+       max(total) FILTER (new_row AND is_new) AS new_median,
        max(total) FILTER (new_row AND NOT is_new) - old_median AS data_effect,
        new_median - max(total) FILTER (new_row AND NOT is_new) AS model_effect
 FROM inputs JOIN predictions USING (row_id) JOIN ({_LAST_TWO}) USING (model_id)

@@ -68,7 +68,7 @@ class KeyedTable:
         return current.where("NOT _withdrawn").drop("_version", "_withdrawn")
 
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """While the changed keys are few enough to broadcast, only their rows are ranked and the base is not shuffled."""
+        """While the changed keys can be broadcast, only their rows are ranked and the base is not shuffled."""
         changed = changes.select(*self.key)
         if not is_small(changed, changed.count()):
             return self._winners(base.unionByName(changes))

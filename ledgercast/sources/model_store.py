@@ -39,7 +39,7 @@ class ModelStore:
         return saved
 
     def catalog(self, models: Iterable[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-        """The metadata and the trees of the models with the given profiles and snapshots, as tables over their files."""
+        """The metadata and trees of the models with these profiles and snapshots, as tables over their files."""
         found = [self._parts(*model) for model in models]
         metadata, trees = ([parts[name].path for parts in found] for name in (METADATA_FILE, TREES_FOLDER))
         bundles = self.spark.read.schema(BUNDLE_SCHEMA).json(metadata, multiLine=True, mode="FAILFAST")

@@ -27,8 +27,8 @@ _FILE_FIELDS = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp(
 def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | None = None) -> DataFrame:
     """The JSON files in all company folders of both layouts, as ``file_path``, ``modified_at`` and ``file_text``.
 
-    ``snapshots`` keeps the other snapshots' folders from being listed. Bytes that are not UTF-8 read as backslash escapes,
-    so such a file keeps its content and still is no valid JSON.
+    ``snapshots`` keeps the other snapshots' folders from being listed. Bytes that are not UTF-8 read as backslash
+    escapes, so such a file keeps its content and still is no valid JSON.
     """
     location = Location(spark, root)
     if not location.exists():

@@ -85,7 +85,8 @@ def test_a_point_in_time_row_ignores_what_was_filed_from_its_own_day_on(spark):
         return number, "A", quarter_end(quarter), midnight + timedelta(seconds=seconds), revenue
 
     reports = [filed(n, n, 30, 10.0) for n in range(5)]
-    reports += [filed(5, 5, 100, 40.0), filed(6, 4, 45, 30.0, seconds=-1), filed(7, 4, 45, 99.0), filed(8, 1, 400, 20.0)]
+    reports += [filed(5, 5, 100, 40.0), filed(6, 4, 45, 30.0, seconds=-1), filed(7, 4, 45, 99.0)]
+    reports += [filed(8, 1, 400, 20.0)]
     market = Market.of(frame(spark, "price_downloads", []))
     dataset = datasets.point_in_time_dataset(income_versions(spark, *reports), market, BASIC)
     shown = ["fiscalDateEnding", "datediff(asof_date, fiscalDateEnding)", "filed_later", "totalRevenue", "revYoY"]

@@ -56,7 +56,8 @@ def test_prices_on_the_first_and_last_possible_dates_are_sessions_like_any_other
 def test_the_window_before_an_anchor_gives_the_same_features_as_the_whole_history(spark):
     generator = random.Random(3)
     listed = {"always": range(90), "halted": [*range(9), *range(62, 90)], "delisted": range(20), "late": range(65, 90)}
-    quotes = [quote(t, n, generator.uniform(5, 50), copy) for t, days in listed.items() for n in days for copy in (1, 2)]
+    priced = [(ticker, n) for ticker, days in listed.items() for n in days]
+    quotes = [quote(*key, generator.uniform(5, 50), download_id) for key in priced for download_id in (1, 2)]
     market = market_of(spark, [*quotes, quote("unasked", 60, 1.0), quote("unlisted", 60, 1.0)])
     rows = dated(spark, [*((ticker, day(70)) for ticker in (*listed, "never")), ("unlisted", day(99))])
     narrowed = market.leading_up_to(rows, 20)

@@ -84,7 +84,8 @@ def test_every_year_with_enough_history_is_forecast_better_than_by_its_constants
     predicted = result.to_pandas()
     assert_finite_and_sorted(predicted)
     known = connect(more_tables).sql(f"SELECT year(asof_date) AS year, y_12m FROM ({datasets_sql.USABLE_ROWS})").df()
-    by_year = (summed_loss(own, "y_12m", known.y_12m[known.year < year]) for year, own in predicted.groupby("test_year"))
+    years = predicted.groupby("test_year")
+    by_year = (summed_loss(own, "y_12m", known.y_12m[known.year < year]) for year, own in years)
     assert len(known) >= 5000 and summed_loss(predicted, "y_12m") < 0.995 * sum(by_year)
 
 
