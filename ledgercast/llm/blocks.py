@@ -28,6 +28,7 @@ BYTES_PER_ROW = 256
 class Blocks:
     """Documents in ``count`` blocks. A block's rows and their order depend only on the data, so retries agree.
 
+    Rows are dealt by id and text together, so neither a frequent id nor a much-copied text fills a block.
     Functions get a block as a table of ``block``, ``doc_id``, ``text`` and ``row``, which holds the other columns.
     """
 

@@ -132,7 +132,8 @@ def _probes_needed(
     """The least number of probes per table that reaches the share ``recall`` of the sample's true neighbours."""
     wanted = materialize(truth.select("query_id", "vec_id"))
     pairs = corpus.join(broadcast_if_small(wanted, wanted.count()), "vec_id").dropDuplicates(["query_id", "vec_id"])
-    pairs = pairs.join(sample.toDF("query_id", "query"), "query_id").select("query", "embedding").toArrow()
+    pairs = pairs.join(sample.toDF("query_id", "query"), "query_id").where("size(query) = size(embedding)")
+    pairs = pairs.select("query", "embedding").toArrow()
     needed, probes = np.full(pairs.num_rows, np.inf), 1
     while np.isfinite(needed).sum() < recall * len(needed):
         probes *= 4

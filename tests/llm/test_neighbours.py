@@ -47,7 +47,7 @@ def test_ties_go_to_smaller_ids_among_many_copies(spark):
 def test_odd_vectors_take_no_part_and_a_query_gets_all_of_too_few_candidates(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (2, [0.0, 1e-300]), (None, [1.0, 0.0])]
-    vectors = frame_of(spark, rows + list(enumerate(odd, 3)))
+    vectors = frame_of(spark, [*rows, (0, [1.0] * 40), *enumerate(odd, 3)])
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id > 2"), recall=0.1).collect()
     assert in_order(found) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]
 

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from ledgercast.llm import blocks
 from ledgercast.llm.arrays import offsets_of
 from ledgercast.llm.fm_index import FmIndex, WaveletTree
 from ledgercast.llm.substrings import remove_repeated_passages
@@ -79,6 +81,19 @@ def test_odd_rows_and_very_long_texts(spark):
     assert_matches_brute_force(spark, rows, 13)
 
 
+def test_tasks_that_fail_and_are_run_again_give_the_same_cuts(spark, monkeypatch):
+    opened = blocks._opened
+
+    def failing_once(rows):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for this test")
+        return opened(rows.take(np.random.default_rng().permutation(len(rows))))
+
+    monkeypatch.setattr(blocks, "_opened", failing_once)
+    rng = random.Random(2)
+    assert_matches_brute_force(spark, [(n // 2, prose(rng, 40, 3)) for n in range(60)], 7)
+
+
 def test_white_space_and_other_columns_are_kept(spark):
     rows = [(1, " a b\tc "), (2, "x\ty a b c\nz"), (3, "a b c\n\ny  z"), (4, "w\na b c"), (5, "a b c"), (6, None)]
     cut = remove_repeated_passages(with_clashes(spark.createDataFrame(rows, DOCUMENTS)), 3).orderBy("doc_id").collect()
