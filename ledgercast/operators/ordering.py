@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.names import double_literal, quote, quote_all
 from ledgercast.operators.relational import derive, over, summarize
-from ledgercast.runtime import broadcast_if_small, materialize, parallelism
+from ledgercast.runtime import broadcast_if_small, is_small, materialize, parallelism
 
 # A group is cut into more ranges on a larger cluster, but every task sends a sketch that grows with their number.
 MIN_RANGES = 64
@@ -56,8 +56,12 @@ class ValueBuckets:
     def assign(self, frame: DataFrame, name: str = "_bucket") -> DataFrame:
         """Add each row's bucket number, found by a binary search that compiles to straight code."""
         value = quote(self.column)
-        split_points = broadcast_if_small(self.split_points, self.groups, self.ranges)
-        rows = derive(frame.join(split_points, list(self.by)), _passed="0")
+        if is_small(self.split_points, self.groups, self.ranges):
+            joined = frame.join(F.broadcast(self.split_points), list(self.by))
+        else:
+            # Spark splits a large group between tasks only if nothing after the join counts on its being together.
+            joined = frame.join(self.split_points, list(self.by)).hint("rebalance")
+        rows = derive(joined, _passed="0")
         for bit in reversed(range((self.ranges - 1).bit_length())):
             step = 1 << bit
             rows = derive(rows, _passed=f"_passed + IF(get(_splits, _passed + {step - 1}) < {value}, {step}, 0)")

@@ -105,6 +105,15 @@ def test_importing_a_raw_folder_copies_no_key_to_the_shared_folder(spark, worksp
     assert checkpointed and MADE_UP_KEY not in str(checkpointed)
 
 
+def test_the_command_line_imports_wide_prices_as_a_table_that_jobs_can_read(spark, workspace, tmp_path):
+    command = ["import-prices", "--workspace", workspace.root, "--matrices", str(tmp_path)]
+    assert cli.main(command) == 1
+    (tmp_path / "1.csv").write_text("Date,A\n2024-01-02,5\n")
+    assert cli.main(command) == 0
+    market = Market.of(read_table(spark, "price_downloads", f"{workspace.root}/prices"))
+    assert rows_of(market.prices()) == [("A", date(2024, 1, 2), 0, 5.0)]
+
+
 def test_merging_the_same_reports_again_changes_nothing(spark, tmp_path):
     held = income_versions(spark, *((n, "A", quarter_end(n), NOON, 1.0, None) for n in range(3)))
     incoming = income_versions(spark, *((n, "A", quarter_end(n), NOON, x) for n, x in ((1, 1.0), (2, None), (3, 1.0))))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ledgercast.operators.forecasts import rank_forecasts
+from ledgercast.operators.ordering import exact_quantiles
 from ledgercast.queries import datasets, features, forecasts, ingestion, prices, scoring, statements
 from ledgercast.queries.inputs import Inputs
 from ledgercast.runtime import materialize
@@ -119,3 +120,11 @@ def test_rows_cross_into_python_once_for_all_models(plan_of):
 def test_a_single_ranking_is_cut_to_its_top_before_it_is_numbered(plan_of):
     plan = plan_of(lambda spark, tables: rank_forecasts(forecasts.forecast_bands(spark, tables)))
     assert "TakeOrderedAndProject(limit=5" in plan and "SinglePartition" not in plan
+
+
+def test_groups_too_many_to_broadcast_are_not_kept_together_after_their_join(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("ledgercast.runtime.BROADCAST_LIMIT_BYTES", 0)
+    medians = exact_quantiles(spark.range(101).selectExpr("id > 0 AS g", "id AS x"), "x", [0.5], ["g"])
+    plan = plan_of(lambda *_: medians)
+    assert "REBALANCE" in plan and "g, _bucket" in shuffle_keys(plan)
+    assert {row.g: row.quantiles for row in medians.collect()} == {False: [0.0], True: [50.5]}
