@@ -8,6 +8,8 @@
    name the groups whose members have to query one another.
 4. A query's overlap with a group's union bounds its overlap with every member. Only a query whose bound reaches the
    threshold opens the group, and is then compared with its members exactly.
+
+Near copies that would fill many groups are first sorted into cliques, whose groups need not query one another.
 """
 
 from collections.abc import Iterator
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack, ranges, run_offsets, sums, unpack
 from ledgercast.llm.blocks import Blocks, read_census, take_census
+from ledgercast.llm.cliques import clique_findings, find_cliques
 from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_group, require
 from ledgercast.llm.graph import FINDINGS, NODE, LinkTally, node_of_copies, summarize_links
 from ledgercast.llm.text import hash_ngrams, hash_spans, split_words
@@ -32,9 +35,9 @@ from ledgercast.runtime import materialize
 TOKENS_PER_MEMBER = 256
 TOKENS_PER_PRODUCT = 4096
 
-_PROFILES = "id BIGINT, size BIGINT, digest BINARY, signature BIGINT, n_rare INT, tokens BINARY"
+_PROFILES = "id BIGINT, size BIGINT, digest BINARY, signature BIGINT, middle BIGINT, n_rare INT, tokens BINARY"
 _GROUPS = f"""group_id BIGINT, members ARRAY<STRUCT<node: {NODE}, copies: BIGINT, size: BIGINT, n_tokens: BIGINT>>,
-    tokens ARRAY<BIGINT>, n_rare INT, steps BINARY"""
+    clique BIGINT, tokens ARRAY<BIGINT>, n_rare INT, steps BINARY"""
 
 
 def jaccard_join(
@@ -60,9 +63,10 @@ def jaccard_join(
     census = take_census(blocks, lambda block: (_shingle_sets(block, shingle_words)[0], None))
     profile = partial(_profile, width=shingle_words, least=least, buckets=blocks.count)
     profiles = materialize(blocks.meet(census, profile, _PROFILES))
-    groups = materialize(_groups(profiles.where("digest IS NOT NULL"), group_tokens))
-    findings = per_batch(_meetings(groups), partial(_query_groups, least=least), FINDINGS)
-    linked = summarize_links(profiles.select("id", "size", "digest"), findings)
+    groups = materialize(_groups(profiles.where("digest IS NOT NULL"), least, group_tokens))
+    compared = per_batch(_meetings(groups), partial(_query_groups, least=least), FINDINGS)
+    counted = clique_findings(groups.where("clique IS NOT NULL").selectExpr("clique", "inline(members)"))
+    linked = summarize_links(profiles.select("id", "size", "digest"), compared.union(counted))
     return linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
@@ -97,13 +101,15 @@ def _profile(block: pa.Table, answers: pa.Table, width: int, least: Fraction, bu
     # The min-hash leaves out a set's more frequent half, or else boilerplate would group unrelated texts.
     starts, counts = offsets[:-1][can_link], n_shared[can_link]
     typical = levels <= np.repeat(levels[starts + counts // 2], counts)
-    signatures = np.zeros(len(sizes), np.uint64)
+    signatures, middles = np.zeros((2, len(sizes)), np.uint64)
+    middles[can_link] = tokens[starts + counts // 2]
     signatures[can_link] = np.minimum.reduceat(np.where(typical, tokens, np.iinfo(np.uint64).max), starts)
     return {
         "id": block["doc_id"],
         "size": sizes,
         "digest": pc.if_else(can_link, pack(digests, 2 * np.arange(len(sizes) + 1)), None),
         "signature": signatures.view(np.int64),
+        "middle": middles.view(np.int64),
         "n_rare": n_rare,
         "tokens": pack(tokens, offsets),
     }
@@ -114,12 +120,21 @@ def _least_overlap(sizes: np.ndarray, least: Fraction) -> np.ndarray:
     return -(-sizes * least.numerator // least.denominator)
 
 
-def _groups(profiles: DataFrame, group_tokens: int) -> DataFrame:
-    distinct = profiles.select("digest", "size", "signature").distinct()
-    load = F.sum(F.col("size") + TOKENS_PER_MEMBER)
-    parts = distinct.groupBy("signature").agg(F.ceil(load / group_tokens).alias("parts"))
-    sets = profiles.groupBy("digest", "size", "signature", "n_rare")
-    sets = sets.agg(node_of_copies(), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
+def _groups(profiles: DataFrame, least: Fraction, group_tokens: int) -> DataFrame:
+    """The distinct sets in groups of bounded size, by their clique if they have one and else by their signature."""
+
+    def signatures(sets: DataFrame) -> DataFrame:
+        parts = F.ceil(F.sum(F.col("size") + TOKENS_PER_MEMBER) / group_tokens)
+        return sets.groupBy("signature").agg(F.count("*").alias("sets"), parts.alias("parts"))
+
+    def by_clique(sets: DataFrame) -> DataFrame:
+        return sets.join(cliques, "digest", "left").withColumn("signature", F.coalesce("clique", "signature"))
+
+    distinct = profiles.select("digest", "size", "signature").dropDuplicates(["digest"])
+    cliques = find_cliques(profiles, signatures(distinct), least)
+    parts = signatures(by_clique(distinct)).drop("sets")
+    shared = (F.first(name).alias(name) for name in ("size", "signature", "n_rare", "tokens"))
+    sets = by_clique(profiles.groupBy("digest").agg(node_of_copies(), F.count("*").alias("copies"), *shared))
     group_id = F.xxhash64("signature", F.pmod(F.xxhash64("digest"), "parts"))
     grouped = sets.transform(parts_lookup(parts, ["signature"])).withColumn("group_id", group_id)
     return per_group(grouped, ["group_id"], _store, _GROUPS)
@@ -138,6 +153,7 @@ def _store(sets: pa.Table) -> Rows:
     return {
         "group_id": sets["group_id"][:1],
         "members": pa.ListArray.from_arrays([0, len(members)], contiguous(members.to_struct_array())),
+        "clique": sets["clique"][:1],
         "tokens": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
         "n_rare": [places[: len(rare)].max() + 1],
         "steps": [np.diff(places[len(rare) :], prepend=0).astype(np.int32).tobytes()],
@@ -145,17 +161,27 @@ def _store(sets: pa.Table) -> Rows:
 
 
 def _meetings(groups: DataFrame) -> DataFrame:
-    """The groups that share a rare token, as ``queries`` and ``target``. Without a target, a group queries itself."""
-    rows = groups.selectExpr("explode(slice(tokens, 1, n_rare)) AS token", "group_id")
-    pairs = rows.toDF("token", "left_id").join(rows.toDF("token", "right_id"), "token").where("left_id < right_id")
-    pairs = pairs.select("left_id", "right_id").distinct()
-    stored = groups.select("group_id", F.struct("members", "tokens", "steps").alias("queries"))
-    others = pairs.join(stored.toDF("left_id", "queries"), "left_id")
+    """The groups that may hold a link, as ``queries`` and ``target``. Without a target, a group queries itself."""
+    content = F.struct("members", "tokens", "steps").alias("queries")
+    stored = groups.select("group_id", content)
+    others = _pairs(groups).join(stored.toDF("left_id", "queries"), "left_id")
     others = others.join(stored.toDF("right_id", "target"), "right_id")
-    own = stored.where("size(queries.members) > 1").select("queries")
+    own = groups.where("clique IS NULL AND size(members) > 1").select(content)
     return others.select("queries", "target").unionByName(own, allowMissingColumns=True)
 
 
+def _pairs(groups: DataFrame) -> DataFrame:
+    """The ids of the groups that share a rare token. The groups of a clique are looked up as one, and never paired."""
+    rows = groups.selectExpr("explode(slice(tokens, 1, n_rare)) AS token", "group_id", "clique")
+    rows = rows.where("clique IS NULL").drop("clique").union(rows.drop("group_id").dropna().distinct())
+    pairs = rows.toDF("token", "left_id").join(rows.toDF("token", "right_id"), "token").where("left_id < right_id")
+    pairs, in_cliques = pairs.drop("token").distinct(), groups.select("clique", "group_id").dropna()
+    for side in pairs.columns:
+        pairs = pairs.join(in_cliques.toDF(side, "group_id"), side, "left")
+        pairs = pairs.withColumn(side, F.coalesce("group_id", side)).drop("group_id")
+    return pairs
+
+
 class _Group(NamedTuple):
     """Member ``i`` has the tokens ``union[places[offsets[i] : offsets[i + 1]]]``."""
 

@@ -4,6 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ledgercast.llm import jaccard
 from ledgercast.llm.graph import connected_components
 from ledgercast.llm.jaccard import jaccard_join
 from tests.llm.builders import DOCUMENTS, classes_of, edited, in_order, prose, with_clashes, words_of
@@ -32,6 +33,35 @@ def test_links_and_classes_equal_brute_force_whether_or_not_groups_are_split(spa
     assert in_order(found.collect()) == brute_force(rows, threshold, width)
 
 
+@pytest.fixture
+def groups_made(monkeypatch):
+    """The table of groups of each join that a test runs."""
+    meetings, seen = jaccard._meetings, []
+    monkeypatch.setattr(jaccard, "_meetings", lambda groups: seen.append(groups) or meetings(groups))
+    return seen
+
+
+def test_a_large_class_of_close_copies_is_linked_without_any_comparison(spark, groups_made):
+    rng = random.Random(2)
+    words, places = words_of(prose(rng, 120)), rng.choices(range(120), k=1500)
+    rows = [(n, " ".join([*words[:at], f"new{rng.randrange(9)}", *words[at + 1 :]])) for n, at in enumerate(places)]
+    found = jaccard_join(spark.createDataFrame(rows, DOCUMENTS), group_tokens=20_000).collect()
+    assert in_order(found) == in_order((n, 116, 0, 1499) for n in range(1500))
+    [groups] = groups_made
+    assert groups.count() > 10 and jaccard._meetings(groups).isEmpty()
+
+
+def test_sets_inside_between_and_around_cliques_keep_all_their_links(spark, groups_made):
+    rng = random.Random(3)
+    first, second = prose(rng, 110), prose(rng, 200)
+    texts = [edited(rng, text, rng.randrange(6)) for text in (first, second, f"{first} {prose(rng, 20)}") * 130]
+    rows = list(zip(rng.sample(range(1000), len(texts)), texts))
+    found = jaccard_join(spark.createDataFrame(rows, DOCUMENTS), group_tokens=8000).collect()
+    assert in_order(found) == brute_force(rows, 0.8, 5)
+    cliques = {row.clique for row in groups_made[0].select("clique").collect()}
+    assert None in cliques and len(cliques) > 2
+
+
 def test_odd_rows_ties_with_the_threshold_and_very_long_texts(spark):
     rng = random.Random(1)
     long = prose(rng, 40_000)
