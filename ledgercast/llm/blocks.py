@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercast.llm.arrays import pack, run_offsets, unpack
-from ledgercast.llm.frames import Rows, per_cogroup, per_group, per_text
+from ledgercast.llm.frames import Rows, per_cogroup, per_group, per_text, valid_text
 
 BYTES_PER_ROW = 256
 
@@ -28,24 +28,33 @@ BYTES_PER_ROW = 256
 class Blocks:
     """Documents in ``count`` blocks. A block's rows and their order depend only on the data, so retries agree.
 
-    Rows are dealt by id and text together, so neither a frequent id nor a much-copied text fills a block.
-    Functions get a block as a table of ``block``, ``doc_id``, ``text`` and ``row``, which holds the other columns.
+    Rows are dealt by id and text together, so neither a frequent id nor a much-copied text fills a block. If rows that
+    are equal in both would, only one of each kind enters a block, and all are ``waiting`` outside for its results.
+    Functions get a block as a table of ``block``, ``doc_id``, ``text`` and ``stands_for``, a number of input rows.
     """
 
     rows: DataFrame
     count: int
+    waiting: DataFrame | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int) -> "Blocks":
-        size = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW)).first()[0] or 0
+        weight = F.zeroifnull(F.octet_length("text")) + BYTES_PER_ROW
+        kinds = docs.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(weight).alias("total"), F.max(weight).alias("one"))
+        size, in_repeats = kinds.selectExpr("zeroifnull(sum(total))", "zeroifnull(max(total - one))").first()
         count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
-        rows = docs.select(
+        content = (
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"),
             F.col("doc_id").cast("long"),
             per_text(_compress, "BINARY").alias("text"),
-            F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
         )
-        return cls(rows, count)
+        row = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+        if in_repeats <= block_bytes:
+            return cls(docs.select(*content, row, F.lit(1).alias("stands_for")), count)
+        key = F.struct("doc_id", F.sha2(valid_text(), 256).alias("digest"))
+        keyed = docs.select(*content, key.alias("row"))
+        distinct = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("stands_for"))
+        return cls(distinct, count, docs.select(key.alias("row_key"), row))
 
     def consult(
         self, ask: Callable[[pa.Table], Rows], asked: str, answer: Callable[[pa.Table], Rows], answered: str
@@ -85,6 +94,9 @@ class Blocks:
         for name in added.names:
             row = row.withField(name, F.col(name))
         updated = per_cogroup(self.rows, mail, ["block"], of_block, StructType([*added, self.rows.schema["row"]]))
+        if self.waiting is not None:
+            # Spark splits a frequent key between tasks only if nothing after the join counts on its being together.
+            updated = self.waiting.join(updated.withColumnRenamed("row", "row_key"), "row_key").hint("rebalance")
         return updated.select((row if "text" in added.names else row.dropFields("text")).alias("row")).select("row.*")
 
 

@@ -62,7 +62,7 @@ def jaccard_join(
     blocks = Blocks.of(docs.select("doc_id", "text"), block_bytes)
     census = take_census(blocks, lambda block: (_shingle_sets(block, shingle_words)[0], None))
     profile = partial(_profile, width=shingle_words, least=least, buckets=blocks.count)
-    profiles = materialize(blocks.meet(census, profile, _PROFILES))
+    profiles = materialize(blocks.update(census, profile, _PROFILES).drop("doc_id"))
     groups = materialize(_groups(profiles.where("digest IS NOT NULL"), least, group_tokens))
     compared = per_batch(_meetings(groups), partial(_query_groups, least=least), FINDINGS)
     counted = clique_findings(groups.where("clique IS NOT NULL").selectExpr("clique", "inline(members)"))
@@ -89,6 +89,7 @@ def _profile(block: pa.Table, answers: pa.Table, width: int, least: Fraction, bu
     """Each document's size and, if it can link at all, its digest and its shared tokens from the rarest on."""
     shingles, offsets = _shingle_sets(block, width)
     levels, sizes, rows = read_census(shingles, answers, buckets).levels, np.diff(offsets), owners_of(offsets)
+    levels = np.maximum(levels, (block["stands_for"].to_numpy() > 1)[rows])
     digests = np.column_stack((sums(shingles, offsets), sums(mix(shingles), offsets)))
     n_shared = sums(levels > 0, offsets)
     n_rare = n_shared - _least_overlap(sizes, least) + 1
