@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import PERIOD_KEY
 from ledgercast.model import explain, scoring
+from ledgercast.model.bundle import ModelBundle
 from ledgercast.operators.envelopes import envelope_files, newest_snapshots
 from ledgercast.operators.forecasts import QUANTILES, uncertainty_flags
 from ledgercast.operators.preparation import distinct_requests
 from ledgercast.plans import forecasting
 from ledgercast.profiles import BASIC, FULL, LEVELS, Profile
 from ledgercast.queries.inputs import Inputs
+from ledgercast.runtime import concurrently
 
 REVISION_SCHEMA = """ticker STRING, status STRING, old_asof_date DATE, new_asof_date DATE, old_median DOUBLE,
     new_median DOUBLE, data_effect DOUBLE, model_effect DOUBLE"""
@@ -25,8 +27,7 @@ def predict_latest_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_latest_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's forecast from statements and prices, by the snapshot's full model; also written as CSV."""
     inputs = Inputs(spark, data_dir)
-    envelopes, bundle = inputs.latest_envelopes(), inputs.bundle(FULL, inputs.snapshot)
-    forecasts = forecasting.predict_latest(envelopes, inputs.snapshot, FULL, bundle, prices=inputs.open_market)
+    forecasts = forecasting.forecast(*_full_rows_and_model(inputs), FULL.levels)
     return forecasting.publish_forecasts(inputs.report_folder, forecasts)
 
 
@@ -73,8 +74,7 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each company's latest full forecast moves under every stored set of feature overrides."""
     inputs = Inputs(spark, data_dir)
-    rows = forecasting.latest_features(inputs.latest_envelopes(), inputs.snapshot, FULL, prices=inputs.open_market)
-    return scoring.score_scenarios(rows, inputs.bundle(FULL, inputs.snapshot), inputs.table("scenarios"), LEVELS)
+    return scoring.score_scenarios(*_full_rows_and_model(inputs), inputs.table("scenarios"), LEVELS)
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,14 @@ def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest basic model's median forecast for every period of the feed, split by feature."""
     inputs = Inputs(spark, data_dir)
     return explain.feature_contributions(inputs.feed_features(BASIC), inputs.bundle(BASIC), PERIOD_KEY)
+
+
+def _full_rows_and_model(inputs: Inputs) -> tuple[DataFrame, ModelBundle]:
+    """Each company's latest full features, and the snapshot's full model, which is loaded meanwhile."""
+    snapshot = inputs.snapshot
+    bundle, rows = concurrently(
+        inputs.spark,
+        lambda: inputs.bundle(FULL, snapshot),
+        lambda: forecasting.latest_features(inputs.latest_envelopes(), snapshot, FULL, prices=inputs.open_market),
+    )
+    return rows, bundle

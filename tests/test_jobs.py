@@ -56,6 +56,15 @@ def test_forecasts_take_tickers_in_any_case_and_go_on_without_prices(spark):
         forecasting.predict_latest(envelopes, "s", FULL, margin_bundle(), tickers=["absent"])
 
 
+def test_prices_that_fail_while_the_statements_are_parsed_only_cause_a_warning(spark, tmp_path, caplog):
+    income = envelope([{"date": "2024-03-31", "revenue": 10}])
+    envelopes = find_envelopes(raw_files(spark, {"s/A/income_statement.json": income}))
+    rows = forecasting.latest_features(
+        envelopes, "s", FULL, prices=lambda: Market.of(read_table(spark, "price_downloads", tmp_path / "absent"))
+    )
+    assert rows_of(rows, "ticker", "mom_12m") == [("A", None)] and "prices are unusable" in caplog.text
+
+
 @pytest.mark.parametrize("source", ["absent", "corrupt", "other columns", "fails late"])
 def test_forecasts_go_on_after_any_price_failure(spark, tmp_path, source):
     # Both broken sources are made up for the test.
