@@ -58,6 +58,18 @@ def test_stand_in_files_of_all_snapshots_are_found_by_their_prefix(plan_of):
     assert ["StringStartsWith(file_path,snapshot/)" in line for line in with_text] == [False, True]
 
 
+def test_rebuilding_a_stored_dataset_reads_only_the_text_of_its_snapshot(plan_of, monkeypatch):
+    def envelopes_of_rebuild(spark, tables):
+        given = []
+        monkeypatch.setattr("ledgercast.plans.datasets.backfill_datasets", lambda _, files, *rest: given.append(files))
+        monkeypatch.setattr("ledgercast.sources.dataset_store.DatasetStore.read_all", lambda *_: given[-1])
+        return datasets.dataset_store(spark, tables)
+
+    with_text = [line for line in plan_of(envelopes_of_rebuild).splitlines() if "file_text:string" in line]
+    [plain], [prefixed] = (re.findall(r"StringStartsWith\(file_path,(.*?)\)", line) for line in with_text)
+    assert re.fullmatch("[0-9]{8}/", plain) and prefixed == f"snapshot/{plain}"
+
+
 def test_forecasts_shuffle_only_recent_quotes_and_one_earlier_price_per_ticker(plan_of):
     def recent_prices(spark, tables):
         rows = materialize(features.latest_per_ticker(spark, tables).select("ticker", "asof_date"))
