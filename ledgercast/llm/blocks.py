@@ -4,6 +4,11 @@ Exploding a corpus into one row per word, and joining something back to those ro
 Here the text is shuffled once, compressed, and every pass reads that same shuffle. A block sends out each of its
 distinct keys once, in one parcel per bucket of keys. Answers return in the order of the questions, so they carry
 neither keys nor positions. However frequent a key is, its bucket sees it only once per block.
+
+There are as many buckets as blocks. With very many, a parcel would shrink to a single key, and a key that is in every
+block would swamp its bucket. Then *relays* stand in between: each merges the parcels that some blocks have for some
+buckets, asks like a block itself, and splits the answers up again. Nobody then sends or gets more parcels than the
+square root of the number of blocks.
 """
 
 import math
@@ -18,11 +23,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgercast.llm.arrays import pack, run_offsets, unpack
-from ledgercast.llm.frames import Rows, per_cogroup, per_group, per_text, valid_text
+from ledgercast.llm.frames import Rows, per_cogroup, per_group, per_text, rows_of, valid_text
 
 BYTES_PER_ROW = 256
 
+# Beyond this, the rows around the parcels would outweigh the further shuffle that relays cost.
+MAX_DIRECT_BLOCKS = 1 << 15
+
+
+class Enquiry(NamedTuple):
+    """What blocks ask about their keys. Parcels have the columns ``asked``, and answers the columns ``answered``.
+
+    ``ask(block, span)`` makes a parcel for every ``span`` neighbouring buckets, with its first key's ``bucket``.
+    ``answer(parcels)`` gets all parcels of a bucket and returns a row for each. A relay asks with ``merge(parcels)``,
+    which makes a parcel per bucket, and answers with ``split(parcels, answers)``.
+    """
+
+    asked: str
+    answered: str
+    ask: Callable[[pa.Table, int], Rows]
+    answer: Callable[[pa.Table], Rows]
+    merge: Callable[[pa.Table], Rows]
+    split: Callable[[pa.Table, pa.Table], Rows]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -56,24 +79,30 @@ class Blocks:
         distinct = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("stands_for"))
         return cls(distinct, count, docs.select(key.alias("row_key"), row))
 
-    def consult(
-        self, ask: Callable[[pa.Table], Rows], asked: str, answer: Callable[[pa.Table], Rows], answered: str
-    ) -> DataFrame:
-        """The answers to all blocks' questions.
-
-        ``ask`` turns a block into parcels: a ``bucket`` and the columns ``asked``. ``answer`` gets all parcels of a
-        bucket and returns the columns ``answered``, with one row for each of them.
-        """
+    def consult(self, enquiry: Enquiry) -> DataFrame:
+        """The answers to all blocks' questions. Sorted by ``bucket``, a ``block``'s are in the order that it asked."""
+        asked, answered = (f"block BIGINT, bucket BIGINT, {columns}" for columns in (enquiry.asked, enquiry.answered))
+        span = 1 if self.count <= MAX_DIRECT_BLOCKS else math.isqrt(self.count - 1) + 1
 
         def send(rows: pa.Table) -> Rows:
-            parcels = ask(_opened(rows))
-            return {**parcels, "block": np.full(len(parcels["bucket"]), rows["block"][0].as_py())}
+            return _signed(enquiry.ask(_opened(rows), span), rows["block"][0])
+
+        def pass_on(parcels: pa.Table) -> Rows:
+            return _signed(enquiry.merge(parcels.sort_by("block")), parcels["relay"][0])
 
         def reply(parcels: pa.Table) -> Rows:
-            return {**answer(parcels), "block": parcels["block"], "bucket": parcels["bucket"]}
+            return rows_of(parcels) | enquiry.answer(parcels)
+
+        def hand_back(parcels: pa.Table, answers: pa.Table) -> Rows:
+            parcels = parcels.sort_by("block")
+            return rows_of(parcels) | enquiry.split(parcels, answers)
 
-        questions = per_group(self.rows, ["block"], send, f"block BIGINT, bucket BIGINT, {asked}")
-        return per_group(questions, ["bucket"], reply, f"block BIGINT, bucket BIGINT, {answered}")
+        questions = per_group(self.rows, ["block"], send, asked)
+        if span == 1:
+            return per_group(questions, ["bucket"], reply, answered)
+        questions = questions.withColumn("relay", F.expr(f"block DIV {span} * {span} + bucket DIV {span}"))
+        answers = per_group(per_group(questions, ["relay"], pass_on, asked), ["bucket"], reply, answered)
+        return per_cogroup(questions, answers.withColumnRenamed("block", "relay"), ["relay"], hand_back, answered)
 
     def meet(self, mail: DataFrame, function: Callable[[pa.Table, pa.Table], Rows], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block and the rows of ``mail`` addressed to that ``block``."""
@@ -100,68 +129,8 @@ class Blocks:
         return updated.select((row if "text" in added.names else row.dropFields("text")).alias("row")).select("row.*")
 
 
-class Standing(NamedTuple):
-    """What the whole corpus says about each of a block's keys.
-
-    A key of level ``n`` occurs more than ``2 ** (n - 1)`` and at most ``2 ** n`` times, so level 0 means only here.
-    ``tags`` holds the least tag that any occurrence of a repeated key was given.
-    """
-
-    levels: np.ndarray
-    tags: np.ndarray
-
-
-def take_census(blocks: Blocks, tagged_keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
-    """Count the 64-bit hashes that ``tagged_keys`` finds in all blocks, each with a 32-bit tag or all without.
-
-    Within its bucket a key is known by 32 bits, so about one in ten thousand is counted together with another one.
-    A count is therefore never too low, and it is the same wherever the key occurs.
-    """
-    buckets = blocks.count
-
-    def ask(block: pa.Table) -> Rows:
-        keys, tags = tagged_keys(block)
-        slots = _slots(keys, buckets)
-        if tags is None:
-            slots, tags = np.sort(slots), np.zeros(len(slots), np.uint32)
-        else:
-            order = np.argsort(slots)
-            slots, tags = slots[order], tags[order]
-        equal = run_offsets(slots)
-        distinct = slots[equal[:-1]]
-        parcels = run_offsets(distinct >> 32)
-        return {
-            "bucket": (distinct[parcels[:-1]] >> 32).astype(np.int64),
-            "keys": pack(distinct.astype(np.uint32), parcels),
-            "counts": pack(np.diff(equal).astype(np.uint32), parcels),
-            "tags": pack(np.minimum.reduceat(tags, equal[:-1]), parcels),
-        }
-
-    return blocks.consult(ask, "keys BINARY, counts BINARY, tags BINARY", _count_bucket, "levels BINARY, tags BINARY")
-
-
-def read_census(keys: np.ndarray, answers: pa.Table, buckets: int) -> Standing:
-    """The standing of the keys that a block submitted to a census of ``buckets`` blocks, from the block's answers."""
-    answers = answers.sort_by("bucket")
-    _, places = np.unique(_slots(keys, buckets), return_inverse=True)
-    return Standing(unpack(answers["levels"])[0][places], unpack(answers["tags"], np.uint32)[0][places])
-
-
-def _slots(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The keys with their upper half scaled down to the number of a bucket."""
-    return (keys >> 32) * buckets >> 32 << 32 | keys & 0xFFFFFFFF
-
-
-def _count_bucket(parcels: pa.Table) -> Rows:
-    keys, offsets = unpack(parcels["keys"], np.uint32)
-    numbered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, equal = (numbered & 0xFFFFFFFF).view(np.int64), run_offsets(numbered >> 32)
-    totals = np.add.reduceat(unpack(parcels["counts"], np.uint32)[0][order], equal[:-1], dtype=np.int64)
-    least = np.minimum.reduceat(unpack(parcels["tags"], np.uint32)[0][order], equal[:-1])
-    levels, tags = np.empty(len(keys), np.uint8), np.empty(len(keys), np.uint32)
-    levels[order] = np.repeat(np.frexp(totals - 1)[1], np.diff(equal))
-    tags[order] = np.repeat(np.where(totals > 1, least, 0), np.diff(equal))
-    return {"levels": pack(levels, offsets), "tags": pack(tags, offsets)}
+def _signed(parcels: Rows, sender: pa.Scalar) -> Rows:
+    return {**parcels, "block": np.full(len(parcels["bucket"]), sender.as_py())}
 
 
 def _compress(texts: pa.Array) -> pa.Array:

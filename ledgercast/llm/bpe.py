@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.errors import SizeLimitError
 from ledgercast.llm.arrays import ArrowColumn, offsets_of, pack, run_offsets, slices, unpack
-from ledgercast.llm.blocks import Blocks
+from ledgercast.llm.blocks import Blocks, Enquiry
 from ledgercast.llm.frames import Rows, require, rows_of
 from ledgercast.llm.text import SPACE, Characters, hash_spans, text_slices
 from ledgercast.runtime import BROADCAST_LIMIT_BYTES
@@ -98,10 +98,16 @@ def encode_into(
     The ids outweigh the text, so a job that only needs something smaller should not carry them out of the task.
     """
     blocks = Blocks.of(docs, block_bytes)
-    ask, answer = partial(_send_words, buckets=blocks.count), partial(_encode_words, vocabulary=vocabulary)
-    encoded = blocks.consult(ask, "words BINARY", answer, "ids BINARY")
+    enquiry = Enquiry(
+        asked="words BINARY",
+        answered="ids BINARY",
+        ask=partial(_send_words, buckets=blocks.count),
+        answer=partial(_encode_words, vocabulary=vocabulary),
+        merge=partial(_merge_words, buckets=blocks.count),
+        split=partial(_split_ids, buckets=blocks.count, end=vocabulary.free_id),
+    )
     reassemble = partial(_reassemble, buckets=blocks.count, end=vocabulary.free_id, describe=describe)
-    return blocks.update(encoded, reassemble, columns)
+    return blocks.update(blocks.consult(enquiry), reassemble, columns)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -167,42 +173,72 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
 
 
-def _explode(block: pa.Table, buckets: int) -> tuple[pa.ChunkedArray, list[np.ndarray], np.ndarray]:
-    """A block's pre-tokens in chunks coded by one dictionary, each chunk's text offsets, and each word's bucket."""
+def _explode(block: pa.Table) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+    """A block's pre-tokens in chunks coded by one dictionary, and each chunk's text offsets."""
     split = (split_pretokens(block["text"][some]) for some in text_slices(block["text"]))
     chunks, offsets = zip(*((pretokens.dictionary_encode(), offsets) for pretokens, offsets in split))
-    coded = pa.chunked_array(chunks).unify_dictionaries()
-    data, bounds = unpack(coded.chunk(0).dictionary)
-    return coded, offsets, (hash_spans(data, bounds[:-1], bounds[1:]) % buckets).astype(np.min_scalar_type(buckets))
+    return pa.chunked_array(chunks).unify_dictionaries(), offsets
 
 
-def _send_words(block: pa.Table, buckets: int) -> Rows:
-    coded, _, homes = _explode(block, buckets)
+def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which distinct words are sent, and their buckets in that order."""
+    data, bounds = unpack(words)
+    homes = (hash_spans(data, bounds[:-1], bounds[1:]) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
-    data, bounds = unpack(coded.chunk(0).dictionary.take(order))
-    parcels = run_offsets(homes[order])
-    words = pack(np.insert(data, bounds[1:], _END_OF_WORD), bounds[parcels] + parcels)
-    return {"bucket": homes[order[parcels[:-1]]].astype(np.int64), "words": words}
+    return order, homes[order].astype(np.int64)
 
 
-def _encode_words(parcels: pa.Table, vocabulary: Vocabulary) -> Rows:
-    """For each parcel the ids of its words in their order, each word's followed by the vocabulary's free id."""
+def _parcels(words: pa.Array, buckets: int, span: int) -> Rows:
+    order, homes = _by_bucket(words, buckets)
+    data, bounds = unpack(words.take(order))
+    offsets = run_offsets(homes // span)
+    packed = pack(np.insert(data, bounds[1:], _END_OF_WORD), bounds[offsets] + offsets)
+    return {"bucket": homes[offsets[:-1]], "words": packed}
+
+
+def _received(parcels: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all parcels, and the offsets of each parcel's words."""
     data, offsets = unpack(parcels["words"])
-    bounds = np.append(0, np.flatnonzero(data == _END_OF_WORD) + 1)
-    coded, ranks, end = pack(data, bounds).dictionary_encode(), vocabulary.ranks(), vocabulary.free_id
-    merged = ([*merge_bytes(word[:-1], ranks), int(end)] for word in coded.dictionary.to_pylist())
-    ids = pa.array(merged, pa.large_list(pa.from_numpy_dtype(end.dtype))).take(coded.indices)
-    return {"ids": pack(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)])}
+    ends = np.flatnonzero(data == _END_OF_WORD)
+    words = pack(np.delete(data, ends), np.append(0, ends - np.arange(len(ends))))
+    return words.dictionary_encode(), np.searchsorted(ends, offsets)
+
+
+def _replies(ids: pa.LargeListArray, offsets: np.ndarray) -> Rows:
+    """For each parcel the ids of its words in their order, each word's followed by the vocabulary's free id."""
+    return {"ids": pack(ids.values.to_numpy(), ids.offsets.to_numpy()[offsets])}
+
+
+def _send_words(block: pa.Table, span: int, buckets: int) -> Rows:
+    return _parcels(_explode(block)[0].chunk(0).dictionary, buckets, span)
+
+
+def _merge_words(parcels: pa.Table, buckets: int) -> Rows:
+    return _parcels(_received(parcels)[0].dictionary, buckets, span=1)
+
+
+def _encode_words(parcels: pa.Table, vocabulary: Vocabulary) -> Rows:
+    (coded, offsets), ranks, end = _received(parcels), vocabulary.ranks(), vocabulary.free_id
+    merged = ([*merge_bytes(word, ranks), int(end)] for word in coded.dictionary.to_pylist())
+    return _replies(pa.array(merged, pa.large_list(pa.from_numpy_dtype(end.dtype))).take(coded.indices), offsets)
+
+
+def _split_ids(parcels: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger) -> Rows:
+    coded, offsets = _received(parcels)
+    ids, _ = unpack(answers.sort_by("bucket")["ids"], end.dtype)
+    as_sent = pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(ids == end) + 1), ids)
+    by_word = as_sent.take(np.argsort(_by_bucket(coded.dictionary, buckets)[0]))
+    return _replies(by_word.take(coded.indices), offsets)
 
 
 def _reassemble(
     block: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger, describe: Callable[[pa.ListArray], Rows]
 ) -> Rows:
-    coded, text_offsets, homes = _explode(block, buckets)
+    coded, text_offsets = _explode(block)
     ids, _ = unpack(answers.sort_by("bucket")["ids"], end.dtype)
     ends = np.flatnonzero(ids == end)
     as_sent = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != end].astype(np.int32))
-    by_word = as_sent.take(np.argsort(np.argsort(homes, kind="stable"), kind="stable"))
+    by_word = as_sent.take(np.argsort(_by_bucket(coded.chunk(0).dictionary, buckets)[0]))
     chunks = []
     for words, offsets in zip(coded.chunks, text_offsets, strict=True):
         by_position = by_word.take(words.indices)

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack, ranges, run_offsets, sums, unpack
-from ledgercast.llm.blocks import Blocks, read_census, take_census
+from ledgercast.llm.blocks import Blocks
+from ledgercast.llm.census import read_census, take_census
 from ledgercast.llm.cliques import clique_findings, find_cliques
 from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_group, require
 from ledgercast.llm.graph import FINDINGS, NODE, LinkTally, node_of_copies, summarize_links

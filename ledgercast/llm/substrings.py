@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack, ranges, run_offsets, sums, unpack
-from ledgercast.llm.blocks import Blocks, read_census, take_census
+from ledgercast.llm.blocks import Blocks
+from ledgercast.llm.census import read_census, take_census
 from ledgercast.llm.fm_index import FmIndex
 from ledgercast.llm.frames import Rows, per_group, require, rows_of
 from ledgercast.llm.text import Spans, hash_ngrams, hash_spans, ngram_starts, runs, split_words
