@@ -68,9 +68,9 @@ class ValueBuckets:
         bucket = f"2 * _passed + IF(get(_splits, _passed) = {value}, 1, 0)"
         return derive(rows, **{name: bucket}).drop("_splits", "_passed")
 
-    def sizes(self) -> DataFrame:
+    def sizes(self, **aggregates: str) -> DataFrame:
         """Per bucket: its rows (``_size``), the rows in lower buckets (``_before``) and in its group (``_total``)."""
-        counts = summarize(self.assign(self.values), [*self.by, "_bucket"], _size="count(*)")
+        counts = summarize(self.assign(self.values), [*self.by, "_bucket"], _size="count(*)", **aggregates)
         return derive(
             counts,
             _before=f"sum(_size) {over(self.by, '_bucket')} - _size",
@@ -112,6 +112,32 @@ def exact_quantiles(
     return summarize(placed, [*by, "_total"], quantiles=quantiles).withColumnRenamed("_total", "n_values")
 
 
+def equal_depth_bins(buckets: ValueBuckets, n_bins: int) -> DataFrame:
+    """Per group, the ``least`` and ``greatest`` value of each non-empty ``bin`` of ``n_bins`` equally full ones.
+
+    Equal values stay together, in the bin of their middle rank. A bucket that lies within one bin is settled by its
+    counts, so only the values of the buckets that hold a border between bins are shuffled and ranked.
+    """
+    bucket_key, value = [*buckets.by, "_bucket"], quote(buckets.column)
+
+    def bin_of(start: str, stop: str) -> str:
+        return f"(2 * _before + {start} + {stop}) * {n_bins:d} DIV (2 * _total)"
+
+    sizes = materialize(buckets.sizes(_least=f"min({value})", _greatest=f"max({value})"))
+    in_one_bin = f"(_least = _greatest OR {bin_of('0', '1')} = {bin_of('_size - 1', '_size')})"
+    settled = derive(sizes.where(in_one_bin), bin=bin_of("0", "_size"))
+
+    divided = broadcast_if_small(sizes.where(f"NOT {in_one_bin}"), buckets.groups * min(n_bins, buckets.ranges))
+    inside = over(bucket_key, value)
+    ranked = derive(
+        buckets.assign(buckets.values).join(divided, bucket_key),
+        bin=bin_of(f"rank() {inside} - 1", f"count(*) {inside}"),
+    )
+    keys = [*map(quote, buckets.by), "bin"]
+    ends = settled.selectExpr(*keys, "_least", "_greatest").union(ranked.selectExpr(*keys, value, value))
+    return summarize(ends, [*buckets.by, "bin"], least="min(_least)", greatest="max(_greatest)")
+
+
 def with_rank_counts(frame: DataFrame, buckets: ValueBuckets) -> DataFrame:
     """Add how many values of the row's group are ``smaller`` than and ``equal`` to its own, and ``group_size``.
 

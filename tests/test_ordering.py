@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast import runtime
-from ledgercast.operators.ordering import ValueBuckets, exact_quantiles, with_rank_counts, with_row_numbers
+from ledgercast.operators.ordering import (
+    ValueBuckets,
+    equal_depth_bins,
+    exact_quantiles,
+    with_rank_counts,
+    with_row_numbers,
+)
 from tests.builders import frame, rows_of
 
 LEVELS = [0.0, 0.005, 0.25, 0.5, 0.995, 1.0]
@@ -60,6 +66,17 @@ def test_rank_counts_are_exact(values, groups, join_strategy):
         assert (row.smaller, row.equal, row.group_size) == ((own < row.x).sum(), (own == row.x).sum(), len(own))
 
 
+@pytest.mark.parametrize("n_bins", [7, 255], ids=["wider than buckets", "narrower than buckets"])
+def test_bins_hold_the_values_of_their_middle_ranks(values, groups, n_bins, join_strategy):
+    expected = {}
+    for name, own in groups.items():
+        own = np.sort(own)
+        bins = (own.searchsorted(own, "left") + own.searchsorted(own, "right")) * n_bins // (2 * len(own))
+        expected |= {(name, number): (own[bins == number].min(), own[bins == number].max()) for number in set(bins)}
+    found = equal_depth_bins(ValueBuckets.fit(values, "x", ["name"]), n_bins).collect()
+    assert {(row.name, row.bin): (row.least, row.greatest) for row in found} == expected
+
+
 def test_no_bucket_that_needs_sorting_holds_much_of_a_hot_group(values):
     buckets = ValueBuckets.fit(values.where("name = 'hot'"), "x", ["name"])
     sizes = rows_of(buckets.sizes(), "_bucket", "_size")
