@@ -4,6 +4,9 @@ Two sets that hold ``a`` and ``b`` of a *centre's* ``c`` tokens share at least `
 close enough to one centre all link with one another and form a *clique*, whose links are counted in linear time.
 Centres are only guessed, from a few sets of each crowded signature. A poor guess costs time but no link, because a
 set outside the clique is compared with its members like with any other set.
+
+Where only classes are wanted, a *star* takes the clique's place: the set nearest to the centre and all that link with
+it. They need not link with one another, so a star also holds the looser copies.
 """
 
 from collections.abc import Iterator
@@ -12,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,9 @@ from ledgercast.runtime import broadcast_if_small, materialize
 
 SETS_PER_CENTRE = 32
 
+_MEMBERS = "digest BINARY, clique BIGINT"
+_HUBS = "clique BIGINT, likeness DOUBLE, hub BINARY, hub_size BIGINT, centre ARRAY<BIGINT>"
+
 
 def find_cliques(profiles: DataFrame, signatures: DataFrame, least: Fraction) -> DataFrame:
     """The ``digest`` and ``clique`` of each set that is in one, for the Jaccard similarity ``least``.
@@ -29,16 +36,17 @@ def find_cliques(profiles: DataFrame, signatures: DataFrame, least: Fraction) ->
     frequency, which is neither an edit nor boilerplate. A set tries the most popular centre that has this token.
     ``signatures`` says how many distinct ``sets`` each one has, and how many ``parts`` they would fill.
     """
-    centres = materialize(_centres(profiles, signatures))
-    n_centres, n_tokens = centres.selectExpr("count(*)", "zeroifnull(sum(size(centre)))").first()
-    owners = centres.withColumn("middle", F.explode("centre")).groupBy("middle")
-    owners = broadcast_if_small(owners.agg(F.expr("max_by(clique, (stride, clique)) AS clique")), n_tokens)
-    centres = broadcast_if_small(centres.drop("stride"), n_centres, 1 + n_tokens // max(n_centres, 1))
+    sets, centres = _choose_centres(profiles, signatures)
+    return materialize(per_batch(_candidates(sets, centres), partial(_close_sets, least=least), _MEMBERS).distinct())
+
 
-    candidates = profiles.join(owners, "middle").join(centres, "clique").where("2 * size > size(centre)")
-    candidates = candidates.select("digest", "size", "tokens", "clique", "centre")
-    close = per_batch(candidates, partial(_close_sets, least=least), "digest BINARY, clique BIGINT")
-    return materialize(close.distinct())
+def find_stars(profiles: DataFrame, signatures: DataFrame, least: Fraction) -> DataFrame:
+    """Like ``find_cliques``, but the sets of a ``clique`` are only known to link with one of them, its hub."""
+    sets, centres = _choose_centres(profiles, signatures)
+    nearest = per_batch(_candidates(sets, centres), _nearest_sets, _HUBS).groupBy("clique")
+    hubs = nearest.agg(F.expr("max_by((hub, hub_size, centre), (likeness, hub)) AS best")).select("clique", "best.*")
+    hubs, _ = _for_lookup(materialize(hubs))
+    return materialize(per_batch(_candidates(sets, hubs), partial(_linked_sets, least=least), _MEMBERS).distinct())
 
 
 def clique_findings(members: DataFrame) -> DataFrame:
@@ -48,6 +56,25 @@ def clique_findings(members: DataFrame) -> DataFrame:
     return counted.selectExpr("node", "total - copies AS links", "reaches")
 
 
+def _choose_centres(profiles: DataFrame, signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets with the ``clique`` that each tries, and the ``centre`` of each clique."""
+    centres = materialize(_centres(profiles, signatures))
+    by_clique, n_tokens = _for_lookup(centres.drop("stride"))
+    owners = centres.withColumn("middle", F.explode("centre")).groupBy("middle")
+    owners = broadcast_if_small(owners.agg(F.expr("max_by(clique, (stride, clique)) AS clique")), n_tokens)
+    return profiles.join(owners, "middle").select("digest", "size", "tokens", "clique"), by_clique
+
+
+def _for_lookup(centres: DataFrame) -> tuple[DataFrame, int]:
+    """The centres, to be broadcast if they are small, and the number of their tokens."""
+    n_centres, n_tokens = centres.selectExpr("count(*)", "zeroifnull(sum(size(centre)))").first()
+    return broadcast_if_small(centres, n_centres, 1 + n_tokens // max(n_centres, 1)), n_tokens
+
+
+def _candidates(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    return sets.join(centres, "clique").where("2 * size > size(centre)")
+
+
 def _centres(profiles: DataFrame, signatures: DataFrame) -> DataFrame:
     """A centre for each signature with more than one part, from one in every ``stride`` of its sets."""
     stride = f"greatest(parts, sets DIV {SETS_PER_CENTRE}) AS stride"
@@ -67,12 +94,41 @@ def _majority(sets: pa.Table) -> Rows:
     }
 
 
-def _close_sets(candidates: pa.RecordBatch, least: Fraction) -> Iterator[Rows]:
-    """The sets that would link even with a set of their size that lacks as many of the centre's tokens, but others."""
+def _overlaps(candidates: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The candidates of one centre at a time, and how many of its tokens each holds."""
     cliques = candidates["clique"].to_numpy()
     for clique in np.unique(cliques):
         sets = candidates.filter(cliques == clique)
-        centre, (tokens, offsets) = sets["centre"][0].values.to_numpy(), unpack(sets["tokens"], np.int64)
-        overlaps = 2 * sums(np.isin(tokens, centre), offsets) - len(centre)
+        tokens, offsets = unpack(sets["tokens"], np.int64)
+        yield sets, sums(np.isin(tokens, sets["centre"][0].values.to_numpy()), offsets)
+
+
+def _close_sets(candidates: pa.RecordBatch, least: Fraction) -> Iterator[Rows]:
+    """The sets that would link even with a set of their size that lacks as many of the centre's tokens, but others."""
+    for sets, held in _overlaps(candidates):
+        overlaps = 2 * held - len(sets["centre"][0])
         close = overlaps * least.denominator >= (2 * sets["size"].to_numpy() - overlaps) * least.numerator
         yield {"digest": sets["digest"].filter(close), "clique": sets["clique"].filter(close)}
+
+
+def _nearest_sets(candidates: pa.RecordBatch) -> Iterator[Rows]:
+    """The set most like each centre, with its own tokens as the new centre. Ties go to the greatest digest."""
+    for sets, held in _overlaps(candidates):
+        likeness = held / (sets["size"].to_numpy() + len(sets["centre"][0]) - held)
+        best = max(np.flatnonzero(likeness == likeness.max()), key=lambda at: sets["digest"][at].as_py())
+        hub = sets.slice(best, 1)
+        yield {
+            "clique": hub["clique"],
+            "likeness": [likeness[best]],
+            "hub": hub["digest"],
+            "hub_size": hub["size"],
+            "centre": [unpack(hub["tokens"], np.int64)[0]],
+        }
+
+
+def _linked_sets(candidates: pa.RecordBatch, least: Fraction) -> Iterator[Rows]:
+    """The hubs, and the sets that link with theirs."""
+    for sets, held in _overlaps(candidates):
+        unions = sets["size"].to_numpy() + sets["hub_size"].to_numpy() - held
+        linked = pc.or_(held * least.denominator >= unions * least.numerator, pc.equal(sets["digest"], sets["hub"]))
+        yield {"digest": sets["digest"].filter(linked), "clique": sets["clique"].filter(linked)}

@@ -9,7 +9,7 @@
 4. A query's overlap with a group's union bounds its overlap with every member. Only a query whose bound reaches the
    threshold opens the group, and is then compared with its members exactly.
 
-Near copies that would fill many groups are first sorted into cliques, whose groups need not query one another.
+Near copies that would fill many groups are first sorted into cliques or stars, whose groups need not meet.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack, ranges, run_offsets, sums, unpack
 from ledgercast.llm.blocks import Blocks
 from ledgercast.llm.census import read_census, take_census
-from ledgercast.llm.cliques import clique_findings, find_cliques
+from ledgercast.llm.cliques import clique_findings, find_cliques, find_stars
 from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_group, require
 from ledgercast.llm.graph import FINDINGS, NODE, LinkTally, node_of_copies, summarize_links
 from ledgercast.llm.text import hash_ngrams, hash_spans, split_words
@@ -47,16 +47,19 @@ def jaccard_join(
     shingle_words: int = 5,
     block_bytes: int = 4 << 20,
     group_tokens: int = 1 << 18,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``n_links`` (the other rows linked directly) and
-    ``component_id`` (the least id that links lead to, its own included). Other input columns are ignored.
+    ``component_id`` (the least id that links lead to, its own included). Other input columns are ignored. Without
+    ``count_links`` there is no ``n_links``. The classes are the same, but copies that are already known to be in one
+    class are not compared with one another.
 
     Shingles are taken from the whole text with A-Z lower-cased, and compared by 64-bit hashes. A text with fewer
     words than a shingle is one shingle. Null and wordless texts link with nothing; nor do rows without an id, whose
     component is null. Rows with equal ids are each judged by their own text. A pair exactly at the threshold links.
-    The other two parameters only shape the work: the text in a task's memory, and the tokens of a group's members.
+    ``block_bytes`` and ``group_tokens`` only shape the work: the text in a task's memory, and the size of a group.
     """
     require(0 < threshold <= 1 and shingle_words >= 1, "threshold must be in (0, 1], and shingle_words at least 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -64,11 +67,12 @@ def jaccard_join(
     census = take_census(blocks, lambda block: (_shingle_sets(block, shingle_words)[0], None))
     profile = partial(_profile, width=shingle_words, least=least, buckets=blocks.count)
     profiles = materialize(blocks.update(census, profile, _PROFILES).drop("doc_id"))
-    groups = materialize(_groups(profiles.where("digest IS NOT NULL"), least, group_tokens))
+    groups = materialize(_groups(profiles.where("digest IS NOT NULL"), least, group_tokens, count_links))
     compared = per_batch(_meetings(groups), partial(_query_groups, least=least), FINDINGS)
     counted = clique_findings(groups.where("clique IS NOT NULL").selectExpr("clique", "inline(members)"))
     linked = summarize_links(profiles.select("id", "size", "digest"), compared.union(counted))
-    return linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    linked = linked.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    return linked if count_links else linked.drop("n_links")
 
 
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +126,7 @@ def _least_overlap(sizes: np.ndarray, least: Fraction) -> np.ndarray:
     return -(-sizes * least.numerator // least.denominator)
 
 
-def _groups(profiles: DataFrame, least: Fraction, group_tokens: int) -> DataFrame:
+def _groups(profiles: DataFrame, least: Fraction, group_tokens: int, count_links: bool) -> DataFrame:
     """The distinct sets in groups of bounded size, by their clique if they have one and else by their signature."""
 
     def signatures(sets: DataFrame) -> DataFrame:
@@ -133,7 +137,7 @@ def _groups(profiles: DataFrame, least: Fraction, group_tokens: int) -> DataFram
         return sets.join(cliques, "digest", "left").withColumn("signature", F.coalesce("clique", "signature"))
 
     distinct = profiles.select("digest", "size", "signature").dropDuplicates(["digest"])
-    cliques = find_cliques(profiles, signatures(distinct), least)
+    cliques = (find_cliques if count_links else find_stars)(profiles, signatures(distinct), least)
     parts = signatures(by_clique(distinct)).drop("sets")
     shared = (F.first(name).alias(name) for name in ("size", "signature", "n_rare", "tokens"))
     sets = by_clique(profiles.groupBy("digest").agg(node_of_copies(), F.count("*").alias("copies"), *shared))

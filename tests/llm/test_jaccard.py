@@ -51,13 +51,25 @@ def test_a_large_class_of_close_copies_is_linked_without_any_comparison(spark, g
     assert groups.count() > 10 and jaccard._meetings(groups).isEmpty()
 
 
-def test_sets_inside_between_and_around_cliques_keep_all_their_links(spark, groups_made):
+def test_a_large_class_of_loose_copies_needs_no_comparison_if_links_are_not_counted(spark, groups_made):
+    rng = random.Random(4)
+    words, places = words_of(prose(rng, 120)), [rng.sample(range(120), 2) for _ in range(1500)] + [[]]
+    texts = [" ".join(f"new{n}" if at in places[n] else word for at, word in enumerate(words)) for n in range(1501)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    found = jaccard_join(docs, group_tokens=20_000, count_links=False).collect()
+    assert in_order(found) == in_order((n, 116, 0) for n in range(1501))
+    [groups] = groups_made
+    assert groups.count() > 10 and jaccard._meetings(groups).isEmpty()
+
+
+@pytest.mark.parametrize("count_links", [True, False], ids=["cliques", "stars"])
+def test_sets_inside_between_and_around_cliques_keep_all_their_links(spark, groups_made, count_links):
     rng = random.Random(3)
     first, second = prose(rng, 110), prose(rng, 200)
     texts = [edited(rng, text, rng.randrange(6)) for text in (first, second, f"{first} {prose(rng, 20)}") * 130]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
-    found = jaccard_join(spark.createDataFrame(rows, DOCUMENTS), group_tokens=8000).collect()
-    assert in_order(found) == brute_force(rows, 0.8, 5)
+    found = jaccard_join(spark.createDataFrame(rows, DOCUMENTS), group_tokens=8000, count_links=count_links).collect()
+    assert in_order(found) == in_order(row if count_links else row[:-1] for row in brute_force(rows, 0.8, 5))
     cliques = {row.clique for row in groups_made[0].select("clique").collect()}
     assert None in cliques and len(cliques) > 2
 
