@@ -12,6 +12,7 @@ from ledgercast.operators.features import free_cash_flow
 from ledgercast.operators.relational import to_long, union_panels
 from ledgercast.runtime import concurrently, materialize, parallelism
 from ledgercast.sources.filesystem import folder_name
+from ledgercast.sources.small_files import read_small_files
 from ledgercast.sources.versions import Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,9 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 EXPORTED_MEASURES = STATEMENT_MEASURES | {CASH_FLOW: (*STATEMENT_MEASURES[CASH_FLOW], "freeCashFlow")}
 
+# Spark percent-escapes a partition's value in its folder's name, but leaves plus signs as they are.
+_TICKER_OF_PATH = "url_decode(replace(regexp_extract(file_path, '/ticker=([^/]*)/'), '+', '%2B'))"
+
 
 class ReportFolder:
     """Named CSV reports with headers. Writing a report again supersedes it."""
@@ -67,8 +71,7 @@ class StatementExport:
         version = self.versions.latest()
         if version is None:
             raise MissingInputError(f"nothing has been exported to {self.versions.root.path}")
-        listings = (partial(self._read_statement, version, name) for name in STATEMENTS)
-        return union_panels(concurrently(self.spark, *listings))
+        return union_panels(self._read_statement(version, name) for name in STATEMENTS)
 
     def _write_statement(self, rows: DataFrame, version: Version, endpoint: str) -> None:
         lines = rows.where(f"endpoint = '{endpoint}'").select("ticker", PERIOD_END, *EXPORTED_MEASURES[endpoint])
@@ -77,15 +80,12 @@ class StatementExport:
             writer.options(**CSV_OPTIONS).csv((version.location / folder_name("statement", endpoint)).path)
 
     def _read_statement(self, version: Version, endpoint: str) -> DataFrame:
-        folder, measures = version.location / folder_name("statement", endpoint), EXPORTED_MEASURES[endpoint]
-        file_schema = "value STRING, ticker STRING"
-        if folder.exists():
-            files = self.spark.read.schema(file_schema).text(folder.path, wholetext=True)
-        else:
-            files = self.spark.createDataFrame([], file_schema)
+        folder, measures = folder_name("statement", endpoint), EXPORTED_MEASURES[endpoint]
+        files = read_small_files(version.location, [folder] if (version.location / folder).exists() else [], "csv")
         line_schema = ", ".join([f"{PERIOD_END} DATE", *(f"{measure} DOUBLE" for measure in measures)])
         lines = (
-            files.selectExpr("ticker", r"posexplode(split(value, '\r?\n')) AS (line_no, line)")
+            files.selectExpr(f"{_TICKER_OF_PATH} AS ticker", "file_text")
+            .selectExpr("ticker", r"posexplode(split(file_text, '\r?\n')) AS (line_no, line)")
             .where("line_no > 0 AND line != ''")
             .selectExpr("*", f"'{endpoint}' AS endpoint", f"inline(array(from_csv(line, '{line_schema}')))")
         )

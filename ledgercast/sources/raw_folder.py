@@ -1,27 +1,17 @@
 """The raw folder: a tree with one small JSON file per snapshot, ticker and endpoint.
 
-Spark's file sources do not suit it. They hold the whole listing in one process, which millions of files overwhelm,
-and they skip empty files, which here are failed downloads that have to be seen. So tasks do the listing and reading,
-through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+An empty file is a failed download, which has to be seen like any other.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.operators.envelopes import LAYOUT_PREFIX
-from ledgercast.runtime import parallelism
 from ledgercast.sources.filesystem import Location, open_file_system
-from ledgercast.sources.tables import SCHEMAS
-
-FOLDERS_PER_BATCH = 10_000
-BYTES_PER_BATCH = 16 << 20
-
-_FILE_FIELDS = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "file_text": pa.string()})
+from ledgercast.sources.small_files import read_small_files
 
 
 def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | None = None) -> DataFrame:
@@ -35,30 +25,7 @@ def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | N
         raise MissingInputError(f"the raw folder {root} does not exist")
     found = location.folders() + [f"{LAYOUT_PREFIX}/{name}" for name in (location / LAYOUT_PREFIX).folders()]
     wanted = [folder for folder in found if snapshots is None or folder.rpartition("/")[2] in snapshots]
-    uri = location.uri
-
-    def list_companies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, folder, entries in _listings(uri, batches):
-            companies = (f"{folder}/{entry.base_name}" for entry in entries if entry.type == fs.FileType.Directory)
-            for some in batched(companies, FOLDERS_PER_BATCH):
-                yield pa.record_batch({"folder": some})
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, n_bytes = [], 0
-        for files, folder, entries in _listings(uri, batches):
-            for entry in entries:
-                if entry.is_file and entry.extension == "json":
-                    path, text = f"{folder}/{entry.base_name}", _read_text(files, entry.path)
-                    rows.append({"file_path": path, "modified_at": entry.mtime, "file_text": text})
-                    n_bytes += len(path) + len(text)
-            if n_bytes >= BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, _FILE_FIELDS)
-                rows, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _FILE_FIELDS)
-
-    folders = spark.createDataFrame(pa.table({"folder": pa.array(wanted, pa.string())}))
-    companies = folders.mapInArrow(list_companies, "folder STRING").repartition(parallelism(spark), "folder")
-    return companies.mapInArrow(read_files, SCHEMAS["raw_files"])
+    return read_small_files(location, wanted, "json")
 
 
 def is_plain_path(path: str) -> str:
@@ -88,15 +55,3 @@ def write_raw_folder(files: DataFrame, root: str) -> int:
     n_files = written.selectExpr("coalesce(sum(n_files), 0)").first()[0]
     (location / "_SUCCESS").write_text("")
     return n_files
-
-
-def _listings(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[fs.FileSystem, str, list[fs.FileInfo]]]:
-    files, base = open_file_system(uri)
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            yield files, folder, files.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-
-
-def _read_text(files: fs.FileSystem, path: str) -> str:
-    with files.open_input_stream(path, compression=None) as stream:
-        return stream.read().decode(errors="backslashreplace")

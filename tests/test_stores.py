@@ -135,7 +135,7 @@ def test_reports_are_csv_with_a_header(spark, workspace):
 
 def test_exported_statements_are_one_sorted_file_per_company(spark, workspace):
     flows = [{"date": "2024-06-30", "operatingCashflow": 3, "capitalExpenditure": 1}, {"date": "2024-03-31"}]
-    tickers = ["007", "A-B.X", "É # 1"]
+    tickers = ["007", "A+B%2F=", "A-B.X", "É # 1"]
     files = raw_files(spark, {f"s/{ticker}/cashflow_statement.json": envelope(flows) for ticker in tickers})
     export = workspace.exports(SNAPSHOT)
     export.write(unnest_reports(find_envelopes(files)))
