@@ -19,7 +19,7 @@ from ledgercast.llm.queries import TOXIC_FROM, cyclic_weights, toxicity_model
 from ledgercast.llm.substrings import remove_repeated_passages
 from ledgercast.llm.tables import DOCUMENT_COLUMNS, read_documents, read_vocabulary
 from ledgercast.llm.toxicity import score_toxicity
-from ledgercast.runtime import build_session, scratch_folder
+from ledgercast.runtime import broadcast_if_small, build_session, materialize, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with equal ids stay if one of them leads a class, and count once if their texts are equal too. Wordless texts
     and rows without an id are near copies of nothing.
     """
-    classes = jaccard_join(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
-    copies = classes.agg(F.max("component_id").alias("leader")).where("leader < doc_id")
-    kept = docs.select(*DOCUMENT_COLUMNS).join(copies, "doc_id", "left_anti")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source", "lang", "n_chars")
-    return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").drop("repeat")
+    docs = docs.select(*DOCUMENT_COLUMNS)
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids, ids.count()), F.expr("doc_id <=> id"), how)
+
+    by_id = jaccard_join(docs, count_links=False).groupBy(F.col("doc_id").alias("id"))
+    by_id = by_id.agg(F.expr("every(component_id < doc_id) AS is_copy"), F.count("*").alias("rows"))
+    affected = materialize(by_id.where("is_copy OR rows > 1"))
+    repeat = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source", "lang", "n_chars"))
+    repeated = joined(affected.where("is_copy IS NOT TRUE"), "left_semi").withColumn("repeat", repeat)
+    return joined(affected, "left_anti").union(repeated.where("repeat = 1").drop("repeat"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
