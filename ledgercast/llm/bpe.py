@@ -6,29 +6,19 @@ back to the blocks, which lay them out by position. Positions never leave their
 per block, so the shuffles are smaller than the text and have no hot key.
 """
 
-import base64
-import heapq
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.errors import SizeLimitError
-from ledgercast.llm.arrays import ArrowColumn, offsets_of, pack, run_offsets, slices, unpack
+from ledgercast.llm.arrays import offsets_of, pack, run_offsets, slices, unpack
 from ledgercast.llm.blocks import Blocks, Enquiry
-from ledgercast.llm.frames import Rows, require, rows_of
-from ledgercast.llm.text import SPACE, Characters, hash_spans, text_slices
-from ledgercast.runtime import BROADCAST_LIMIT_BYTES
-
-# What ``split_pretokens`` computes, as a regular expression, and the endings that its first alternatives list.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+from ledgercast.llm.frames import Rows, rows_of
+from ledgercast.llm.text import CodedWords, hash_spans
+from ledgercast.llm.vocabulary import Vocabulary, split_pretokens
 
 BLOCK_BYTES = 16 << 20
 
@@ -37,45 +27,6 @@ _END_OF_WORD = 0xFF
 _IDS_AT_A_TIME = 1 << 18
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The token-byte table: row ``i`` of ``tokens`` holds the bytes of id ``i``, or null if there is no such id.
-
-    An id is also its token's rank: lower ids are merged first.
-    """
-
-    tokens: pa.Array
-
-    @classmethod
-    def of(cls, ranks: Mapping[bytes, int]) -> "Vocabulary":
-        require(all(bytes([byte]) in ranks for byte in range(256)), "a byte-level vocabulary needs all 256 bytes")
-        by_id = {rank: token for token, rank in ranks.items()}
-        if 4 * max(by_id) + sum(map(len, ranks)) > BROADCAST_LIMIT_BYTES:
-            raise SizeLimitError("the vocabulary is too large to send to every task")
-        return cls(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
-
-    @classmethod
-    def read(cls, path: str | Path) -> "Vocabulary":
-        """From a rank file, whose lines hold a token in Base64 and its rank. Executors need no access to it."""
-        lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
-        return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})
-
-    def ranks(self) -> dict[bytes, int]:
-        return {token: rank for rank, token in enumerate(self.tokens.to_pylist()) if token is not None}
-
-    @property
-    def free_id(self) -> np.unsignedinteger:
-        """The id after the last token's, in the narrowest type that holds it."""
-        return np.min_scalar_type(len(self.tokens)).type(len(self.tokens))
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """Join lists of ids with this table, and put each list's bytes together in its order."""
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
-        offsets = offsets_of(lists.value_lengths().fill_null(0))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), pa.scalar(b""))
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each row's whole ``text`` by its ``token_ids``, without special tokens.
 
@@ -124,60 +75,8 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return decoded(token_ids)
 
 
-def split_pretokens(texts: ArrowColumn) -> tuple[pa.Array, np.ndarray]:
-    """The matches of ``SPLIT_PATTERN`` in all texts, and the offsets of each text's matches."""
-    characters = Characters.of(texts)
-    points, kinds, offsets, data = characters
-    is_edge = np.zeros(len(points) + 1, bool)
-    is_edge[offsets] = True
-    begins = is_edge.copy()
-    begins[1:-1] |= kinds[1:] != kinds[:-1]
-
-    # White space before anything else gives up its last character. A plain space then leads the next pre-token.
-    last = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~is_edge[1:-1])
-    begins[last] = True
-    begins[last[points[last] == ord(" ")] + 1] = False
-
-    apostrophes = np.flatnonzero((points == ord("'")) & begins[:-1])
-    for ending in CONTRACTIONS:
-        found = apostrophes
-        for step, letter in enumerate(ending, 1):
-            found = found[~is_edge[found + step]]
-            found = found[points[found + step] == ord(letter)]
-        begins[found + 1], begins[found + 1 + len(ending)] = False, True
-
-    borders = np.flatnonzero(begins)
-    return pack(data, characters.byte_positions()[borders]), np.searchsorted(borders, offsets)
-
-
-def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one pre-token: the adjacent pair of least rank is merged, leftmost first, until none has a rank.
-
-    A heap of pairs keeps this near-linear even for a word of megabytes.
-    """
-    if word in ranks:
-        return [ranks[word]]
-    size, rank_of = len(word), ranks.get
-    stops, before = list(range(1, size + 1)), list(range(-1, size))
-    pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stops[start] != middle or stops[middle] != stop:
-            continue
-        stops[start], stops[middle], before[stop] = stop, 0, start
-        if start and (rank := rank_of(word[before[start] : stop])) is not None:
-            heapq.heappush(pairs, (rank, before[start], start, stop))
-        if stop < size and (rank := rank_of(word[start : stops[stop]])) is not None:
-            heapq.heappush(pairs, (rank, start, stop, stops[stop]))
-    return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
-
-
-def _explode(block: pa.Table) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
-    """A block's pre-tokens in chunks coded by one dictionary, and each chunk's text offsets."""
-    split = (split_pretokens(block["text"][some]) for some in text_slices(block["text"]))
-    chunks, offsets = zip(*((pretokens.dictionary_encode(), offsets) for pretokens, offsets in split))
-    return pa.chunked_array(chunks).unify_dictionaries(), offsets
+def _explode(block: pa.Table) -> CodedWords:
+    return CodedWords.of(block["text"], split_pretokens)
 
 
 def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +109,7 @@ def _replies(ids: pa.LargeListArray, offsets: np.ndarray) -> Rows:
 
 
 def _send_words(block: pa.Table, span: int, buckets: int) -> Rows:
-    return _parcels(_explode(block)[0].chunk(0).dictionary, buckets, span)
+    return _parcels(_explode(block).distinct, buckets, span)
 
 
 def _merge_words(parcels: pa.Table, buckets: int) -> Rows:
@@ -218,9 +117,10 @@ def _merge_words(parcels: pa.Table, buckets: int) -> Rows:
 
 
 def _encode_words(parcels: pa.Table, vocabulary: Vocabulary) -> Rows:
-    (coded, offsets), ranks, end = _received(parcels), vocabulary.ranks(), vocabulary.free_id
-    merged = ([*merge_bytes(word, ranks), int(end)] for word in coded.dictionary.to_pylist())
-    return _replies(pa.array(merged, pa.large_list(pa.from_numpy_dtype(end.dtype))).take(coded.indices), offsets)
+    (coded, offsets), end = _received(parcels), vocabulary.free_id
+    ids, by_word = vocabulary.encode_words(coded.dictionary)
+    ended = np.insert(ids.astype(end.dtype), by_word[1:], end)
+    return _replies(pa.LargeListArray.from_arrays(by_word + np.arange(len(by_word)), ended).take(coded.indices), offsets)
 
 
 def _split_ids(parcels: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger) -> Rows:
@@ -234,14 +134,11 @@ def _split_ids(parcels: pa.Table, answers: pa.Table, buckets: int, end: np.unsig
 def _reassemble(
     block: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger, describe: Callable[[pa.ListArray], Rows]
 ) -> Rows:
-    coded, text_offsets = _explode(block)
+    words = _explode(block)
     ids, _ = unpack(answers.sort_by("bucket")["ids"], end.dtype)
     ends = np.flatnonzero(ids == end)
-    as_sent = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != end].astype(np.int32))
-    by_word = as_sent.take(np.argsort(_by_bucket(coded.chunk(0).dictionary, buckets)[0]))
-    chunks = []
-    for words, offsets in zip(coded.chunks, text_offsets, strict=True):
-        by_position = by_word.take(words.indices)
-        by_text = pa.ListArray.from_arrays(by_position.offsets.take(offsets), by_position.values)
-        chunks.append(pa.table(describe(by_text)))
-    return rows_of(pa.concat_tables(chunks))
+    as_sent = pack(ids[ids != end].astype(np.int32), np.append(0, ends - np.arange(len(ends))))
+    ids, offsets = words.spell(as_sent.take(np.argsort(_by_bucket(words.distinct, buckets)[0])), np.int32)
+    by_text = pa.ListArray.from_arrays(offsets, ids)
+    parts = slices(offsets, _IDS_AT_A_TIME, len(by_text))
+    return rows_of(pa.concat_tables(pa.table(describe(by_text[some])) for some in parts))

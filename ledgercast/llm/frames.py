@@ -1,6 +1,7 @@
 """Glue between DataFrames and the array code that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -12,13 +13,16 @@ from pyspark.sql.types import DataType, StructType
 
 from ledgercast.errors import ConfigurationError
 from ledgercast.llm.text import text_slices
-from ledgercast.runtime import broadcast_if_small, materialize
+from ledgercast.runtime import broadcast_if_small, materialize, scratch_folder
 
 # Rows that a task produces, as arrays or lists by column name. No columns stand for no rows.
 Rows = Mapping[str, Any]
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# A task that writes or reads a table holds one of its row groups.
+STORED_GROUP_BYTES = 32 << 20
+
 
 def require(condition: bool, message: str) -> None:
     if not condition:
@@ -48,12 +52,18 @@ def per_text(function: Callable[[pa.Array], pa.Array | np.ndarray], result_type:
 
 def per_batch(frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Rows]], schema: str) -> DataFrame:
     """The rows that ``function`` yields for each batch."""
+    return per_partition(frame, lambda batches: chain.from_iterable(map(function, batches)), schema)
+
+
+def per_partition(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Rows]], schema: str
+) -> DataFrame:
+    """The rows that ``function`` yields for the batches of each partition."""
     conform = _conformer(schema)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in function(batch):
-                yield from conform(rows).to_batches()
+        for rows in function(batches):
+            yield from conform(rows).to_batches()
 
     return frame.mapInArrow(of_batches, schema)
 
@@ -80,6 +90,13 @@ def per_cogroup(
     return left.cogroup(right).applyInArrow(lambda ours, theirs: conform(function(ours, theirs)), schema)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` as a compressed table in the shared folder. Unlike a checkpoint, it can be read column by column."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.options(compression="zstd", **{"parquet.block.size": STORED_GROUP_BYTES}).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def parts_lookup(parts: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that joins the other columns of ``parts``, which say into how many parts each key is split.
 

@@ -6,12 +6,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import ConfigurationError
-from ledgercast.llm.bpe import Vocabulary
+from ledgercast.llm.vocabulary import Vocabulary
 from ledgercast.sources.filesystem import Location
 from ledgercast.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 RANK_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 # Parquet writers put this much into one row group, which no two tasks can share.
 ROW_GROUP_BYTES = 128 << 20
@@ -30,9 +32,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs
 
 
-def read_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The byte-level vocabulary in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A tokenizer's file in ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ConfigurationError(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
-    return Vocabulary.read(Path(folder, RANK_FILE))
+        raise ConfigurationError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name)
+
+
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    return Vocabulary.read(tokenizer_path(RANK_FILE, folder))

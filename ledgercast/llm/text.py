@@ -1,19 +1,26 @@
 """Characters, words and n-grams of many texts at once. A null text counts as an empty one throughout."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
-from ledgercast.llm.arrays import GOLDEN_GAMMA, ArrowColumn, mix, offsets_of, ranges, slices, sums, unpack
+from ledgercast.llm.arrays import GOLDEN_GAMMA, ArrowColumn, mix, offsets_of, pack, ranges, slices, sums, unpack
 
 SYMBOL, LETTER, NUMBER, SPACE = range(4)
 
 # Arrow counts these information separators as white space, but Unicode's White_Space property does not.
 _SEPARATORS = np.arange(0x1C, 0x20)
 
+PIECE_BYTES = 1 << 19
+
+# A space after a visible character. Beyond ASCII, all white space and the sign for it begin with C2, E1, E2 or E3.
+_GAP = re.compile(rb" (?<=[^\0- ] )(?<!\xc2. )(?<![\xe1-\xe3].. )(?=.)", re.DOTALL)
+
 
 class Spans(NamedTuple):
     """Stretches ``starts[i]:stops[i]`` of texts laid end to end; ``offsets`` say which belong to which text."""
@@ -48,7 +55,60 @@ class Characters(NamedTuple):
         return np.flatnonzero(np.append(self.data & 0xC0 != 0x80, True))
 
 
-def text_slices(texts: ArrowColumn, max_bytes: int = 1 << 19, max_rows: int = 1024) -> Iterator[slice]:
+class CodedWords(NamedTuple):
+    """The words of texts as chunks of ``codes``, which are places among the ``distinct`` ones."""
+
+    distinct: pa.Array
+    codes: list[pa.Array]
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: ArrowColumn, split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]) -> "CodedWords":
+        """``split`` returns the words of a few of the ``text_pieces``, and the offsets of each one's words."""
+        pieces, by_text = text_pieces(texts)
+        chunks, counts = [pa.array([], pa.large_binary()).dictionary_encode()], np.zeros(len(pieces), np.int64)
+        for some in text_slices(pieces):
+            words, offsets = split(pieces[some])
+            chunks.append(words.dictionary_encode())
+            counts[some] = np.diff(offsets)
+        coded = pa.chunked_array(chunks).unify_dictionaries()
+        return cls(coded.chunk(0).dictionary, [chunk.indices for chunk in coded.chunks], offsets_of(counts)[by_text])
+
+    def spell(self, packed: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as a ragged array, with each word replaced by its list among the ``packed`` ones."""
+        lengths = np.diff(unpack(packed, dtype)[1])
+        starts = offsets_of([lengths[codes].sum() for codes in self.codes])
+        values, offsets, first = np.empty(starts[-1], dtype), np.zeros(len(self.offsets), np.int64), 0
+        for codes, start, stop in zip(self.codes, starts, starts[1:]):
+            values[start:stop], by_word = unpack(packed.take(codes), dtype)
+            ending = slice(*np.searchsorted(self.offsets, [first, first + len(codes)], "right"))
+            offsets[ending] = start + by_word[self.offsets[ending] - first]
+            first += len(codes)
+        return values, offsets
+
+
+def text_pieces(texts: ArrowColumn, max_bytes: int = PIECE_BYTES, anywhere: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces that share their memory, and the offsets of each text's pieces. Every text has one at least.
+
+    A piece ends at the first gap between words from ``max_bytes`` on, so that the next one begins with the space. If
+    it may end ``anywhere``, it does so between two characters rather than grow to twice that size.
+    """
+    (data, offsets), cuts = unpack(texts), []
+    for long in np.flatnonzero(np.diff(offsets) > max_bytes):
+        at, stop = offsets[long] + max_bytes, offsets[long + 1]
+        while at < stop:
+            if gap := _GAP.search(data, at, min(at + max_bytes, stop) if anywhere else stop):
+                cuts.append(gap.start())
+            elif anywhere and at + max_bytes < stop:
+                cuts.append(at + np.argmax(data[at : at + 4] & 0xC0 != 0x80))
+            else:
+                break
+            at = cuts[-1] + max_bytes
+    borders = np.insert(offsets, np.searchsorted(offsets, cuts), cuts)
+    return pack(data, borders).view(pa.large_string()), np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
+def text_slices(texts: ArrowColumn, max_bytes: int = PIECE_BYTES, max_rows: int = 1024) -> Iterator[slice]:
     """Slices of whole texts, small enough for their working arrays to stay in the processor's cache."""
     return slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), max_bytes, max_rows)
 

@@ -11,6 +11,9 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 # Names that the operators use for their results or on the way there.
 CLASHING = ("block", "row", "rows", "id", "size", "score", "copies", "digest", "cell", "unit", "n_words", "odd.`name")
 
+# What tokenizers treat specially: contractions, all kinds of white space, digits, marks and their own special tokens.
+AWKWARD_PIECES = [*"'''     \n\t\r\x1c\x85\xa0\u3000stmdSaé漢7²Ⅳ.!\x00\u0301😀", "re", "ve", "ll", "<s>", "<|endoftext|>"]
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -43,3 +46,7 @@ def classes_of(ids: list[int | None], linked: np.ndarray) -> tuple[list[int], li
     while not np.array_equal(lower := np.where(linked, least, least[:, None]).min(axis=1), least):
         least = lower
     return linked.sum(axis=1).tolist(), [None if id_ is None else int(low) for id_, low in zip(ids, least)]
+
+
+def awkward(rng: random.Random, n_pieces: int) -> str:
+    return "".join(rng.choices(AWKWARD_PIECES, k=n_pieces))

@@ -7,6 +7,7 @@ import pytest
 from ledgercast.llm import bpe
 from ledgercast.llm.blocks import Blocks
 from ledgercast.llm.jaccard import jaccard_join
+from ledgercast.llm.vocabulary import Vocabulary
 from tests.llm.builders import DOCUMENTS, in_order, prose, with_clashes
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_substrings import assert_matches_brute_force
@@ -38,7 +39,7 @@ def test_repeats_link_with_one_another_even_if_no_other_text_is_like_theirs(docs
 
 
 def test_every_repeat_is_encoded_and_keeps_its_own_columns(spark):
-    vocabulary = bpe.Vocabulary.of({bytes([byte]): byte for byte in range(256)})
+    vocabulary = Vocabulary.of({bytes([byte]): byte for byte in range(256)})
     docs = spark.createDataFrame([(*row, n) for n, row in enumerate(ROWS)], f"{DOCUMENTS}, row_key INT")
     found = bpe.encode(with_clashes(docs), vocabulary, BLOCK_BYTES).orderBy("row_key").collect()
     expected = [(doc_id, list((text or "").encode()), n, "extra") for n, (doc_id, text) in enumerate(ROWS)]

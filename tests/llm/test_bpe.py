@@ -8,11 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgercast.errors import ConfigurationError
-from ledgercast.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, merge_bytes, split_pretokens
+from ledgercast.llm.bpe import decode, encode
 from ledgercast.llm.tables import read_vocabulary
-from tests.llm.builders import DOCUMENTS, in_order, prose, with_clashes
-
-PIECES = [*"'''   \n\t\r\x1c\x85\xa0　stmdSaé漢7²Ⅳ.!\x00́😀", "re", "ve", "ll", "l", "<|endoftext|>"]
+from ledgercast.llm.vocabulary import SPLIT_PATTERN, Vocabulary, merge_bytes, split_pretokens
+from tests.llm.builders import AWKWARD_PIECES, DOCUMENTS, awkward, in_order, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -31,23 +30,25 @@ def library(ranks):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join), max_size=5))
+@given(st.lists(st.none() | st.lists(st.sampled_from([*AWKWARD_PIECES, "l"])).map("".join), max_size=5))
 def test_pretokens_are_the_matches_of_the_pattern(texts):
     pretokens, offsets = split_pretokens(pa.array(texts, pa.string()))
     found = [[piece.decode() for piece in pretokens[a:b].to_pylist()] for a, b in zip(offsets, offsets[1:])]
     assert found == [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
 
 
-def test_merging_agrees_with_the_library_also_where_equal_pairs_overlap(ranks, library):
+def test_merging_agrees_with_the_library_also_where_equal_pairs_overlap(vocabulary, ranks, library):
     rng = random.Random(0)
     for alphabet in ("a", "ab", "etaonh", "-=", "01", "éñ漢"):
-        for word in ("".join(rng.choices(alphabet, k=rng.randrange(1, 90))) for _ in range(100)):
-            assert merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
+        words = ["".join(rng.choices(alphabet, k=rng.randrange(1, 90))) for _ in range(100)]
+        ids, offsets = vocabulary.encode(pa.array(words))
+        for word, start, stop in zip(words, offsets, offsets[1:]):
+            assert merge_bytes(word.encode(), ranks) == ids[start:stop].tolist() == library.encode_ordinary(word)
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library):
     rng = random.Random(0)
-    rows = [(n, "".join(rng.choices(PIECES, k=60)) + prose(rng, 50)) for n in range(80)]
+    rows = [(n, awkward(rng, 60) + prose(rng, 50)) for n in range(80)]
     rows += [(None, "no id"), (1, "twice"), (1, "twice"), (90, None), (91, ""), (92, prose(rng, 150_000))]
     rows += [(93, "z" * 30_000), (94, " ".join(f"a{chr(point)}1" for point in range(0xE000, 0x32400, 7)))]
     encoded = encode(with_clashes(spark.createDataFrame(rows, DOCUMENTS)), vocabulary, block_bytes=100_000)

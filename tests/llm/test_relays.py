@@ -13,6 +13,7 @@ from ledgercast.llm.blocks import Blocks, Enquiry
 from ledgercast.llm.census import read_census, take_census
 from ledgercast.llm.jaccard import jaccard_join
 from ledgercast.llm.tables import read_vocabulary
+from ledgercast.llm.vocabulary import SPLIT_PATTERN
 from tests.llm.builders import DOCUMENTS, edited, in_order, prose
 from tests.llm.test_jaccard import brute_force
 from tests.llm.test_substrings import assert_matches_brute_force
@@ -86,6 +87,6 @@ def test_near_copies_are_linked(docs):
 def test_token_ids_equal_the_library(docs):
     vocabulary = read_vocabulary()
     ranks = vocabulary.ranks()
-    library = tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = [(doc_id, library.encode_ordinary(text or "")) for doc_id, text in ROWS]
     assert in_order(bpe.encode(docs, vocabulary, BLOCK_BYTES).collect()) == in_order(expected)
