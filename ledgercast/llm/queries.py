@@ -2,25 +2,41 @@
 
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm import bpe
+from ledgercast.llm.alignment import Aligner, Alignment, count_links, flat_places
+from ledgercast.llm.arrays import pack, unpack
+from ledgercast.llm.clustering import cluster_vectors
 from ledgercast.llm.embedding_dedup import near_duplicate_vectors
 from ledgercast.llm.frames import Rows
 from ledgercast.llm.jaccard import jaccard_join
 from ledgercast.llm.language import fit_languages, identify_languages
 from ledgercast.llm.mixing import mix_sources
 from ledgercast.llm.neighbours import nearest_neighbours
+from ledgercast.llm.packing import pack_documents
 from ledgercast.llm.quality import fit_quality, score_quality
 from ledgercast.llm.substrings import remove_repeated_passages
-from ledgercast.llm.tables import read_corpus_table, read_documents, read_vocabulary
+from ledgercast.llm.tables import (
+    BYTE_LEVEL_FILE,
+    SENTENCE_PIECE_FILE,
+    read_corpus_table,
+    read_documents,
+    read_vocabulary,
+    tokenizer_path,
+)
+from ledgercast.llm.token_files import count_tokens, write_token_files
+from ledgercast.llm.tokenizing import ByteLevelTokenizer, SentencePieceTokenizer
 from ledgercast.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
 from ledgercast.operators.ordering import with_row_numbers
+from ledgercast.runtime import broadcast_if_small, scratch_folder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+N_CLUSTERS = 16
 
 # Which of how many folds each model does not learn from, so that it can be judged there.
 TOXICITY_FOLD = (1, 3)
@@ -94,6 +110,55 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode_into(docs, vocabulary, digests, "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the documents as flat token files, and count each one's tokens by scanning those for separators.
+
+    Every row comes back, with 0 tokens if its text is null or empty. An empty table gives no rows.
+    """
+    vocabulary, target = read_vocabulary(), scratch_folder(spark, "token-files")
+    layout = {"separator": int(vocabulary.free_id), "dtype": vocabulary.free_id.dtype.str}
+    manifest = write_token_files(read_documents(spark, folder), vocabulary, target, **layout)
+    counted = count_tokens(manifest, **layout).join(manifest.select("path", "position", "doc_id"), ["path", "position"])
+    return counted.select("doc_id", "n_tokens", "terminated")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens, and a checksum of its ids."""
+    tokenizer = ByteLevelTokenizer.read(tokenizer_path(BYTE_LEVEL_FILE), special_tokens=True)
+    pieces = pack_documents(read_documents(spark, folder), tokenizer, capacity=1024, separator=0)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place among 16 clusters after three rounds of k-means, how tight they are, and their centroids."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    members, clusters = cluster_vectors(vectors, dimensions=64, k=N_CLUSTERS, rounds=3, scale=64, seed=1)
+    [inertia] = members.select(F.try_sum("distance")).first()
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = members.join(broadcast_if_small(described, N_CLUSTERS), "cluster", "left")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how byte-level and SentencePiece tokens fall into groups, and how usual their last pairs are."""
+    a = ByteLevelTokenizer.read(tokenizer_path(BYTE_LEVEL_FILE), add_space=True)
+    b = SentencePieceTokenizer.read(tokenizer_path(SENTENCE_PIECE_FILE))
+    spellings = pa.array(f"{id_}{mark}" for id_ in range(max(len(a.tokens), len(b.tokens))) for mark in ",|;")
+
+    def digests(alignment: Alignment) -> Rows:
+        texts = _groups_as_text(alignment, spellings).to_pylist()
+        return {"groups_sha256": [sha256(memoryview(text)[:-1]).hexdigest() if text else "" for text in texts]}
+
+    found = count_links(read_documents(spark, folder), Aligner(a, b, links="end"), digests, "groups_sha256 STRING")
+    return found.documents.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> FactorizationMachine:
     labels = read_corpus_table(spark, folder, "labels").where(~_held_out(*TOXICITY_FOLD))
     return fit_toxicity(read_corpus_table(spark, folder, "documents"), labels.selectExpr("doc_id", "toxic AS label"))
@@ -105,6 +170,20 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
     return numbered.selectExpr("source", "(row_no - 1) % 3 + 1 AS weight")
 
 
+def _groups_as_text(alignment: Alignment, spellings: pa.Array) -> pa.Array:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3;``. ``spellings`` holds every id with each of the three marks."""
+    a_ids, b_ids = alignment.a_ids, alignment.b_ids
+    a_ends, b_ends = flat_places(alignment.a_ends, a_ids), flat_places(alignment.b_ends, b_ids)
+    a_sizes, b_sizes, ends = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0), a_ends + b_ends
+    is_b = np.repeat(np.tile([False, True], len(ends)), np.column_stack((a_sizes, b_sizes)).ravel())
+    marked = np.empty(len(is_b), np.int32)
+    marked[~is_b], marked[is_b] = 3 * a_ids.values.to_numpy(), 3 * b_ids.values.to_numpy()
+    marked[ends - b_sizes - 1] += 1
+    marked[ends - 1] += 2
+    data, offsets = unpack(spellings.take(marked))
+    return pack(data, offsets[a_ids.offsets.to_numpy() + b_ids.offsets.to_numpy()])
+
+
 def _held_out(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 

@@ -62,3 +62,36 @@ links AS (
     WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) END >= 0.93
 ),{_CLASSES}
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM classes"""
+
+
+def _assigned(step: int) -> str:
+    return f"""
+assigned{step} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance FROM points JOIN centroids{step} USING (axis)
+    GROUP BY vec_id, cluster QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved(step: int) -> str:
+    return f"""
+centroids{step + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(floor(mean)::BIGINT, c) AS c FROM centroids{step} LEFT JOIN (
+        SELECT cluster, axis, sum(x) / count(*) AS mean FROM points JOIN assigned{step} USING (vec_id) GROUP BY ALL
+    ) USING (cluster, axis)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+),
+points AS MATERIALIZED (SELECT vec_id, unnest(range(64)) AS axis, floor(64 * unnest(v))::BIGINT AS x FROM kept),
+seeds AS (SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster FROM kept),
+centroids0 AS (SELECT cluster, axis, x AS c FROM points JOIN seeds USING (vec_id) WHERE cluster < 16),
+{",".join(f"{_assigned(step)},{_moved(step)}" for step in range(3))},{_assigned(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned3 JOIN (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256 FROM centroids3 GROUP BY ALL
+) USING (cluster)"""

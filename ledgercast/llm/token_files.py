@@ -1,19 +1,62 @@
-"""Token counts per document in flat token files, which have no index and only a separator id between documents.
+"""Flat token files, which have no index and only a separator id between documents: writing them, and counting in them.
 
 Files are cut into blocks that are searched independently. A document may span any number of blocks, so a prefix scan
 over one summary row per block tells each block where its first document began and how many came before.
 """
 
+import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgercast.llm.frames import Rows, per_batch, require
+from ledgercast.llm.frames import Rows, per_batch, per_partition, require, valid_text
+from ledgercast.llm.text import text_slices
+from ledgercast.llm.tokenizing import BYTES_PER_CALL, Tokenizer
 from ledgercast.runtime import materialize, parallelism
-from ledgercast.sources.filesystem import open_file_system
+from ledgercast.sources.filesystem import Location, open_file_system
+
+
+def write_token_files(
+    docs: DataFrame, tokenizer: Tokenizer, folder: str, separator: int, dtype: str = "<u2"
+) -> DataFrame:
+    """Write the ids of every whole ``text``, each followed by ``separator``, to one file per task in a new ``folder``.
+
+    Returns the manifest: each row's ``doc_id``, the ``path`` of its file, its ``position`` there from 0, and a
+    ``length`` in bytes whose greatest value is the file's. Every attempt of a task writes a file of its own, so only
+    the files in the manifest count.
+
+    A null or empty text is the separator alone. Repeated rows and rows without an id are each written, other columns
+    are ignored, and an empty table gives no file.
+    """
+    limits, location = np.iinfo(dtype), Location(docs.sparkSession, folder)
+    require(0 <= separator and max(separator, len(tokenizer.tokens) - 1) <= limits.max, f"some ids do not fit {dtype}")
+    require(not location.exists(), f"{folder} exists already")
+    uri = location.uri
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
+        portions = (batch[some] for batch in batches for some in text_slices(batch["text"], BYTES_PER_CALL, len(batch)))
+        if (first := next(portions, None)) is None:
+            return
+        (system, base), name, written = open_file_system(uri), f"{uuid.uuid4().hex}.bin", 0
+        system.create_dir(base)
+        with system.open_output_stream(f"{base}/{name}") as file:
+            for rows in chain([first], portions):
+                ids, offsets = tokenizer.encode(rows["text"])
+                file.write(np.insert(ids.astype(dtype), offsets[1:], separator).view(np.uint8))
+                yield {
+                    "doc_id": rows["doc_id"],
+                    "path": pa.repeat(f"{uri}/{name}", len(rows)),
+                    "position": written + np.arange(len(rows)),
+                    "length": pa.repeat(file.tell(), len(rows)),
+                }
+                written += len(rows)
+
+    schema = "doc_id BIGINT, path STRING, position BIGINT, length BIGINT"
+    return materialize(per_partition(docs.select(F.col("doc_id").cast("long"), valid_text()), write, schema))
 
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 import tiktoken
 
 from ledgercast.llm import queries, queries_sql
-from ledgercast.llm.bpe import SPLIT_PATTERN
 from ledgercast.llm.tables import read_vocabulary
+from ledgercast.llm.vocabulary import SPLIT_PATTERN
 from tests.support import assert_same_table, connect
 
 
@@ -25,7 +25,9 @@ def ask(spark, data_root):
     return run
 
 
-@pytest.mark.parametrize("name", ["repeated_passages", "near_duplicate_documents", "near_duplicate_embeddings"])
+@pytest.mark.parametrize(
+    "name", ["repeated_passages", "near_duplicate_documents", "near_duplicate_embeddings", "embedding_clusters"]
+)
 def test_query_matches_its_sql(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     expected = connect(folder).sql(getattr(queries_sql, name.upper())).to_arrow_table()

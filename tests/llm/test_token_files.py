@@ -1,9 +1,15 @@
+import random
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from ledgercast.errors import ConfigurationError
-from ledgercast.llm.token_files import count_tokens, list_token_files
-from tests.llm.builders import in_order, with_clashes
+from ledgercast.llm import queries
+from ledgercast.llm.token_files import count_tokens, list_token_files, write_token_files
+from ledgercast.llm.vocabulary import Vocabulary
+from tests.llm.builders import DOCUMENTS, awkward, in_order, prose, with_clashes
 
 SEPARATOR = 0x0101
 
@@ -42,3 +48,30 @@ def test_an_empty_folder_gives_no_rows_and_an_impossible_separator_is_refused(sp
     assert count_tokens(list_token_files(spark, tmp_path), SEPARATOR).collect() == []
     with pytest.raises(ConfigurationError):
         count_tokens(list_token_files(spark, tmp_path), 100_257)
+
+
+def test_written_files_hold_the_ids_and_a_failed_attempt_adds_none_to_the_manifest(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this failure is made up for the test")
+
+    vocabulary, texts = Vocabulary.of({bytes([byte]): byte for byte in range(256)}), ["one", None, "", "é two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS).coalesce(1).mapInArrow(fail_once, DOCUMENTS)
+    manifest = write_token_files(docs, vocabulary, tmp_path / "tokens", SEPARATOR, ">u4").collect()
+    [path] = {Path(row.path.removeprefix("file:")) for row in manifest}
+    assert np.fromfile(path, ">u4").tolist() == [id_ for text in texts for id_ in (*(text or "").encode(), SEPARATOR)]
+    assert [(row.doc_id, row.position) for row in manifest] == [(n, n) for n in range(4)]
+    for folder, dtype in ((tmp_path / "tokens", "<u2"), (tmp_path / "narrow", "u1")):
+        with pytest.raises(ConfigurationError):
+            write_token_files(docs, vocabulary, folder, SEPARATOR, dtype)
+
+
+@pytest.mark.parametrize("filled", [True, False])
+def test_the_query_counts_the_tokens_of_odd_rows_and_of_none(spark, tmp_path, byte_level_ids, filled):
+    rng = random.Random(0)
+    rows = [(n, awkward(rng, 40)) for n in range(30)] + [(1, "twice"), (1, "twice"), (None, "no id"), (40, None)]
+    rows = [*rows, (41, ""), (42, prose(rng, 150_000))] * filled
+    with_clashes(spark.createDataFrame(rows, DOCUMENTS)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_token_counts(spark, tmp_path).collect()
+    assert in_order(found) == in_order((doc_id, len(byte_level_ids(text)), True) for doc_id, text in rows)
