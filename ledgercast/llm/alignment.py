@@ -83,7 +83,8 @@ class Aligner:
         for some in text_slices(texts):
             wanted = with_leading_space(texts[some]) if self.leading_space else texts[some]
             faithful = pc.and_(*(_spells(side, ids[some], wanted) for side, ids in zip((self.a, self.b), encoded)))
-            a, b = (unpack(pc.if_else(faithful, ids[some], None), np.int32) for ids in encoded)
+            kept = pc.if_else(faithful, np.arange(some.start, some.stop), None)
+            a, b = (unpack(ids.take(kept), np.int32) for ids in encoded)
             yield some, self._align_ids(*a, *b)
 
     def _align_ids(self, a_ids: np.ndarray, a_texts: np.ndarray, b_ids: np.ndarray, b_texts: np.ndarray) -> Alignment:

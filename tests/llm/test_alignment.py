@@ -88,6 +88,13 @@ def test_groups_and_links_equal_those_of_the_byte_ranges(spark, tokenizers, plai
     assert in_order(found) == in_order((doc_id, *plain_alignment(text, kind)) for doc_id, text in ROWS)
 
 
+def test_texts_after_the_first_slice_of_a_call_are_aligned_too(tokenizers, plain_alignment):
+    texts = [prose(rng, 30_000) + "▁" * (n == 4) for n in range(7)]
+    slices = [found for _, found in Aligner(*tokenizers, "end").align(pa.array(texts))]
+    by_text = [list(own) for found in slices for own in zip(*(lists.to_pylist() for lists in found))]
+    assert len(slices) > 1 and by_text == [plain_alignment(text, "end") for text in texts]
+
+
 def test_a_group_may_be_longer_than_the_bytes_of_one_product():
     singles = {bytes([byte]): byte for byte in range(256)}
     aligner = Aligner(*(Vocabulary.of(singles | {pair: 256}) for pair in (b"ab", b"ba")), "end", leading_space=False)
