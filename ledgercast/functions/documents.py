@@ -11,7 +11,13 @@ ERROR_KEYS = ("error",)
 
 _END_MARK = "end of the wrapped document"
 _KEY_IN_URL = r"apikey=(?<=(?:\A|[?&])apikey=)[^&]*"
-_KEY_IN_JSON_TEXT = r'apikey=(?<=(?:[?&]|\\u0026)apikey=)[^&"\\]*+(?:\\(?!u0026).[^&"\\]*+)*+'
+_KEY_IN_JSON_TEXT = r'apikey=(?<=(?:[?&"]|\\u0026)apikey=)[^&"\\]*+(?:\\(?!u0026).[^&"\\]*+)*+'
+
+# A key that can be told from the JSON around it: four or more plain characters that spell no number or constant.
+_DISTINCT_KEY = r"\Aapikey=((?!(?:[-.0-9eE]+|true|false|null)\z)[-.%\w]{4,})\z"
+
+# A key shorter than this could be part of an ordinary word.
+_LONG_KEY = 8
 
 
 def parse_document(text: str) -> str:
@@ -73,6 +79,14 @@ def redact_url(url: str) -> str:
     return f"regexp_replace({url}, {text_literal(_KEY_IN_URL)}, 'apikey=REDACTED')"
 
 
-def redact_json_text(text: str) -> str:
-    """The same for every URL inside JSON text, which may be cut off or otherwise corrupt."""
-    return f"regexp_replace({text}, {text_literal(_KEY_IN_JSON_TEXT)}, 'apikey=REDACTED')"
+def redact_json_text(text: str, url: str | None = None) -> str:
+    """The same for every URL inside JSON text, which may be cut off or otherwise corrupt.
+
+    The key of ``url``, or else of the text's first URL, is also replaced where the text echoes it by itself.
+    """
+    source, pattern = (url, _KEY_IN_URL) if url else (text, _KEY_IN_JSON_TEXT)
+    key = f"regexp_extract(regexp_substr({source}, {text_literal(pattern)}), {text_literal(_DISTINCT_KEY)})"
+    in_urls = f"regexp_replace({text}, {text_literal(_KEY_IN_JSON_TEXT)}, 'apikey=REDACTED')"
+    as_word = f"concat({text_literal(r'\b\Q')}, {key}, {text_literal(r'\E\b')})"
+    return f"""IF(length({key}) BETWEEN 1 AND {_LONG_KEY - 1}, regexp_replace({in_urls}, {as_word}, 'REDACTED'),
+                  replace({in_urls}, coalesce({key}, ''), 'REDACTED'))"""

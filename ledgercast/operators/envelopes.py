@@ -15,9 +15,12 @@ from ledgercast.operators.relational import derive, summarize
 
 LAYOUT_PREFIX = "snapshot"
 LAYOUTS = ("", f"{LAYOUT_PREFIX}/")
-DATED_SNAPSHOT = r"\A[0-9]{8}\z"
+DATED_SNAPSHOT = "[0-9]{8}"
 ENVELOPE_PATH = rf"\A(?:{LAYOUT_PREFIX}/)?[^/]+/[^/]+/(?:{'|'.join(e.name for e in ENDPOINTS)})\.json\z"
 
+# The path without a prefix of the envelope in a row.
+PLAIN_PATH = f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json'"
+
 
 def envelope_files(
     files: DataFrame, snapshots: Sequence[str] | None = None, layouts: Sequence[str] = LAYOUTS
@@ -99,14 +102,14 @@ def wrap_responses(answers: DataFrame, fetched_at: str) -> DataFrame:
     metadata = f"""to_json(struct(
         ticker, endpoint, provider, {json.redact_url("request_url")} AS request_url, status_code,
         {text_literal(fetched_at)} AS fetched_at))"""
-    response = json.redact_json_text("response")
+    response = json.redact_json_text("response", "request_url")
     text = rf"""concat('{{\n  "_metadata": ', {metadata}, ',\n  "response": ', {response}, '\n}}')"""
     return answers.selectExpr(*ENVELOPE_KEY, "attempt_id", f"{text} AS file_text")
 
 
 def dated_snapshots(envelopes: DataFrame) -> DataFrame:
     """The snapshot names of exactly eight digits, newest first. Other names are trial runs."""
-    names = envelopes.select("snapshot_name").where(F.col("snapshot_name").rlike(DATED_SNAPSHOT))
+    names = envelopes.select("snapshot_name").where(F.col("snapshot_name").rlike(rf"\A{DATED_SNAPSHOT}\z"))
     return names.distinct().orderBy(F.desc("snapshot_name"))
 
 

@@ -1,36 +1,42 @@
 """The envelope store: the raw folder's content as a Parquet table that ingestion can upsert into."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import ENVELOPE_KEY
 from ledgercast.functions.documents import ERROR_KEYS, redact_json_text
-from ledgercast.operators.envelopes import describe_envelopes, wrap_responses
-from ledgercast.sources.keyed_table import KeyedTable
+from ledgercast.operators.envelopes import DATED_SNAPSHOT, PLAIN_PATH, describe_envelopes, wrap_responses
+from ledgercast.sources.partitioned_table import PartitionedTable
 from ledgercast.sources.raw_folder import is_plain_path
 
 _ENVELOPE_SCHEMA = "snapshot_name STRING, ticker STRING, endpoint STRING, attempt_id BIGINT, file_text STRING"
-_PATH = f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json'"
-_HAS_PATH = f"regexp_count({_PATH}, '/') = 2 AND {is_plain_path(_PATH)}"
+_HAS_PATH = f"regexp_count({PLAIN_PATH}, '/') = 2 AND {is_plain_path(PLAIN_PATH)}"
 
 
 class EnvelopeStore:
     """One envelope per snapshot, ticker and endpoint, without credentials.
 
     An envelope is validated as it is written, and the verdict and metadata are kept beside its text. Deciding what
-    to fetch next then reads a few narrow columns and parses nothing.
+    to fetch next then reads a few narrow columns and parses nothing. Each snapshot has folders of its own, so a job
+    on one snapshot costs the same however many others there are.
     """
 
     def __init__(self, spark: SparkSession, root: str, error_keys: Sequence[str] = ERROR_KEYS) -> None:
         self.spark, self.error_keys = spark, error_keys
-        self.table = KeyedTable(spark, root, ENVELOPE_KEY)
+        self.table = PartitionedTable(spark, root, ENVELOPE_KEY)
 
-    def read(self) -> DataFrame:
-        """The described envelopes; none if nothing has been stored yet."""
+    def read(self, snapshots: Sequence[str] | None = None) -> DataFrame:
+        """The described envelopes of all snapshots or of the given ones; none if nothing has been stored yet."""
         if not self.table.exists():
             return describe_envelopes(self.spark.createDataFrame([], _ENVELOPE_SCHEMA))
-        return self.table.read()
+        return self.table.read(partitions=snapshots)
+
+    def latest_snapshot(self) -> str | None:
+        """The greatest snapshot name of exactly eight digits, if there is one. No envelope is read for this."""
+        is_dated = re.compile(DATED_SNAPSHOT).fullmatch
+        return max(filter(is_dated, self.table.partitions()), default=None)
 
     def import_envelopes(self, envelopes: DataFrame) -> None:
         """Take over envelopes from a raw folder, corrupt ones included."""
@@ -41,13 +47,13 @@ class EnvelopeStore:
         """Store provider answers, failures included, in place of whatever their keys held."""
         self._upsert(wrap_responses(answers, fetched_at))
 
-    def as_files(self) -> DataFrame:
+    def as_files(self, snapshots: Sequence[str] | None = None) -> DataFrame:
         """The store as a table of raw files, without the envelopes that :meth:`unexportable` lists."""
-        return self.read().where(_HAS_PATH).selectExpr(f"{_PATH} AS file_path", "file_text")
+        return self.read(snapshots).where(_HAS_PATH).selectExpr(f"{PLAIN_PATH} AS file_path", "file_text")
 
-    def unexportable(self) -> DataFrame:
-        """The keys whose snapshot or ticker, such as ``BRK/B``, cannot be the name of a folder."""
-        return self.read().where(f"NOT ({_HAS_PATH})").select(*ENVELOPE_KEY)
+    def unexportable(self, snapshots: Sequence[str] | None = None) -> DataFrame:
+        """The envelopes, less their text, whose snapshot or ticker, such as ``BRK/B``, cannot name a folder."""
+        return self.read(snapshots).where(f"NOT ({_HAS_PATH})").drop("file_text")
 
     def _upsert(self, envelopes: DataFrame) -> None:
         self.table.upsert(describe_envelopes(envelopes, self.error_keys))

@@ -1,8 +1,13 @@
 """Small-file operations on any file system that Spark is configured for."""
 
 import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -32,6 +37,17 @@ class Location:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    def modified_at(self) -> datetime:
+        return datetime.fromtimestamp(self._files.getFileStatus(self._path).getModificationTime() / 1000, UTC)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -43,6 +59,13 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def folders_holding(self, name: str) -> list[str]:
+        """The names of the folders directly inside that have an entry called ``name``."""
+        return [entry.getPath().getParent().getName() for entry in self._files.globStatus((self / f"*/{name}")._path)]
+
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self, pattern: str) -> list[str]:
         """The names directly inside that match the regular expression, fetched in one call however many there are."""
         if not self.exists():
@@ -69,11 +92,20 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create the file, which must not exist yet. It appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, False)
-        try:
+        with self._creating() as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def concatenate(self, parts: Iterable["Location"]) -> None:
+        """Like :meth:`write_text`, from the bytes of other files, which only pass through a small buffer."""
+        with self._creating() as stream:
+            for part in parts:
+                with closing(part._files.open(part._path)) as source:
+                    source.transferTo(stream)
+
+    @contextmanager
+    def _creating(self) -> Iterator[JavaObject]:
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            yield stream
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)

@@ -48,23 +48,28 @@ class KeyedTable:
         if within is not None:
             revisited = pick(within.select(*self.key).join(changes, self.key, "left"), *changes.columns)
             changes = derive(revisited, _withdrawn="_withdrawn IS NULL")
-        previous = self.versions.latest()
-        head = self._write(changes, builds_on=_parts(previous) if previous else [])
-        if len(_parts(head)) > MAX_CHANGE_SETS:
-            self._compact(head)
+        self._append(changes)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, a frame of one of the key columns, just those with one of its values."""
-        head = self.versions.latest()
-        if head is None:
+        head = self._head()
+        base, *change_sets = _parts(head)
+        return self._current(self._scan(head, [base]), self._scan(head, change_sets) if change_sets else None, only)
+
+    def _head(self) -> Version:
+        if (head := self.versions.latest()) is None:
             raise MissingInputError(f"no table has been written to {self.versions.root.path}")
-        narrow = (lambda rows: rows) if only is None else _matching(only)
+        return head
 
-        def scan(*numbers: int) -> DataFrame:
-            return narrow(self._scan(head, numbers))
+    def _append(self, changes: DataFrame) -> None:
+        previous = self.versions.latest()
+        head = self._write(changes, builds_on=_parts(previous) if previous else [])
+        if len(_parts(head)) > MAX_CHANGE_SETS:
+            self._compact(head)
 
-        base, *change_sets = _parts(head)
-        current = self._merged(scan(base), scan(*change_sets)) if change_sets else scan(base)
+    def _current(self, base: DataFrame, changes: DataFrame | None, only: DataFrame | None) -> DataFrame:
+        narrow = (lambda rows: rows) if only is None else _matching(only)
+        current = narrow(base) if changes is None else self._merged(narrow(base), narrow(changes))
         return current.where("NOT _withdrawn").drop("_version", "_withdrawn")
 
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from ledgercast.operators.envelopes import LAYOUT_PREFIX
 from ledgercast.sources.filesystem import Location, open_file_system
 from ledgercast.sources.small_files import read_small_files
 
+MAX_NAME_BYTES = 255
+
 
 def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | None = None) -> DataFrame:
     """The JSON files in all company folders of both layouts, as ``file_path``, ``modified_at`` and ``file_text``.
@@ -29,8 +31,9 @@ def read_raw_folder(spark: SparkSession, root: str, snapshots: Sequence[str] | N
 
 
 def is_plain_path(path: str) -> str:
-    """Whether ``path`` can be written below a folder: none of its parts is empty, ``.`` or ``..``."""
-    return f"NOT arrays_overlap(split({path}, '/'), array('', '.', '..'))"
+    """Whether ``path`` can be written below a folder: no part is empty, ``.``, ``..``, too long or holds a NUL."""
+    unfit = f"part IN ('', '.', '..') OR octet_length(part) > {MAX_NAME_BYTES} OR contains(part, chr(0))"
+    return f"NOT exists(split({path}, '/'), part -> {unfit})"
 
 
 def write_raw_folder(files: DataFrame, root: str) -> int:
@@ -46,9 +49,12 @@ def write_raw_folder(files: DataFrame, root: str) -> int:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
                 if {"", ".", ".."} & set(path.split("/")):
                     raise ValueError(f"{path!r} is not a plain relative path")
-                target.create_dir(f"{base}/{path}".rpartition("/")[0])
-                with target.open_output_stream(f"{base}/{path}", compression=None) as stream:
-                    stream.write(text.as_buffer())
+                try:
+                    target.create_dir(f"{base}/{path}".rpartition("/")[0])
+                    with target.open_output_stream(f"{base}/{path}", compression=None) as stream:
+                        stream.write(text.as_buffer())
+                except (OSError, ValueError) as error:
+                    raise OSError(f"cannot write {path!r}: {error}") from error
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     written = files.select("file_path", "file_text").mapInArrow(write_files, "n_files BIGINT")
