@@ -3,7 +3,7 @@
 The *bundle table* has one row of metadata and fill values per model. The *tree table* has one row per tree.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,6 +16,7 @@ from ledgercast.errors import MissingInputError, SizeLimitError
 from ledgercast.functions.names import level_percent
 from ledgercast.model.trees import MAX_NODES_PER_TREE, Trees, trees_from_nodes, trees_to_nodes
 from ledgercast.operators.relational import derive, over, summarize
+from ledgercast.runtime import materialize
 
 BUNDLE_SCHEMA = """model_id BIGINT, profile_name STRING, snapshot_name STRING, created_at TIMESTAMP,
     label_horizon_trading_days INT, publication_lag_days INT, quantiles ARRAY<DOUBLE>, n_rows BIGINT,
@@ -65,7 +66,7 @@ def bundle_groups(bundles: DataFrame, trees: DataFrame) -> Iterator[list[dict]]:
     """The rows of a bundle table of any length, in groups whose models are small enough to be loaded together."""
     group, n_nodes = [], 0
     sizes = summarize(_level_sizes(trees), ["model_id"], n_nodes="sum(n_nodes)")
-    for metadata in bundle_rows(bundles.join(sizes, "model_id", "left").fillna(0, "n_nodes")):
+    for metadata in bundle_rows(materialize(bundles.join(sizes, "model_id", "left").fillna(0, "n_nodes"))):
         size = metadata.pop("n_nodes")
         if group and (n_nodes + size > MAX_LOADED_NODES or len(group) == MODELS_PER_GROUP):
             yield group
@@ -134,17 +135,27 @@ def bundle_table(spark: SparkSession, bundles: Sequence[ModelBundle]) -> DataFra
 
 def tree_table(spark: SparkSession, bundles: Sequence[ModelBundle]) -> DataFrame:
     """The tree table of loaded models."""
+    return ensemble_table(spark, [(bundle.model_id, bundle.features, bundle.ensembles) for bundle in bundles])
+
+
+def write_trees_by_model(trees: DataFrame, path: str) -> None:
+    """Write a tree table, from one scan, as a folder ``model=ID`` for each model that has trees."""
+    derive(trees, model="model_id").hint("rebalance", "model").write.partitionBy("model").parquet(path)
+
+
+def ensemble_table(spark: SparkSession, models: Iterable[tuple[int, Sequence[str], Mapping[int, Trees]]]) -> DataFrame:
+    """The tree table of models given by their ids, features and ensembles."""
     levels = [
         pa.table(
             {
-                "model_id": [bundle.model_id] * trees.n_trees,
+                "model_id": [model_id] * trees.n_trees,
                 "quantile_pct": [percent] * trees.n_trees,
                 "tree_no": range(trees.n_trees),
-                "nodes": trees_to_nodes(trees, bundle.features),
+                "nodes": trees_to_nodes(trees, features),
             }
         )
-        for bundle in bundles
-        for percent, trees in bundle.ensembles.items()
+        for model_id, features, ensembles in models
+        for percent, trees in ensembles.items()
     ]
     return spark.createDataFrame(pa.concat_tables(levels) if levels else [], TREE_SCHEMA)
 

@@ -92,7 +92,7 @@ def feature_contributions(rows: DataFrame, bundle: ModelBundle, keep: Sequence[s
             yield as_vectors(shapley_values(rules, filled_columns(vectors, fill_values)))
 
     names = f"array({', '.join(map(text_literal, [*bundle.features, BIAS]))})"
-    explained = rows.select(*keep, F.posexplode_outer(shapley(feature_vector(rows, bundle))))
+    explained = rows.select(*keep, F.posexplode_outer(shapley(feature_vector(rows, bundle.features))))
     return explained.selectExpr(*map(quote, keep), f"{names}[pos] AS feature", "col AS contribution")
 
 

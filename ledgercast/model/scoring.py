@@ -1,32 +1,41 @@
 """Applying saved models to feature rows. Scoring is a map: nothing is shuffled, and it runs on streams too.
 
-Only a row's feature vector crosses into Python, in Arrow batches; its other columns stay in the JVM.
+A small model becomes SQL expressions and needs no Python on the executors. For a larger one, only a row's feature
+vector crosses into Python, in Arrow batches; its other columns stay in the JVM. Both give the same bits.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.names import quantile_columns, quote, quote_all, snake_case
+from ledgercast.errors import ConfigurationError, SizeLimitError
+from ledgercast.functions.names import double_literal, quantile_columns, quote, quote_all, snake_case
 from ledgercast.functions.numeric import LARGEST_AMOUNT, parse_amount
-from ledgercast.model.bundle import ModelBundle, bundle_groups, load_bundles
-from ledgercast.model.trees import Shapes, as_columns, as_vectors, predict, tree_outputs
+from ledgercast.model.bundle import TREE_SCHEMA, ModelBundle, bundle_groups, load_bundles, write_trees_by_model
+from ledgercast.model.expressions import MAX_NESTING, count_nodes, ensemble_formula, nesting
+from ledgercast.model.trees import Shapes, Trees, as_columns, as_vectors, predict, tree_outputs
 from ledgercast.operators.forecasts import monotone_quantiles
-from ledgercast.operators.preparation import feature_sources
+from ledgercast.operators.preparation import clean_features, feature_sources
 from ledgercast.operators.relational import derive, pick, summarize, union_panels
-from ledgercast.runtime import broadcast_if_small, materialize
+from ledgercast.runtime import broadcast_if_small, materialize, scratch_folder
 
 SCENARIOS_PER_PACK = 1_000
 
+ENGINES = ("auto", "jvm", "arrow")
 
-def feature_vector(rows: DataFrame, bundle: ModelBundle) -> Column:
-    """The bundle's features in its order, as an array of doubles. It is an error if ``rows`` lack any."""
+# Beyond this many nodes, comparing whole columns in Arrow batches is faster than branching row by row.
+MAX_COMPILED_NODES = 400
+
+
+def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The features in their order, as an array of doubles. It is an error if ``rows`` lack any."""
     values = (
         parse_amount(quote(column)) if data_type == "string" else f"double({quote(column)})"
-        for column, data_type in feature_sources(rows, bundle.features)
+        for column, data_type in feature_sources(rows, features)
     )
     return F.expr(f"array({', '.join(values)})")
 
@@ -39,28 +48,66 @@ def filled_columns(vectors: pa.Array, fill_values: Sequence[float]) -> np.ndarra
 
 def raw_predictions(rows: DataFrame, bundle: ModelBundle, levels: Sequence[float]) -> Column:
     """An array with the unsorted prediction at each level."""
-    ensembles, fill_values = [Shapes.of(bundle.ensemble(level)) for level in levels], bundle.fill_values
+    return _sum_of_leaves(rows, _fill_values(bundle), [bundle.ensemble(level) for level in levels])
 
-    @F.arrow_udf("array<double>")
-    def sum_of_leaves(vectors: pa.Array) -> pa.Array:
-        columns = filled_columns(vectors, fill_values)
-        return as_vectors(np.stack([predict(trees, columns) for trees in ensembles]))
 
-    return sum_of_leaves(feature_vector(rows, bundle))
+def with_raw_predictions(
+    rows: DataFrame, fill_values: Mapping[str, float], ensembles: Mapping[str, Trees], engine: str = "auto"
+) -> DataFrame:
+    """Add a column for each of the named ``ensembles``. ``fill_values`` lists their features in order.
+
+    The ``engine`` is ``jvm`` for SQL expressions, ``arrow`` for batches in Python, or ``auto`` for the faster one.
+    """
+    if not _compiles(list(ensembles.values()), engine):
+        predicted = rows.withColumn("_raw", _sum_of_leaves(rows, fill_values, list(ensembles.values())))
+        return derive(predicted, **{name: f"_raw[{place}]" for place, name in enumerate(ensembles)}).drop("_raw")
+    values = zip(clean_features(rows, list(fill_values)), map(double_literal, fill_values.values()))
+    filled = {f"_filled_{place}": f"coalesce({value}, {fill})" for place, (value, fill) in enumerate(values)}
+    formulas = {name: ensemble_formula(trees, list(filled)) for name, trees in ensembles.items()}
+    return derive(derive(rows, **filled), **formulas).drop(*filled)
 
 
 def score_quantiles(
-    rows: DataFrame, bundle: ModelBundle, levels: Sequence[float] | None = None, ordered: bool = True
+    rows: DataFrame,
+    bundle: ModelBundle,
+    levels: Sequence[float] | None = None,
+    ordered: bool = True,
+    engine: str = "auto",
 ) -> DataFrame:
     """Add a column such as ``q5`` for each level, by default for all that have trees.
 
     Each row's quantiles are sorted unless ``ordered`` is off, as it should be when levels are judged one by one.
     """
     levels = sorted(levels or bundle.trained_levels or bundle.quantiles)
-    columns = quantile_columns(levels)
-    predicted = rows.withColumn("_raw", raw_predictions(rows, bundle, levels))
-    scored = derive(predicted, **{name: f"_raw[{place}]" for place, name in enumerate(columns)}).drop("_raw")
-    return monotone_quantiles(scored, columns) if ordered else scored
+    ensembles = dict(zip(quantile_columns(levels), map(bundle.ensemble, levels)))
+    scored = with_raw_predictions(rows, _fill_values(bundle), ensembles, engine)
+    return monotone_quantiles(scored, list(ensembles)) if ordered else scored
+
+
+def _fill_values(bundle: ModelBundle) -> dict[str, float]:
+    return dict(zip(bundle.features, bundle.fill_values, strict=True))
+
+
+def _compiles(ensembles: Sequence[Trees], engine: str) -> bool:
+    if engine not in ENGINES:
+        raise ConfigurationError(f"the engine must be one of {', '.join(ENGINES)}")
+    if engine == "arrow" or (engine == "auto" and count_nodes(ensembles) > MAX_COMPILED_NODES):
+        return False
+    fits = all(nesting(trees) <= MAX_NESTING for trees in ensembles)
+    if engine == "jvm" and not fits:
+        raise SizeLimitError(f"as SQL, a level's trees and their depth may add up to {MAX_NESTING} at most")
+    return fits
+
+
+def _sum_of_leaves(rows: DataFrame, fill_values: Mapping[str, float], ensembles: Sequence[Trees]) -> Column:
+    shapes, fills = [Shapes.of(trees) for trees in ensembles], list(fill_values.values())
+
+    @F.arrow_udf("array<double>")
+    def sum_of_leaves(vectors: pa.Array) -> pa.Array:
+        columns = filled_columns(vectors, fills)
+        return as_vectors(np.stack([predict(trees, columns) for trees in shapes]))
+
+    return sum_of_leaves(feature_vector(rows, list(fill_values)))
 
 
 def score_with_all(rows: DataFrame, bundles: Sequence[ModelBundle], keep: Sequence[str]) -> DataFrame:
@@ -81,14 +128,22 @@ def score_with_all(rows: DataFrame, bundles: Sequence[ModelBundle], keep: Sequen
 
 
 def score_with_catalog(rows: DataFrame, bundles: DataFrame, trees: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """:func:`score_with_all` for model tables of any size. A group's scores are stored before the next is loaded."""
-    groups, scores = bundle_groups(bundles, trees), []
-    group = next(groups)
-    for following in groups:
-        rows = rows if scores else materialize(rows)
-        scores.append(materialize(score_with_all(rows, load_bundles(group, trees), keep)))
-        group = following
-    return union_panels([*scores, score_with_all(rows, load_bundles(group, trees), keep)])
+    """:func:`score_with_all` for model tables of any size. A group's scores are stored before the next is loaded.
+
+    If there are several groups, the trees are first laid out by model, so that each group reads only its own.
+    """
+    groups = bundle_groups(bundles, trees)
+    first, second = next(groups), next(groups, None)
+    if second is None:
+        return score_with_all(rows, load_bundles(first, trees), keep)
+    write_trees_by_model(trees, folder := scratch_folder(trees.sparkSession, "trees"))
+    rows, by_model = materialize(rows), trees.sparkSession.read.schema(f"{TREE_SCHEMA}, model BIGINT").parquet(folder)
+
+    def scores_of(group: list[dict]) -> DataFrame:
+        own = by_model.where(F.col("model").isin([row["model_id"] for row in group]))
+        return materialize(score_with_all(rows, load_bundles(group, own), keep))
+
+    return union_panels(map(scores_of, chain([first, second], groups)))
 
 
 def score_scenarios(rows: DataFrame, bundle: ModelBundle, scenarios: DataFrame, levels: Sequence[float]) -> DataFrame:
@@ -148,7 +203,7 @@ def loss_by_round(rows: DataFrame, bundle: ModelBundle, label: str) -> DataFrame
             percents = pa.array(totals, pa.int32())
             yield pa.record_batch({"quantile_pct": percents, "n": [n_rows] * len(totals), "sums": [*totals.values()]})
 
-    inputs = rows.select(feature_vector(rows, bundle).alias("features"), F.col(label).alias("label"))
+    inputs = rows.select(feature_vector(rows, bundle.features).alias("features"), F.col(label).alias("label"))
     partial = inputs.mapInArrow(replay, "quantile_pct INT, n BIGINT, sums ARRAY<DOUBLE>")
     # A level's partial sums are added in one order for all its rounds, so rounds that change nothing tie exactly.
     by_round = partial.repartition("quantile_pct").selectExpr("quantile_pct", "n", "posexplode(sums) AS (round, total)")

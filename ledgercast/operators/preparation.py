@@ -67,10 +67,15 @@ def feature_sources(frame: DataFrame, features: Sequence[str]) -> list[tuple[str
     return [(column, types[column]) for column in columns]
 
 
+def clean_features(frame: DataFrame, features: Sequence[str]) -> list[str]:
+    """An expression for each feature's sanitized value."""
+    return [_clean(*source) for source in feature_sources(frame, features)]
+
+
 def select_features(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` and the sanitized features under their own names, in the given order."""
-    sources = zip(features, feature_sources(frame, features))
-    return frame.selectExpr(*map(quote, keep), *(f"{_clean(*source)} AS {quote(name)}" for name, source in sources))
+    values = zip(clean_features(frame, features), features)
+    return frame.selectExpr(*map(quote, keep), *(f"{value} AS {quote(name)}" for value, name in values))
 
 
 def column_quantiles(frame: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:

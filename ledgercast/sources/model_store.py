@@ -3,73 +3,90 @@
 import json
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import MissingInputError
-from ledgercast.model.bundle import BUNDLE_SCHEMA, TREE_SCHEMA, ModelBundle, bundle_rows, load_ensembles, tree_table
-from ledgercast.runtime import MAX_CONCURRENT_JOBS, concurrently
+from ledgercast.model.bundle import (
+    BUNDLE_SCHEMA,
+    TREE_SCHEMA,
+    ModelBundle,
+    bundle_rows,
+    load_ensembles,
+    tree_table,
+    write_trees_by_model,
+)
 from ledgercast.sources.filesystem import Location, folder_name
-from ledgercast.sources.versions import VersionedFolder
+from ledgercast.sources.versions import Version, VersionedFolder
 
 TREES_FOLDER = "trees"
+CATALOGS_FOLDER = "catalogs"
 FILL_VALUES_FILE = "fill_values.json"
 METADATA_FILE = "metadata.json"
 
 
 class ModelStore:
-    """One current model per profile and snapshot."""
+    """One current model per profile and snapshot.
+
+    A model's trees lie beside its metadata, unless it came with a whole catalog. Then its commit names their folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
 
     def save(self, bundle: ModelBundle) -> None:
         """Make ``bundle`` the model of its profile and snapshot."""
-        self._write(bundle.metadata(), tree_table(self.spark, [bundle]))
+        with self._versions(bundle.profile_name, bundle.snapshot_name).new_version() as version:
+            tree_table(self.spark, [bundle]).write.parquet((version.location / TREES_FOLDER).path)
+            _describe(version, bundle.metadata())
 
     def save_catalog(self, bundles: DataFrame, trees: DataFrame) -> list[tuple[str, str]]:
-        """Save every model of the two tables without loading its trees, and return their profiles and snapshots."""
-        saved = []
-        for some in batched(bundle_rows(bundles), 2 * MAX_CONCURRENT_JOBS):
-            writes = (partial(self._write, row, trees.where(f"model_id = {row['model_id']:d}")) for row in some)
-            concurrently(self.spark, *writes)
-            saved += [(row["profile_name"], row["snapshot_name"]) for row in some]
-        return saved
+        """Save every model of the two tables, and return their profiles and snapshots.
+
+        The trees are scanned once and never loaded. Of models with one profile and snapshot, the greatest id counts.
+        """
+        with VersionedFolder(self.spark, f"{self.root}/{CATALOGS_FOLDER}").new_version() as catalog:
+            write_trees_by_model(trees, catalog.path)
+        saved, folder = set(), f"{CATALOGS_FOLDER}/{catalog.path.rpartition('/')[2]}"
+        for row in bundle_rows(bundles):
+            own, model = f"model={row['model_id']:d}", (row["profile_name"], row["snapshot_name"])
+            written = f"{folder}/{own}" if (catalog.location / own).exists() else None
+            with self._versions(*model).new_version(trees=written) as version:
+                _describe(version, row)
+            saved.add(model)
+        return sorted(saved)
 
     def catalog(self, models: Iterable[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
         """The metadata and trees of the models with these profiles and snapshots, as tables over their files."""
         found = [self._parts(*model) for model in models]
-        metadata, trees = ([parts[name].path for parts in found] for name in (METADATA_FILE, TREES_FOLDER))
+        metadata = [parts[METADATA_FILE].path for parts in found]
         bundles = self.spark.read.schema(BUNDLE_SCHEMA).json(metadata, multiLine=True, mode="FAILFAST")
-        return bundles.drop("fill_values"), self.spark.read.schema(TREE_SCHEMA).parquet(*trees)
+        return bundles.drop("fill_values"), self._trees(found)
 
     def load(self, profile: str, snapshot: str) -> ModelBundle:
         """The saved model. A listed level may lack trees, but metadata and fill values have to be there."""
         parts = self._parts(profile, snapshot)
         metadata, fill_values = (json.loads(parts[name].read_text()) for name in (METADATA_FILE, FILL_VALUES_FILE))
         model_id, features = metadata["model_id"], metadata["features"]
-        trees = self.spark.read.schema(TREE_SCHEMA).parquet(parts[TREES_FOLDER].path)
         return ModelBundle(
             **metadata | {"created_at": datetime.fromisoformat(metadata["created_at"])},
             fill_values=[fill_values[feature] for feature in features],
-            ensembles=load_ensembles(trees, {model_id: features})[model_id],
+            ensembles=load_ensembles(self._trees([parts]), {model_id: features})[model_id],
         )
 
-    def _write(self, row: Mapping, trees: DataFrame) -> None:
-        metadata = {**row, "created_at": row["created_at"].isoformat()}
-        fill_values = dict(zip(row["features"], metadata.pop("fill_values"), strict=True))
-        with self._versions(row["profile_name"], row["snapshot_name"]).new_version() as version:
-            trees.write.parquet((version.location / TREES_FOLDER).path)
-            (version.location / FILL_VALUES_FILE).write_text(json.dumps(fill_values, indent=2))
-            (version.location / METADATA_FILE).write_text(json.dumps(metadata, indent=2))
+    def _trees(self, models: Iterable[Mapping[str, Location]]) -> DataFrame:
+        folders = (parts[TREES_FOLDER].path for parts in models if TREES_FOLDER in parts)
+        return self.spark.read.schema(TREE_SCHEMA).parquet(*folders)
 
     def _parts(self, profile: str, snapshot: str) -> dict[str, Location]:
         version = self._versions(profile, snapshot).latest()
         if version is None:
             raise MissingInputError(f"no {profile} model is saved for snapshot {snapshot}")
-        parts = {name: version.location / name for name in (METADATA_FILE, FILL_VALUES_FILE, TREES_FOLDER)}
+        parts = {name: version.location / name for name in (METADATA_FILE, FILL_VALUES_FILE)}
+        if "trees" not in version.note:
+            parts[TREES_FOLDER] = version.location / TREES_FOLDER
+        elif version.note["trees"] is not None:
+            parts[TREES_FOLDER] = Location(self.spark, self.root) / version.note["trees"]
         absent = [name for name, location in parts.items() if not location.exists()]
         if absent:
             raise MissingInputError(f"the model in {version.path} lacks {' and '.join(absent)}")
@@ -78,3 +95,10 @@ class ModelStore:
     def _versions(self, profile: str, snapshot: str) -> VersionedFolder:
         folder = f"{folder_name('profile', profile)}/{folder_name('snapshot', snapshot)}"
         return VersionedFolder(self.spark, f"{self.root}/{folder}")
+
+
+def _describe(version: Version, row: Mapping) -> None:
+    metadata = {**row, "created_at": row["created_at"].isoformat()}
+    fill_values = dict(zip(row["features"], metadata.pop("fill_values"), strict=True))
+    (version.location / FILL_VALUES_FILE).write_text(json.dumps(fill_values, indent=2))
+    (version.location / METADATA_FILE).write_text(json.dumps(metadata, indent=2))

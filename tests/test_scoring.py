@@ -11,6 +11,7 @@ from ledgercast.errors import MissingInputError, SizeLimitError
 from ledgercast.model import bundle as bundles
 from ledgercast.model import explain, scoring
 from ledgercast.model.trees import predict, trees_to_nodes
+from ledgercast.operators.forecasts import QUANTILES
 from ledgercast.profiles import BASIC, LEVELS
 from ledgercast.queries import datasets_sql, features_sql, scoring_sql, training, training_sql
 from ledgercast.queries import scoring as queries
@@ -116,6 +117,56 @@ def test_an_empty_catalog_is_saved_and_described(spark, workspace):
     assert bundles.describe_bundles(*workspace.models.catalog(workspace.models.save_catalog(*tables))).isEmpty()
 
 
+def test_the_trees_of_a_catalog_are_scanned_as_often_for_many_models_as_for_few(spark, workspace, monkeypatch):
+    monkeypatch.setattr(bundles, "MODELS_PER_GROUP", 2)
+    models = [replace(margin_bundle(), model_id=n, snapshot_name=str(n)) for n in range(-1, 6)]
+    models[0] = replace(models[0], ensembles={})
+    n_read, listed = spark.sparkContext.accumulator(0), bundles.bundle_table(spark, models)
+    trees = bundles.tree_table(spark, models)
+    counted = trees.mapInArrow(lambda batches: (n_read.add(len(batch)) or batch for batch in batches), trees.schema)
+
+    assert len(workspace.models.save_catalog(listed, counted)) == 7 and n_read.value == trees.count()
+    assert not workspace.models.load("basic", "-1").ensembles
+    loaded = bundles.tree_table(spark, [workspace.models.load("basic", "3")])
+    assert loaded.collect() == trees.where("model_id = 3").collect()
+    scores = scoring.score_with_catalog(frame(spark, "netMargin DOUBLE", [(1.0,)]), listed, counted, [])
+    assert scores.count() == 6 * len(LEVELS) and n_read.value == 3 * trees.count()
+
+
+def test_compiled_trees_give_the_same_bits_as_arrow_batches_without_any_python(spark, data_root):
+    inputs = Inputs(spark, data_root / "sf0.01")
+    large, requests = inputs.bundle(BASIC), inputs.table("scoring_requests")
+    small = replace(large, ensembles={percent: trees.take(slice(4)) for percent, trees in large.ensembles.items()})
+
+    def scored(model, engine):
+        return scoring.score_quantiles(requests, model, LEVELS, ordered=False, engine=engine)
+
+    def uses_python(rows):
+        return "Python" in rows._jdf.queryExecution().executedPlan().toString()
+
+    assert [uses_python(scored(model, "auto")) for model in (small, large)] == [False, True]
+    for model in (small, large):
+        compiled, batched = scored(model, "jvm"), scored(model, "arrow")
+        assert not uses_python(compiled) and uses_python(batched) and compiled.columns == batched.columns
+        assert rows_of(compiled, "request_id", *QUANTILES) == rows_of(batched, "request_id", *QUANTILES)
+
+
+@pytest.mark.parametrize("engine", ["jvm", "arrow"])
+def test_both_engines_go_left_at_the_threshold_and_fill_what_is_unusable(spark, engine):
+    model = bundle({"a b": 7.0}, {50: [(0.1, 2), ("a b", -0.0, (1.0, 1), ("a b", 0.1 + 0.2, (2.0, 1), (3.0, 1)))]})
+    values = [0.0, 0.1 + 0.2, 0.3000000000000001, None, float("nan"), -float("inf"), -1e301]
+    rows = frame(spark, "n INT, `a b` DOUBLE, q50 STRING", list(enumerate(values)))
+    found = rows_of(scoring.score_quantiles(rows, model, engine=engine), "n", "q50")
+    assert found == list(enumerate([1.1, 2.1, *[3.1] * 5]))
+
+
+def test_trees_that_would_nest_too_deeply_are_not_compiled(spark):
+    model, rows = bundle({"a": 0.0}, {50: [(1.0, 1)] * 150}), frame(spark, "a DOUBLE", [(1.0,)])
+    assert rows_of(scoring.score_quantiles(rows, model), "q50") == [(150.0,)]
+    with pytest.raises(SizeLimitError):
+        scoring.score_quantiles(rows, model, engine="jvm")
+
+
 def explained_by_brute_force(tables, sql) -> dict:
     """The contributions of the newest basic median model, by ticker and period end of the rows that ``sql`` gives."""
     basic = pq.read_table(tables / "model_bundles.parquet", filters=[("profile_name", "=", "basic")]).to_pylist()
