@@ -16,12 +16,24 @@ from ledgercast.plans import datasets, forecasting, ingestion, maintenance, trai
 from ledgercast.plans.refresh import refresh
 from ledgercast.profiles import BASIC, FULL, BoostingSettings
 from ledgercast.queries.inputs import Inputs
+from ledgercast.sources.filesystem import Location
 from ledgercast.sources.keyed_table import KeyedTable
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
 from ledgercast.sources.tables import read_table
 from ledgercast.streaming.forecasts import refresh_forecasts
 from ledgercast.streaming.job import replay
-from tests.builders import MADE_UP_KEY, NOON, attempt, envelope, frame, margin_bundle, quarter_end, raw_files, rows_of
+from tests.builders import (
+    MADE_UP_KEY,
+    NOON,
+    attempt,
+    envelope,
+    frame,
+    margin_bundle,
+    quarter_end,
+    quote,
+    raw_files,
+    rows_of,
+)
 
 SMALL = replace(BASIC, boosting=BoostingSettings(max_leaves=2, min_leaf_rows=5), refit_rounds=4)
 
@@ -80,6 +92,34 @@ def test_forecasts_go_on_after_any_price_failure(spark, tmp_path, source):
     assert rows_of(forecasting.with_price_features(rows, open_prices)) == [("A", quarter_end(0), *[None] * 5)]
 
 
+@pytest.mark.parametrize("path", ["", "unknown://prices", "s3a://made-up/prices", "{folder}/empty", "{folder}/as text"])
+def test_forecasts_go_on_after_a_bad_path_or_columns_of_another_type(spark, tmp_path, path):
+    (tmp_path / "empty").mkdir()
+    spark.sql("SELECT 'A' AS ticker, 'soon' AS trade_date, 1D AS adj_close").write.parquet(str(tmp_path / "as text"))
+    rows = frame(spark, "ticker STRING, asof_date DATE", [("A", quarter_end(0))])
+    path = path.format(folder=tmp_path)
+    found = forecasting.with_price_features(rows, lambda: Market.of(read_table(spark, "price_downloads", path)))
+    assert rows_of(found) == [("A", quarter_end(0), *[None] * 5)]
+
+
+@pytest.mark.parametrize("failure", ["checkpoint", "task", "other file", "while opening"])
+def test_a_failure_that_is_not_the_prices_own_ends_the_forecast(spark, tmp_path, monkeypatch, failure):
+    def fail(*_):
+        """Each of these failures is made up for the test."""
+        if failure == "checkpoint":
+            Location(spark, tmp_path / "corrupt" / "below a file").write_text("")
+        if failure == "other file":
+            read_table(spark, "income_reports", tmp_path / "corrupt").collect()
+        spark.range(1).selectExpr("raise_error('lost')").collect()
+
+    (tmp_path / "corrupt").write_text("no Parquet")
+    market = Market.of(frame(spark, "price_downloads", [quote("A", 0, 1.0)]))
+    monkeypatch.setattr(forecasting, "materialize", fail)
+    rows = frame(spark, "ticker STRING, asof_date DATE", [("A", quarter_end(0))])
+    with pytest.raises(Exception, match="corrupt|lost"):
+        forecasting.with_price_features(rows, fail if failure == "while opening" else lambda: market)
+
+
 def test_batch_and_stream_date_a_forecast_by_the_profile_whatever_the_model_was_trained_with(spark, tmp_path):
     model, income = replace(margin_bundle(), publication_lag_days=60), envelope([{"date": "2024-03-31", "revenue": 1}])
     files = raw_files(spark, {"s/A/income_statement.json": income})
