@@ -1,6 +1,7 @@
 """The two modelling recipes: which features a dataset holds and how its models are trained."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from ledgercast.errors import ConfigurationError
@@ -105,6 +106,14 @@ def label_name(horizon: int) -> str:
     return f"y_{horizon}d" if rest else f"y_{months}m"
 
 
+def check_levels(levels: Sequence[float]) -> None:
+    """Raise unless these quantile levels can be trained and stored."""
+    percents = [level_percent(level) for level in levels]
+    whole = all(0 < level < 1 and math.isclose(level_percent(level), 100 * level) for level in levels)
+    if not (percents and whole and percents == sorted(set(percents))):
+        raise ConfigurationError("levels must be whole percents between 0.01 and 0.99, in ascending order")
+
+
 @dataclass(frozen=True)
 class Waves:
     """How many trees of an ensemble share a pass over the rows.
@@ -183,10 +192,7 @@ class Profile:
     abs_capex: bool = False
 
     def __post_init__(self) -> None:
-        percents = [level_percent(level) for level in self.levels]
-        whole = all(0 < level < 1 and math.isclose(level_percent(level), 100 * level) for level in self.levels)
-        if not (percents and whole and percents == sorted(set(percents))):
-            raise ConfigurationError("levels must be whole percents between 0.01 and 0.99, in ascending order")
+        check_levels(self.levels)
         if min(self.horizon, self.rows_per_year, self.patience) < 1 or min(self.lag_days, self.embargo_days) < 0:
             raise ConfigurationError("horizon, rows_per_year and patience must be positive, and no delay negative")
 

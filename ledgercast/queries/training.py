@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import PERIOD_KEY
 from ledgercast.functions.names import quantile_columns
 from ledgercast.functions.numeric import ratio
+from ledgercast.ml import forecast_pipeline
 from ledgercast.model.bundle import ModelBundle, bundle_table, describe_bundles, tree_table
 from ledgercast.model.scoring import loss_by_round, score_quantiles
 from ledgercast.operators import evaluation
 from ledgercast.operators.forecasts import QUANTILES
-from ledgercast.operators.preparation import chronological_split, usable_rows
+from ledgercast.operators.preparation import chronological_split, distinct_requests, usable_rows
 from ledgercast.operators.prices import forward_returns
 from ledgercast.operators.relational import derive
 from ledgercast.plans import datasets, training
@@ -86,6 +88,18 @@ def fit_quantile_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quantiles(dataset, bundle, ordered=False).select(*PERIOD_KEY, LABEL, *QUANTILES)
 
 
+def packaged_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit cleaning, filling and the basic models on the feed as one Spark ML pipeline, save it and load it again.
+
+    Returns the features that its trees receive for each scoring request, and their sorted quantiles.
+    """
+    inputs = Inputs(spark, data_dir)
+    fitted = forecast_pipeline(BASIC).fit(materialize(usable_rows(inputs.feed_panel(BASIC))))
+    fitted.save(path := f"{inputs.scratch}/forecaster")
+    scored = PipelineModel.load(path).transform(distinct_requests(inputs.table("scoring_requests")))
+    return scored.select("request_id", *BASIC.features, *QUANTILES)
+
+
 def train_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every period of the feed with a custom recipe: six months ahead, seven levels and one more ratio."""
     inputs = Inputs(spark, data_dir)
