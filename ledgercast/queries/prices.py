@@ -6,6 +6,8 @@ from ledgercast.domain import IDENTIFIERS
 from ledgercast.operators import prices
 from ledgercast.profiles import BASIC, LABEL_HORIZON, MOMENTUM_SPANS
 from ledgercast.queries.inputs import Inputs
+from ledgercast.sources.matrix_export import write_price_matrix
+from ledgercast.sources.price_matrices import load_price_matrix
 
 MONTHLY_FEATURES = ("netMargin", "fcfMargin", "debtToAssets", "revYoY")
 
@@ -16,6 +18,13 @@ def scan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.prices_for(inputs.income_periods(), inputs.market)
 
 
+def wide_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all clean prices as one CSV file of sessions by tickers, and return every cell as it loads from there."""
+    inputs = Inputs(spark, data_dir)
+    write_price_matrix(inputs.market, inputs.table("price_downloads"), path := f"{inputs.scratch}/prices.csv")
+    return load_price_matrix(spark, path)
+
+
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered sessions that all companies share, with how many were priced in each."""
     return prices.session_table(Inputs(spark, data_dir).table("price_downloads"))

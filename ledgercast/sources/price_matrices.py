@@ -1,76 +1,229 @@
-"""Price downloads that come as wide CSV files: a header, a line per date, the date first and then a column per ticker.
+"""Prices as wide CSV files: a header, a line per date, a date column anywhere, and a column per ticker.
 
-A file is named ``ID.csv`` after its download. A download of one ticker has the column ``Adj Close`` instead, and is
-named ``ID@TICKER.csv`` with the ticker percent-encoded. Every file has columns of its own, so tasks take them apart.
+In a folder of downloads, a file is named ``ID.csv``. A download of one ticker has the column ``Adj Close`` instead, and
+is named ``ID@TICKER.csv`` with the ticker percent-encoded.
+
+Every file has columns of its own, and more of them than a DataFrame should, so tasks take the files apart. They share
+a large one by byte ranges: a first pass finds and dates its lines, and a second one reads the cells of those that count.
 """
 
 import csv
 import io
+import logging
 import re
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import MissingInputError
 from ledgercast.functions.numeric import is_number, parse_date
 from ledgercast.operators.prices import usable_quotes
-from ledgercast.operators.relational import derive
-from ledgercast.sources.filesystem import Location
+from ledgercast.operators.relational import derive, latest_by, over, summarize
+from ledgercast.runtime import materialize, parallelism
+from ledgercast.sources.filesystem import Location, open_file_system
+from ledgercast.sources.small_files import list_files, map_rows
 from ledgercast.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+DATE_COLUMN = "Date"
 SINGLE_TICKER_COLUMN = "Adj Close"
 
-_FILE_NAME = re.compile(r"/(-?[0-9]+)(?:@([^/]*))?\.csv\Z")
-_CELLS = "download_id BIGINT, ticker STRING, trade_date STRING, adj_close STRING, downloaded_at TIMESTAMP"
+# The headings that a date column may have, in order of preference. In upper case, they could be tickers.
+DATE_HEADINGS = (DATE_COLUMN, "date", "trade_date", "Datetime", "datetime")
 
+RANGE_BYTES = 4 << 20
+RANGES_PER_TASK = 16
 
-def matrix_file_name(download_id: int, only_ticker: str | None = None) -> str:
-    return f"{download_id}.csv" if only_ticker is None else f"{download_id}@{quote(only_ticker, safe='')}.csv"
+_FILE_NAME = re.compile(r"(-?[0-9]{1,19})(?:@(.*))?\.csv", re.DOTALL)
+_FILES = """file_path STRING, size BIGINT, modified_at TIMESTAMP, download_id BIGINT, only_ticker STRING,
+    date_place INT, body_start BIGINT, problem STRING"""
+_CELLS = """download_id BIGINT, downloaded_at TIMESTAMP, trade_date DATE, session_idx INT, ticker STRING, column_no INT,
+    adj_close STRING"""
 
 
-def read_price_matrices(spark: SparkSession, folder: str) -> DataFrame:
-    """The finite, positive cells of all matrices in ``folder``, as price downloads dated by their file's time.
+class PriceMatrices:
+    """Some matrices in one folder, whose headers and lines are found once. A task holds ``range_bytes`` of a file.
 
-    Files with other names and lines without a date are passed over. Of a repeated date or ticker, the last counts.
+    ``files`` are listed like those of ``list_files``. Lines without a date are passed over, and of a repeated date or
+    ticker the last counts.
     """
-    if not Location(spark, folder).exists():
-        raise MissingInputError(f"the folder {folder} does not exist")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(str(folder))
-    cells = files.select("path", "modificationTime", "content").mapInArrow(_cells, _CELLS)
-    number = f"IF({is_number('adj_close')}, try_cast(adj_close AS DOUBLE), NULL)"
-    return usable_quotes(derive(cells, trade_date=parse_date("trade_date"), adj_close=number).dropna())
+
+    def __init__(self, folder: Location, files: DataFrame, named: bool, range_bytes: int = RANGE_BYTES) -> None:
+        self._uri, self._range_bytes = (uri := folder.uri), range_bytes
+        self._files = materialize(map_rows(files, lambda file: [file | _inspect(uri, file["file_path"], named)], _FILES))
+        [n_bytes] = self._files.selectExpr("zeroifnull(sum(size))").first()
+        self._tasks = max(parallelism(folder.spark), n_bytes // (RANGES_PER_TASK * range_bytes))
+        self._lines = materialize(self._find_lines())
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> "PriceMatrices":
+        """All CSV files directly in ``folder``, which have to be named after their downloads."""
+        location = Location(spark, folder)
+        if not location.exists():
+            raise MissingInputError(f"the folder {folder} does not exist")
+        return cls(location, list_files(location, depth=1).where("endswith(file_path, '.csv')"), True, range_bytes)
+
+    @classmethod
+    def in_file(cls, spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> "PriceMatrices":
+        """One file of any name. It is download 0 unless its name says otherwise."""
+        file = Location(spark, path)
+        if not (file.exists() and file.is_file()):
+            raise MissingInputError(f"there is no file {path}")
+        listed = pa.table({"file_path": [file.name], "size": [file.size()], "modified_at": [file.modified_at()]})
+        return cls(file.parent, spark.createDataFrame(listed), False, range_bytes)
+
+    def problems(self) -> DataFrame:
+        """The ``file_path`` of every file that gives no cells, and its ``problem``."""
+        unread = self._files.join(self._lines.select("file_path").distinct(), "file_path", "left_anti")
+        return unread.selectExpr("file_path", "coalesce(problem, 'no line has a date') AS problem")
+
+    def cells(self) -> DataFrame:
+        """Every cell as a price download, dated by its file's time, with a null ``adj_close`` if it holds no number.
+
+        ``session_idx`` numbers a file's data lines from 0, and ``column_no`` its other columns from 1.
+        """
+        uri, by_range = self._uri, derive(self._lines, part=f"start DIV {self._range_bytes:d}")
+        lines = "sort_array(collect_list(struct(start, stop, trade_date, session_idx)))"
+        described = ["file_path", "part", "download_id", "only_ticker", "date_place", "modified_at"]
+        ranges = summarize(by_range.repartition(self._tasks, "file_path", "part"), described, lines=lines)
+
+        def read_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_cells(uri, batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+        number = f"IF({is_number('adj_close')}, try_cast(adj_close AS DOUBLE), NULL)"
+        return derive(ranges.mapInArrow(read_cells, _CELLS), adj_close=number)
+
+    def quotes(self) -> DataFrame:
+        """The finite, positive cells, in the layout of ``price_downloads``."""
+        return usable_quotes(self.cells()).select("download_id", "ticker", "trade_date", "adj_close", "downloaded_at")
+
+    def require_a_price(self) -> "PriceMatrices":
+        """Raise, with some of the problems, if no file holds a price."""
+        if self.quotes().isEmpty():
+            problems = "".join(f"; {name}: {problem}" for name, problem in self.problems().orderBy("file_path").take(3))
+            raise MissingInputError(f"no matrix in {self._uri} holds a price{problems}")
+        return self
+
+    def import_into(self, table: str) -> DataFrame:
+        """Write the quotes as the new price table ``table`` and return it. It is an error if there are none."""
+        self.require_a_price().quotes().write.parquet(str(table))
+        return read_table(self._files.sparkSession, "price_downloads", table)
+
+    def _find_lines(self) -> DataFrame:
+        """A file has about a line per session, so a window can number them however wide they are."""
+        uri, step, files = self._uri, self._range_bytes, self._files.where("problem IS NULL AND body_start < size")
+        ranges = files.selectExpr("file_path", "date_place", f"explode(sequence(body_start, size - 1, {step:d})) AS first")
+        ranges = ranges.repartition(self._tasks, "file_path", "first")
+        lines = map_rows(ranges, lambda part: _lines(uri, step, **part), "file_path STRING, start LONG, stop LONG, day STRING")
+        place = f"row_number() {over(['file_path'], 'start')} - 1"
+        dated = derive(lines, trade_date=parse_date("day"), session_idx=place).where("trade_date IS NOT NULL")
+        return latest_by(dated, ["file_path", "trade_date"], ["start"]).join(files, "file_path")
+
+
+def matrix_file_name(download_id: int, only_ticker: str | None = None) -> str:
+    return f"{download_id}.csv" if only_ticker is None else f"{download_id}@{quote(only_ticker, safe='')}.csv"
 
 
 def import_price_matrices(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Write the matrices as the new price table ``table`` and return it. It is an error if no file holds a price."""
-    quotes = read_price_matrices(spark, folder)
-    if quotes.isEmpty():
-        raise MissingInputError(f"no file in {folder} holds a price")
-    quotes.write.parquet(str(table))
-    return read_table(spark, "price_downloads", table)
-
-
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, modified, content in zip(*batch.columns):
-            if not (name := _FILE_NAME.search(path.as_py())):
-                continue
-            header, *lines = csv.reader(io.StringIO(content.as_py().decode(errors="replace"), newline=""))
-            by_date = {line[0]: line for line in lines if line}
-            places = {ticker: place for place, ticker in enumerate(header) if place}
-            if name[2] is not None:
-                places = {unquote(name[2]): places.get(SINGLE_TICKER_COLUMN, len(header))}
-            dates = pa.array(list(by_date), pa.string())
-            for ticker, place in places.items():
-                closes = [line[place] if place < len(line) else None for line in by_date.values()]
-                yield pa.record_batch(
-                    {
-                        "download_id": pa.repeat(int(name[1]), len(dates)),
-                        "ticker": pa.repeat(ticker, len(dates)),
-                        "trade_date": dates,
-                        "adj_close": pa.array(closes, pa.string()),
-                        "downloaded_at": pa.repeat(modified, len(dates)),
-                    }
-                )
+    """Write a folder's matrices as the new price table ``table`` and return it, with a warning about unread files."""
+    matrices = PriceMatrices.in_folder(spark, folder)
+    if n_unread := matrices.problems().count():
+        logger.warning("%d files give no prices, such as %s: %s", n_unread, *matrices.problems().first())
+    return matrices.import_into(table)
+
+
+def load_price_matrix(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """All cells of one wide file, empty ones included. It is an error if it cannot be read or holds no price."""
+    cells = PriceMatrices.in_file(spark, path, range_bytes).require_a_price().cells()
+    return cells.select("ticker", "trade_date", "session_idx", "column_no", "adj_close")
+
+
+def _open(uri: str, name: str, start: int = 0) -> io.TextIOWrapper:
+    """The file from byte ``start`` on, with one character for each byte, so that lengths of lines are offsets."""
+    files, base = open_file_system(uri)
+    file = files.open_input_file(f"{base}/{name}")
+    file.seek(start)
+    return io.TextIOWrapper(file, "latin-1", newline="")
+
+
+def _header(uri: str, name: str) -> tuple[list[str], int]:
+    """The headings, which may hold line breaks, and the bytes that they take."""
+    taken = []
+
+    def decoded(line: str) -> str:
+        taken.append(len(line))
+        return line.encode("latin-1").decode("utf-8-sig" if len(taken) == 1 else "utf-8")
+
+    with _open(uri, name) as file:
+        return next(csv.reader(map(decoded, file)), []), sum(taken)
+
+
+def _inspect(uri: str, name: str, named: bool) -> dict:
+    parts = _FILE_NAME.fullmatch(name)
+    download_id, only_ticker = (int(parts[1]), parts[2] and unquote(parts[2])) if parts else (0, None)
+    if (named and not parts) or not -(2**63) <= download_id < 2**63:
+        return {"problem": "its name is neither ID.csv nor ID@TICKER.csv"}
+    try:
+        header, body_start = _header(uri, name)
+    except (OSError, UnicodeDecodeError, csv.Error) as error:
+        return {"problem": f"it cannot be read: {error}"}
+    date_place = next((header.index(heading) for heading in DATE_HEADINGS if heading in header), None)
+    if date_place is None:
+        return {"problem": f"it has no column {DATE_COLUMN}" if body_start else "it is empty"}
+    if only_ticker is not None and SINGLE_TICKER_COLUMN not in header:
+        return {"problem": f"it has no column {SINGLE_TICKER_COLUMN}"}
+    if only_ticker is None and SINGLE_TICKER_COLUMN in header and (len(header) == 2 or "Close" in header):
+        return {"problem": "it holds a single ticker, but its name does not say which"}
+    return {"download_id": download_id, "only_ticker": only_ticker, "date_place": date_place, "body_start": body_start}
+
+
+def _split(line: str, count: int) -> list[str]:
+    """The first ``count`` cells of a line, which are empty beyond its end or if its quotes are broken."""
+    try:
+        cells = next(csv.reader([line])) if '"' in line else line.rstrip("\r\n").split(",", count)
+    except csv.Error:
+        cells = []
+    return cells[:count] + [""] * (count - len(cells))
+
+
+def _lines(uri: str, n_bytes: int, file_path: str, date_place: int, first: int) -> Iterator[dict]:
+    """The lines that begin within a range and are not blank."""
+    with _open(uri, file_path, first - 1) as file:
+        start = first - 1 + len(file.readline(n_bytes + 1))
+        while start < first + n_bytes and (line := file.readline()):
+            if not line.isspace():
+                day = _split(line, date_place + 1)[-1]
+                yield {"file_path": file_path, "start": start, "stop": start + len(line), "day": day[:10]}
+            start += len(line)
+
+
+def _cells(uri: str, part: pa.RecordBatch) -> pa.RecordBatch:
+    name, only_ticker, date_place = (part[column][0].as_py() for column in ("file_path", "only_ticker", "date_place"))
+    header, _ = _header(uri, name)
+    places = {ticker: place for place, ticker in enumerate(header) if place != date_place}
+    if only_ticker is not None:
+        places = {only_ticker: places[SINGLE_TICKER_COLUMN]}
+    starts, stops, dates, numbers = part["lines"].flatten().flatten()
+    with _open(uri, name, first := starts[0].as_py()) as file:
+        text = file.read(stops[-1].as_py() - first)
+    lines = (text[start - first : stop - first] for start, stop in zip(starts.to_pylist(), stops.to_pylist()))
+    cells = pa.array(chain.from_iterable(_split(line, len(header)) for line in lines), pa.string())
+
+    line, column = np.indices((len(dates), len(places))).reshape(2, -1)
+    place = np.fromiter(places.values(), np.int32)[column]
+    return pa.record_batch(
+        {
+            "download_id": pa.repeat(part["download_id"][0], len(line)),
+            "downloaded_at": pa.repeat(part["modified_at"][0], len(line)),
+            "trade_date": dates.take(line),
+            "session_idx": numbers.take(line),
+            "ticker": pa.array(places, pa.string()).take(column),
+            "column_no": place + (place < date_place),
+            "adj_close": cells.take(line * len(header) + place),
+        }
+    )

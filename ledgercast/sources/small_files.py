@@ -5,14 +5,18 @@ and they skip empty files. So tasks do the listing and reading, through Arrow's
 Azure).
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgercast.runtime import parallelism
+from ledgercast.operators.relational import union_panels
+from ledgercast.runtime import materialize, parallelism
 from ledgercast.sources.filesystem import Location, open_file_system
 from ledgercast.sources.tables import SCHEMAS
 
@@ -54,6 +58,50 @@ def read_small_files(root: Location, parents: Sequence[str], extension: str) ->
     return companies.mapInArrow(read_files, SCHEMAS["raw_files"])
 
 
+def list_files(root: Location, depth: int | None = None) -> DataFrame:
+    """The ``file_path`` from ``root`` on, ``size`` and ``modified_at`` of all files down to ``depth``, or any depth.
+
+    The folders of one depth are listed by many tasks at once.
+    """
+    spark, uri = root.spark, root.uri
+
+    def entries_of(folder: dict) -> Iterator[dict]:
+        files, base = open_file_system(uri)
+        for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder['prefix']}")):
+            path = folder["prefix"] + entry.base_name
+            yield {"file_path": path, "size": entry.size, "modified_at": entry.mtime, "kind": entry.type.name}
+
+    folders, levels = spark.sql("SELECT '' AS prefix"), []
+    while len(levels) != depth and not folders.isEmpty():
+        listed = map_rows(folders, entries_of, "file_path STRING, size BIGINT, modified_at TIMESTAMP, kind STRING")
+        levels.append(materialize(listed.repartition(parallelism(spark), "file_path")))
+        folders = levels[-1].where("kind = 'Directory'").selectExpr("file_path || '/' AS prefix")
+    return union_panels(levels).where("kind = 'File'").drop("kind")
+
+
+def read_tree(root: Location) -> DataFrame:
+    """All files of :func:`list_files` with their ``file_text``, which is only read where a plan asks for it."""
+    uri = root.uri
+
+    @F.arrow_udf("STRING")
+    def text_of(paths: pa.Array) -> pa.Array:
+        files, base = open_file_system(uri)
+        return pa.array((_read_text(files, f"{base}/{path}") for path in paths.to_pylist()), pa.string())
+
+    return list_files(root).withColumn("file_text", text_of("file_path"))
+
+
+def map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that ``function`` makes of each row, for work that opens a file per row. Absent fields are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = chain.from_iterable(function(row) for batch in batches for row in batch.to_pylist())
+        return (pa.RecordBatch.from_pylist(list(rows), fields) for rows in batched(made, FOLDERS_PER_BATCH))
+
+    return frame.mapInArrow(of_batches, schema)
+
+
 def _listings(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[fs.FileSystem, str, list[fs.FileInfo]]]:
     files, base = open_file_system(uri)
     for batch in batches:
