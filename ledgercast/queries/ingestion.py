@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import ENVELOPE_KEY
 from ledgercast.operators import envelopes, overview, requests
-from ledgercast.plans import ingestion
+from ledgercast.plans import consolidation, ingestion
 from ledgercast.queries.inputs import Inputs
 from ledgercast.runtime import materialize
 from ledgercast.sources.raw_folder import is_plain_path, read_raw_folder, write_raw_folder
@@ -42,12 +42,22 @@ def scan_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the chosen answer to every attempted request, export the store as JSON files and check each of them."""
+    """Store the chosen answer to every attempted request, export the store as JSON files and check each of them.
+
+    An envelope whose key cannot be a path, such as that of ``BRK/B``, is listed as stored but not ``exported``.
+    """
     inputs = Inputs(spark, data_dir)
     store = inputs.workspace.envelopes
     store.land(requests.provider_fallback(inputs.table("provider_attempts")), ingestion.fetch_stamp())
-    exported = _through_raw_folder(inputs, store.as_files())
-    return exported.select(*ENVELOPE_KEY, "provider", "status_code", "request_url", "is_valid")
+    shown = (*ENVELOPE_KEY, "provider", "status_code", "request_url", "is_valid")
+    exported = _through_raw_folder(inputs, store.as_files()).selectExpr(*shown, "true AS exported")
+    return exported.union(store.unexportable().selectExpr(*shown, "false"))
+
+
+def consolidate_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the raw files as a tree fit to share, in one layout and without API keys; say what became of each."""
+    inputs = Inputs(spark, data_dir)
+    return consolidation.consolidate(inputs.table("raw_files"), f"{inputs.scratch}/consolidated")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +130,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     universe = load_tickers(spark, **inputs.ticker_options)
     next(ingestion.plan_ingestion(workspace, attempts, snapshot, universe).commits())
     ingestion.ingest(workspace, attempts, snapshot, **inputs.ticker_options)
-    stored = workspace.envelopes.read()
-    return stored.where(stored.snapshot_name == snapshot).select(*ENVELOPE_KEY, "provider", "status_code", "is_valid")
+    return workspace.envelopes.read([snapshot]).select(*ENVELOPE_KEY, "provider", "status_code", "is_valid")
 
 
 def overview_first_available(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,11 +48,11 @@ FROM (SELECT ticker, unnest((SELECT list(r) FROM ({_ROUTES}) r(endpoint, fmp_rou
 ENVELOPE_FILES = rf"""
 WITH files AS (
     SELECT regexp_extract(file_path, '^(snapshot/)?([^/]+)/([^/]+)/([^/]+)\.json$',
-                          ['prefix', 'snapshot_name', 'ticker', 'endpoint']) AS path,
+                          ['prefix', 'snapshot_name', 'ticker', 'endpoint']) AS path, file_path,
            CASE WHEN json_valid(file_text) THEN file_text::JSON END AS document
     FROM raw_files)
 SELECT path.snapshot_name, path.ticker, path.endpoint, coalesce(path.prefix, '') <> '' AS prefixed, document,
-       document -> '$.response' AS response
+       document -> '$.response' AS response, file_path
 FROM files WHERE path.endpoint IN (SELECT endpoint FROM ({_ROUTES}) r(endpoint, fmp_route, av_function))"""
 
 ENVELOPES = f"""
@@ -83,6 +83,17 @@ SCAN_ENVELOPES = f"SELECT * EXCLUDE (status_ok, has_content, is_valid) FROM ({_D
 
 ENVELOPE_VALIDITY = f"SELECT snapshot_name, ticker, endpoint, status_ok, has_content, is_valid FROM ({_DESCRIBED})"
 
+CONSOLIDATE_RAW_FOLDER = f"""
+WITH counting AS (
+    SELECT file_path, readable, snapshot_name || '/' || ticker || '/' || endpoint || '.json' AS path, request_url,
+           (SELECT count(*) FROM json_tree(document) WHERE type NOT IN ('OBJECT', 'ARRAY')) AS n
+    FROM ({ENVELOPES}) JOIN ({SCAN_ENVELOPES}) USING (snapshot_name, ticker, endpoint))
+SELECT file_path,
+       CASE WHEN readable THEN 'written' WHEN NOT readable THEN 'corrupt'
+            WHEN file_path IN (SELECT file_path FROM ({ENVELOPE_FILES})) THEN 'hidden' ELSE 'stray' END AS outcome,
+       if(readable, path, NULL) AS new_path, request_url, if(readable, n, NULL) AS n_values
+FROM raw_files LEFT JOIN counting USING (file_path)"""
+
 SNAPSHOT_CATALOG = f"""
 SELECT snapshot_name, count(DISTINCT ticker) AS tickers, count(*) AS envelopes,
        count(*) FILTER (NOT readable) AS unreadable, snapshot_name IN ({LATEST_SNAPSHOT}) AS is_latest
@@ -115,8 +126,15 @@ FROM graded QUALIFY preference = min(preference) OVER (PARTITION BY snapshot_nam
 
 PROVIDER_FALLBACK = f"SELECT * EXCLUDE (request_url) FROM ({KEPT_ANSWERS})"
 
+
+def _names_a_folder(name: str) -> str:
+    return rf"(regexp_full_match({name}, '[^/\x00]+') AND {name} NOT IN ('.', '..') AND strlen({name}) <= 255)"
+
+
 WRITE_ENVELOPES = f"""
-SELECT snapshot_name, ticker, endpoint, provider, status_code, request_url, is_ok AS is_valid FROM ({KEPT_ANSWERS})"""
+SELECT snapshot_name, ticker, endpoint, provider, status_code, request_url, is_ok AS is_valid,
+       {_names_a_folder("snapshot_name")} AND {_names_a_folder("ticker")} AS exported
+FROM ({KEPT_ANSWERS})"""
 
 
 def _outcomes(snapshots: str) -> str:
