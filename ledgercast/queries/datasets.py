@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.domain import IDENTIFIERS, PERIOD_KEY, QUARTERLY
 from ledgercast.operators import diagnostics, preparation
+from ledgercast.operators.drift import yearly_drift
+from ledgercast.operators.envelopes import describe_envelopes
 from ledgercast.operators.prices import forward_returns
 from ledgercast.operators.relational import to_long
+from ledgercast.operators.requests import ticker_universe
 from ledgercast.plans import datasets
+from ledgercast.plans.coverage import coverage_audit
 from ledgercast.profiles import BASIC, FULL, Profile
 from ledgercast.queries.inputs import Inputs
 from ledgercast.queries.statements import typed_statements
@@ -75,6 +79,18 @@ def labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).feed_panel(FULL)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how far each feature of the research panel and its label have moved from all earlier years."""
+    return yearly_drift(materialize(labelled_panel(spark, data_dir)), [*FULL.features, FULL.label])
+
+
+def company_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each company is lost, thin or stale between the ticker list and the latest snapshot's basic dataset."""
+    inputs = Inputs(spark, data_dir)
+    universe, described = ticker_universe(inputs.table("ticker_lines")), describe_envelopes(inputs.latest_envelopes())
+    return coverage_audit(universe, described, inputs.market, next(iter(inputs.latest), ""), BASIC)
+
+
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's periods that a basic model can train on: those of companies with income reports that have a label."""
     return preparation.usable_rows(Inputs(spark, data_dir).feed_panel(BASIC))

@@ -4,7 +4,14 @@ from ledgercast.domain import STATEMENTS
 from ledgercast.functions.names import snake_case
 from ledgercast.profiles import BASIC, FULL, PRICE_FEATURES
 from ledgercast.queries.features_sql import FEATURES_BASIC, FEATURES_FULL, FILINGS, features_of
-from ledgercast.queries.ingestion_sql import DATED_SNAPSHOTS, number_in, usable
+from ledgercast.queries.ingestion_sql import (
+    DATED_SNAPSHOTS,
+    ENVELOPE_VALIDITY,
+    LATEST_SNAPSHOT,
+    TICKER_UNIVERSE,
+    number_in,
+    usable,
+)
 from ledgercast.queries.prices_sql import FORWARD_RETURN_LABEL, with_lookups
 from ledgercast.queries.statements_sql import statements_of, versions_of
 
@@ -172,3 +179,41 @@ WITH placed AS (
     WINDOW cohort AS (PARTITION BY feature, year(asof_date), quarter(asof_date)))
 SELECT signal, quintile, count(*) AS n_rows, avg(y_12m) AS mean_return, median(y_12m) AS median_return
 FROM placed GROUP BY ALL"""
+
+FEATURE_DRIFT = f"""
+WITH dated AS MATERIALIZED (
+    SELECT year(asof_date)::INTEGER AS own_year, feature AS column_name, x + 0 AS x
+    FROM ({_values(LABELLED_PANEL, (*FULL.features, "y_12m"))})),
+sides AS MATERIALIZED (
+    SELECT asof_year, column_name, x, own_year = asof_year AS own
+    FROM dated JOIN (SELECT DISTINCT own_year AS asof_year FROM dated ORDER BY ALL OFFSET 1) ON own_year <= asof_year),
+shares AS (
+    SELECT *, count(x) FILTER (own) OVER rising / nullif(count(x) FILTER (own) OVER whole, 0)
+              - count(x) FILTER (NOT own) OVER rising / nullif(count(x) FILTER (NOT own) OVER whole, 0) AS gap
+    FROM sides WINDOW whole AS (PARTITION BY asof_year, column_name), rising AS (whole ORDER BY x))
+SELECT asof_year, column_name, count(x) FILTER (own) AS n_values, count(x) FILTER (NOT own) AS baseline_values,
+       avg((x IS NULL)::INTEGER) FILTER (own) AS missing_rate,
+       avg((x IS NULL)::INTEGER) FILTER (NOT own) AS baseline_missing_rate,
+       median(x) FILTER (own) AS median, median(x) FILTER (NOT own) AS baseline_median, max(abs(gap)) AS distance
+FROM shares GROUP BY ALL"""
+
+COMPANY_COVERAGE_AUDIT = f"""
+WITH files AS (
+    SELECT ticker, count(*) FILTER (endpoint IN {STATEMENTS}) AS n_files,
+           count(*) FILTER (endpoint IN {STATEMENTS} AND is_valid) AS n_valid
+    FROM ({ENVELOPE_VALIDITY}) WHERE snapshot_name = ({LATEST_SNAPSHOT}) GROUP BY ALL),
+newest AS (
+    SELECT DISTINCT ON (ticker) ticker, count(*) OVER (PARTITION BY ticker) AS n_periods, asof_date,
+           ({len(BASIC.features)} - list_count([{", ".join(BASIC.features)}]))::INTEGER AS missing_features
+    FROM ({SNAPSHOT_FEATURES_BASIC}) ORDER BY asof_date DESC),
+priced AS (
+    SELECT ticker, count(DISTINCT trade_date) AS n_days, max(trade_date) AS last_priced
+    FROM price_downloads WHERE isfinite(adj_close) AND adj_close > 0 GROUP BY ALL),
+trained AS (SELECT ticker, count(*) AS n_rows FROM ({BUILD_DATASET_BASIC}) GROUP BY ALL)
+SELECT ticker, listed IS TRUE AS requested, coalesce(n_files, 0)::INTEGER AS statement_files,
+       coalesce(n_valid, 0)::INTEGER AS valid_files, coalesce(n_periods, 0) AS periods, asof_date, missing_features,
+       coalesce(n_days, 0) AS priced_sessions, last_priced, coalesce(n_rows, 0) AS training_rows,
+       CASE 0 WHEN statement_files THEN 'no_files' WHEN periods THEN 'no_reports' WHEN priced_sessions THEN 'no_prices'
+              WHEN training_rows THEN 'no_labels' ELSE 'ok' END AS status
+FROM (SELECT ticker, true AS listed FROM ({TICKER_UNIVERSE})) FULL JOIN files USING (ticker)
+LEFT JOIN newest USING (ticker) LEFT JOIN priced USING (ticker) LEFT JOIN trained USING (ticker)"""
