@@ -9,22 +9,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgercast.domain import ENVELOPE_KEY
 from ledgercast.errors import LedgercastError, MissingInputError
 from ledgercast.functions.documents import redact_json_text
+from ledgercast.ml import as_pipeline_model
 from ledgercast.model import explain as explanations
 from ledgercast.model.bundle import ModelBundle
 from ledgercast.model.scoring import score_scenarios
-from ledgercast.operators.envelopes import find_envelopes, latest_snapshot
+from ledgercast.operators.drift import yearly_drift
+from ledgercast.operators.envelopes import find_envelopes
 from ledgercast.operators.prices import Market
 from ledgercast.operators.relational import derive
 from ledgercast.operators.reports import unnest_reports
-from ledgercast.plans import datasets, forecasting, ingestion, training
+from ledgercast.plans import consolidation, coverage, datasets, forecasting, ingestion, training
 from ledgercast.plans import refresh as refreshing
 from ledgercast.profiles import LABEL_HORIZON, LEVELS, PROFILES
 from ledgercast.runtime import build_session, materialize
-from ledgercast.sources.price_matrices import import_price_matrices
+from ledgercast.sources.filesystem import Location
+from ledgercast.sources.matrix_export import write_price_matrix
+from ledgercast.sources.price_matrices import PriceMatrices
 from ledgercast.sources.raw_folder import read_raw_folder, write_raw_folder
 from ledgercast.sources.tables import SCHEMAS, read_table
+from ledgercast.sources.ticker_file import load_tickers
 from ledgercast.sources.workspace import Workspace
 from ledgercast.streaming.ingestion import land_envelopes, watch_provider_health
 from ledgercast.streaming.job import watch_folder
@@ -46,7 +52,8 @@ OPTIONS = {
     "raw": {"required": True, "help": "folder of SNAPSHOT/TICKER/ENDPOINT.json files"},
     "attempts": {"required": True, "help": "Parquet table of the fetcher's attempts"},
     "prices": {"help": "Parquet table of price downloads"},
-    "matrices": {"required": True, "help": "folder of ID.csv and ID@TICKER.csv price files"},
+    "matrices": {"required": True, "help": "one wide price file, or a folder of ID.csv and ID@TICKER.csv files"},
+    "output": {"required": True, "help": "where to write; it must not exist yet"},
     "scenarios": {"required": True, "help": "Parquet table of feature overrides"},
     "snapshot": {"help": "default: today's date (UTC) when ingesting, otherwise the latest snapshot"},
     "profile": {"choices": list(PROFILES), "default": "full"},
@@ -73,17 +80,34 @@ def import_raw(workspace: Workspace, args: argparse.Namespace) -> None:
     workspace.envelopes.import_envelopes(find_envelopes(materialize(files)))
 
 
-def import_prices(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Turn a folder of wide date-by-ticker CSV files into a new table of price downloads."""
-    table = import_price_matrices(workspace.spark, args.matrices, args.prices or f"{workspace.root}/prices")
-    logger.info("imported %d prices", table.count())
+def consolidate_raw(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Rewrite a raw folder in one layout and without API keys, and report what became of each file."""
+    outcomes = consolidation.consolidate_raw_folder(workspace.spark, args.raw, args.output)
+    reported = workspace.reports("files", _today()).write("consolidation", outcomes)
+    for outcome, n_files in reported.groupBy("outcome").count().collect():
+        logger.info("%s: %d files", outcome, n_files)
 
 
 def export_raw(workspace: Workspace, args: argparse.Namespace) -> None:
-    """Write the envelope store as a new folder of JSON envelopes."""
-    logger.info("wrote %d files", write_raw_folder(workspace.envelopes.as_files(), args.raw))
-    if left_out := workspace.envelopes.unexportable().count():
-        logger.warning("left out %d envelopes whose snapshot or ticker cannot name a folder", left_out)
+    """Write the envelope store, or one snapshot of it, as a new folder of JSON envelopes."""
+    store, snapshots = workspace.envelopes, [args.snapshot] if args.snapshot else None
+    logger.info("wrote %d files", write_raw_folder(store.as_files(snapshots), args.raw))
+    _report_if_any(workspace, "unexported_envelopes", store.unexportable(snapshots).select(*ENVELOPE_KEY))
+
+
+def import_prices(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Turn one or many wide date-by-ticker CSV files into a new table of price downloads."""
+    source = Location(workspace.spark, args.matrices)
+    find = PriceMatrices.in_file if source.exists() and source.is_file() else PriceMatrices.in_folder
+    matrices = find(workspace.spark, args.matrices)
+    _report_if_any(workspace, "unread_price_files", matrices.problems())
+    logger.info("imported %d prices", matrices.import_into(args.prices or f"{workspace.root}/prices").count())
+
+
+def export_prices(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Write all clean prices as one wide CSV file, with a line per session and a column per ticker."""
+    market = _required_market(workspace, args)
+    write_price_matrix(market, read_table(workspace.spark, "price_downloads", args.prices), args.output)
 
 
 def pending(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -104,16 +128,40 @@ def build_dataset(workspace: Workspace, args: argparse.Namespace) -> None:
     """Turn a snapshot's statements and the prices into a labelled dataset."""
     snapshot, market = _snapshot(workspace, args), _required_market(workspace, args)
     profile = replace(PROFILES[args.profile], horizon=args.horizon)
-    dataset = datasets.build_dataset(workspace, workspace.envelopes.read(), market, snapshot, profile, args.period)
+    envelopes = workspace.envelopes.read([snapshot])
+    dataset = datasets.build_dataset(workspace, envelopes, market, snapshot, profile, args.period)
     logger.info("the %s dataset of snapshot %s has %d rows", profile.name, snapshot, dataset.count())
 
 
+def audit(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Report where each company is lost, thin or stale between the ticker list and a snapshot's dataset."""
+    snapshot, market = _snapshot(workspace, args), _required_market(workspace, args)
+    universe = load_tickers(workspace.spark, args.tickers or (), args.ticker_file)
+    envelopes, profile = workspace.envelopes.read([snapshot]), PROFILES[args.profile]
+    companies = coverage.coverage_audit(universe, envelopes, market, snapshot, profile, args.period)
+    workspace.reports(args.profile, snapshot).write("company_coverage", companies)
+
+
+def drift(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Report how far each year's features and labels have moved from those of all earlier years."""
+    snapshot, profile = _snapshot(workspace, args), PROFILES[args.profile]
+    statements = materialize(datasets.snapshot_statements(workspace.envelopes.read([snapshot]), snapshot, args.period))
+    panel = materialize(datasets.labelled_panel(statements, _required_market(workspace, args), profile))
+    moved = yearly_drift(panel, [*profile.features, profile.label])
+    workspace.reports(args.profile, snapshot).write("feature_drift", moved)
+
+
 def train(workspace: Workspace, args: argparse.Namespace) -> None:
     """Train, validate and save the quantile models of a snapshot."""
     profile = replace(PROFILES[args.profile], horizon=args.horizon, levels=tuple(args.levels))
     training.train(workspace, _snapshot(workspace, args), profile)
 
 
+def package(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Save a snapshot's model as a Spark ML pipeline that cleans, fills and scores feature rows by itself."""
+    as_pipeline_model(workspace.models.load(args.profile, _snapshot(workspace, args))).save(args.output)
+
+
 def predict(workspace: Workspace, args: argparse.Namespace) -> None:
     """Forecast each company's return from its newest statements."""
     snapshot = _snapshot(workspace, args)
@@ -141,8 +189,8 @@ def what_if(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def export_statements(workspace: Workspace, args: argparse.Namespace) -> None:
     """Write one CSV per company and statement."""
-    snapshot, envelopes = _snapshot(workspace, args), workspace.envelopes.read()
-    reports = unnest_reports(envelopes.where(envelopes.snapshot_name == snapshot), [args.period])
+    snapshot = _snapshot(workspace, args)
+    reports = unnest_reports(workspace.envelopes.read([snapshot]), [args.period])
     workspace.exports(snapshot, args.period).write(reports)
 
 
@@ -169,12 +217,17 @@ _INGESTING = ("snapshot", "tickers", "ticker-file", "period")
 _FORECASTING = ("snapshot", "profile", "period", "prices", "tickers", "known-by")
 COMMANDS = {
     import_raw: ("raw", "snapshot"),
+    consolidate_raw: ("raw", "output"),
+    export_raw: ("raw", "snapshot"),
     import_prices: ("matrices", "prices"),
-    export_raw: ("raw",),
+    export_prices: ("prices", "output"),
     pending: (*_INGESTING, "overwrite"),
     ingest: ("attempts", *_INGESTING, "overwrite"),
     build_dataset: ("prices", "snapshot", "profile", "period", "horizon"),
+    audit: ("prices", *_INGESTING, "profile"),
+    drift: ("prices", "snapshot", "profile", "period"),
     train: ("snapshot", "profile", "horizon", "levels"),
+    package: ("snapshot", "profile", "output"),
     predict: _FORECASTING,
     explain: _FORECASTING,
     what_if: ("scenarios", *_FORECASTING),
@@ -212,12 +265,18 @@ def _today() -> str:
 
 
 def _snapshot(workspace: Workspace, args: argparse.Namespace) -> str:
-    snapshot = args.snapshot or latest_snapshot(workspace.envelopes.read())
+    snapshot = args.snapshot or workspace.envelopes.latest_snapshot()
     if snapshot is None:
         raise MissingInputError("the envelope store has no dated snapshot; ingest one or name one with --snapshot")
     return snapshot
 
 
+def _report_if_any(workspace: Workspace, name: str, left_out: DataFrame) -> None:
+    if n_rows := left_out.count():
+        workspace.reports("files", _today()).write(name, left_out)
+        logger.warning("%d are left out; the report %s lists them", n_rows, name)
+
+
 def _levels(bundle: ModelBundle) -> list[float]:
     """The levels that forecast bands need, and any others that the model was trained for."""
     return sorted({*LEVELS, *bundle.quantiles})
@@ -229,13 +288,13 @@ def _ingestion_options(args: argparse.Namespace) -> dict:
 
 def _required_market(workspace: Workspace, args: argparse.Namespace) -> Market:
     if args.prices is None:
-        raise MissingInputError("labels need prices; name their table with --prices")
+        raise MissingInputError("this job needs prices; name their table with --prices")
     return Market.of(read_table(workspace.spark, "price_downloads", args.prices))
 
 
 def _latest_features(workspace: Workspace, snapshot: str, args: argparse.Namespace) -> DataFrame:
     return forecasting.latest_features(
-        workspace.envelopes.read(),
+        workspace.envelopes.read([snapshot]),
         snapshot,
         PROFILES[args.profile],
         prices=partial(_required_market, workspace, args) if args.prices else None,
