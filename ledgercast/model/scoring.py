@@ -28,7 +28,7 @@ SCENARIOS_PER_PACK = 1_000
 ENGINES = ("auto", "jvm", "arrow")
 
 # Beyond this many nodes, comparing whole columns in Arrow batches is faster than branching row by row.
-MAX_COMPILED_NODES = 400
+MAX_COMPILED_NODES = 256
 
 
 def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
