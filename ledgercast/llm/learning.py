@@ -1,9 +1,12 @@
 """What the text classifiers share."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
+REMEMBERED_STEPS = 6
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
@@ -24,3 +27,60 @@ class Adam:
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**self._taken)) + 1e-8
             parameter -= rate * mean / (1 - 0.9**self._taken) / spread
+
+
+def minimize_with_l1(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    point: np.ndarray,
+    penalties: np.ndarray,
+    curvatures: np.ndarray,
+    evaluations: int,
+) -> np.ndarray:
+    """Minimize ``objective``, which also gives its gradient, plus ``penalties`` times the absolute coordinates.
+
+    This is the orthant-wise quasi-Newton method (Andrew and Gao, 2007): within a step no coordinate changes its sign,
+    so the penalty is smooth there. ``curvatures`` are a first guess at the second derivatives.
+    """
+    loss, gradient = objective(point)
+    loss += _dot(penalties, np.abs(point))
+    steps, length = deque(maxlen=REMEMBERED_STEPS), 1.0
+    for _ in range(evaluations - 1):
+        slope = gradient + np.where(point != 0, penalties * np.sign(point), -np.clip(gradient, -penalties, penalties))
+        if not slope.any():
+            break
+        direction = -_solve_curvature(slope, steps, curvatures)
+        if not steps:
+            direction *= min(1, 0.3 * loss / -_dot(direction, slope))
+        trial = point + length * direction
+        trial[np.sign(trial) != np.sign(np.where(point != 0, point, -slope))] = 0
+        trial_loss, trial_gradient = objective(trial)
+        trial_loss += _dot(penalties, np.abs(trial))
+        if trial_loss > loss + 1e-4 * min(_dot(slope, trial - point), 0):
+            length /= 4
+            continue
+        moved = np.flatnonzero(trial != point)
+        move, change = (trial - point)[moved], (trial_gradient - gradient)[moved]
+        if _dot(move, change) > 1e-12:
+            steps.append((moved, move, change))
+        point, loss, gradient, length = trial, trial_loss, trial_gradient, 1.0
+    return point
+
+
+def _solve_curvature(slope: np.ndarray, steps: Sequence[tuple[np.ndarray, ...]], curvatures: np.ndarray) -> np.ndarray:
+    """The two loops of L-BFGS. A step is the coordinates that moved, their moves, and the changes of their gradient."""
+    result, shares = slope.copy(), []
+    for moved, move, change in reversed(steps):
+        shares.append(_dot(move, result[moved]) / _dot(move, change))
+        result[moved] -= shares[-1] * change
+    result /= curvatures
+    if steps:
+        moved, move, change = steps[-1]
+        result *= _dot(move, change) / _dot(change, change / curvatures[moved])
+    for (moved, move, change), share in zip(steps, reversed(shares)):
+        result[moved] += (share - _dot(change, result[moved]) / _dot(move, change)) * move
+    return result
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike a product by BLAS, this does not depend on the number of threads."""
+    return float((left * right).sum())

@@ -38,6 +38,23 @@ class Csr(NamedTuple):
         """The row of each entry."""
         return owners_of(self.offsets)
 
+    def squared(self) -> "Csr":
+        return self._replace(values=self.values**2)
+
+    def renumbered(self, places: np.ndarray, width: int) -> "Csr":
+        """Column ``j`` becomes column ``places[j]``, or is dropped if that is negative."""
+        columns = places[self.columns]
+        kept = np.flatnonzero(columns >= 0)
+        return Csr(np.searchsorted(kept, self.offsets), columns[kept], self.values[kept], width)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows(), self.values * vector[self.columns], self.height).astype(np.float64)
+
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the rows, each times its weight."""
+        entries = np.repeat(weights, np.diff(self.offsets)) * self.values
+        return np.bincount(self.columns, entries, self.width).astype(np.float64)
+
     def transposed(self) -> "Csr":
         order = np.argsort(self.columns, kind="stable")
         offsets = offsets_of(np.bincount(self.columns, minlength=self.width))

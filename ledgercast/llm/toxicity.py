@@ -2,11 +2,14 @@
 
 Each term has a weight and a short vector of factors, and a pair of terms adds the dot product of their factors. So
 the model can learn that an insult and the mention of a group are toxic together even where neither is alone.
+
+Every term is hashed into a bucket and none is left out; an L1 penalty keeps those that do not matter at zero. Tasks
+sum the loss and its gradient over sparse rows. Weights are fitted first. Zero factors are a saddle of the loss, so the
+factors then start along the pairs that go most with the remaining errors, and everything is fitted together.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.arrays import mix, owners_of, pack, run_offsets, unpack
-from ledgercast.llm.frames import Rows, bounded_sample, per_batch, per_text, require, valid_text
-from ledgercast.llm.learning import Adam, sigmoid
-from ledgercast.llm.text import LETTER, NUMBER, Characters, hash_spans, runs, text_slices
+from ledgercast.llm.arrays import ArrowColumn, mix, owners_of
+from ledgercast.llm.examples import Chunk, Examples
+from ledgercast.llm.frames import bounded_sample, per_text, require, valid_text
+from ledgercast.llm.learning import minimize_with_l1, sigmoid
+from ledgercast.llm.sparse import Csr
+from ledgercast.llm.text import LETTER, NUMBER, Characters, hash_spans, runs, text_pieces, text_slices
 from ledgercast.runtime import broadcast_if_small, materialize
 
 # Besides whole words, their beginnings of these lengths are terms, which lets inflected forms share what is learned.
@@ -26,57 +31,79 @@ STEM_LENGTHS = range(3, 9)
 # A term's value is its count up to here, so that the scores of long and short texts stay comparable.
 SATURATION = 3
 
-STEPS = 1000
-BATCH_ROWS = 128
-LEARNING_RATE = 0.1
-DROPOUT = 0.15
-WEIGHT_PENALTY = 0.02
-FACTOR_PENALTY = 1.0
+# The most passes over the examples for one fit, and those that look for pairs.
+FIT_PASSES = 20
+SEARCH_PASSES = 6
+
+WEIGHT_PENALTY = 0.3
+SQUARED_WEIGHT_PENALTY = 1.0
+FACTOR_PENALTY = 0.1
+
+# The lengths that are tried for the longest vector of starting factors.
+START_LENGTHS = (0.1, 0.2, 0.4, 0.8, 1.6)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A logistic model with a weight and a row of factors for each of the hashed ``terms``."""
+    """A logistic model over ``n_buckets`` of terms. Only the ``buckets`` with a weight or factors are listed."""
 
-    terms: np.ndarray
+    n_buckets: int
     bias: float
+    buckets: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def margins(self, values: np.ndarray) -> np.ndarray:
-        """The log odds of rows of term values. Half of a squared sum less its squares is the sum over all pairs."""
-        pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
-        return self.bias + values @ self.weights + pairs / 2
+    @classmethod
+    def of(cls, bias: float, table: np.ndarray) -> "FactorizationMachine":
+        """From a row of all buckets' weights and a further row for each factor."""
+        used = np.flatnonzero(table.any(axis=0))
+        return cls(table.shape[1], float(bias), used, table[0, used], table[1:, used].T)
+
+    def margins(self, rows: Csr) -> np.ndarray:
+        """The log odds of rows whose columns are the listed buckets."""
+        return self.bias + rows.times(self.weights) + self.pair_sums(rows)
+
+    def pair_sums(self, rows: Csr) -> np.ndarray:
+        """Half of a squared sum less its squares is the sum over all pairs."""
+        squares = rows.squared().times((self.factors**2).sum(axis=1))
+        return (sum(rows.times(factor) ** 2 for factor in self.factors.T) - squares) / 2
+
+    def own_columns(self, rows: Csr, buckets: np.ndarray | slice = slice(None)) -> Csr:
+        """Rows over ``buckets``, or over all, as rows over the listed ones."""
+        places = np.full(self.n_buckets, -1, np.int32)
+        places[self.buckets] = np.arange(len(self.buckets))
+        return rows.renumbered(places[buckets], len(self.buckets))
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.margins(term_values(texts, self.terms).astype(np.float64))).round(12)
+        return sigmoid(self.margins(self.own_columns(term_values(texts, self.n_buckets)))).round(12)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 1024, rank: int = 8, seed: int = 0
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, n_buckets: int = 1 << 18, rank: int = 4, seed: int = 0
 ) -> FactorizationMachine:
-    """Learn from the ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1.
+    """Learn from the whole ``text`` of the documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
-    A sample of at most ``max_rows`` labels is used. Spark picks the ``max_terms`` terms most clearly related to the
-    label, so the matrix that is trained on has at most ``max_rows * max_terms`` bytes however long the texts are.
-    ``rank`` is the number of factors per term; with 0 the model is linear.
+    A sample of at most ``max_rows`` labels is used. Their texts stay on the executors, and only sums per bucket are
+    collected. ``rank`` is the number of factors per bucket; with 0 the model is linear. It does not depend on the
+    rows' order or partitioning.
 
-    Rows with a null id or another label are left out, and equal texts with equal labels count once. Without any
-    example the model gives every text 0.5.
+    Rows with a null id or another label are left out, equal texts with equal labels count once, and other columns are
+    ignored. Without any example the model gives every text 0.5.
     """
-    require(min(max_rows, max_terms) >= 1 and rank >= 0, "max_rows and max_terms must be positive, rank not negative")
+    require(min(max_rows, n_buckets) >= 1 and rank >= 0, "max_rows and n_buckets must be positive, rank not negative")
     labels = labels.select("doc_id", F.col("label").try_cast("double")).where("label IN (0, 1)")
     labels = broadcast_if_small(bounded_sample(labels, max_rows, seed), max_rows)
-    examples = docs.select("doc_id", "text").join(labels, "doc_id").select(valid_text(), "label")
-    examples = materialize(examples.distinct())
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").select(valid_text(), "label")
+    labelled = materialize(labelled.distinct())
+    if labelled.isEmpty():
+        return FactorizationMachine.of(0, np.zeros((1, n_buckets)))
 
-    telling = _telling_terms(examples, max_terms)
-    terms = telling["term"].to_numpy()
-    values = per_text(lambda texts: pack(term_values(texts, terms), len(terms) * np.arange(len(texts) + 1)), "BINARY")
-    rows = examples.select(F.xxhash64("text").alias("draw"), "label", values.alias("values"))
-    rows = materialize(rows).orderBy("draw", "label").limit(max_rows).toArrow()
-    matrix = unpack(rows["values"])[0].reshape(rows.num_rows, len(terms))
-    return _train(matrix, rows["label"].to_numpy(), telling, rank, np.random.default_rng(seed))
+    examples = Examples.of(labelled, partial(term_values, n_buckets=n_buckets), n_buckets)
+    problem = _Problem(examples, *examples.total(_count_texts, None))
+    bias, table = problem.solve(np.log((problem.n_texts[1] + 1) / (problem.n_texts[0] + 1)), np.zeros((1, n_buckets)))
+    if rank and (factors := problem.starting_factors(FactorizationMachine.of(bias, table), rank, seed)).any():
+        bias, table = problem.solve(bias, np.vstack((table, factors)))
+    return FactorizationMachine.of(bias, table)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -98,72 +125,118 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if length in STEM_LENGTHS:
             rows.append(owners)
             terms.append(stems)
-    return np.concatenate(rows), np.concatenate(terms).view(np.int64)
-
-
-def term_values(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """By text and term, how often the term occurs, up to ``SATURATION``."""
-    rows, found = hashed_terms(texts)
-    columns = pc.index_in(found, pa.array(terms)).fill_null(len(terms)).to_numpy()
-    counts = np.bincount(rows * (len(terms) + 1) + columns, minlength=len(texts) * (len(terms) + 1))
-    return np.minimum(counts.reshape(len(texts), -1)[:, :-1], SATURATION).astype(np.uint8)
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The terms with the most ``evidence`` (a log likelihood ratio) of going with one label, and their ``log_odds``."""
-
-    def count_texts(batch: pa.RecordBatch) -> Iterator[Rows]:
-        for some in text_slices(batch["text"], max_bytes=1 << 20):
-            rows, terms = hashed_terms(batch["text"][some])
-            coded = pa.array(terms).dictionary_encode()
-            pairs = np.sort(rows << 32 | coded.indices.to_numpy())
-            rows, columns = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
-            toxic = np.bincount(columns, batch["label"][some].to_numpy()[rows])
-            yield {"term": coded.dictionary, "toxic": toxic, "clean": np.bincount(columns) - toxic}
-
-    counts = per_batch(examples, count_texts, "term BIGINT, toxic DOUBLE, clean DOUBLE").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = materialize(counts.where("toxic + clean > 1"))
-    usual = counts.selectExpr("(sum(toxic) + 1) / (sum(toxic + clean) + 2)").first()[0] or 0.5
-    toxic, clean = F.col("toxic"), F.col("clean")
-    evidence = sum(F.zeroifnull(n * F.log(n / (toxic + clean) / p)) for n, p in ((toxic, usual), (clean, 1 - usual)))
-    log_odds = F.log((toxic / usual + 1) / (clean / (1 - usual) + 1))
-    terms = counts.select("term", evidence.alias("evidence"), log_odds.alias("log_odds"))
-    return terms.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-
-
-def _train(
-    matrix: np.ndarray, labels: np.ndarray, telling: pa.Table, rank: int, random: np.random.Generator
-) -> FactorizationMachine:
-    """Minimize the penalized logistic loss.
+    return np.concatenate(rows), np.concatenate(terms)
 
-    Among so many terms, some go with the label by chance. So a term's parameters are scaled by how far its evidence
-    exceeds what chance gives, and its weight also by its log odds. Dropping terms at random makes each pull its weight.
-    """
-    terms, evidence, log_odds = (column.to_numpy() for column in telling.columns)
-    n_rows = len(labels)
-    trust = sigmoid((evidence - 0.8 * math.log(300 * n_rows + 1)) / 1.5)
-    weight_scale = trust * log_odds**2 / np.max(log_odds**2, initial=1) + 0.005
-    factor_scale = 0.2 * trust[:, None]
-    bias = np.array([math.log((labels.sum() + 1) / (n_rows - labels.sum() + 1))])
-    weights, factors = np.zeros(len(terms)), random.normal(0, 0.05, (len(terms), rank))
-
-    def model() -> FactorizationMachine:
-        return FactorizationMachine(terms, float(bias[0]), weights * weight_scale, factors * factor_scale)
-
-    optimizer = Adam([bias, weights, factors], LEARNING_RATE, STEPS)
-    for _ in range(STEPS if n_rows else 0):
-        batch, current = random.integers(n_rows, size=BATCH_ROWS), model()
-        values = matrix[batch] * (random.random(len(terms)) >= DROPOUT).astype(np.float64)
-        errors = (sigmoid(current.margins(values)) - labels[batch]) / BATCH_ROWS
-        pulls = values.T @ (errors[:, None] * (values @ current.factors))
-        pulls -= (errors @ values**2)[:, None] * current.factors
-        directions = factors / np.sqrt((factors**2).sum(axis=1, keepdims=True) + 0.01)
-        optimizer.step(
-            [
-                errors.sum(keepdims=True),
-                errors @ values * weight_scale + WEIGHT_PENALTY / n_rows * np.sign(weights),
-                pulls * factor_scale + FACTOR_PENALTY / n_rows * directions,
-            ]
-        )
-    return model()
+
+def term_values(texts: ArrowColumn, n_buckets: int) -> Csr:
+    """By text and bucket, how often its terms occur, up to ``SATURATION``. A long text is counted piece by piece."""
+    pieces, by_text = text_pieces(texts, anywhere=True)
+    owners, shape = owners_of(by_text), (len(texts), n_buckets)
+    counts = Csr.summing(*np.empty((3, 0), np.int64), shape)
+    for some in text_slices(pieces):
+        rows, terms = hashed_terms(pieces[some])
+        places, found = np.unique(owners[some][rows] * n_buckets + (terms % n_buckets).view(np.int64), return_counts=True)
+        entries = zip((counts.rows(), counts.columns, counts.values), (*np.divmod(places, n_buckets), found))
+        counts = Csr.summing(*map(np.concatenate, entries), shape)
+    return counts._replace(values=np.minimum(counts.values, SATURATION))
+
+
+@dataclass(frozen=True)
+class _Problem:
+    """The examples, and for each label its number of texts, in all and with a term of each bucket."""
+
+    examples: Examples
+    n_texts: np.ndarray
+    texts_with: np.ndarray
+
+    def factor_penalties(self) -> np.ndarray:
+        """They grow like the gradient that chance alone gives a bucket."""
+        return FACTOR_PENALTY * np.sqrt(self.texts_with.sum(axis=0) + 25)
+
+    def solve(self, bias: float, table: np.ndarray) -> tuple[float, np.ndarray]:
+        """Minimize the penalized logistic loss from a start.
+
+        As in the adaptive lasso (Zou, 2006), a weight costs less the more its bucket leans to one label by itself.
+        """
+        shares = (self.texts_with.sum(axis=1, keepdims=True) + 1) / (self.texts_with.sum() + 2)
+        clean, toxic = self.texts_with / shares + 3
+        leaning, frequency = np.abs(np.log(toxic / clean)) + 0.1, self.texts_with.sum(axis=0)
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            trial = point[1:].reshape(table.shape)
+            (loss, by_bias), by_table = self.examples.total(_loss_and_gradient, FactorizationMachine.of(point[0], trial))
+            pull = SQUARED_WEIGHT_PENALTY * trial[0] / leaning**2
+            by_table[0] += pull
+            return loss + (pull * trial[0]).sum() / 2, np.append(by_bias, by_table)
+
+        def per_parameter(of_bias: float, of_weights: np.ndarray, of_factors: np.ndarray) -> np.ndarray:
+            return np.concatenate([[of_bias], of_weights, *[of_factors] * (len(table) - 1)])
+
+        penalties = per_parameter(0, WEIGHT_PENALTY / leaning, self.factor_penalties())
+        curvatures = per_parameter(self.n_texts.sum() / 40, 3 / leaning**2 + frequency / 16, 2.5 + frequency / 4)
+        point = minimize_with_l1(objective, np.append(bias, table), penalties, curvatures, FIT_PASSES)
+        return point[0], point[1:].reshape(table.shape)
+
+    def starting_factors(self, linear: FactorizationMachine, rank: int, seed: int) -> np.ndarray:
+        """Factors that lower the penalized loss of the ``linear`` model; all zero if none are found.
+
+        This is a power iteration on the matrix of how much each pair of buckets goes with the errors. Every step
+        favours the buckets whose pull stands out from its noise, so that a few real pairs outgrow the many chance ones.
+        """
+        factors = np.random.default_rng(seed).normal(size=(rank, linear.n_buckets)) * self.texts_with.sum(axis=0) ** 0.5
+        for step in range(SEARCH_PASSES):
+            _, (noise, *pulls) = self.examples.total(_pulls, (linear, factors.astype(np.float32)))
+            evidence = pulls / np.sqrt(noise + 1e-6)
+            stressed = evidence * np.maximum(np.linalg.norm(evidence, axis=0) - 1, 0) ** 2
+            factors = stressed / (np.linalg.norm(stressed) or 1) + (factors / 3 if step else 0)
+        factors *= np.linalg.norm(evidence, axis=0) > 4
+        if not factors.any():
+            return factors
+        factors /= np.linalg.norm(factors, axis=0).max()
+        pairs_only = FactorizationMachine.of(0, np.insert(factors, 0, 0, axis=0))
+        losses, _ = self.examples.total(_losses_by_length, (linear, pairs_only))
+        lengths = np.array([0, *START_LENGTHS])
+        return factors * lengths[np.argmin(losses + lengths * (self.factor_penalties() * np.abs(factors)).sum())]
+
+
+def _margins(chunk: Chunk, model: FactorizationMachine) -> np.ndarray:
+    return model.margins(model.own_columns(chunk.rows, chunk.buckets))
+
+
+def _loss(margins: np.ndarray, labels: np.ndarray) -> float:
+    return (np.logaddexp(0, margins) - labels * margins).sum()
+
+
+def _count_texts(chunk: Chunk, _: None) -> tuple[np.ndarray, np.ndarray]:
+    present, by_label = chunk.rows._replace(values=np.ones(len(chunk.rows.values))), (1 - chunk.labels, chunk.labels)
+    return np.sum(by_label, axis=1), np.array([present.weighted_sum(labels) for labels in by_label])
+
+
+def _loss_and_gradient(chunk: Chunk, model: FactorizationMachine) -> tuple[np.ndarray, np.ndarray]:
+    rows, own = chunk.rows, model.own_columns(chunk.rows, chunk.buckets)
+    margins = model.margins(own)
+    errors = sigmoid(margins) - chunk.labels
+    gradient = np.array([rows.weighted_sum(errors * sums) for sums in (1, *map(own.times, model.factors.T))])
+    # A term is no pair with itself.
+    _, ours, theirs = np.intersect1d(chunk.buckets, model.buckets, assume_unique=True, return_indices=True)
+    gradient[1:, ours] -= (own.squared().weighted_sum(errors) * model.factors.T)[:, theirs]
+    return np.array([_loss(margins, chunk.labels), errors.sum()]), gradient
+
+
+def _pulls(chunk: Chunk, given: tuple[FactorizationMachine, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per bucket, the sum of the squares of all its texts' pulls, and then their sum on each factor."""
+    (linear, factors), rows, owners = given, chunk.rows, chunk.rows.rows()
+    shortfalls = (chunk.labels - sigmoid(_margins(chunk, linear)))[owners] * rows.values
+    totals = np.zeros((1 + len(factors), rows.width))
+    for place, factor in enumerate(factors[:, chunk.buckets], 1):
+        own = rows.values * factor[rows.columns]
+        pulls = shortfalls * (np.bincount(owners, own)[owners] - own)
+        totals[0] += np.bincount(rows.columns, pulls**2, rows.width)
+        totals[place] = np.bincount(rows.columns, pulls, rows.width)
+    return np.zeros(0), totals
+
+
+def _losses_by_length(chunk: Chunk, models: tuple[FactorizationMachine, ...]) -> tuple[np.ndarray, np.ndarray]:
+    linear, pairs = (_margins(chunk, model) for model in models)
+    losses = [_loss(linear + length**2 * pairs, chunk.labels) for length in (0, *START_LENGTHS)]
+    return np.array(losses), np.zeros((1, chunk.rows.width))
