@@ -3,6 +3,9 @@
 Unlabelled text is good with some probability, the *prior*, and bad otherwise. So the loss on bad text is the loss on
 unlabelled text less the prior's share of the loss on trusted text. A flexible model can push that estimate below zero
 by memorizing; whenever it does, the step is taken backwards.
+
+The model sees a text twice. Its words and character n-grams are hashed into buckets that each have a weight, and a
+small network reads measures of its form, such as its length and its share of symbols.
 """
 
 import math
@@ -10,66 +13,89 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgercast.llm.arrays import mix, owners_of, pack, run_offsets, sums, unpack
 from ledgercast.llm.frames import bounded_sample, per_text, require
 from ledgercast.llm.learning import Adam, sigmoid
-from ledgercast.llm.text import LETTER, NUMBER, SYMBOL, Characters, hash_spans, split_words
-from ledgercast.runtime import broadcast_if_small, materialize
+from ledgercast.llm.text import LETTER, NUMBER, SYMBOL, Characters, hash_ngrams, hash_spans, ngram_starts, split_words, text_pieces, text_slices
+from ledgercast.runtime import broadcast_if_small
 
 N_SIGNALS = 14
+GRAM_LENGTHS = (1, 2, 3)
 HIDDEN_UNITS = 32
-STEPS = 800
-BATCH_ROWS = 256
-LEARNING_RATE = 0.02
+STEPS = 400
+BATCH_ROWS = 128
+LEARNING_RATE = 0.03
 WEIGHT_PENALTY = 1.0
+GRAM_PENALTY = 0.5
 PRIOR_FOLDS = 3
 
+# A bucket holds the root of its share of a text's n-grams, as a byte in which this stands for 1.
+_FULL = 255
+
+# The model divides those bytes by this, which gives all buckets together about the spread of the signals.
+GRAM_UNIT = 64
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A network with one hidden layer over the standardized ``text_signals``, and the prior it was trained with."""
+    """Weights for the ``text_features``, which are standardized first, and the prior that they were trained with."""
 
     prior: float
     means: np.ndarray
     spreads: np.ndarray
+    gram_means: np.ndarray
     inner_weights: np.ndarray
     inner_bias: np.ndarray
     outer_weights: np.ndarray
     outer_bias: np.ndarray
+    gram_weights: np.ndarray
 
-    def layers(self, signals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden units and the scores."""
-        inputs = (signals - self.means) / self.spreads
-        hidden = np.maximum(inputs @ self.inner_weights + self.inner_bias, 0)
-        return inputs, hidden, sigmoid(hidden @ self.outer_weights + self.outer_bias)
+    def layers(self, features: np.ndarray, precision: type = np.float64) -> tuple[np.ndarray, ...]:
+        """The signals and the n-grams as inputs, the hidden units, and the scores."""
+        signals = (features["signals"] - self.means) / self.spreads
+        grams, weights = features["grams"].astype(precision), self.gram_weights
+        hidden = np.maximum(signals @ self.inner_weights + self.inner_bias, 0)
+        wording = grams @ weights.astype(precision) / GRAM_UNIT - self.gram_means @ weights
+        return signals, grams, hidden, sigmoid(hidden @ self.outer_weights + wording + self.outer_bias)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        signals = text_signals(texts)
-        return np.where(signals[:, 0] > 0, self.layers(signals)[-1].round(12), 0)
+        features = text_features(texts, len(self.gram_weights) // 2)
+        return np.where(features["signals"][:, 0] > 0, self.layers(features)[-1].round(12), 0)
 
 
 def fit_quality(
-    docs: DataFrame, trusted: DataFrame, prior: float | None = None, max_rows: int = 20_000, seed: int = 0
+    docs: DataFrame,
+    trusted: DataFrame,
+    prior: float | None = None,
+    max_rows: int = 20_000,
+    n_buckets: int = 1024,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is ``trusted``, against all of ``docs`` as unlabelled text.
 
-    Each side is a sample of at most ``max_rows`` documents. Unless it is given, the ``prior``, the share of good text
-    in ``docs``, is estimated from the same two samples. Rows with a null id are left out, and trusting an id twice is
-    like trusting it once. Without any trusted document the model gives 0.5 to every text that has a word.
+    Each side is a sample of at most ``max_rows`` documents, of which the driver gets a little over ``2 * n_buckets``
+    bytes each, however long they are. Unless it is given, the ``prior``, the share of good text in ``docs``, is
+    estimated from the same two samples. Rows with a null id are left out, a repeated row or trusted id counts once, and
+    other columns are ignored. Without any trusted document the model gives 0.5 to every text that has a word.
     """
-    require(max_rows >= 1 and (prior is None or 0 < prior < 1), "max_rows must be positive and the prior in (0, 1)")
+    require(min(max_rows, n_buckets) >= 1, "max_rows and n_buckets must be positive")
+    require(prior is None or 0 < prior < 1, "the prior must lie between 0 and 1")
 
-    def signals_of(ids: DataFrame, draw: int) -> np.ndarray:
+    def packed(texts: pa.Array) -> pa.Array:
+        features = text_features(texts, n_buckets)
+        return pack(features.view(np.uint8), features.itemsize * np.arange(len(texts) + 1))
+
+    def features_of(ids: DataFrame, draw: int) -> np.ndarray:
         ids = broadcast_if_small(bounded_sample(ids, max_rows, draw), max_rows)
-        signals = per_text(lambda texts: pack(text_signals(texts), N_SIGNALS * np.arange(len(texts) + 1)), "BINARY")
-        rows = materialize(docs.join(ids, "doc_id", "left_semi").select("doc_id", signals.alias("signals")))
-        rows = rows.distinct().orderBy("doc_id", "signals").limit(max_rows).toArrow()
-        return unpack(rows["signals"], np.float64)[0].reshape(-1, N_SIGNALS)
+        rows = docs.join(ids, "doc_id", "left_semi").select("doc_id", per_text(packed, "BINARY").alias("features"))
+        rows = rows.distinct().orderBy("doc_id", "features").limit(max_rows).toArrow()
+        return unpack(rows["features"], _feature_type(n_buckets))[0]
 
-    positives = signals_of(trusted.select("doc_id").distinct(), seed)
-    unlabelled, random = signals_of(docs.select("doc_id"), seed + 1), np.random.default_rng(seed)
+    positives = features_of(trusted.select("doc_id").distinct(), seed)
+    unlabelled, random = features_of(docs.select("doc_id"), seed + 1), np.random.default_rng(seed)
     return train(positives, unlabelled, prior or estimate_prior(positives, unlabelled, random), random)
 
 
@@ -78,53 +104,99 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", per_text(model.score, "DOUBLE"))
 
 
-def text_signals(texts: pa.Array) -> np.ndarray:
-    """By text, measures of its length, repetitiveness and make-up. The first is 0 exactly if it has no word."""
+def text_features(texts: pa.Array, n_buckets: int) -> np.ndarray:
+    """A record per text: its ``signals``, and as ``grams`` so many buckets of its words and as many of its n-grams.
+
+    Signals measure length, repetitiveness and make-up; the first is 0 exactly if there is no word. A long text is
+    counted in pieces, and whether a word occurs only once is then judged within its piece.
+    """
+    pieces, by_text = text_pieces(texts, anywhere=True)
+    owners, counts = owners_of(by_text), np.zeros((len(texts), N_SIGNALS + 2 * n_buckets), np.int64)
+    for some in text_slices(pieces):
+        found = np.hstack((_count_forms(pieces[some]), *_count_grams(pieces[some], n_buckets)))
+        firsts = run_offsets(owners[some])[:-1]
+        counts[owners[some][firsts]] += np.add.reduceat(found, firsts) if len(firsts) < len(found) else found
+
+    n_words, n_characters, word_bytes, of_words, of_characters, grams = np.hsplit(counts, [1, 2, 3, 8, N_SIGNALS])
+    sizes = np.log1p(n_words), 1 / np.sqrt(n_words + 1), np.log1p(word_bytes / (n_words + 1))
+    features = np.empty(len(texts), _feature_type(n_buckets))
+    features["signals"] = np.hstack((*sizes, of_words / (n_words + 1), of_characters / (n_characters + 1)))
+    shares = np.hstack([kind / np.maximum(kind.sum(axis=1, keepdims=True), 1) for kind in np.hsplit(grams, 2)])
+    features["grams"] = np.rint(_FULL * np.sqrt(shares))
+    return features
+
+
+def _feature_type(n_buckets: int) -> np.dtype:
+    return np.dtype([("signals", np.float64, N_SIGNALS), ("grams", np.uint8, 2 * n_buckets)])
+
+
+def _count_forms(texts: pa.Array) -> np.ndarray:
+    """By text: its words, its characters, the bytes in its words, and then five kinds of words and six of characters."""
     data, words = split_words(texts)
     points, kinds, offsets, _ = Characters.of(texts)
-    n_words, lengths = np.diff(words.offsets), words.stops - words.starts
+    lengths = words.stops - words.starts
     keys = owners_of(words.offsets).astype(np.uint64) << 44 | hash_spans(data, words.starts, words.stops) >> 20
     counts = np.diff(run_offsets(np.sort(keys)))
     occurs_once, repeats_last = np.repeat(counts, counts) == 1, np.diff(keys, prepend=~keys[:1]) == 0
     capitals, stops = (points >= ord("A")) & (points <= ord("Z")), (points == ord(".")) | (points == ord(","))
 
-    of_words = (occurs_once, repeats_last, lengths == 1, lengths <= 3, lengths > 20)
+    of_words = (lengths, occurs_once, repeats_last, lengths == 1, lengths <= 3, lengths > 20)
     of_characters = (kinds == LETTER, kinds == NUMBER, kinds == SYMBOL, capitals, stops, points == ord("\n"))
-    signals = [
-        np.log1p(n_words),
-        1 / np.sqrt(n_words + 1),
-        np.log1p(sums(lengths, words.offsets) / (n_words + 1)),
-        *(sums(test, words.offsets) / (n_words + 1) for test in of_words),
-        *(sums(test, offsets) / (np.diff(offsets) + 1) for test in of_characters),
-    ]
-    return np.column_stack(signals)
+    found = [*(sums(test, words.offsets) for test in of_words), *(sums(test, offsets) for test in of_characters)]
+    return np.column_stack([np.diff(words.offsets), np.diff(offsets), *found])
+
+
+def _count_grams(texts: pa.Array, n_buckets: int) -> list[np.ndarray]:
+    """By text and bucket, its lower-cased words, and the same for its character n-grams of all ``GRAM_LENGTHS``."""
+    lowered = pc.utf8_lower(texts)
+    (data, words), (points, _, by_text, _) = split_words(lowered), Characters.of(lowered)
+
+    def counted(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        places = owners_of(offsets) * n_buckets + ((hashes >> 32) * n_buckets >> 32).view(np.int64)
+        return np.bincount(places, minlength=len(texts) * n_buckets).reshape(len(texts), n_buckets)
+
+    def of_length(length: int) -> np.ndarray:
+        starts, offsets = ngram_starts(by_text, length)
+        return counted(hash_ngrams(points, length)[starts], offsets)
+
+    return [counted(hash_spans(data, words.starts, words.stops), words.offsets), sum(map(of_length, GRAM_LENGTHS))]
+
+
+def risk_gradients(model: QualityModel, batch: np.ndarray, n_trusted: int, balance: float) -> list[np.ndarray]:
+    """The gradients of the risk under the sigmoid loss, in which trusted rows weigh ``balance`` times their prior.
+
+    The trusted rows come first in ``batch``. If the estimated loss on bad text is negative, the gradients are instead
+    those that lead back to zero.
+    """
+    (signals, grams, hidden, scores), sizes = model.layers(batch, np.float32), [n_trusted, len(batch) - n_trusted]
+    as_good, as_bad = (np.repeat(np.divide(shares, sizes), sizes) for shares in ([model.prior, 0], [-model.prior, 1]))
+    errors = (as_bad - balance * as_good if as_bad @ scores >= 0 else -as_bad) * scores * (1 - scores)
+    inside = errors[:, None] * model.outer_weights * (hidden > 0)
+    by_gram = errors.astype(np.float32) @ grams / GRAM_UNIT - errors.sum() * model.gram_means
+    return [signals.T @ inside, inside.sum(axis=0), errors @ hidden, errors.sum(keepdims=True), by_gram]
 
 
 def train(positives: np.ndarray, unlabelled: np.ndarray, prior: float, random: np.random.Generator) -> QualityModel:
-    """Minimize the non-negative risk under the sigmoid loss, given rows of signals."""
-    width = unlabelled.shape[1]
-    seen = unlabelled if len(unlabelled) else np.zeros((1, width))
-    inner, outer = random.normal(0, width**-0.5, (width, HIDDEN_UNITS)), np.zeros(HIDDEN_UNITS)
-    parameters = [inner, np.zeros(HIDDEN_UNITS), outer, np.zeros(1)]
-    model = QualityModel(prior, seen.mean(axis=0), seen.std(axis=0) + 1e-3, *parameters)
+    """Minimize the non-negative risk, given the features of both samples."""
+    seen = unlabelled if len(unlabelled) else np.zeros(1, unlabelled.dtype)
+    usual = seen["signals"].mean(axis=0), seen["signals"].std(axis=0) + 1e-3, seen["grams"].mean(axis=0) / GRAM_UNIT
+    inner, outer = random.normal(0, N_SIGNALS**-0.5, (N_SIGNALS, HIDDEN_UNITS)), np.zeros(HIDDEN_UNITS)
+    parameters = [inner, np.zeros(HIDDEN_UNITS), outer, np.zeros(1), np.zeros(seen["grams"].shape[1])]
+    model = QualityModel(prior, *usual, *parameters)
     if not len(positives) or not len(unlabelled):
         return model
 
     # Hidden units grow with the distance from the usual text, so the model sets out distrusting what is unusual.
     outer -= 0.05
-    as_good = np.repeat([prior, 0], BATCH_ROWS) / BATCH_ROWS
-    as_bad = np.repeat([-prior, 1], BATCH_ROWS) / BATCH_ROWS
-    optimizer, decay = Adam(parameters, LEARNING_RATE, STEPS), WEIGHT_PENALTY / len(positives)
+    optimizer, batch = Adam(parameters, LEARNING_RATE, STEPS), np.empty(2 * BATCH_ROWS, seen.dtype)
+    decays = np.array([WEIGHT_PENALTY, 0, WEIGHT_PENALTY, 0, GRAM_PENALTY]) / len(positives)
     for step in range(STEPS):
-        batch = np.vstack([random.choice(rows, BATCH_ROWS) for rows in (positives, unlabelled)])
-        inputs, hidden, scores = model.layers(batch)
+        for rows, half in zip((positives, unlabelled), np.split(batch, 2)):
+            rows.take(random.integers(len(rows), size=BATCH_ROWS), out=half, mode="clip")
         # At first both classes weigh the same, or the loss would saturate on calling everything the larger one.
         balance = np.interp(step / STEPS, [0.4, 0.6], [(1 - prior) / prior, 1])
-        errors = (as_bad - balance * as_good if as_bad @ scores >= 0 else -as_bad) * scores * (1 - scores)
-        inside = errors[:, None] * outer * (hidden > 0)
-        optimizer.step(
-            [inputs.T @ inside + decay * inner, inside.sum(axis=0), errors @ hidden + decay * outer, errors.sum()]
-        )
+        gradients = zip(risk_gradients(model, batch, BATCH_ROWS, balance), decays, parameters)
+        optimizer.step([gradient + decay * parameter for gradient, decay, parameter in gradients])
     return model
 
 
@@ -133,12 +205,13 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, random: np.ran
 
     Where only positives score, the share of the unlabelled rows is the prior times the share of the trusted ones.
     The scores come from models that have not seen the rows, and the cut with the least upper confidence bound is used.
+    A prior that is too high lets a whole kind of bad text pass, so two standard errors are taken off.
     """
     if min(len(positives), len(unlabelled)) < PRIOR_FOLDS:
         return 0.5
     sides = positives, unlabelled
     # A trusted text may be among the unlabelled ones too, so a row's content decides its fold.
-    folds, scores = [mix(rows.sum(axis=1).view(np.uint64)) % PRIOR_FOLDS for rows in sides], [[], []]
+    folds, scores = [mix(rows["signals"].sum(axis=1).view(np.uint64)) % PRIOR_FOLDS for rows in sides], [[], []]
     for fold in range(PRIOR_FOLDS):
         model = train(positives[folds[0] != fold], unlabelled[folds[1] != fold], 0.5, random)
         for rows, row_folds, found in zip(sides, folds, scores):
@@ -146,4 +219,5 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, random: np.ran
     trusted_above, unlabelled_above = (1 - np.searchsorted(np.sort(found), scores[0]) / len(found) for found in scores)
     doubt = math.sqrt(math.log(40) / 2) * sum(len(rows) ** -0.5 for rows in sides)
     best = np.argmin((unlabelled_above + doubt) / trusted_above)
-    return float(np.clip(unlabelled_above[best] / trusted_above[best], 0.01, 0.99))
+    share = min(unlabelled_above[best] / trusted_above[best], 1)
+    return float(np.clip(share - 2 * math.sqrt(share * (1 - share) / len(unlabelled)), 0.01, 0.99))
