@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from ledgercast.errors import SizeLimitError
 from ledgercast.llm.arrays import mix, owners_of
 from ledgercast.llm.frames import Rows, per_batch, per_text, require, valid_text
-from ledgercast.llm.text import LETTER, Characters, hash_ngrams, ngram_starts, text_slices
+from ledgercast.llm.text import LETTER, Characters, hash_ngrams, ngram_starts, text_pieces, text_slices
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2048
 GRAMS_AT_A_TIME = 512
 
+# A long text is read in pieces of this size, and once more for every so many distinct n-grams that it has.
+PIECE_BYTES = 1 << 18
+GRAMS_IN_MEMORY = 1 << 19
+
 # The product that bundles n-grams is dense, so it pays to take few texts, with few distinct n-grams, at a time.
 _SLICE = {"max_bytes": 1 << 17, "max_rows": 64}
 
@@ -58,8 +61,20 @@ class Encoder:
         examples = np.empty(n_grams, np.int64)
         examples[grams] = starts
         counts = np.bincount(owners_of(offsets) * n_grams + grams, minlength=len(texts) * n_grams)
-        weights = np.rint(4 * np.sqrt(counts.astype(np.float32))).reshape(len(texts), n_grams)
-        return weights, letters[examples[:, None] + np.arange(self.size)]
+        return _weights(counts).reshape(len(texts), n_grams), letters[examples[:, None] + np.arange(self.size)]
+
+    def weigh_in_parts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``weigh`` gives for one of the ``text_slices``, with the n-grams of a long text in several parts."""
+        if len(texts) != 1 or texts.nbytes <= PIECE_BYTES:
+            yield self.weigh(texts)
+            return
+        pieces, waiting = text_pieces(texts, PIECE_BYTES, anywhere=True)[0], [(0, 1)]
+        while waiting:
+            part, parts = waiting.pop()
+            if weighed := self._weigh_part(pieces, part, parts):
+                yield weighed
+            else:
+                waiting += [(part, 2 * parts), (part + parts, 2 * parts)]
 
     def bind(self, grams: np.ndarray) -> np.ndarray:
         """The vector of each n-gram, eight signs to a byte with a set bit for -1, so that multiplying is XOR."""
@@ -74,12 +89,31 @@ class Encoder:
 
     def bundle(self, weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
         """For each row of ``weights``, the weighted sum of the n-grams' vectors."""
-        bound, negative = self.bind(grams), np.zeros((len(weights), self.dimensions))
-        for start in range(0, len(grams), GRAMS_AT_A_TIME):
-            some = slice(start, start + GRAMS_AT_A_TIME)
-            negative += weights[:, some] @ np.unpackbits(bound[some], axis=1).astype(np.float32)
+        negative, step = np.zeros((len(weights), self.dimensions)), 64 * GRAMS_AT_A_TIME
+        for first in range(0, len(grams), step):
+            bound, own = self.bind(grams[first : first + step]), weights[:, first : first + step]
+            for start in range(0, len(bound), GRAMS_AT_A_TIME):
+                some = slice(start, start + GRAMS_AT_A_TIME)
+                negative += own[:, some] @ np.unpackbits(bound[some], axis=1).astype(np.float32)
         return weights.sum(axis=1, dtype=np.float64, keepdims=True) - 2 * negative
 
+    def _weigh_part(self, pieces: pa.Array, part: int, parts: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """The n-grams of one text whose hashes fall into ``part``; none if they are too many."""
+        letters, grams = np.zeros(self.size - 2, np.uint32), np.empty((0, self.size), np.uint32)
+        hashes, counts = np.empty(0, np.uint64), np.empty(0)
+        for piece in [*(pieces[at : at + 1] for at in range(len(pieces))), pa.array([" "])]:
+            (points, kinds, _, _), carried = Characters.of(pc.utf8_lower(piece)), letters[1 - self.size :]
+            new = np.where(kinds == LETTER, points, 0)
+            letters = np.append(carried, new[(new > 0) | np.append(carried[-1:].any(), new[:-1] > 0)])
+            found = hash_ngrams(letters, self.size)[: 1 - self.size]
+            starts = np.flatnonzero(found % parts == part)
+            hashes, firsts, places = np.unique(np.append(hashes, found[starts]), return_index=True, return_inverse=True)
+            if len(hashes) > GRAMS_IN_MEMORY:
+                return None
+            counts = np.bincount(places, np.append(counts, np.ones(len(starts))))
+            grams = np.vstack((grams, letters[starts[:, None] + np.arange(self.size)]))[firsts]
+        return _weights(counts)[None], grams
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -91,7 +125,7 @@ class LanguageProfiles:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        profiles = self.encoder.bundle(*self.encoder.weigh(texts))
+        profiles = sum(self.encoder.bundle(*part) for part in self.encoder.weigh_in_parts(texts))
         if self.languages and (known := profiles.any(axis=1)).any():
             norms = np.outer(np.linalg.norm(profiles[known], axis=1), np.linalg.norm(self.prototypes, axis=1))
             cosines = np.einsum("td,ld->tl", profiles[known], self.prototypes) / norms
@@ -100,25 +134,26 @@ class LanguageProfiles:
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
-def fit_languages(docs: DataFrame, encoder: Encoder = Encoder()) -> LanguageProfiles:
-    """Bundle the whole ``text`` of all rows into a prototype per ``lang``, for at most ``MAX_LANGUAGES`` languages.
+def fit_languages(docs: DataFrame, encoder: Encoder = Encoder(), max_languages: int = 2048) -> LanguageProfiles:
+    """Bundle the whole ``text`` of all rows into a prototype per ``lang``.
 
-    Rows without a language or without a letter teach nothing, and a repeated row counts each time.
+    Rows without a language or without a letter teach nothing, a repeated row counts each time, and an empty table gives
+    no prototypes. Every task gets all prototypes, so it is an error if there are more than ``max_languages``.
     """
 
     def bundle(batch: pa.RecordBatch) -> Iterator[Rows]:
         coded = batch["lang"].dictionary_encode()
         totals = np.zeros((len(coded.dictionary), encoder.dimensions))
         for some in text_slices(batch["text"], **_SLICE):
-            weights, grams = encoder.weigh(batch["text"][some])
             spoken = coded.indices[some].to_numpy()
             present = np.unique(spoken)
-            totals[present] += encoder.bundle((present[:, None] == spoken) @ weights, grams)
+            for weights, grams in encoder.weigh_in_parts(batch["text"][some]):
+                totals[present] += encoder.bundle((present[:, None] == spoken) @ weights, grams)
         yield {"lang": coded.dictionary, "total": list(totals.astype(np.int64))}
 
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise SizeLimitError(f"more than {MAX_LANGUAGES} languages are too many to send to every task")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise SizeLimitError(f"more than {max_languages} languages are too many to send to every task")
     parts = per_batch(labelled, bundle, "lang STRING, total ARRAY<BIGINT>").selectExpr("lang", "posexplode(total)")
     totals = parts.groupBy("lang", "pos").agg(F.sum("col").alias("total")).toArrow()
     totals = totals.sort_by([("lang", "ascending"), ("pos", "ascending")])
@@ -136,3 +171,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """
     guess = per_text(profiles.predict, "STRUCT<lang_pred: STRING, score: DOUBLE>", **_SLICE)
     return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
+
+
+def _weights(counts: np.ndarray) -> np.ndarray:
+    return np.rint(4 * np.sqrt(counts.astype(np.float32)))

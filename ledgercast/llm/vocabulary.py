@@ -4,6 +4,7 @@ import base64
 import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgercast.errors import SizeLimitError
-from ledgercast.llm.arrays import ArrowColumn, offsets_of, pack, slices, sums, unpack
+from ledgercast.llm.arrays import ArrowColumn, offsets_of, pack, slices, unpack
 from ledgercast.llm.frames import require
 from ledgercast.llm.text import SPACE, Characters, CodedWords
 from ledgercast.runtime import BROADCAST_LIMIT_BYTES
@@ -23,6 +24,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # Up to this many bytes, words are merged side by side as the rows of a matrix, which takes quadratic time in each.
 _MATRIX_WIDTH = 48
 _BYTES_AT_A_TIME = 1 << 19
+_STRETCHES_AT_A_TIME = 1 << 17
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -101,14 +103,15 @@ class Vocabulary:
         begins = np.concatenate(([True], ~self.neighbours[data[:-1], data[1:]], [True]))
         begins[offsets] = True
         borders, found = np.flatnonzero(begins), np.full(len(data), -1, np.int32)
-        starts, lengths = borders[:-1], np.diff(borders)
-        long = lengths > _MATRIX_WIDTH
-        ranks = self.ranks() if long.any() else {}
-        for start, length in zip(starts[long], lengths[long]):
-            ids = merge_bytes(data[start : start + length].tobytes(), ranks)
-            found[start : start + len(ids)] = ids
-        self._merge_side_by_side(self.byte_ids[data], starts[~long], lengths[~long], found)
-        return pack(found[found >= 0], offsets_of(sums(found >= 0, offsets)))
+        byte_ids, ranks = self.byte_ids[data], cache(self.ranks)
+        for some in slices(borders, _BYTES_AT_A_TIME, _STRETCHES_AT_A_TIME):
+            starts, lengths = borders[some], borders[1:][some] - borders[some]
+            long = lengths > _MATRIX_WIDTH
+            for start, length in zip(starts[long], lengths[long]):
+                ids = merge_bytes(data[start : start + length].tobytes(), ranks())
+                found[start : start + len(ids)] = ids
+            self._merge_side_by_side(byte_ids, starts[~long], lengths[~long], found)
+        return pack(found[found >= 0], offsets_of(np.add.reduceat(found >= 0, offsets[:-1], dtype=np.int32)))
 
     def _merge_side_by_side(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, found: np.ndarray) -> None:
         """A row holds a stretch's ids, and in between the ranks of their pairs.

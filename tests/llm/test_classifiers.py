@@ -1,14 +1,24 @@
 """Toxicity, quality and language. Every text here, the insults and groups included, is made up for the tests."""
 
 import random
+import re
+import tracemalloc
+from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgercast.llm.language import Encoder, fit_languages, identify_languages
+from ledgercast.errors import SizeLimitError
+from ledgercast.llm import examples, language, quality, toxicity
+from ledgercast.llm.arrays import mix
+from ledgercast.llm.language import Encoder, LanguageProfiles, fit_languages, identify_languages
+from ledgercast.llm.learning import minimize_with_l1
 from ledgercast.llm.quality import fit_quality, score_quality
+from ledgercast.llm.sparse import Csr
+from ledgercast.llm.tables import read_vocabulary
 from ledgercast.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
 from tests.llm.builders import DOCUMENTS, prose, with_clashes
 
@@ -22,18 +32,45 @@ def scores_of(spark, score, model, texts):
     return np.array([row.score for row in scored.orderBy("doc_id").collect()])
 
 
-def test_the_machine_s_shortcut_equals_the_sum_over_pairs():
+def slopes_of(function, point, step=1e-6):
+    nudges = step * np.eye(point.size).reshape(-1, *point.shape)
+    return np.array([function(point + nudge) - function(point - nudge) for nudge in nudges]).reshape(point.shape) / step / 2
+
+
+def test_the_machine_s_loss_and_gradient_equal_those_of_the_sum_over_pairs():
     rng = np.random.default_rng(0)
-    weights, factors, values = rng.normal(size=6), rng.normal(size=(6, 3)), rng.integers(0, 4, 6).astype(float)
-    pairs = sum(factors[i] @ factors[j] * values[i] * values[j] for i, j in combinations(range(6), 2))
-    model = FactorizationMachine(np.arange(6), 0.5, weights, factors)
-    assert model.margins(values[None])[0] == pytest.approx(0.5 + weights @ values + pairs)
+    table, values, labels = rng.normal(0, 0.3, (4, 6)), rng.integers(0, 3, (9, 6)).astype(float), rng.integers(0, 2, 9)
+    table[:, 2] = 0
 
+    def plain_loss(table):
+        weights, factors = table[0], table[1:].T
+        pairs = [sum(factors[i] @ factors[j] * row[i] * row[j] for i, j in combinations(range(6), 2)) for row in values]
+        chances = 1 / (1 + np.exp(-(0.5 + values @ weights + pairs)))
+        return -np.log(np.where(labels, chances, 1 - chances)).sum()
 
-def test_factors_learn_which_insult_goes_with_which_group_and_weights_alone_do_not(spark):
-    rng = random.Random(0)
-    pairs = [(rng.choice(["grubby", "slimy", "", ""]), rng.choice(["gnomes", "elves", "", ""])) for _ in range(2400)]
-    texts = [f"{prose(rng, 8, 60)} {insult} {prose(rng, 3, 60)} {group}" for insult, group in pairs]
+    chunk = examples.Chunk(np.arange(6), Csr.summing(*np.nonzero(values), values[values > 0], values.shape), labels)
+    (loss, _), gradient = toxicity._loss_and_gradient(chunk, FactorizationMachine.of(0.5, table))
+    assert loss == pytest.approx(plain_loss(table)) and gradient == pytest.approx(slopes_of(plain_loss, table), abs=1e-6)
+
+
+def test_the_optimizer_meets_the_conditions_of_a_lasso_s_minimum():
+    rng = np.random.default_rng(0)
+    rows, wanted = rng.normal(size=(40, 12)), rng.normal(size=40)
+
+    def objective(point):
+        return ((rows @ point - wanted) ** 2).sum() / 2, rows.T @ (rows @ point - wanted)
+
+    point = minimize_with_l1(objective, np.zeros(12), np.full(12, 4.0), np.ones(12), 40)
+    gradient = objective(point)[1]
+    assert 0 < np.count_nonzero(point) < 12 and (np.abs(gradient[point == 0]) <= 4).all()
+    assert gradient[point != 0] == pytest.approx(-4 * np.sign(point[point != 0]), abs=1e-3)
+
+
+@pytest.mark.parametrize(("blanks", "fillers", "linear_accuracy"), [(2, 60, 0.95), (0, 2000, 0.6)])
+def test_factors_learn_which_insult_goes_with_which_group_and_weights_alone_do_not(spark, blanks, fillers, linear_accuracy):
+    rng, neither = random.Random(0), [""] * blanks
+    pairs = [(rng.choice(["grubby", "slimy", *neither]), rng.choice(["gnomes", "elves", *neither])) for _ in range(2400)]
+    texts = [f"{prose(rng, 8, fillers)} {insult} {prose(rng, 3, fillers)} {group}" for insult, group in pairs]
     toxic = np.array([pair in {("grubby", "gnomes"), ("slimy", "elves")} for pair in pairs])
     docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
     labels = spark.createDataFrame(list(enumerate(toxic[:2000].astype(int).tolist())), LABELS)
@@ -42,10 +79,22 @@ def test_factors_learn_which_insult_goes_with_which_group_and_weights_alone_do_n
         scores = scores_of(spark, score_toxicity, fit_toxicity(docs, labels, rank=rank), texts[2000:])
         return ((scores >= 0.5) == toxic[2000:]).mean()
 
-    assert accuracy(8) == 1 and accuracy(0) < 0.95
+    assert accuracy(4) == 1 and accuracy(0) < linear_accuracy
+
 
+def test_hundreds_of_rare_insults_are_all_learned(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuv", k=7)) for _ in range(600)]
+    toxic = np.array([rng.random() < 0.15 for _ in range(22_000)])
+    texts = [f"{prose(rng, 15, 2000)} {rng.choice(insults) if bad else ''}" for bad in toxic]
+    rows = pa.table({"doc_id": range(20_000), "text": texts[:20_000], "label": toxic[:20_000].astype(int)})
+    labelled = spark.createDataFrame(rows)
+    found = scores_of(spark, score_toxicity, fit_toxicity(labelled, labelled), texts[20_000:]) >= 0.7
+    assert found[toxic[20_000:]].mean() >= 0.9 and found[~toxic[20_000:]].mean() < 0.01
 
-def test_toxicity_learns_from_odd_rows_and_reads_long_texts_to_their_end(spark):
+
+def test_toxicity_learns_from_odd_rows_and_reads_long_texts_to_their_end(spark, monkeypatch):
+    monkeypatch.setattr(examples, "CHUNK_BYTES", 10_000)
     rng = random.Random(1)
     rows = [(n, prose(rng, 30) + " Snerkish, snerks!" * (n % 8 == 0)) for n in range(400)]
     labels = [(n, int(n % 8 == 0)) for n in range(-4, 400)] + [(None, 1), (1, None), (2, 7), (8, 1)]
@@ -55,7 +104,7 @@ def test_toxicity_learns_from_odd_rows_and_reads_long_texts_to_their_end(spark):
     long = prose(rng, 200_000)
     scores = scores_of(spark, score_toxicity, model, [None, "", long, f"{long} SNERKED snerks"])
     assert scores[0] == scores[1] and (scores >= 0.7).tolist() == [False, False, False, True]
-    assert np.array_equal(model.factors, again.factors)
+    assert np.array_equal(model.factors, again.factors) and np.array_equal(model.weights, again.weights)
 
 
 def test_quality_finds_the_prior_and_the_junk_without_a_bad_label(spark):
@@ -71,6 +120,42 @@ def test_quality_finds_the_prior_and_the_junk_without_a_bad_label(spark):
     assert scores[-3:-1].tolist() == [0, 0] and scores[-1] < 0.3
 
 
+def test_quality_rejects_nonsense_that_has_the_form_of_good_prose(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices(["an", "er", "ing", "the", "ou", "st", "tion"], k=rng.randint(1, 4))) for _ in range(900)]
+    good = np.array([rng.random() < 0.85 for _ in range(2500)])
+    texts = [" ".join(rng.choices(words, k=rng.randrange(20, 60))) + "." for _ in good]
+    spoiled = {word: "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=len(word))) for word in words}
+    texts = [text if fine else re.sub("[a-z]+", lambda word: spoiled[word[0]], text) for text, fine in zip(texts, good)]
+    trusted = spark.createDataFrame([(n,) for n in range(700) if good[n]], "doc_id BIGINT")
+    model = fit_quality(spark.createDataFrame(list(enumerate(texts[:2000])), DOCUMENTS), trusted)
+    right = (scores_of(spark, score_quality, model, texts[2000:]) >= 0.3) == good[2000:]
+    assert right[good[2000:]].mean() > 0.98 and right[~good[2000:]].mean() >= 0.9
+
+
+@pytest.mark.parametrize("trusted_shift", [0, 9], ids=["positive", "negative"])
+def test_quality_follows_the_risk_or_leaves_its_negative_part(trusted_shift):
+    rng, prior = np.random.default_rng(0), 0.9
+    batch = quality.text_features(pa.array([prose(random.Random(n), 5 + n) for n in range(12)]), n_buckets=3)
+    batch["signals"][:5] += trusted_shift
+    sizes = {"inner_weights": (14, 2), "inner_bias": 2, "outer_weights": 2, "outer_bias": 1, "gram_weights": 6}
+    parameters = {name: rng.uniform(0.05, 0.1, size) for name, size in sizes.items()}
+    model = quality.QualityModel(prior, np.zeros(14), np.ones(14), np.ones(6), **parameters)
+
+    def risks(model):
+        trusted, unlabelled = np.split(model.layers(batch)[-1], [5])
+        return prior * (1 - trusted).mean(), unlabelled.mean() - prior * trusted.mean()
+
+    def followed(model):
+        as_good, as_bad = risks(model)
+        return as_good + as_bad if as_bad >= 0 else -as_bad
+
+    assert (risks(model)[1] < 0) == bool(trusted_shift)
+    for name, gradient in zip(parameters, quality.risk_gradients(model, batch, 5, balance=1)):
+        expected = slopes_of(lambda value: followed(replace(model, **{name: value})), parameters[name])
+        assert gradient == pytest.approx(expected, abs=1e-6)
+
+
 def test_models_of_empty_tables_know_nothing(spark):
     nothing = spark.createDataFrame([], SPOKEN)
     toxicity, quality = fit_toxicity(nothing, spark.createDataFrame([], LABELS)), fit_quality(nothing, nothing)
@@ -82,16 +167,78 @@ def test_models_of_empty_tables_know_nothing(spark):
         assert score(nothing, model).collect() == []
 
 
+def plain_profile(text, dimensions, size):
+    """Letter vectors of signs, rotated by eight places for each step from the n-gram's end, multiplied and added."""
+
+    def signs_of(letter):
+        draws = mix(mix(np.array([ord(letter)])) + mix(np.arange(dimensions // 64)))
+        return 1 - 2 * np.unpackbits(draws.astype("<u8").view(np.uint8)).astype(int)
+
+    spelled = "\0" * (size - 2) + "".join(word + "\0" for word in re.findall(r"[^\W\d_]+", text.lower()))
+    counts, profile = Counter(spelled[at : at + size] for at in range(len(spelled) - size + 1)), np.zeros(dimensions)
+    for gram, count in counts.items():
+        rotated = [np.roll(signs_of(letter), 8 * steps) for steps, letter in enumerate(reversed(gram))]
+        profile += round(4 * count**0.5) * np.prod(rotated, axis=0)
+    return profile
+
+
 @pytest.mark.parametrize("size", [2, 3, 4])
 def test_a_profile_is_the_weighted_sum_of_its_bound_ngrams(size):
     encoder, spelled = Encoder(256, size), "\0" * (size - 2) + "abab\0é\0"
-    grams, counts = np.unique([[*map(ord, spelled[at : at + size])] for at in range(6)], axis=0, return_counts=True)
+    grams = np.unique([[*map(ord, spelled[at : at + size])] for at in range(6)], axis=0)
     signs = 1 - 2 * np.unpackbits(encoder.bind(grams), axis=1).astype(int)
     profiles = encoder.bundle(*encoder.weigh(pa.array(["other", "1. ABab, É", None, "42"])))
-    assert (profiles[1] == np.rint(4 * np.sqrt(counts)) @ signs).all() and not profiles[2:].any()
+    assert (profiles[1] == plain_profile("1. ABab, É", 256, size)).all() and not profiles[2:].any()
     assert np.abs(signs @ signs.T / 256 - np.eye(len(signs))).max() < 0.3
 
 
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_a_text_that_is_read_in_pieces_and_parts_has_the_same_profile(monkeypatch, size):
+    monkeypatch.setattr(language, "PIECE_BYTES", 16)
+    monkeypatch.setattr(language, "GRAMS_IN_MEMORY", 20)
+    encoder, rng = Encoder(64, size), random.Random(size)
+    for text in ("".join(rng.choices("abÉ山 .1", k=900)), "1 " * 40 + "山川" * 90 + "2" * 90 + "z", "1" * 99):
+        found = sum(encoder.bundle(*part) for part in encoder.weigh_in_parts(pa.array([text])))
+        assert (found[0] == plain_profile(text, 64, size)).all()
+
+
+def test_languages_that_tie_go_by_name_and_too_many_are_refused(spark):
+    taught = spark.createDataFrame([(1, "same words", "zz"), (2, "same words", "aa"), (3, "other", "mm")], SPOKEN)
+    assert [row.lang_pred for row in identify_languages(taught, fit_languages(taught)).collect()] == ["aa", "aa", "mm"]
+    with pytest.raises(SizeLimitError):
+        fit_languages(taught, max_languages=2)
+
+
+@pytest.fixture(scope="module")
+def long_texts():
+    """Twenty megabytes of prose, and three of random ideographs without a single space."""
+    ideographs = np.random.default_rng(0).integers(0x4E00, 0x9FFF, 1_000_000, "<u4").tobytes().decode("utf-32-le")
+    return [pa.array([text]) for text in (prose(random.Random(0), 100_000, 20_000) * 31, ideographs)]
+
+
+@pytest.mark.parametrize("name", ["toxicity", "quality", "language", "tokens"])
+def test_one_long_text_needs_little_memory(long_texts, name):
+    work = {
+        "toxicity": lambda texts: toxicity.term_values(texts, 1 << 18),
+        "quality": lambda texts: quality.text_features(texts, 1024),
+        "language": LanguageProfiles(Encoder(), ("xa",), np.ones((1, 2048))).predict,
+    }.get(name) or read_vocabulary().encode
+    for texts in long_texts:
+        tracemalloc.start()
+        work(texts)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 120 << 20
+
+
+def test_a_long_text_s_terms_are_counted_as_if_it_were_read_at_once():
+    texts = pa.array(["short", prose(random.Random(0), 300_000, 200_000), None])
+    rows, terms = toxicity.hashed_terms(texts)
+    found, expected = toxicity.term_values(texts, 1 << 18), Counter(zip(rows.tolist(), (terms % (1 << 18)).tolist()))
+    entries = zip(found.rows().tolist(), found.columns.tolist(), found.values.tolist())
+    assert list(entries) == [(*place, min(count, 3)) for place, count in sorted(expected.items())]
+
+
 def test_languages_are_told_apart_by_the_order_of_their_letters(spark):
     rng, syllables = random.Random(3), {"xa": ["tal", "mir", "os"], "xb": ["lat", "rim", "so"], "xc": ["山", "川水"]}
 
