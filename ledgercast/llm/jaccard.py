@@ -10,6 +10,8 @@
    threshold opens the group, and is then compared with its members exactly.
 
 Near copies that would fill many groups are first sorted into cliques or stars, whose groups need not meet.
+A set's shared tokens also limit its *reach*, the size of the largest set that it could link with. Copies with so many
+edits that they reach no set of their own size are grouped apart, and meet only groups that hold a smaller set.
 """
 
 from collections.abc import Iterator
@@ -35,10 +37,12 @@ from ledgercast.runtime import materialize
 
 TOKENS_PER_MEMBER = 256
 TOKENS_PER_PRODUCT = 4096
+GROUPS_PER_TILE = 1024
 
-_PROFILES = "id BIGINT, size BIGINT, digest BINARY, signature BIGINT, middle BIGINT, n_rare INT, tokens BINARY"
+_PROFILES = """id BIGINT, size BIGINT, reach BIGINT, digest BINARY, signature BIGINT, middle BIGINT, n_rare INT,
+    tokens BINARY"""
 _GROUPS = f"""group_id BIGINT, members ARRAY<STRUCT<node: {NODE}, copies: BIGINT, size: BIGINT, n_tokens: BIGINT>>,
-    clique BIGINT, tokens ARRAY<BIGINT>, n_rare INT, steps BINARY"""
+    clique BIGINT, smallest BIGINT, reach BIGINT, tokens ARRAY<BIGINT>, n_rare INT, steps BINARY"""
 
 
 def jaccard_join(
@@ -59,7 +63,8 @@ def jaccard_join(
     Shingles are taken from the whole text with A-Z lower-cased, and compared by 64-bit hashes. A text with fewer
     words than a shingle is one shingle. Null and wordless texts link with nothing; nor do rows without an id, whose
     component is null. Rows with equal ids are each judged by their own text. A pair exactly at the threshold links.
-    ``block_bytes`` and ``group_tokens`` only shape the work: the text in a task's memory, and the size of a group.
+    An empty table gives no rows. ``block_bytes`` and ``group_tokens`` only shape the work: the text in a task's
+    memory, and the size of a group.
     """
     require(0 < threshold <= 1 and shingle_words >= 1, "threshold must be in (0, 1], and shingle_words at least 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -113,6 +118,7 @@ def _profile(block: pa.Table, answers: pa.Table, width: int, least: Fraction, bu
     return {
         "id": block["doc_id"],
         "size": sizes,
+        "reach": n_shared * (least.numerator + least.denominator) // least.numerator - sizes,
         "digest": pc.if_else(can_link, pack(digests, 2 * np.arange(len(sizes) + 1)), None),
         "signature": signatures.view(np.int64),
         "middle": middles.view(np.int64),
@@ -134,12 +140,13 @@ def _groups(profiles: DataFrame, least: Fraction, group_tokens: int, count_links
         return sets.groupBy("signature").agg(F.count("*").alias("sets"), parts.alias("parts"))
 
     def by_clique(sets: DataFrame) -> DataFrame:
-        return sets.join(cliques, "digest", "left").withColumn("signature", F.coalesce("clique", "signature"))
+        signature = F.expr("coalesce(clique, IF(reach < size, xxhash64(signature, reach), signature))")
+        return sets.join(cliques, "digest", "left").withColumn("signature", signature)
 
-    distinct = profiles.select("digest", "size", "signature").dropDuplicates(["digest"])
+    distinct = profiles.select("digest", "size", "reach", "signature").dropDuplicates(["digest"])
     cliques = (find_cliques if count_links else find_stars)(profiles, signatures(distinct), least)
     parts = signatures(by_clique(distinct)).drop("sets")
-    shared = (F.first(name).alias(name) for name in ("size", "signature", "n_rare", "tokens"))
+    shared = (F.first(name).alias(name) for name in ("size", "reach", "signature", "n_rare", "tokens"))
     sets = by_clique(profiles.groupBy("digest").agg(node_of_copies(), F.count("*").alias("copies"), *shared))
     group_id = F.xxhash64("signature", F.pmod(F.xxhash64("digest"), "parts"))
     grouped = sets.transform(parts_lookup(parts, ["signature"])).withColumn("group_id", group_id)
@@ -160,6 +167,8 @@ def _store(sets: pa.Table) -> Rows:
         "group_id": sets["group_id"][:1],
         "members": pa.ListArray.from_arrays([0, len(members)], contiguous(members.to_struct_array())),
         "clique": sets["clique"][:1],
+        "smallest": [sets["size"].to_numpy().min()],
+        "reach": [sets["reach"].to_numpy().max()],
         "tokens": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
         "n_rare": [places[: len(rare)].max() + 1],
         "steps": [np.diff(places[len(rare) :], prepend=0).astype(np.int32).tobytes()],
@@ -172,16 +181,28 @@ def _meetings(groups: DataFrame) -> DataFrame:
     stored = groups.select("group_id", content)
     others = _pairs(groups).join(stored.toDF("left_id", "queries"), "left_id")
     others = others.join(stored.toDF("right_id", "target"), "right_id")
-    own = groups.where("clique IS NULL AND size(members) > 1").select(content)
+    own = groups.where("clique IS NULL AND size(members) > 1 AND reach >= smallest").select(content)
     return others.select("queries", "target").unionByName(own, allowMissingColumns=True)
 
 
 def _pairs(groups: DataFrame) -> DataFrame:
-    """The ids of the groups that share a rare token. The groups of a clique are looked up as one, and never paired."""
-    rows = groups.selectExpr("explode(slice(tokens, 1, n_rare)) AS token", "group_id", "clique")
-    rows = rows.where("clique IS NULL").drop("clique").union(rows.drop("group_id").dropna().distinct())
-    pairs = rows.toDF("token", "left_id").join(rows.toDF("token", "right_id"), "token").where("left_id < right_id")
-    pairs, in_cliques = pairs.drop("token").distinct(), groups.select("clique", "group_id").dropna()
+    """The ids of the groups that share a rare token and reach one another.
+
+    The groups of a clique are looked up as one, and never paired. Of two groups that do not even reach their own
+    smallest set, one cannot reach the other. The groups of a frequent token meet in tiles of bounded size.
+    """
+    rows = groups.selectExpr("explode(slice(tokens, 1, n_rare)) AS token", "group_id AS id", "smallest", "reach", "clique")
+    of_cliques = rows.where("clique IS NOT NULL").groupBy("token", "clique").agg(F.min("smallest"), F.max("reach"))
+    rows = rows.where("clique IS NULL").drop("clique").union(of_cliques)
+    tiles = rows.groupBy("token").agg(F.ceil(F.count("*") / GROUPS_PER_TILE).alias("tiles"))
+    rows = parts_lookup(tiles, ["token"])(rows).selectExpr(
+        "token", "pmod(id, tiles)", "explode(sequence(0L, tiles - 1))", "struct(id, smallest, reach)"
+    )
+    left, right = rows.toDF("token", "line", "column", "a"), rows.toDF("token", "column", "line", "b")
+    pairs = left.join(right.where("b.reach >= b.smallest"), ["token", "line", "column"])
+    pairs = pairs.where("a.reach >= b.smallest AND b.reach >= a.smallest AND (a.id < b.id OR a.reach < a.smallest)")
+    pairs = pairs.selectExpr("a.id AS left_id", "b.id AS right_id").distinct()
+    in_cliques = groups.select("clique", "group_id").dropna()
     for side in pairs.columns:
         pairs = pairs.join(in_cliques.toDF(side, "group_id"), side, "left")
         pairs = pairs.withColumn(side, F.coalesce("group_id", side)).drop("group_id")

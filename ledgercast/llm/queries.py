@@ -80,7 +80,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, linked by a Jaccard similarity of 0.8 between five-word shingles."""
-    return jaccard_join(read_documents(spark, folder), threshold=0.8, shingle_words=5)
+    return jaccard_join(read_documents(spark, folder), threshold=0.8, shingle_words=5, count_links=False)
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,7 +49,7 @@ links AS (
     SELECT sharing.id, other FROM sharing JOIN items a ON a.id = sharing.id JOIN items b ON b.id = other
     WHERE 100 * shared >= 80 * (a.size + b.size - shared)
 ),{_CLASSES}
-SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM items JOIN classes USING (id)"""
+SELECT id AS doc_id, size AS n_shingles, component_id FROM items JOIN classes USING (id)"""
 
 NEAR_DUPLICATE_EMBEDDINGS = f"""
 WITH RECURSIVE items AS (SELECT vec_id AS id, label, embedding::DOUBLE[] AS v FROM embeddings),

@@ -2,9 +2,11 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from ledgercast.llm import jaccard
+from ledgercast.llm import jaccard, queries
 from ledgercast.llm.graph import connected_components
 from ledgercast.llm.jaccard import jaccard_join
 from tests.llm.builders import DOCUMENTS, classes_of, edited, in_order, prose, with_clashes, words_of
@@ -62,8 +64,23 @@ def test_a_large_class_of_loose_copies_needs_no_comparison_if_links_are_not_coun
     assert groups.count() > 10 and jaccard._meetings(groups).isEmpty()
 
 
+@pytest.mark.parametrize("edits", [2, 3])
+def test_the_query_s_comparisons_grow_no_faster_than_a_class_of_edited_copies(spark, tmp_path, groups_made, edits):
+    rng = random.Random(edits)
+    words = words_of(prose(rng, 120))
+    places = [set(), *(set(rng.sample(range(120), edits)) for _ in range(12_000))]
+    texts = [" ".join(f"new{n}" if at in own else word for at, word in enumerate(words)) for n, own in enumerate(places)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    found = queries.near_duplicate_documents(spark, tmp_path).where("component_id = 0").count()
+    lost = [len({at - back for at in own for back in range(5)} & set(range(116))) for own in places]
+    assert found == sum(116 - n >= 0.8 * (116 + n) for n in lost)
+    [groups] = groups_made
+    assert groups.count() > 15 and jaccard._meetings(groups).count() <= groups.count()
+
+
 @pytest.mark.parametrize("count_links", [True, False], ids=["cliques", "stars"])
-def test_sets_inside_between_and_around_cliques_keep_all_their_links(spark, groups_made, count_links):
+def test_sets_inside_between_and_around_cliques_keep_all_their_links(spark, groups_made, monkeypatch, count_links):
+    monkeypatch.setattr(jaccard, "GROUPS_PER_TILE", 3)
     rng = random.Random(3)
     first, second = prose(rng, 110), prose(rng, 200)
     texts = [edited(rng, text, rng.randrange(6)) for text in (first, second, f"{first} {prose(rng, 20)}") * 130]
