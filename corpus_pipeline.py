@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before has kept, and the folder of input tables. All but the
 last return the columns of ``documents``; further input columns are dropped, whatever their names. Nulls in any column,
-empty and very long texts and empty tables pass through every stage unless its docstring says otherwise.
+empty and very long texts, repeated rows and empty tables pass through every stage unless its docstring says otherwise.
 
     spark-submit corpus_pipeline.py FOLDER OUTPUT
 """
@@ -23,7 +23,10 @@ from ledgercast.runtime import broadcast_if_small, build_session, materialize, s
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a model of the folder's labelled documents scores below 0.7. Without labels, all stay."""
+    """Keep the rows that a model of the folder's labelled documents scores below 0.7. Without labels, all stay.
+
+    Repeated rows stay or go together, and a null text is judged as an empty one.
+    """
     scored = score_toxicity(docs.select(*DOCUMENT_COLUMNS), toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < TOXIC_FROM).drop("score")
 
@@ -48,13 +51,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 13 or more words that a smaller id has, and drop the documents that lose all their words."""
+    """Cut the passages of 13 or more words that a smaller id has, and drop the documents that lose all their words.
+
+    Repeated rows do not cut one another, and each comes back.
+    """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS)).where("n_removed = 0 OR n_removed < n_words")
     return cut.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Resample to as many words, with sources weighing 1, 2, 3, 1, ... A document taken twice is two equal rows."""
+    """Resample to as many words, with sources weighing 1, 2, 3, 1, ... A document taken twice is two equal rows.
+
+    Repeated rows each count towards their source, and are taken equally often.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return repeat_copies(mix_sources(docs, cyclic_weights(docs))).select(*DOCUMENT_COLUMNS)
 

@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercast.llm.frames import Rows, per_cogroup, per_group, per_text, rows_of, valid_text
+from ledgercast.runtime import parallelism
 
 BYTES_PER_ROW = 256
 
+# A task works through about this much text, one block after the other.
+TASK_BYTES = 64 << 20
+
 # Beyond this, the rows around the parcels would outweigh the further shuffle that relays cost.
 MAX_DIRECT_BLOCKS = 1 << 15
 
@@ -53,11 +57,13 @@ class Blocks:
 
     Rows are dealt by id and text together, so neither a frequent id nor a much-copied text fills a block. If rows that
     are equal in both would, only one of each kind enters a block, and all are ``waiting`` outside for its results.
+    Every pass over them has a number of ``tasks`` that grows with the text, whatever the session's default is.
     Functions get a block as a table of ``block``, ``doc_id``, ``text`` and ``stands_for``, a number of input rows.
     """
 
     rows: DataFrame
     count: int
+    tasks: int
     waiting: DataFrame | None = None
 
     @classmethod
@@ -66,6 +72,7 @@ class Blocks:
         kinds = docs.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(weight).alias("total"), F.max(weight).alias("one"))
         size, in_repeats = kinds.selectExpr("zeroifnull(sum(total))", "zeroifnull(max(total - one))").first()
         count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+        tasks = max(parallelism(docs.sparkSession), min(count, math.ceil(size / TASK_BYTES)))
         content = (
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"),
             F.col("doc_id").cast("long"),
@@ -73,11 +80,11 @@ class Blocks:
         )
         row = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
         if in_repeats <= block_bytes:
-            return cls(docs.select(*content, row, F.lit(1).alias("stands_for")), count)
+            return cls(docs.select(*content, row, F.lit(1).alias("stands_for")), count, tasks)
         key = F.struct("doc_id", F.sha2(valid_text(), 256).alias("digest"))
         keyed = docs.select(*content, key.alias("row"))
         distinct = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("stands_for"))
-        return cls(distinct, count, docs.select(key.alias("row_key"), row))
+        return cls(distinct, count, tasks, docs.select(key.alias("row_key"), row))
 
     def consult(self, enquiry: Enquiry) -> DataFrame:
         """The answers to all blocks' questions. Sorted by ``bucket``, a ``block``'s are in the order that it asked."""
@@ -97,16 +104,20 @@ class Blocks:
             parcels = parcels.sort_by("block")
             return rows_of(parcels) | enquiry.split(parcels, answers)
 
-        questions = per_group(self.rows, ["block"], send, asked)
+        questions = self.each(self.rows, "block", send, asked)
         if span == 1:
-            return per_group(questions, ["bucket"], reply, answered)
+            return self.each(questions, "bucket", reply, answered)
         questions = questions.withColumn("relay", F.expr(f"block DIV {span} * {span} + bucket DIV {span}"))
-        answers = per_group(per_group(questions, ["relay"], pass_on, asked), ["bucket"], reply, answered)
-        return per_cogroup(questions, answers.withColumnRenamed("block", "relay"), ["relay"], hand_back, answered)
+        answers = self.each(self.each(questions, "relay", pass_on, asked), "bucket", reply, answered)
+        return self._both(questions, answers.withColumnRenamed("block", "relay"), "relay", hand_back, answered)
+
+    def each(self, frame: DataFrame, key: str, function: Callable[[pa.Table], Rows], schema: str) -> DataFrame:
+        """``per_group`` for groups that are about as many and as large as the blocks."""
+        return per_group(frame.repartition(self.tasks, key), [key], function, schema)
 
     def meet(self, mail: DataFrame, function: Callable[[pa.Table, pa.Table], Rows], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block and the rows of ``mail`` addressed to that ``block``."""
-        return per_cogroup(self.rows, mail, ["block"], lambda rows, theirs: function(_opened(rows), theirs), schema)
+        return self._both(self.rows, mail, "block", lambda rows, theirs: function(_opened(rows), theirs), schema)
 
     def update(self, mail: DataFrame, function: Callable[[pa.Table, pa.Table], Rows], columns: str) -> DataFrame:
         """The documents with ``columns`` added or replaced, which ``function`` returns for each row of a block.
@@ -122,12 +133,17 @@ class Blocks:
         row = F.col("row")
         for name in added.names:
             row = row.withField(name, F.col(name))
-        updated = per_cogroup(self.rows, mail, ["block"], of_block, StructType([*added, self.rows.schema["row"]]))
+        updated = self._both(self.rows, mail, "block", of_block, StructType([*added, self.rows.schema["row"]]))
         if self.waiting is not None:
             # Spark splits a frequent key between tasks only if nothing after the join counts on its being together.
             updated = self.waiting.join(updated.withColumnRenamed("row", "row_key"), "row_key").hint("rebalance")
         return updated.select((row if "text" in added.names else row.dropFields("text")).alias("row")).select("row.*")
 
+    def _both(
+        self, left: DataFrame, right: DataFrame, key: str, function: Callable[..., Rows], schema: str | StructType
+    ) -> DataFrame:
+        return per_cogroup(*(side.repartition(self.tasks, key) for side in (left, right)), [key], function, schema)
+
 
 def _signed(parcels: Rows, sender: pa.Scalar) -> Rows:
     return {**parcels, "block": np.full(len(parcels["bucket"]), sender.as_py())}

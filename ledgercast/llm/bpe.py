@@ -31,8 +31,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     """Replace each row's whole ``text`` by its ``token_ids``, without special tokens.
 
     Null and empty texts give no ids. Every row comes back, also repeated ones and those without a ``doc_id``, with
-    its other columns; one that is already named ``token_ids`` is replaced. ``block_bytes`` is the text in a task's
-    memory.
+    its other columns; one that is already named ``token_ids`` is replaced. An empty table gives no rows.
+    ``block_bytes`` is the text in a task's memory; a longer text is split into words piece by piece.
     """
     return encode_into(docs, vocabulary, lambda ids: {"token_ids": ids}, "token_ids ARRAY<INT>", block_bytes)
 

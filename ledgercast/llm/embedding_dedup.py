@@ -39,7 +39,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty, zero or not finite link with nothing, nor do vectors of different lengths or rows
     with a null in ``within``. A row without an id has no links and no component, and is kept. Rows with equal ids are
-    each judged by their own vector. Other columns are ignored. ``cell_rows`` bounds the vectors of one tree.
+    each judged by their own vector. A pair exactly at the threshold links, other columns are ignored, and an empty
+    table gives no rows. ``cell_rows`` bounds the vectors of one tree.
     """
     require(-1 < threshold < 1 and cell_rows >= 2, "threshold must be in (-1, 1), and cell_rows at least 2")
     scope = [F.size("embedding"), *(F.col(quote(name)) for name in within)]

@@ -27,7 +27,7 @@ from ledgercast.llm.arrays import contiguous, mix, offsets_of, owners_of, pack,
 from ledgercast.llm.blocks import Blocks
 from ledgercast.llm.census import read_census, take_census
 from ledgercast.llm.fm_index import FmIndex
-from ledgercast.llm.frames import Rows, per_group, require, rows_of
+from ledgercast.llm.frames import Rows, require, rows_of
 from ledgercast.llm.text import Spans, hash_ngrams, hash_spans, ngram_starts, runs, split_words
 
 WORDS_PER_PLACE = 1024
@@ -49,15 +49,16 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are, and so do rows without an id, which also cause no cuts. Rows with
     equal ids are each judged by their own text and do not cut one another. Texts of any length are searched whole.
-    The other two parameters only shape the work: the text in a task's memory, and an anchor's occurrences in a shard.
+    An empty table gives no rows. The other two parameters only shape the work: the text in a task's memory, and an
+    anchor's occurrences in a shard.
     """
     require(min_words >= 1, "min_words must be at least 1")
     blocks = Blocks.of(docs, block_bytes)
     census = take_census(blocks, lambda block: _Anchors.of(block, min_words).tagged())
     route = partial(_route, width=min_words, shards=blocks.count, copies_per_shard=copies_per_shard)
     search = partial(_search_shard, width=min_words, shards=blocks.count)
-    first_round = per_group(blocks.meet(census, route, _PASSAGES), ["shard"], search, _PASSAGES)
-    repeats = per_group(first_round, ["shard"], search, _PASSAGES)
+    first_round = blocks.each(blocks.meet(census, route, _PASSAGES), "shard", search, _PASSAGES)
+    repeats = blocks.each(first_round, "shard", search, _PASSAGES)
     return blocks.update(repeats.select("block", "row", "start", "stop"), _cut, _RESULT)
 
 

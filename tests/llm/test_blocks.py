@@ -44,3 +44,11 @@ def test_every_repeat_is_encoded_and_keeps_its_own_columns(spark):
     found = bpe.encode(with_clashes(docs), vocabulary, BLOCK_BYTES).orderBy("row_key").collect()
     expected = [(doc_id, list((text or "").encode()), n, "extra") for n, (doc_id, text) in enumerate(ROWS)]
     assert [(row.doc_id, row.token_ids, row.row_key, row.row) for row in found] == expected
+
+
+def test_the_tasks_grow_with_the_text(docs, monkeypatch):
+    few = Blocks.of(docs, 1_000).tasks
+    monkeypatch.setattr("ledgercast.llm.blocks.TASK_BYTES", 5_000)
+    dealt = Blocks.of(docs, 1_000)
+    tasks = dealt.each(dealt.rows, "block", lambda _: {}, "n INT").rdd.getNumPartitions()
+    assert few < tasks == dealt.tasks and 4 <= dealt.count / tasks <= 5

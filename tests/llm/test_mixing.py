@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ledgercast.llm.mixing import LANDING_UNITS, fly, mix_sources, repeat_copies
-from ledgercast.llm.queries import cyclic_weights
+from ledgercast.llm.queries import cyclic_weights, source_mix
 from tests.llm.builders import in_order, with_clashes
 
 SOURCED = "doc_id BIGINT, text STRING, source STRING"
@@ -58,3 +58,21 @@ def test_weights_cycle_by_code_point_and_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([(1, "", source) for source in ("😀", None, "a", "Z", "￮", "a")], SOURCED)
     assert dict(cyclic_weights(docs).collect()) == {"Z": 1, "a": 2, "￮": 3, "😀": 1, None: 2}
     assert mix_sources(docs.limit(0), cyclic_weights(docs)).collect() == []
+
+
+def test_the_query_s_targets_equal_a_plain_resharing_in_which_a_second_source_fills_up(spark, tmp_path):
+    rng, counts = random.Random(1), {"a": 900, "b": 180, "c": 10, None: 300}
+    rows = [(n, "w\n" * rng.randrange(40), source) for n, source in enumerate(Counter(counts).elements())]
+    spark.createDataFrame(rows, SOURCED).write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = {source: sum(len(text.split()) for _, text, own in rows if own == source) for source in counts}
+    weights, targets, rounds = {"a": 1, "b": 2, "c": 3, None: 1}, {}, 0
+    while weights:
+        left = sum(sizes.values()) - sum(targets.values())
+        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        targets |= {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]} or shares
+        weights, rounds = {source: weight for source, weight in weights.items() if source not in targets}, rounds + 1
+    plan = source_mix(spark, tmp_path).orderBy("doc_id").collect()
+    assert rounds == 3 and [row[1:3] for row in plan] == [(len(text.split()), sizes[source]) for _, text, source in rows]
+    for source, target in targets.items():
+        own = [row for row in plan if row.source == source]
+        assert own[0].target == pytest.approx(target) and abs(sum(row.taken for row in own) - target) < 10

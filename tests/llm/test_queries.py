@@ -4,6 +4,8 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
@@ -74,3 +76,27 @@ def test_every_source_comes_near_its_target(ask):
     sql = "SELECT sum(taken), max(target), sum(size), bool_and(taken <= 3 * size) FROM result GROUP BY source"
     taken, targets, sizes, within_limit = zip(*ask(queries.source_mix, sql))
     assert taken == pytest.approx(targets, rel=0.02) and sum(targets) == pytest.approx(sum(sizes)) and all(within_limit)
+
+
+def test_planted_vectors_link_from_the_threshold_on_and_only_within_a_label(spark, tmp_path):
+    # The second vector has a length of exactly 100, and so a cosine of exactly 0.93 with the first.
+    axis, at_threshold, just_below = [1.0, 0, 0, 0, 0], [93.0, 35, 10, 5, 1], [93.0, -35, -10, -5, -2]
+    rows = [(axis, 0), (at_threshold, 0), (just_below, 0), (axis, 1), (axis, None), (axis, None), ([9.0, 0, 0, 0, 1], 1)]
+    vectors, labels = zip(*rows)
+    pq.write_table(pa.table({"vec_id": range(7), "embedding": vectors, "label": labels}), tmp_path / "embeddings.parquet")
+    found = queries.near_duplicate_embeddings(spark, tmp_path).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [(1, 0), (1, 0), (0, 2), (1, 3), (0, 4), (0, 5), (1, 3)]
+
+
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores, queries.document_languages])
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query):
+    before, connection = query(spark, data_root / "sf0.001").toArrow(), connect(data_root / "sf0.001")
+    connection.register("before", before)
+    held_out = "doc_id IN (SELECT doc_id FROM before WHERE held_out)"
+    changes = {
+        "documents": f"if({held_out}, 'xx', lang) AS lang, 'other' AS source",
+        "labels": f"if({held_out}, 1 - toxic, toxic) AS toxic, if({held_out}, 1 - quality, quality) AS quality",
+    }
+    for table, changed in changes.items():
+        connection.sql(f"SELECT * REPLACE ({changed}) FROM {table}").write_parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same_table(query(spark, tmp_path).toArrow(), before)
