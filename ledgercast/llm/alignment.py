@@ -35,7 +35,7 @@ LINKS_PER_PART = 1 << 22
 class Alignment(NamedTuple):
     """Lists for each of some texts. Places count a text's own tokens from 0.
 
-    Its groups end before the places ``a_ends`` and ``b_ends``, and its links join the places ``a_links`` and ``b_links``.
+    Its groups end before ``a_ends`` and ``b_ends``, and its links join the places ``a_links`` and ``b_links``.
     """
 
     a_ids: pa.ListArray
@@ -160,7 +160,8 @@ def count_links(
     """
 
     def summarize(alignment: Alignment) -> Rows:
-        sized = {"n_a": alignment.a_ids, "n_b": alignment.b_ids, "n_groups": alignment.a_ends, "n_links": alignment.a_links}
+        a_ids, b_ids, ends, _, links, _ = alignment
+        sized = {"n_a": a_ids, "n_b": b_ids, "n_groups": ends, "n_links": links}
         sizes = {name: lists.value_lengths() for name, lists in sized.items()}
         return {**sizes, "links": alignment.linked_ids(), **describe(alignment)}
 

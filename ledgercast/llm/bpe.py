@@ -120,7 +120,8 @@ def _encode_words(parcels: pa.Table, vocabulary: Vocabulary) -> Rows:
     (coded, offsets), end = _received(parcels), vocabulary.free_id
     ids, by_word = vocabulary.encode_words(coded.dictionary)
     ended = np.insert(ids.astype(end.dtype), by_word[1:], end)
-    return _replies(pa.LargeListArray.from_arrays(by_word + np.arange(len(by_word)), ended).take(coded.indices), offsets)
+    lists = pa.LargeListArray.from_arrays(by_word + np.arange(len(by_word)), ended)
+    return _replies(lists.take(coded.indices), offsets)
 
 
 def _split_ids(parcels: pa.Table, answers: pa.Table, buckets: int, end: np.unsignedinteger) -> Rows:

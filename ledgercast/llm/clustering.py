@@ -91,7 +91,7 @@ def cluster_vectors(
     the last to start a centroid, and other columns are ignored. Fewer than ``k`` vectors give as many clusters.
     """
     require(min(dimensions, k, scale) >= 1 and min(rounds, leading) >= 0, "a count is zero or negative")
-    if 16 * dimensions * (k + dimensions) > BROADCAST_LIMIT_BYTES * 8:
+    if 8 * dimensions * (2 * k + dimensions) > BROADCAST_LIMIT_BYTES:
         raise SizeLimitError(f"{k} centroids of {dimensions} components are too many to send to every task")
     spark, embedding = vectors.sparkSession, F.col("embedding").cast("array<double>")
 
@@ -134,7 +134,8 @@ def fit_rotation(points: DataFrame, dimensions: int, leading: int) -> Rotation:
             total += extended.T @ extended
         yield {"line": np.arange(len(total)), "sums": list(total)}
 
-    total = _summed(per_partition(points.select("point"), moments, "line INT, sums ARRAY<DOUBLE>"), (dimensions + 1,) * 2)
+    parts = per_partition(points.select("point"), moments, "line INT, sums ARRAY<DOUBLE>")
+    total = _summed(parts, (dimensions + 1, dimensions + 1))
     mean = total[0, 1:] / max(total[0, 0], 1)
     _, axes = np.linalg.eigh(total[1:, 1:] / max(total[0, 0], 1) - np.outer(mean, mean))
     return Rotation(mean, axes[:, ::-1][:, :leading].copy())

@@ -25,7 +25,7 @@ MAX_TASKS = 16
 # Multiples of this add up without rounding, and therefore to the same total in any order.
 _GRAIN = 2.0**-24
 
-_STORED_TYPES = {"buckets": np.int32, "labels": np.float64, "offsets": np.int64, "columns": np.int32, "values": np.uint8}
+_STORED_TYPES = {"buckets": "<i4", "labels": "<f8", "offsets": "<i8", "columns": "<i4", "values": "u1"}
 
 
 class Chunk(NamedTuple):
@@ -59,7 +59,8 @@ class Examples:
         n_tasks = min(n_chunks, labelled.sparkSession.sparkContext.defaultParallelism, MAX_TASKS)
         dealt = labelled.selectExpr("*", "xxhash64(text) AS draw", f"int(pmod(xxhash64(text), {n_chunks})) AS chunk")
         schema = ", ".join(f"{name} BINARY" for name in _STORED_TYPES)
-        return cls(materialize(per_group(dealt.repartitionById(n_tasks, F.col("chunk")), ["chunk"], store, schema)), width)
+        chunks = per_group(dealt.repartitionById(n_tasks, F.col("chunk")), ["chunk"], store, schema)
+        return cls(materialize(chunks), width)
 
     def total(
         self, function: Callable[[Chunk, T], tuple[np.ndarray, np.ndarray]], model: T
@@ -86,7 +87,8 @@ class Examples:
 
         with shared_value(self.chunks.sparkSession, model, BROADCAST_LIMIT_BYTES) as shared:
             schema = "buckets ARRAY<BIGINT>, overall ARRAY<DOUBLE>, by_bucket ARRAY<ARRAY<DOUBLE>>"
-            buckets, overall, by_bucket = (c.to_numpy() for c in per_partition(self.chunks, of_partition, schema).toArrow())
+            parts = per_partition(self.chunks, of_partition, schema).toArrow()
+        buckets, overall, by_bucket = (column.to_numpy() for column in parts.columns)
         return add_up(zip(buckets, overall, map(np.stack, by_bucket)))
 
 

@@ -191,7 +191,8 @@ def _pairs(groups: DataFrame) -> DataFrame:
     The groups of a clique are looked up as one, and never paired. Of two groups that do not even reach their own
     smallest set, one cannot reach the other. The groups of a frequent token meet in tiles of bounded size.
     """
-    rows = groups.selectExpr("explode(slice(tokens, 1, n_rare)) AS token", "group_id AS id", "smallest", "reach", "clique")
+    rare = "explode(slice(tokens, 1, n_rare)) AS token"
+    rows = groups.selectExpr(rare, "group_id AS id", "smallest", "reach", "clique")
     of_cliques = rows.where("clique IS NOT NULL").groupBy("token", "clique").agg(F.min("smallest"), F.max("reach"))
     rows = rows.where("clique IS NULL").drop("clique").union(of_cliques)
     tiles = rows.groupBy("token").agg(F.ceil(F.count("*") / GROUPS_PER_TILE).alias("tiles"))

@@ -45,7 +45,7 @@ def mix_sources(
     equal in ``doc_id`` (null or not), source and text are drawn together. An empty table gives no rows.
 
     The last few documents of a source are rounded so as to meet its target best, not by their chances. So one that
-    holds a large share of its source's words may always be rounded the same way. ``cell_rows`` bounds a task's documents.
+    holds a large share of its source's words may always be rounded the same way. ``cell_rows`` bounds a task's rows.
     """
     require(share >= 0 and max_repeats >= 1, "share must not be negative, and max_repeats must be at least 1")
     require(cell_rows >= 2 * LANDING_UNITS, f"cell_rows must be at least {2 * LANDING_UNITS}")

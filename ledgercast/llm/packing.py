@@ -99,7 +99,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, padding: int = 0
 
     in_order = F.expr("array_sort(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     sequences = pieces.groupBy("sequence_id").agg(in_order)
-    sequences = sequences.selectExpr("sequence_id", "pieces.doc_id AS doc_ids", "pieces.length AS lengths", "pieces.ids")
+    sequences = sequences.selectExpr("sequence_id", "pieces.doc_id doc_ids", "pieces.length lengths", "pieces.ids")
     schema = "sequence_id BIGINT, token_ids ARRAY<INT>, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
     return per_batch(sequences, unpacked, schema)
 

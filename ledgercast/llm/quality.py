@@ -19,7 +19,18 @@ from pyspark.sql import DataFrame
 from ledgercast.llm.arrays import mix, owners_of, pack, run_offsets, sums, unpack
 from ledgercast.llm.frames import bounded_sample, per_text, require
 from ledgercast.llm.learning import Adam, sigmoid
-from ledgercast.llm.text import LETTER, NUMBER, SYMBOL, Characters, hash_ngrams, hash_spans, ngram_starts, split_words, text_pieces, text_slices
+from ledgercast.llm.text import (
+    LETTER,
+    NUMBER,
+    SYMBOL,
+    Characters,
+    hash_ngrams,
+    hash_spans,
+    ngram_starts,
+    split_words,
+    text_pieces,
+    text_slices,
+)
 from ledgercast.runtime import broadcast_if_small
 
 N_SIGNALS = 14
@@ -131,7 +142,7 @@ def _feature_type(n_buckets: int) -> np.dtype:
 
 
 def _count_forms(texts: pa.Array) -> np.ndarray:
-    """By text: its words, its characters, the bytes in its words, and then five kinds of words and six of characters."""
+    """By text: its words, its characters, the bytes in its words, five kinds of words and six of characters."""
     data, words = split_words(texts)
     points, kinds, offsets, _ = Characters.of(texts)
     lengths = words.stops - words.starts

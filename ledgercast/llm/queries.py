@@ -131,7 +131,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding's place among 16 clusters after three rounds of k-means, how tight they are, and their centroids."""
+    """Each embedding's place among 16 clusters after three rounds of k-means, with their inertia and centroids."""
     vectors = read_corpus_table(spark, folder, "embeddings")
     members, clusters = cluster_vectors(vectors, dimensions=64, k=N_CLUSTERS, rounds=3, scale=64, seed=1)
     [inertia] = members.select(F.try_sum("distance")).first()

@@ -87,7 +87,9 @@ class CodedWords(NamedTuple):
         return values, offsets
 
 
-def text_pieces(texts: ArrowColumn, max_bytes: int = PIECE_BYTES, anywhere: bool = False) -> tuple[pa.Array, np.ndarray]:
+def text_pieces(
+    texts: ArrowColumn, max_bytes: int = PIECE_BYTES, anywhere: bool = False
+) -> tuple[pa.Array, np.ndarray]:
     """The texts in pieces that share their memory, and the offsets of each text's pieces. Every text has one at least.
 
     A piece ends at the first gap between words from ``max_bytes`` on, so that the next one begins with the space. If

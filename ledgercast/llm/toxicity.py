@@ -135,7 +135,8 @@ def term_values(texts: ArrowColumn, n_buckets: int) -> Csr:
     counts = Csr.summing(*np.empty((3, 0), np.int64), shape)
     for some in text_slices(pieces):
         rows, terms = hashed_terms(pieces[some])
-        places, found = np.unique(owners[some][rows] * n_buckets + (terms % n_buckets).view(np.int64), return_counts=True)
+        places = owners[some][rows] * n_buckets + (terms % n_buckets).view(np.int64)
+        places, found = np.unique(places, return_counts=True)
         entries = zip((counts.rows(), counts.columns, counts.values), (*np.divmod(places, n_buckets), found))
         counts = Csr.summing(*map(np.concatenate, entries), shape)
     return counts._replace(values=np.minimum(counts.values, SATURATION))
@@ -164,7 +165,8 @@ class _Problem:
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             trial = point[1:].reshape(table.shape)
-            (loss, by_bias), by_table = self.examples.total(_loss_and_gradient, FactorizationMachine.of(point[0], trial))
+            model = FactorizationMachine.of(point[0], trial)
+            (loss, by_bias), by_table = self.examples.total(_loss_and_gradient, model)
             pull = SQUARED_WEIGHT_PENALTY * trial[0] / leaning**2
             by_table[0] += pull
             return loss + (pull * trial[0]).sum() / 2, np.append(by_bias, by_table)

@@ -123,7 +123,8 @@ def test_the_query_digests_the_groups(spark, data_root, tmp_path, plain_alignmen
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
 
     def digest(a, b, a_ends, b_ends, *_):
-        sides = ([",".join(map(str, ids[i:j])) for i, j in pairwise([0, *ends])] for ids, ends in ((a, a_ends), (b, b_ends)))
+        cuts = (a, pairwise([0, *a_ends])), (b, pairwise([0, *b_ends]))
+        sides = ([",".join(map(str, ids[start:stop])) for start, stop in groups] for ids, groups in cuts)
         return hashlib.sha256(";".join(map("|".join, zip(*sides))).encode()).hexdigest() if a else ""
 
     aligned = [plain_alignment(text, "end") for _, text in rows]

@@ -34,7 +34,8 @@ def scores_of(spark, score, model, texts):
 
 def slopes_of(function, point, step=1e-6):
     nudges = step * np.eye(point.size).reshape(-1, *point.shape)
-    return np.array([function(point + nudge) - function(point - nudge) for nudge in nudges]).reshape(point.shape) / step / 2
+    rises = [function(point + nudge) - function(point - nudge) for nudge in nudges]
+    return np.reshape(rises, point.shape) / (2 * step)
 
 
 def test_the_machine_s_loss_and_gradient_equal_those_of_the_sum_over_pairs():
@@ -50,7 +51,8 @@ def test_the_machine_s_loss_and_gradient_equal_those_of_the_sum_over_pairs():
 
     chunk = examples.Chunk(np.arange(6), Csr.summing(*np.nonzero(values), values[values > 0], values.shape), labels)
     (loss, _), gradient = toxicity._loss_and_gradient(chunk, FactorizationMachine.of(0.5, table))
-    assert loss == pytest.approx(plain_loss(table)) and gradient == pytest.approx(slopes_of(plain_loss, table), abs=1e-6)
+    assert loss == pytest.approx(plain_loss(table))
+    assert gradient == pytest.approx(slopes_of(plain_loss, table), abs=1e-6)
 
 
 def test_the_optimizer_meets_the_conditions_of_a_lasso_s_minimum():
@@ -67,9 +69,12 @@ def test_the_optimizer_meets_the_conditions_of_a_lasso_s_minimum():
 
 
 @pytest.mark.parametrize(("blanks", "fillers", "linear_accuracy"), [(2, 60, 0.95), (0, 2000, 0.6)])
-def test_factors_learn_which_insult_goes_with_which_group_and_weights_alone_do_not(spark, blanks, fillers, linear_accuracy):
+def test_factors_learn_which_insult_goes_with_which_group_and_weights_alone_do_not(
+    spark, blanks, fillers, linear_accuracy
+):
     rng, neither = random.Random(0), [""] * blanks
-    pairs = [(rng.choice(["grubby", "slimy", *neither]), rng.choice(["gnomes", "elves", *neither])) for _ in range(2400)]
+    insults, groups = ["grubby", "slimy", *neither], ["gnomes", "elves", *neither]
+    pairs = [(rng.choice(insults), rng.choice(groups)) for _ in range(2400)]
     texts = [f"{prose(rng, 8, fillers)} {insult} {prose(rng, 3, fillers)} {group}" for insult, group in pairs]
     toxic = np.array([pair in {("grubby", "gnomes"), ("slimy", "elves")} for pair in pairs])
     docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
@@ -122,7 +127,8 @@ def test_quality_finds_the_prior_and_the_junk_without_a_bad_label(spark):
 
 def test_quality_rejects_nonsense_that_has_the_form_of_good_prose(spark):
     rng = random.Random(4)
-    words = ["".join(rng.choices(["an", "er", "ing", "the", "ou", "st", "tion"], k=rng.randint(1, 4))) for _ in range(900)]
+    syllables = ["an", "er", "ing", "the", "ou", "st", "tion"]
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(900)]
     good = np.array([rng.random() < 0.85 for _ in range(2500)])
     texts = [" ".join(rng.choices(words, k=rng.randrange(20, 60))) + "." for _ in good]
     spoiled = {word: "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=len(word))) for word in words}

@@ -69,7 +69,7 @@ def test_the_query_s_comparisons_grow_no_faster_than_a_class_of_edited_copies(sp
     rng = random.Random(edits)
     words = words_of(prose(rng, 120))
     places = [set(), *(set(rng.sample(range(120), edits)) for _ in range(12_000))]
-    texts = [" ".join(f"new{n}" if at in own else word for at, word in enumerate(words)) for n, own in enumerate(places)]
+    texts = [" ".join(f"new{n}" if at in own else words[at] for at in range(120)) for n, own in enumerate(places)]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
     found = queries.near_duplicate_documents(spark, tmp_path).where("component_id = 0").count()
     lost = [len({at - back for at in own for back in range(5)} & set(range(116))) for own in places]

@@ -72,7 +72,7 @@ def test_the_query_s_targets_equal_a_plain_resharing_in_which_a_second_source_fi
         targets |= {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]} or shares
         weights, rounds = {source: weight for source, weight in weights.items() if source not in targets}, rounds + 1
     plan = source_mix(spark, tmp_path).orderBy("doc_id").collect()
-    assert rounds == 3 and [row[1:3] for row in plan] == [(len(text.split()), sizes[source]) for _, text, source in rows]
+    assert rounds == 3 and [row[1:3] for row in plan] == [(len(text.split()), sizes[own]) for _, text, own in rows]
     for source, target in targets.items():
         own = [row for row in plan if row.source == source]
         assert own[0].target == pytest.approx(target) and abs(sum(row.taken for row in own) - target) < 10

@@ -81,11 +81,11 @@ def test_every_source_comes_near_its_target(ask):
 def test_planted_vectors_link_from_the_threshold_on_and_only_within_a_label(spark, tmp_path):
     # The second vector has a length of exactly 100, and so a cosine of exactly 0.93 with the first.
     axis, at_threshold, just_below = [1.0, 0, 0, 0, 0], [93.0, 35, 10, 5, 1], [93.0, -35, -10, -5, -2]
-    rows = [(axis, 0), (at_threshold, 0), (just_below, 0), (axis, 1), (axis, None), (axis, None), ([9.0, 0, 0, 0, 1], 1)]
-    vectors, labels = zip(*rows)
-    pq.write_table(pa.table({"vec_id": range(7), "embedding": vectors, "label": labels}), tmp_path / "embeddings.parquet")
+    vectors = [axis, at_threshold, just_below, axis, axis, axis, [9.0, 0, 0, 0, 1]]
+    table = pa.table({"vec_id": range(7), "embedding": vectors, "label": [0, 0, 0, 1, None, None, 1]})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
     found = queries.near_duplicate_embeddings(spark, tmp_path).orderBy("vec_id").collect()
-    assert [(row.n_links, row.component_id) for row in found] == [(1, 0), (1, 0), (0, 2), (1, 3), (0, 4), (0, 5), (1, 3)]
+    assert [row[1:3] for row in found] == [(1, 0), (1, 0), (0, 2), (1, 3), (0, 4), (0, 5), (1, 3)]
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores, queries.document_languages])

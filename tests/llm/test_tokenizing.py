@@ -17,7 +17,7 @@ from tests.llm.builders import AWKWARD_PIECES, awkward, prose
 rng = random.Random(0)
 TEXTS = [awkward(rng, rng.randrange(30)).replace("S", "▁") for _ in range(3000)]
 TEXTS += [None, "", " ", "a ", "a  ", "▁ a", "=" * 5000, " " * 5000, prose(rng, 120_000) + awkward(rng, 300_000)]
-TEXTS += [f"a{chr(point)}'s 1{chr(point)} \n\n{chr(point)}  b" for point in [*range(0x3100), *range(0xE000, 0x32400, 11)]]
+TEXTS += [f"a{c}'s 1{c} \n\n{c}  b" for c in map(chr, [*range(0x3100), *range(0xE000, 0x32400, 11)])]
 
 
 def encoded(tokenizer, texts):
