@@ -26,7 +26,7 @@ from ledgercast.operators.preparation import clean_features, sanitize
 from ledgercast.operators.relational import derive
 from ledgercast.profiles import BASIC, LEVELS, BoostingSettings, Waves, check_levels
 
-# The parameter that stands for each of the learner's settings, named as in Spark's own tree learners where they have it.
+# The parameter for each of the learner's settings, named as in Spark's own tree learners where they have it.
 _SETTINGS = {
     "learning_rate": "stepSize",
     "max_leaves": "maxLeaves",
@@ -201,8 +201,8 @@ class _ModelWriter(DefaultParamsWriter):
 
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        trees = ensemble_table(self.sparkSession, [(0, self.instance.getOrDefault("featureNames"), self.instance.ensembles)])
-        trees.write.parquet(f"{path}/{_TREES_FOLDER}")
+        model = 0, self.instance.getOrDefault("featureNames"), self.instance.ensembles
+        ensemble_table(self.sparkSession, [model]).write.parquet(f"{path}/{_TREES_FOLDER}")
 
 
 class _ModelReader(DefaultParamsReader):

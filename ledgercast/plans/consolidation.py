@@ -44,7 +44,8 @@ def consolidate(files: DataFrame, output: str) -> DataFrame:
     numbers, booleans and nulls (``n_values``) are read back from the new tree.
     """
     old_path = f"IF(prefixed, '{envelopes.LAYOUT_PREFIX}/', '') || {envelopes.PLAIN_PATH}"
-    counting = envelopes.parse_envelopes(envelopes.resolve_layouts(derive(envelopes.envelope_files(files), old=old_path)))
+    named = derive(envelopes.envelope_files(files), old=old_path)
+    counting = envelopes.parse_envelopes(envelopes.resolve_layouts(named))
     readable = F.expr(f"IF({keys_at('document', '')} IS NOT NULL, file_text, NULL)")
     indented = counting.select("old", F.expr(f"{envelopes.PLAIN_PATH} AS file_path"), _indented(readable).alias("text"))
     rewritten = materialize(indented.selectExpr("old", "file_path", f"{redact_json_text('text')} AS file_text"))
@@ -54,7 +55,8 @@ def consolidate(files: DataFrame, output: str) -> DataFrame:
     n_values = f"bigint(regexp_count(file_text, {text_literal(_END_OF_A_VALUE)})) AS n_values"
     found = found.selectExpr(f"{envelopes.PLAIN_PATH} AS new_path", "request_url", n_values)
     kept = rewritten.selectExpr("old", "file_path", "IF(file_text IS NULL, 'corrupt', 'written') AS outcome")
-    kept = kept.join(found, F.expr("file_path = new_path"), "left").drop("file_path").withColumnRenamed("old", "file_path")
+    kept = kept.join(found, F.expr("file_path = new_path"), "left").drop("file_path")
+    kept = kept.withColumnRenamed("old", "file_path")
     left_out = f"IF(file_path RLIKE {text_literal(envelopes.ENVELOPE_PATH)}, 'hidden', 'stray')"
     return derive(files.select("file_path").join(kept, "file_path", "left"), outcome=f"coalesce(outcome, {left_out})")
 

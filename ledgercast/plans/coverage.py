@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgercast.domain import PERIOD_END, STATEMENTS
 from ledgercast.functions.names import quote
 from ledgercast.operators.prices import Market
-from ledgercast.operators.relational import derive, summarize, union_panels
+from ledgercast.operators.relational import summarize, union_panels
 from ledgercast.plans.datasets import labelled_panel, snapshot_statements
 from ledgercast.profiles import Profile
 from ledgercast.runtime import materialize
@@ -21,7 +21,12 @@ STEPS = {
 
 
 def coverage_audit(
-    universe: DataFrame, described: DataFrame, market: Market, snapshot: str, profile: Profile, period: str = "quarterly"
+    universe: DataFrame,
+    described: DataFrame,
+    market: Market,
+    snapshot: str,
+    profile: Profile,
+    period: str = "quarterly",
 ) -> DataFrame:
     """One row per ticker that is ``requested`` in ``universe`` or has a ``described`` envelope in ``snapshot``.
 
@@ -51,11 +56,13 @@ def coverage_audit(
             missing_features=f"max_by({missing}, {PERIOD_END})",
             training_rows=f"count({profile.label})",
         ),
-        summarize(market.quotes, ["ticker"], priced_sessions="count(DISTINCT trade_date)", last_priced="max(trade_date)"),
+        summarize(
+            market.quotes, ["ticker"], priced_sessions="count(DISTINCT trade_date)", last_priced="max(trade_date)"
+        ),
     ]
     stacked = union_panels(facts)
     companies = summarize(stacked, ["ticker"], **{column: f"max({column})" for column in stacked.columns[1:]})
     companies = companies.where("requested OR statement_files IS NOT NULL")
     companies = companies.fillna({"requested": False} | dict.fromkeys([*STEPS, "valid_files"], 0))
     lost = " ".join(f"WHEN {count} = 0 THEN '{status}'" for count, status in STEPS.items())
-    return derive(companies.selectExpr("* EXCEPT (training_rows)", "training_rows"), status=f"CASE {lost} ELSE 'ok' END")
+    return companies.selectExpr("* EXCEPT (training_rows)", "training_rows", f"CASE {lost} ELSE 'ok' END AS status")

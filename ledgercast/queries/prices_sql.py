@@ -103,7 +103,8 @@ FROM closes c ASOF JOIN ({FEATURES_BASIC}) f ON c.ticker = f.ticker AND c.trade_
 
 WIDE_PRICE_MATRIX = f"""
 WITH {MARKET},
-headings AS (SELECT ticker, (row_number() OVER (ORDER BY ticker))::INTEGER AS column_no FROM price_downloads GROUP BY ticker)
+headings AS (
+    SELECT ticker, (row_number() OVER (ORDER BY ticker))::INTEGER AS column_no FROM price_downloads GROUP BY ticker)
 SELECT ticker, sessions.trade_date, sessions.session_idx, column_no, adj_close
 FROM (SELECT *, unnest(range((SELECT count(*) FROM sessions))) AS session_idx FROM headings)
 JOIN sessions USING (session_idx) LEFT JOIN prices USING (ticker, session_idx)"""

@@ -56,7 +56,9 @@ def _segments(market: Market, tickers: DataFrame) -> DataFrame:
     priced = market.prices().join(broadcast_if_small(columns, n_columns), "ticker")
     # An empty cell in the last column of every segment makes those without prices exist, and pads the others.
     ends = tickers.sparkSession.range((len(market.calendar) + 1) * n_segments).selectExpr(
-        f"id DIV {n_segments} - 1 AS line", f"least((id % {n_segments} + 1) * {width}, {n_columns}) AS place", "'' AS text"
+        f"id DIV {n_segments} - 1 AS line",
+        f"least((id % {n_segments} + 1) * {width}, {n_columns}) AS place",
+        "'' AS text",
     )
     cells = ends.union(priced.selectExpr("session_idx", "row_no", "string(adj_close)"))
     cells = derive(cells.union(columns.selectExpr("-1", "row_no", _HEADING)), segment=f"(place - 1) DIV {width}")
@@ -65,4 +67,5 @@ def _segments(market: Market, tickers: DataFrame) -> DataFrame:
     commas = f"repeat(',', int(cell.place - coalesce(get(cells, n - 1).place, segment * {width})))"
     lead = f"IF(segment > 0, '', coalesce(string({market.calendar.date_of('int(line)')}), '{DATE_COLUMN}'))"
     body = f"array_join(transform(cells, (cell, n) -> {commas} || cell.text), '')"
-    return segments.selectExpr("line", "segment", rf"{lead} || {body} || IF(segment = {n_segments - 1}, '\n', '') AS text")
+    end = rf"IF(segment = {n_segments - 1}, '\n', '')"
+    return segments.selectExpr("line", "segment", f"{lead} || {body} || {end} AS text")

@@ -89,7 +89,8 @@ class PartitionedTable(keyed_table.KeyedTable):
         schema, column = StructType.fromJson(head.note["schema"]), self.key[0]
         if not (paths := [folder.path for folder in folders]):
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).option("basePath", (self.versions.root / DATA_FOLDER).path).parquet(*paths)
+        data = self.versions.root / DATA_FOLDER
+        rows = self.spark.read.schema(schema).option("basePath", data.path).parquet(*paths)
         return pick(derive(rows, **{column: f"coalesce({quote(column)}, '')"}), *schema.names)
 
 

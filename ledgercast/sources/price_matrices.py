@@ -4,7 +4,7 @@ In a folder of downloads, a file is named ``ID.csv``. A download of one ticker h
 is named ``ID@TICKER.csv`` with the ticker percent-encoded.
 
 Every file has columns of its own, and more of them than a DataFrame should, so tasks take the files apart. They share
-a large one by byte ranges: a first pass finds and dates its lines, and a second one reads the cells of those that count.
+a large one by byte ranges: a first pass finds and dates its lines, and a second reads the cells of those that count.
 """
 
 import csv
@@ -42,6 +42,7 @@ RANGES_PER_TASK = 16
 _FILE_NAME = re.compile(r"(-?[0-9]{1,19})(?:@(.*))?\.csv", re.DOTALL)
 _FILES = """file_path STRING, size BIGINT, modified_at TIMESTAMP, download_id BIGINT, only_ticker STRING,
     date_place INT, body_start BIGINT, problem STRING"""
+_LINES = "file_path STRING, start BIGINT, stop BIGINT, day STRING"
 _CELLS = """download_id BIGINT, downloaded_at TIMESTAMP, trade_date DATE, session_idx INT, ticker STRING, column_no INT,
     adj_close STRING"""
 
@@ -55,7 +56,8 @@ class PriceMatrices:
 
     def __init__(self, folder: Location, files: DataFrame, named: bool, range_bytes: int = RANGE_BYTES) -> None:
         self._uri, self._range_bytes = (uri := folder.uri), range_bytes
-        self._files = materialize(map_rows(files, lambda file: [file | _inspect(uri, file["file_path"], named)], _FILES))
+        inspected = map_rows(files, lambda file: [file | _inspect(uri, file["file_path"], named)], _FILES)
+        self._files = materialize(inspected)
         [n_bytes] = self._files.selectExpr("zeroifnull(sum(size))").first()
         self._tasks = max(parallelism(folder.spark), n_bytes // (RANGES_PER_TASK * range_bytes))
         self._lines = materialize(self._find_lines())
@@ -117,9 +119,9 @@ class PriceMatrices:
     def _find_lines(self) -> DataFrame:
         """A file has about a line per session, so a window can number them however wide they are."""
         uri, step, files = self._uri, self._range_bytes, self._files.where("problem IS NULL AND body_start < size")
-        ranges = files.selectExpr("file_path", "date_place", f"explode(sequence(body_start, size - 1, {step:d})) AS first")
-        ranges = ranges.repartition(self._tasks, "file_path", "first")
-        lines = map_rows(ranges, lambda part: _lines(uri, step, **part), "file_path STRING, start LONG, stop LONG, day STRING")
+        firsts = f"explode(sequence(body_start, size - 1, {step:d})) AS first"
+        ranges = files.selectExpr("file_path", "date_place", firsts).repartition(self._tasks, "file_path", "first")
+        lines = map_rows(ranges, lambda part: _lines(uri, step, **part), _LINES)
         place = f"row_number() {over(['file_path'], 'start')} - 1"
         dated = derive(lines, trade_date=parse_date("day"), session_idx=place).where("trade_date IS NOT NULL")
         return latest_by(dated, ["file_path", "trade_date"], ["start"]).join(files, "file_path")

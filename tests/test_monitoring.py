@@ -65,7 +65,8 @@ def test_the_command_line_says_where_each_company_is_lost_and_how_features_drift
 
     options = ["--workspace", workspace.root, "--profile", "basic", "--prices", str(tmp_path / "prices")]
     assert cli.main(["audit", *options, "--tickers", "gone", "cut", "unpriced", "young", "whole"]) == 0
-    shown = "ticker", "requested", "statement_files", "valid_files", "periods", "priced_sessions", "training_rows", "status"
+    counts = "statement_files", "valid_files", "periods", "priced_sessions", "training_rows"
+    shown = "ticker", "requested", *counts, "status"
     assert rows_of(workspace.reports("basic", SNAPSHOT).read("company_coverage"), *shown) == [
         ("BARE", False, 0, 0, 0, 0, 0, "no_files"),
         ("CUT", True, 1, 0, 0, 0, 0, "no_reports"),

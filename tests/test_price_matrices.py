@@ -23,7 +23,8 @@ def test_one_file_holds_all_tickers_as_written_and_is_read_back_by_several_tasks
     prices = {key: price for key, price in prices.items() if rng.random() < 0.6}
     quotes = [quote(ticker, 2 * n, price, hour=1) for (ticker, n), price in prices.items()] * 2
     quotes += [quote(ticker, 2 * n, 1.0) for ticker, n in prices] + [quote(ticker, 1, -1.0) for ticker in unpriced]
-    downloads, path, tickers = frame(spark, "price_downloads", quotes), tmp_path / "all prices.csv", sorted(priced + unpriced)
+    downloads, path = frame(spark, "price_downloads", quotes), tmp_path / "all prices.csv"
+    tickers = sorted(priced + unpriced)
     write_price_matrix(Market.of(downloads), downloads, path)
 
     with path.open(newline="") as file:
@@ -68,7 +69,9 @@ def test_every_file_that_gives_nothing_is_reported_with_its_reason(spark, tmp_pa
     assert rows_of(matrices.quotes().drop("downloaded_at")) == [(7, "A", day(0), 8.0)]
 
 
-@pytest.mark.parametrize(("text", "reason"), [(None, "no file"), ("A,B", "no column"), ("Date,A\n2020-01-01,", "a price")])
+@pytest.mark.parametrize(
+    ("text", "reason"), [(None, "no file"), ("A,B", "no column"), ("Date,A\n2020-01-01,", "holds a price")]
+)
 def test_loading_fails_without_a_readable_file_or_a_price(spark, tmp_path, text, reason):
     if text:
         (tmp_path / "wide.csv").write_text(text)
