@@ -65,6 +65,19 @@ def test_fitted_values_beat_the_constants_and_are_calibrated(spark, tables):
     assert_calibrated(fitted, "y_12m")
 
 
+def test_the_packaged_forecaster_fills_with_training_medians_and_follows_the_margin(spark, tables):
+    scored, connection = training.packaged_forecaster(spark, tables).toArrow(), connect(tables)
+    margin = f"coalesce({ingestion_sql.usable('net_margin')}, (SELECT median(netMargin) FROM rows)) AS netMargin"
+    growth = f"coalesce({ingestion_sql.number_in('rev_yoy')}, (SELECT median(revYoY) FROM rows)) AS revYoY"
+    connection.sql(datasets_sql.USABLE_ROWS).create("rows")
+    filled = connection.sql(f"SELECT DISTINCT request_id, {margin}, {growth} FROM scoring_requests").to_arrow_table()
+    assert_same_table(scored.select(filled.column_names), filled)
+    scored, [middle] = scored.to_pandas(), connection.sql("SELECT median(netMargin) FROM rows").fetchone()
+    assert_finite_and_sorted(scored)
+    assert scored.notna().all(axis=None)
+    assert scored.q50[scored.netMargin > middle].mean() > scored.q50[scored.netMargin < middle].mean()
+
+
 def test_a_custom_recipe_scores_all_rows_at_its_own_levels(spark, tables):
     scored = training.train_custom_model(spark, tables).toArrow().to_pandas()
     labelled = scored.dropna(subset="y_6m")
