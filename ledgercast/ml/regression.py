@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.functions.names import quantile_column, quantile_columns, quote
+from ledgercast.functions.numeric import usable_amount
 from ledgercast.ml.params import Configurable, param
 from ledgercast.model.boosting import fit_ensembles
 from ledgercast.model.bundle import TREE_SCHEMA, ensemble_table, load_ensembles
@@ -23,8 +24,9 @@ from ledgercast.model.scoring import with_raw_predictions
 from ledgercast.model.trees import UNUSED, Trees
 from ledgercast.operators.forecasts import monotone_quantiles
 from ledgercast.operators.preparation import clean_features, sanitize
-from ledgercast.operators.relational import derive
+from ledgercast.operators.relational import derive, derive_opaque
 from ledgercast.profiles import BASIC, LEVELS, BoostingSettings, Waves, check_levels
+from ledgercast.runtime import materialize
 
 # The parameter for each of the learner's settings, named as in Spark's own tree learners where they have it.
 _SETTINGS = {
@@ -64,11 +66,12 @@ class _HasFeatures(Configurable, shared.HasInputCols, shared.HasFeaturesCol, sha
         """The rows with a working column for each feature, null where that is unusable, and those columns."""
         names = [f"_input_{place}" for place in range(count)]
         if self.isSet(self.inputCols):
-            return derive(dataset, **dict(zip(names, clean_features(dataset, self.getInputCols()), strict=True))), names
-        vector = self._vector(dataset)
-        checked = F.when(F.array_size(vector) != count, F.raise_error(f"expected {count} features")).otherwise(vector)
-        rows = derive(dataset.withColumn("_inputs", checked), **{name: f"_inputs[{n}]" for n, name in enumerate(names)})
-        return sanitize(rows.drop("_inputs"), names), names
+            values = clean_features(dataset, self.getInputCols())
+        else:
+            vector, wrong_size = self._vector(dataset), F.raise_error(f"expected {count} features")
+            dataset = dataset.withColumn("_inputs", F.when(F.array_size(vector) != count, wrong_size).otherwise(vector))
+            values = [usable_amount(f"double(_inputs[{place}])") for place in range(count)]
+        return derive_opaque(dataset, **dict(zip(names, values, strict=True))).drop("_inputs"), names
 
 
 class QuantileBoostingRegressor(
@@ -84,7 +87,7 @@ class QuantileBoostingRegressor(
 
     With a ``validationIndicatorCol``, its true rows decide when to stop, and if ``refit`` is set, the model is that
     many rounds on all rows. Features must have no missing values; a ``MedianImputer`` sees to that. The model does not
-    depend on the rows' order or partitioning. They are scanned several times, so they should be stored or materialized.
+    depend on the rows' order or partitioning.
     """
 
     levels = param("levels", TypeConverters.toListFloat, "the quantile levels, whole percents in ascending order")
@@ -110,9 +113,9 @@ class QuantileBoostingRegressor(
         settings = BoostingSettings(**{field: given[name] for field, name in _SETTINGS.items()})
 
         names = self._feature_names(dataset)
-        rows, inputs = self._labelled_rows(dataset, names)
         key = [f"_key_{place}" for place in range(len(given["keyCols"]))]
-        rows, fits = self._fits(derive(rows, **dict(zip(key, map(quote, given["keyCols"])))), [*inputs, "_label", *key])
+        rows, inputs = self._labelled_rows(dataset, names, dict(zip(key, map(quote, given["keyCols"]))))
+        rows, fits = self._fits(rows)
         ensembles = fit_ensembles(rows, fits, inputs, "_label", key or [*inputs, "_label"], given["levels"], settings)
         return self._copyValues(QuantileBoostingModel(ensembles[-1], featureNames=names))
 
@@ -127,26 +130,30 @@ class QuantileBoostingRegressor(
         known = known if len(set(known.values())) == width else {}
         return [known.get(place, f"{self.getFeaturesCol()}_{place}") for place in range(width)]
 
-    def _labelled_rows(self, dataset: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    def _labelled_rows(
+        self, dataset: DataFrame, names: Sequence[str], key: Mapping[str, str]
+    ) -> tuple[DataFrame, list[str]]:
+        """What the learner needs of the rows, computed once however many stages came before, and their features."""
         if self.getLabelCol() not in dataset.columns:
             raise MissingInputError(f"the rows lack the label {self.getLabelCol()}")
         rows, inputs = self._with_inputs(dataset, len(names))
-        rows = sanitize(derive(rows, _label=quote(self.getLabelCol())), ["_label"]).where("_label IS NOT NULL")
+        indicator = quote(self.getValidationIndicatorCol()) if self.isSet(self.validationIndicatorCol) else "false"
+        added = {"_label": quote(self.getLabelCol()), "_validates": f"{indicator} IS TRUE", **key}
+        rows = sanitize(derive(rows, **added).select(*inputs, *added), ["_label"])
+        rows = materialize(rows.where("_label IS NOT NULL"))
         has_gaps = rows.selectExpr(*(f"bool_or({column} IS NULL)" for column in inputs)).first()
         if incomplete := [name for name, has_gap in zip(names, has_gaps) if has_gap]:
             raise MissingInputError(f"fill the missing values of these features first: {', '.join(incomplete)}")
         return rows, inputs
 
-    def _fits(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Fit]]:
+    def _fits(self, rows: DataFrame) -> tuple[DataFrame, list[Fit]]:
         """The rows of each fit. The last fit gives the model."""
-        if not self.isSet(self.validationIndicatorCol):
-            return rows.selectExpr(*columns, "0 AS fit", "false AS held_out"), [Fit(self.getMaxIter())]
-        fits = [Fit(self.getMaxIter(), patience=self.getOrDefault(self.patience))]
-        if self.getOrDefault(self.refit):
+        validates = self.isSet(self.validationIndicatorCol)
+        fits = [Fit(self.getMaxIter(), patience=self.getOrDefault(self.patience) if validates else None)]
+        if validates and self.getOrDefault(self.refit):
             fits.append(Fit(self.getMaxIter(), follows=0))
-        validates = f"{quote(self.getValidationIndicatorCol())} IS TRUE AS held_out"
-        copies = rows.selectExpr(*columns, validates, f"explode(sequence(0, {len(fits) - 1})) AS fit")
-        return derive(copies, held_out="held_out AND fit = 0"), fits
+        copies = rows.selectExpr("*", f"explode(sequence(0, {len(fits) - 1})) AS fit")
+        return derive(copies, held_out="_validates AND fit = 0"), fits
 
 
 class QuantileBoostingModel(_HasFeatures, Model):

@@ -20,7 +20,7 @@ from ledgercast.model.expressions import MAX_NESTING, count_nodes, ensemble_form
 from ledgercast.model.trees import Shapes, Trees, as_columns, as_vectors, predict, tree_outputs
 from ledgercast.operators.forecasts import monotone_quantiles
 from ledgercast.operators.preparation import clean_features, feature_sources
-from ledgercast.operators.relational import derive, pick, summarize, union_panels
+from ledgercast.operators.relational import derive, derive_opaque, pick, summarize, union_panels
 from ledgercast.runtime import broadcast_if_small, materialize, scratch_folder
 
 SCENARIOS_PER_PACK = 1_000
@@ -64,7 +64,7 @@ def with_raw_predictions(
     values = zip(clean_features(rows, list(fill_values)), map(double_literal, fill_values.values()))
     filled = {f"_filled_{place}": f"coalesce({value}, {fill})" for place, (value, fill) in enumerate(values)}
     formulas = {name: ensemble_formula(trees, list(filled)) for name, trees in ensembles.items()}
-    return derive(derive(rows, **filled), **formulas).drop(*filled)
+    return derive(derive_opaque(rows, **filled), **formulas).drop(*filled)
 
 
 def score_quantiles(

@@ -19,6 +19,15 @@ def derive(frame: DataFrame, /, **formulas: str) -> DataFrame:
     return frame.selectExpr(*({name: quote(name) for name in frame.columns} | defined).values())
 
 
+def derive_opaque(frame: DataFrame, /, **formulas: str) -> DataFrame:
+    """Add columns whose formulas the optimizer does not put into later filters. Other filters still pass.
+
+    Spark rewrites a filter that it pushes below a projection for every subset of the columns that it mentions, so one
+    on something computed from dozens of derived columns would never be planned.
+    """
+    return frame.selectExpr("*", f"inline_outer({records([formulas])})")
+
+
 def pick(frame: DataFrame, /, *columns: str) -> DataFrame:
     """Select columns by their literal names, which may hold dots or spaces."""
     return frame.selectExpr(*map(quote, columns))

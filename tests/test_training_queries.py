@@ -72,7 +72,7 @@ def test_the_packaged_forecaster_fills_with_training_medians_and_follows_the_mar
     connection.sql(datasets_sql.USABLE_ROWS).create("rows")
     filled = connection.sql(f"SELECT DISTINCT request_id, {margin}, {growth} FROM scoring_requests").to_arrow_table()
     assert_same_table(scored.select(filled.column_names), filled)
-    scored, [middle] = scored.to_pandas(), connection.sql("SELECT median(netMargin) FROM rows").fetchone()
+    scored, [(middle,)] = scored.to_pandas(), connection.sql("SELECT median(netMargin) FROM rows").fetchall()
     assert_finite_and_sorted(scored)
     assert scored.notna().all(axis=None)
     assert scored.q50[scored.netMargin > middle].mean() > scored.q50[scored.netMargin < middle].mean()
