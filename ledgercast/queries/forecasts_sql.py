@@ -71,6 +71,23 @@ SELECT snapshot_name, profile_name, "interval", count(*) AS n_rows,
        count(*) FILTER (low <= y_12m AND y_12m <= high) / count(*) AS coverage
 FROM bands WHERE y_12m + low + high IS NOT NULL GROUP BY ALL"""
 
+CALIBRATED_FORECASTS = f"""
+WITH logged AS MATERIALIZED (
+    SELECT * EXCLUDE (raw), date_trunc('quarter', asof_date) AS used_in, unnest(raw) AS forecast,
+           unnest(range(1, 6)) AS place
+    FROM ({with_lookups(_SCORES, "y_12m", "end_date")})),
+shifts AS (
+    SELECT profile_name, place, later.used_in, count(*) AS n,
+           quantile_cont(y_12m - forecast, [0.05, 0.25, 0.5, 0.75, 0.95])[place] AS shift
+    FROM logged JOIN (SELECT DISTINCT used_in FROM logged) later
+         ON end_date < later.used_in AND end_date >= later.used_in - INTERVAL 1 YEAR
+    WHERE isfinite(y_12m - forecast) GROUP BY profile_name, place, later.used_in HAVING n >= 20),
+moved AS (
+    SELECT snapshot_name, profile_name, ticker, asof_date, y_12m, coalesce(min(n), 0) AS n_errors,
+           list(forecast + coalesce(shift, 0)) AS raw
+    FROM logged LEFT JOIN shifts USING (profile_name, place, used_in) GROUP BY ALL)
+SELECT * EXCLUDE (raw), {SORTED_QUANTILES} FROM moved"""
+
 RANKING_BACKTEST = f"""
 WITH scored AS (
     SELECT *, unnest(['median', 'blend']) AS ranking, unnest([q50, 0.5::DOUBLE * q75 + 0.5::DOUBLE * q50]) AS score
