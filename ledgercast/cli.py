@@ -21,7 +21,7 @@ from ledgercast.operators.envelopes import find_envelopes
 from ledgercast.operators.prices import Market
 from ledgercast.operators.relational import derive
 from ledgercast.operators.reports import unnest_reports
-from ledgercast.plans import consolidation, coverage, datasets, forecasting, ingestion, training
+from ledgercast.plans import consolidation, coverage, datasets, forecasting, ingestion, training, tuning
 from ledgercast.plans import refresh as refreshing
 from ledgercast.profiles import LABEL_HORIZON, LEVELS, PROFILES
 from ledgercast.runtime import build_session, materialize
@@ -63,6 +63,9 @@ OPTIONS = {
     "known-by": {"type": date.fromisoformat, "help": "use only reports that were public on this day"},
     "horizon": {"type": int, "default": LABEL_HORIZON, "help": "sessions that the label looks ahead"},
     "levels": {"type": float, "nargs": "+", "default": LEVELS, "help": "quantile levels to train, ascending"},
+    "leaves": {"type": int, "nargs": "+", "default": (2, 8, 31), "help": "the numbers of leaves per tree to try"},
+    "rounds": {"type": int, "default": 100, "help": "trees per level"},
+    "folds": {"type": int, "default": 3, "help": "into how many spans of time the newer half of the rows is divided"},
     "kind": {"choices": list(STREAMS), "required": True, "help": "which table to keep current"},
     "landing": {"required": True, "help": "folder in which the input's Parquet files land"},
     "files-per-batch": {"type": int, "default": 1000},
@@ -157,6 +160,16 @@ def train(workspace: Workspace, args: argparse.Namespace) -> None:
     training.train(workspace, _snapshot(workspace, args), profile)
 
 
+def tune(workspace: Workspace, args: argparse.Namespace) -> None:
+    """Try several tree sizes on later rows of a snapshot's dataset, and save the best as that snapshot's model."""
+    profile = replace(PROFILES[args.profile], horizon=args.horizon, levels=tuple(args.levels))
+    snapshot, candidates = _snapshot(workspace, args), [replace(profile.boosting, max_leaves=n) for n in args.leaves]
+    dataset = workspace.datasets.read(profile.name, snapshot)
+    tuned = tuning.tune(dataset, profile, snapshot, candidates, args.rounds, args.folds)
+    workspace.models.save(tuned.bundle)
+    workspace.reports(profile.name, snapshot).write("tuning", tuned.scores)
+
+
 def package(workspace: Workspace, args: argparse.Namespace) -> None:
     """Save a snapshot's model as a Spark ML pipeline that cleans, fills and scores feature rows by itself."""
     as_pipeline_model(workspace.models.load(args.profile, _snapshot(workspace, args))).save(args.output)
@@ -227,6 +240,7 @@ COMMANDS = {
     audit: ("prices", *_INGESTING, "profile"),
     drift: ("prices", "snapshot", "profile", "period"),
     train: ("snapshot", "profile", "horizon", "levels"),
+    tune: ("snapshot", "profile", "horizon", "levels", "leaves", "rounds", "folds"),
     package: ("snapshot", "profile", "output"),
     predict: _FORECASTING,
     explain: _FORECASTING,

@@ -42,3 +42,8 @@ def quantile_column(level: float) -> str:
 def quantile_columns(levels: Iterable[float]) -> list[str]:
     """The forecast columns of ``levels``, from the lowest to the highest."""
     return [quantile_column(level) for level in sorted(levels)]
+
+
+def median_column(levels: Iterable[float]) -> str:
+    """The forecast column of the level nearest the median."""
+    return quantile_column(min(levels, key=lambda level: abs(level - 0.5)))

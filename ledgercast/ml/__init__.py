@@ -1,9 +1,11 @@
 """Preprocessing and quantile boosting as ``pyspark.ml`` stages, which chain, tune, save and load like Spark's own."""
 
+from ledgercast.ml.calibration import QuantileCalibrator, QuantileCalibratorModel
 from ledgercast.ml.evaluation import PinballEvaluator
-from ledgercast.ml.pipelines import as_pipeline_model, forecast_pipeline
+from ledgercast.ml.pipelines import as_bundle, as_pipeline_model, forecast_pipeline
 from ledgercast.ml.preprocessing import FeatureCleaner, MedianImputer, MedianImputerModel, Winsorizer, WinsorizerModel
 from ledgercast.ml.regression import QuantileBoostingModel, QuantileBoostingRegressor
+from ledgercast.ml.tuning import WalkForwardValidator
 
 __all__ = [
     "FeatureCleaner",
@@ -12,8 +14,12 @@ __all__ = [
     "PinballEvaluator",
     "QuantileBoostingModel",
     "QuantileBoostingRegressor",
+    "QuantileCalibrator",
+    "QuantileCalibratorModel",
+    "WalkForwardValidator",
     "Winsorizer",
     "WinsorizerModel",
+    "as_bundle",
     "as_pipeline_model",
     "forecast_pipeline",
 ]

@@ -1,9 +1,9 @@
-"""The library's recipes and saved models as Spark ML pipelines."""
+"""The library's recipes and saved models as Spark ML pipelines, and fitted pipelines as models to store."""
 
 from pyspark.ml import Pipeline, PipelineModel
 
 from ledgercast.domain import PERIOD_KEY
-from ledgercast.errors import MissingInputError
+from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.ml.preprocessing import FeatureCleaner, MedianImputer, MedianImputerModel, Winsorizer
 from ledgercast.ml.regression import QuantileBoostingModel, QuantileBoostingRegressor, params_of
 from ledgercast.model.bundle import ModelBundle
@@ -43,3 +43,17 @@ def as_pipeline_model(bundle: ModelBundle) -> PipelineModel:
             QuantileBoostingModel(bundle.ensembles, inputCols=features, featureNames=features),
         ]
     )
+
+
+def as_bundle(fitted: PipelineModel, profile: Profile, snapshot: str, n_rows: int) -> ModelBundle:
+    """A pipeline fitted on ``n_rows`` as a model that the jobs can store, score and explain.
+
+    A bundle only cleans, fills and applies trees, so a pipeline that does anything else is refused.
+    """
+    match [stage for stage in fitted.stages if not isinstance(stage, FeatureCleaner)]:
+        case [MedianImputerModel() as imputer, QuantileBoostingModel() as trees] if trees.isSet(trees.inputCols):
+            medians = dict(zip(imputer.getInputCols(), imputer.getOrDefault(imputer.fillValues)))
+            if medians.keys() >= set(trees.getInputCols()):
+                fill_values = {feature: medians[feature] for feature in trees.getInputCols()}
+                return ModelBundle.trained(profile, snapshot, n_rows, fill_values, trees.ensembles)
+    raise ConfigurationError("only a pipeline that fills named features and then boosts on them can be stored")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.errors import ConfigurationError, MissingInputError
-from ledgercast.functions.names import quantile_column, quantile_columns, quote
+from ledgercast.functions.names import median_column, quantile_columns, quote
 from ledgercast.functions.numeric import usable_amount
 from ledgercast.ml.params import Configurable, param
 from ledgercast.model.boosting import fit_ensembles
@@ -199,7 +199,7 @@ class QuantileBoostingModel(_HasFeatures, Model):
         complete = f"array_size(array_compact(array({', '.join(inputs)}))) = {len(inputs)}"
         outputs = {column: f"IF(_complete, {column}, NULL)" for column in columns}
         if self.getPredictionCol():
-            outputs[self.getPredictionCol()] = outputs[quantile_column(min(self.levels, key=lambda at: abs(at - 0.5)))]
+            outputs[self.getPredictionCol()] = outputs[median_column(self.levels)]
         return derive(derive(rows, _complete=complete), **outputs).drop("_complete", *inputs)
 
 

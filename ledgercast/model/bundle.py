@@ -5,7 +5,7 @@ The *bundle table* has one row of metadata and fill values per model. The *tree
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +16,7 @@ from ledgercast.errors import MissingInputError, SizeLimitError
 from ledgercast.functions.names import level_percent
 from ledgercast.model.trees import MAX_NODES_PER_TREE, Trees, trees_from_nodes, trees_to_nodes
 from ledgercast.operators.relational import derive, over, summarize
+from ledgercast.profiles import Profile
 from ledgercast.runtime import materialize
 
 BUNDLE_SCHEMA = """model_id BIGINT, profile_name STRING, snapshot_name STRING, created_at TIMESTAMP,
@@ -46,6 +47,26 @@ class ModelBundle:
     fill_values: Sequence[float]
     ensembles: Mapping[int, Trees]
 
+    @classmethod
+    def trained(
+        cls, profile: Profile, snapshot: str, n_rows: int, fills: Mapping[str, float], ensembles: Mapping[int, Trees]
+    ) -> "ModelBundle":
+        """A model that has just been fitted. ``fills`` lists the features in the order that the trees know."""
+        now = datetime.now(UTC)
+        return cls(
+            model_id=round(now.timestamp() * 1e6),
+            profile_name=profile.name,
+            snapshot_name=snapshot,
+            created_at=now,
+            label_horizon_trading_days=profile.horizon,
+            publication_lag_days=profile.lag_days,
+            quantiles=list(profile.levels),
+            n_rows=n_rows,
+            features=list(fills),
+            fill_values=list(fills.values()),
+            ensembles=ensembles,
+        )
+
     @property
     def trained_levels(self) -> list[float]:
         """The levels that have trees, ascending. A level may be listed in ``quantiles`` and still lack them."""

@@ -4,8 +4,10 @@ Statistics are fitted and applied in separate steps, so that they can be fitted
 scoring. Fitting scans its input several times; pass a stored or materialized frame.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgercast.domain import IDENTIFIERS
-from ledgercast.errors import MissingInputError
+from ledgercast.errors import ConfigurationError, MissingInputError
 from ledgercast.functions.names import double_literal, quote, snake_case
 from ledgercast.functions.numeric import clip, is_number, parse_amount, usable_amount
 from ledgercast.operators.ordering import exact_quantiles, with_row_numbers
@@ -142,3 +144,28 @@ def chronological_split(dataset: DataFrame, share: Fraction = TRAINING_SHARE, em
     first_valid = split.where("split = 'valid'").selectExpr("min(asof_date)").first()[0]
     too_close = (F.col("split") == "train") & (F.datediff(F.lit(first_valid), "asof_date") < embargo_days)
     return split.withColumn("split", F.when(too_close, "embargo").otherwise(F.col("split")))
+
+
+def walk_forward_folds(
+    dataset: DataFrame, n_folds: int, share: float = 0.5, embargo_days: int = 0, date_column: str = "asof_date"
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The training and the validation rows of each of ``n_folds`` spans that divide the newest ``share`` of rows.
+
+    The spans are as even as whole days allow. Each trains on the rows dated more than ``embargo_days`` before its first
+    day. Undated rows are in no fold, and a fold with an empty side is an error. Only a count per day is collected, and
+    the folds are filters.
+    """
+    if n_folds < 1 or not 0 < share < 1 or embargo_days < 0:
+        raise ConfigurationError("n_folds must be positive, share between 0 and 1, and the embargo not negative")
+    day = F.col(quote(date_column)).cast("date")
+    sizes = dict(dataset.groupBy(day.alias("day")).count().dropna().collect())
+    days = sorted(sizes)
+    before = list(accumulate(map(sizes.get, days), initial=0))
+    cuts = [bisect_left(before, round(before[-1] * (1 - share * left / n_folds))) for left in range(n_folds, -1, -1)]
+    if len(set(cuts)) <= n_folds or (days[cuts[0]] - days[0]).days <= embargo_days:
+        raise MissingInputError(f"the rows span too few days for {n_folds} folds after an embargo of {embargo_days}")
+    spans = [(F.lit(days[start]), F.lit(days[stop - 1])) for start, stop in pairwise(cuts)]
+    return [
+        (dataset.where(day < F.date_sub(first, embargo_days)), dataset.where(day.between(first, last)))
+        for first, last in spans
+    ]

@@ -16,7 +16,7 @@ from ledgercast.operators.forecasts import QUANTILES
 from ledgercast.operators.preparation import chronological_split, distinct_requests, usable_rows
 from ledgercast.operators.prices import forward_returns
 from ledgercast.operators.relational import derive
-from ledgercast.plans import datasets, training
+from ledgercast.plans import datasets, training, tuning
 from ledgercast.plans.refresh import refresh
 from ledgercast.profiles import BASIC, FULL, LABEL, BoostingSettings, Profile
 from ledgercast.queries.inputs import Inputs
@@ -29,6 +29,7 @@ FEED_SNAPSHOT = "feed"
 # Returns are mostly noise, so without early stopping a few small trees generalise best.
 SMALL_TREES = BoostingSettings(max_leaves=8)
 SMALL_TREE_ROUNDS = 60
+TREE_SIZES = (2, 4, 8)
 
 HALF_YEAR = replace(
     BASIC,
@@ -100,6 +101,17 @@ def packaged_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", *BASIC.features, *QUANTILES)
 
 
+def tune_tree_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-sample loss of basic models with 2, 4 and 8 leaves per tree, on two spans of the feed's newer half.
+
+    The best size is marked ``chosen``, and its model is fitted on all rows and saved.
+    """
+    inputs, candidates = Inputs(spark, data_dir), [replace(BASIC.boosting, max_leaves=n) for n in TREE_SIZES]
+    tuned = tuning.tune(inputs.feed_panel(BASIC), BASIC, FEED_SNAPSHOT, candidates, SMALL_TREE_ROUNDS, n_folds=2)
+    inputs.workspace.models.save(tuned.bundle)
+    return inputs.report_folder.write("tuning", tuned.scores)
+
+
 def train_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every period of the feed with a custom recipe: six months ahead, seven levels and one more ratio."""
     inputs = Inputs(spark, data_dir)
