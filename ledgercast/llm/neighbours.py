@@ -7,8 +7,8 @@ their size. A query also probes the buckets of its next-nearest axes, and what i
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,13 @@ ROTATION_ROUNDS = 3
 MIN_AXES = 16
 SCORES_AT_A_TIME = 1 << 20
 
+# A query with too few candidates searches two to this power times as far. From this many probes on, it does so in
+# coarser buckets, so that its list of probes stays short however large the index is.
+WIDENING_BITS = 3
+MANY_PROBES = 256
+
+_BUCKET = ["length", "bucket"]
+
 
 @dataclass(frozen=True)
 class CrossPolytopes:
@@ -33,12 +40,16 @@ class CrossPolytopes:
     bits: int
     seed: int = 0
 
+    def n_buckets(self, length: int) -> int:
+        """How many buckets a table has for vectors of this length."""
+        return max(1 << self.bits, 2 * _padded(length))
+
     def probe(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         """By vector and table, the ``probes`` most promising buckets, from the vector's own on."""
         return np.stack([self._probe_table(vectors, table, probes) for table in range(self.tables)], axis=1)
 
     def _probe_table(self, vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-        width = max(MIN_AXES, 1 << (vectors.shape[1] - 1).bit_length())
+        width = _padded(vectors.shape[1])
         padded = np.pad(vectors.T.astype(np.float32), ((0, width - vectors.shape[1]), (0, 0)))
         random, full_bits = np.random.default_rng([self.seed, table]), width.bit_length()
         buckets, nearness = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1), np.float32)
@@ -79,7 +90,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in double precision. Ties go to the
     smaller id. A query never finds its own id or a vector of another length, and gets fewer than ``k`` rows only if
     there are no more. Every vector is indexed; the number of probes is the least with which a sample of at most
-    ``tuning_queries`` queries finds the share ``recall`` of its true neighbours.
+    ``tuning_queries`` queries finds the share ``recall`` of its true neighbours. A query that finds fewer than ``k``
+    probes farther and farther.
 
     Rows without an id and vectors that are null, empty, zero or not finite take no part. Rows with equal ids count as
     one, by their best score. Other columns are ignored, and empty input gives no rows.
@@ -90,28 +102,59 @@ def nearest_neighbours(
     copy_number = F.dense_rank().over(Window.partitionBy(digest_of("embedding")).orderBy("vec_id"))
     corpus = materialize(_usable(vectors).withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy"))
     family = CrossPolytopes(tables, (corpus.count() // bucket_rows).bit_length(), seed)
-    search = partial(_search, k=k, tile_rows=8 * bucket_rows)
+    tile_rows = 8 * bucket_rows
 
     sample = materialize(asking.orderBy(F.xxhash64(F.lit(seed), "vec_id", "embedding")).limit(tuning_queries))
-    probes = _probes_needed(family, sample, corpus, search(_in_one_bucket(corpus), _in_one_bucket(sample)), recall)
-    found = materialize(search(_hashed(corpus, family, 1), _hashed(asking, family, probes)))
+    truth = _search(_in_one_bucket(corpus), _in_one_bucket(sample), k, tile_rows)
+    return _search_outwards(corpus, asking, family, _probes_needed(family, sample, corpus, truth, recall), k, tile_rows)
 
-    served = found.where(F.col("rank") == k).select("query_id")
-    short = materialize(asking.join(served.toDF("vec_id"), "vec_id", "left_anti"))
-    if short.count() == 0:
-        return found
-    return found.join(served, "query_id", "left_semi").union(search(_in_one_bucket(corpus), _in_one_bucket(short)))
+
+def _search_outwards(
+    corpus: DataFrame, asking: DataFrame, family: CrossPolytopes, probes: int, k: int, tile_rows: int
+) -> DataFrame:
+    """Search again and wider for the queries that are short of ``k`` rows, until none is or no bucket is left."""
+    index, answers = _hashed(corpus, family, 1), []
+    while True:
+        probing = _hashed(asking, family, probes)
+        found = materialize(_search(_probed_part(index, probing) if answers else index, probing, k, tile_rows))
+        served = found.where(F.col("rank") == k).select("query_id")
+        asking = materialize(asking.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+        shortest, longest = asking.selectExpr("min(size(embedding))", "max(size(embedding))").first()
+        if longest is None or probes >= family.n_buckets(longest):
+            return reduce(DataFrame.union, answers, found)
+        answers.append(found.join(served, "query_id", "left_semi"))
+        coarser = replace(family, bits=max(family.bits - WIDENING_BITS, 0))
+        if probes >= MANY_PROBES and coarser.n_buckets(shortest) < family.n_buckets(shortest):
+            family, index = coarser, _hashed(corpus.where(F.size("embedding").between(shortest, longest)), coarser, 1)
+        else:
+            probes <<= WIDENING_BITS
+
+
+def _padded(length: int) -> int:
+    return max(MIN_AXES, 1 << (length - 1).bit_length())
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(is_usable()).select(F.col("vec_id").cast("long"), "embedding")
 
 
+def _entries(vectors: DataFrame, bucket: str) -> DataFrame:
+    return vectors.selectExpr("vec_id", "embedding", "size(embedding) AS length", f"{bucket} AS bucket")
+
+
 def _in_one_bucket(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("buckets", F.array(F.lit(0).cast("long")))
+    return _entries(vectors, "explode(array(0L))")
+
+
+def _probed_part(index: DataFrame, probing: DataFrame) -> DataFrame:
+    """The entries in the buckets that are probed, so that a few queries move few vectors."""
+    probed = materialize(probing.select(*_BUCKET).distinct())
+    return index.join(broadcast_if_small(probed, probed.count()), _BUCKET, "left_semi")
 
 
 def _hashed(vectors: DataFrame, family: CrossPolytopes, probes: int) -> DataFrame:
+    """An entry for each vector and each of its ``probes`` buckets in each table."""
+
     def add_buckets(batch: pa.RecordBatch) -> Iterator[Rows]:
         for positions in equally_long(batch["embedding"], _vectors_at_a_time(probes)):
             ids, embeddings = batch.take(positions).columns
@@ -119,7 +162,7 @@ def _hashed(vectors: DataFrame, family: CrossPolytopes, probes: int) -> DataFram
             yield {"vec_id": ids, "embedding": embeddings, "buckets": list(buckets)}
 
     schema = f"vec_id BIGINT, embedding {dict(vectors.dtypes)['embedding']}, buckets ARRAY<BIGINT>"
-    return materialize(per_batch(vectors, add_buckets, schema))
+    return _entries(materialize(per_batch(vectors, add_buckets, schema)), "explode(buckets)")
 
 
 def _vectors_at_a_time(probes: int) -> int:
@@ -144,19 +187,14 @@ def _probes_needed(
     return int(np.sort(needed)[math.ceil(recall * len(needed)) - 1]) if len(needed) else 1
 
 
-def _search(corpus: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Rank what the queries find in their ``buckets``. A crowded bucket is searched in tiles of bounded size."""
-    bucket = ["length", "bucket"]
-    filed, probing = (
-        side.select("vec_id", "embedding", F.size("embedding").alias("length"), F.explode("buckets").alias("bucket"))
-        for side in (corpus, queries)
-    )
-    visits = filed.select(*bucket, F.lit(True).alias("is_filed")).union(probing.select(*bucket, F.lit(False)))
-    parts = visits.groupBy(*bucket).agg(
+def _search(filed: DataFrame, probing: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Rank what the queries find in their buckets. A crowded bucket is searched in tiles of bounded size."""
+    visits = filed.select(*_BUCKET, F.lit(True).alias("is_filed")).union(probing.select(*_BUCKET, F.lit(False)))
+    parts = visits.groupBy(*_BUCKET).agg(
         F.ceil(F.greatest(F.count_if("is_filed"), F.lit(1)) / tile_rows).alias("n_columns"),
         F.ceil(F.greatest(F.count_if(~F.col("is_filed")), F.lit(1)) / tile_rows).alias("n_rows"),
     )
-    with_parts = parts_lookup(parts, bucket)
+    with_parts = parts_lookup(parts, _BUCKET)
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         one = f"pmod(xxhash64(vec_id, embedding), n_{own}s) AS {own}"
@@ -165,7 +203,7 @@ def _search(corpus: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> Da
 
     sides = tiled(probing, "row", "column"), tiled(filed, "column", "row")
     schema = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-    candidates = per_cogroup(*sides, [*bucket, "row", "column"], partial(_rerank, k=k), schema)
+    candidates = per_cogroup(*sides, [*_BUCKET, "row", "column"], partial(_rerank, k=k), schema)
     distinct = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ledgercast.llm import neighbours
 from ledgercast.llm.neighbours import CrossPolytopes, nearest_neighbours, rotate
 from tests.llm.builders import VECTORS, in_order, with_clashes
 
@@ -38,6 +39,27 @@ def test_recall_holds_beyond_the_tuning_sample_and_scores_are_exact(spark, bucke
     assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) >= 0.93
 
 
+def test_a_query_far_from_all_vectors_probes_outwards_until_it_has_enough(spark, monkeypatch):
+    hashed, settings = neighbours._hashed, []
+
+    def recorded(vectors, family, probes):
+        settings.append((vectors.count(), family.n_buckets(8), probes))
+        return hashed(vectors, family, probes)
+
+    monkeypatch.setattr(neighbours, "_hashed", recorded)
+    monkeypatch.setattr(neighbours, "MANY_PROBES", 8)
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=8) + 1e-3 * rng.normal(size=(300, 8))
+    matrix[0] *= -1
+    vectors = frame_of(spark, enumerate(matrix.tolist()))
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 2"), recall=0.3, tables=2, bucket_rows=4).collect()
+
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = np.argsort(-(units[:2] @ units.T), axis=1)[:, 1:6]
+    assert [row.vec_id for row in sorted(found)] == nearest.ravel().tolist()
+    assert settings == [(300, 128, 1), (2, 128, 1), (1, 128, 8), (300, 32, 1), (1, 32, 8), (1, 32, 64)]
+
+
 def test_ties_go_to_smaller_ids_among_many_copies(spark):
     vectors = frame_of(spark, [(n, [2.0 ** (n % 2), 3 * 2.0 ** (n % 2), 0.0]) for n in range(200)])
     found = nearest_neighbours(vectors, vectors.where("vec_id IN (2, 150)")).orderBy("query_id", "rank").collect()
