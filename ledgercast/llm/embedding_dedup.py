@@ -3,13 +3,15 @@
 The top of the tree is a table. A cell with too many vectors is split around pivots drawn from it, round after round,
 and each round turns the surviving pairs of cells into those pairs of their children that the covering radii cannot
 rule out. Every final cell then gets a cover tree with halving radii, and tasks traverse the remaining pairs of trees.
+Those pairs are gathered in square tiles, so that a tree travels once per tile and not once per pair.
 
 How much is pruned depends on the data. Vectors spread evenly over many dimensions leave no exact method much to
 prune, and the work then grows with the square of a scope's size; it stays spread over tasks of bounded size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,8 @@ from ledgercast.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from ledgercast.llm.frames import Rows, parts_lookup, per_batch, per_cogroup, per_group, require
 from ledgercast.llm.graph import FINDINGS, NODE, LinkTally, node_of_copies, summarize_links
 from ledgercast.llm.vectors import digest_of, is_usable, unit_rows
-from ledgercast.runtime import materialize
+from ledgercast.operators.ordering import with_row_numbers
+from ledgercast.runtime import broadcast_if_small, materialize
 
 MAX_PIVOTS = 64
 
@@ -30,7 +33,7 @@ _NODE_FIELDS = "starts: INT, stops: INT, first_child: INT, n_children: INT, radi
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, within: Sequence[str] = (), cell_rows: int = 2048
+    vectors: DataFrame, threshold: float = 0.93, within: Sequence[str] = (), cell_rows: int = 2048, tile_trees: int = 8
 ) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of at least ``threshold`` and whose columns ``within`` are equal.
 
@@ -40,9 +43,11 @@ def near_duplicate_vectors(
     Vectors that are null, empty, zero or not finite link with nothing, nor do vectors of different lengths or rows
     with a null in ``within``. A row without an id has no links and no component, and is kept. Rows with equal ids are
     each judged by their own vector. A pair exactly at the threshold links, other columns are ignored, and an empty
-    table gives no rows. ``cell_rows`` bounds the vectors of one tree.
+    table gives no rows. ``cell_rows`` bounds the vectors of one tree, and ``tile_trees`` the trees on either side of a
+    tile; both only shape the work.
     """
     require(-1 < threshold < 1 and cell_rows >= 2, "threshold must be in (-1, 1), and cell_rows at least 2")
+    require(tile_trees >= 1, "tile_trees must be positive")
     scope = [F.size("embedding"), *(F.col(quote(name)) for name in within)]
     comparable = reduce(lambda known, column: known & column.isNotNull(), scope, is_usable())
     items = vectors.select(
@@ -58,10 +63,11 @@ def near_duplicate_vectors(
 
     points, pairs = _split_cells(points, point_type, float(chord(threshold)), cell_rows)
     schema = f"cell STRING, points ARRAY<{point_type}>, nodes ARRAY<STRUCT<{_NODE_FIELDS}>>"
-    trees = materialize(per_group(points, ["cell"], _plant, schema)).select("cell", F.struct("points", "nodes"))
-    meetings = pairs.join(trees.toDF("a", "ours"), "a").join(trees.toDF("b", "theirs"), "b").select("ours", "theirs")
-    meetings = meetings.unionByName(trees.toDF("a", "ours").drop("a"), allowMissingColumns=True)
-    findings = per_batch(meetings, partial(_traverse, threshold=threshold), FINDINGS)
+    trees, traverse = materialize(per_group(points, ["cell"], _plant, schema)), partial(_traverse, threshold=threshold)
+    alone = trees.withColumn("partners", F.array("cell"))
+    findings = per_batch(alone, lambda batch: (traverse(batch.slice(row, 1)) for row in range(len(batch))), FINDINGS)
+    if not pairs.isEmpty():
+        findings = findings.union(per_group(_tiles(trees, pairs, tile_trees), ["line", "column"], traverse, FINDINGS))
     linked = summarize_links(items.select("id", "digest"), findings)
     return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
 
@@ -129,34 +135,60 @@ def _plant(cell: pa.Table) -> Rows:
     }
 
 
-def _stored_tree(stored: pa.StructScalar) -> tuple[CoverTree, pa.StructArray, np.ndarray]:
-    """A tree, its points' names, and how many rows the points before each position stand for."""
-    names, copies, embeddings = stored["points"].values.flatten()
-    tree = CoverTree(unit_rows(embeddings), *(field.to_numpy() for field in stored["nodes"].values.flatten()))
-    return tree, names, offsets_of(copies)
-
-
-def _traverse(meetings: pa.RecordBatch, threshold: float) -> Iterator[Rows]:
-    """The findings of each pair of trees, or of a tree with itself. Pairs of nodes are never spelled out in points."""
-    for ours, theirs in zip(meetings["ours"], meetings["theirs"]):
-        left, names, left_rows = _stored_tree(ours)
-        right, right_rows, shift = left, left_rows, 0
-        if theirs.is_valid:
-            (right, their_names, right_rows), shift = _stored_tree(theirs), len(names)
-            names = pa.concat_arrays([names, their_names])
-
-        tally = LinkTally(names)
-        left_links, right_links = np.zeros(len(left.starts), np.int64), np.zeros(len(right.starts), np.int64)
-        for a, b in linked_nodes(left, right, threshold):
-            np.add.at(left_links, a, right_rows[right.stops[b]] - right_rows[right.starts[b]])
-            np.add.at(right_links, b, left_rows[left.stops[a]] - left_rows[left.starts[a]])
-            tally.connect(left.starts[a], shift + right.starts[b])
-        _hand_down(tally, left, left_links, 0)
-        if theirs.is_valid:
-            _hand_down(tally, right, right_links, shift)
-        else:
-            tally.links -= np.diff(left_rows)
-        yield tally.findings()
+def _tiles(trees: DataFrame, pairs: DataFrame, tile_trees: int) -> DataFrame:
+    """Each tree once for every tile (``line``, ``column``) that needs it, with the ``partners`` that it meets there.
+
+    Cells are put into bands in the order of their names, in which the children of one cell follow one another.
+    """
+    cells = pairs.selectExpr("explode(array(a, b)) AS cell").distinct()
+    numbered = with_row_numbers(cells.withColumn("scope", F.substring_index("cell", "/", 1)), ["cell"], ["scope"])
+    bands = numbered.selectExpr("cell", f"scope || '/' || string((row_no - 1) DIV {tile_trees:d})")
+    placed = pairs.join(bands.toDF("a", "line"), "a").join(bands.toDF("b", "column"), "b")
+    needs = placed.selectExpr("line", "column", "stack(2, a, b, b, NULL) AS (cell, partner)")
+    needs = materialize(needs.groupBy("line", "column", "cell").agg(F.collect_list("partner").alias("partners")))
+    return trees.join(broadcast_if_small(needs, needs.count(), tile_trees), "cell")
+
+
+class _Side(NamedTuple):
+    """A tree, how many ``rows`` the points before each position stand for, and its first point's place in the tile."""
+
+    tree: CoverTree
+    rows: np.ndarray
+    shift: int
+
+    def rows_below(self, nodes: np.ndarray) -> np.ndarray:
+        return self.rows[self.tree.stops[nodes]] - self.rows[self.tree.starts[nodes]]
+
+
+def _traverse(tile: pa.Table | pa.RecordBatch, threshold: float) -> Rows:
+    """The findings of some trees, each with its ``partners`` among them. Only two are unpacked at a time."""
+    names, copies, embeddings = zip(*(points.values.flatten() for points in tile["points"]))
+    cells, shifts = tile["cell"].to_pylist(), offsets_of([*map(len, names)])
+    tally = LinkTally(pa.concat_arrays(names))
+
+    def unpacked(place: int) -> _Side:
+        nodes = (field.to_numpy() for field in tile["nodes"][place].values.flatten())
+        return _Side(CoverTree(unit_rows(embeddings[place]), *nodes), offsets_of(copies[place]), shifts[place])
+
+    for ours, partners in enumerate(tile["partners"].to_pylist()):
+        left = unpacked(ours)
+        for theirs in map(cells.index, partners):
+            _meet(tally, left, left if theirs == ours else unpacked(theirs), threshold)
+    return tally.findings()
+
+
+def _meet(tally: LinkTally, left: _Side, right: _Side, threshold: float) -> None:
+    """Tally the links between two trees, or within one. Pairs of nodes are never spelled out in points."""
+    left_links, right_links = (np.zeros(len(side.tree.starts), np.int64) for side in (left, right))
+    for a, b in linked_nodes(left.tree, right.tree, threshold):
+        np.add.at(left_links, a, right.rows_below(b))
+        np.add.at(right_links, b, left.rows_below(a))
+        tally.connect(left.shift + left.tree.starts[a], right.shift + right.tree.starts[b])
+    _hand_down(tally, left.tree, left_links, left.shift)
+    if right is left:
+        tally.links[left.shift : left.shift + len(left.tree.points)] -= np.diff(left.rows)
+    else:
+        _hand_down(tally, right.tree, right_links, right.shift)
 
 
 def _hand_down(tally: LinkTally, tree: CoverTree, links: np.ndarray, shift: int) -> None:

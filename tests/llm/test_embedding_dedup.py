@@ -45,6 +45,19 @@ def test_links_and_classes_equal_brute_force_whether_or_not_labels_are_split(spa
     assert in_order(near_duplicate_vectors(vectors, 0.93, ["label"], cell_rows).collect()) == in_order(expected)
 
 
+def test_a_tree_travels_once_per_tile_and_no_link_is_lost_between_tiles(spark, monkeypatch):
+    tiles, seen = embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: seen.extend((given[1], tiles(*given))) or seen[1])
+    points = np.random.default_rng(4).normal(size=(400, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(n, point, 0) for n, point in enumerate(points.tolist())], VECTORS)
+    found = near_duplicate_vectors(vectors, 0.65, cell_rows=40, tile_trees=5).drop("kept").collect()
+    n_links, components = classes_of(range(400), points @ points.T >= 0.65)
+    assert sum(n_links) > 200 and in_order(found) == in_order(zip(range(400), n_links, components))
+    sizes = [row["count"] for row in seen[1].groupBy("line", "column").count().collect()]
+    assert len(sizes) > 3 and max(sizes) <= 10 and sum(sizes) < 0.7 * seen[0].count()
+
+
 def test_distant_cells_never_meet_and_vectors_of_one_direction_are_split(spark, monkeypatch):
     split, seen = embedding_dedup._split_cells, []
     monkeypatch.setattr(embedding_dedup, "_split_cells", lambda *given: seen.extend(split(*given)) or seen)
