@@ -15,9 +15,11 @@ from ledgercast.operators.relational import derive, summarize
 
 LAYOUT_PREFIX = "snapshot"
 LAYOUTS = ("", f"{LAYOUT_PREFIX}/")
-DATED_SNAPSHOT = "[0-9]{8}"
 ENVELOPE_PATH = rf"\A(?:{LAYOUT_PREFIX}/)?[^/]+/[^/]+/(?:{'|'.join(e.name for e in ENDPOINTS)})\.json\z"
 
+# Exactly eight digits. The look-ahead means the end of the text in both Java and Python.
+DATED_SNAPSHOT = r"\A[0-9]{8}(?![\s\S])"
+
 # The path without a prefix of the envelope in a row.
 PLAIN_PATH = f"concat_ws('/', {', '.join(ENVELOPE_KEY)}) || '.json'"
 
@@ -109,7 +111,7 @@ def wrap_responses(answers: DataFrame, fetched_at: str) -> DataFrame:
 
 def dated_snapshots(envelopes: DataFrame) -> DataFrame:
     """The snapshot names of exactly eight digits, newest first. Other names are trial runs."""
-    names = envelopes.select("snapshot_name").where(F.col("snapshot_name").rlike(rf"\A{DATED_SNAPSHOT}\z"))
+    names = envelopes.select("snapshot_name").where(F.col("snapshot_name").rlike(DATED_SNAPSHOT))
     return names.distinct().orderBy(F.desc("snapshot_name"))
 
 
