@@ -5,16 +5,18 @@ from datetime import date, timedelta
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pytest import approx
 
 from ledgercast.errors import ConfigurationError, MissingInputError
-from ledgercast.model import boosting
-from ledgercast.model.decisions import best_splits, residual_quantiles
-from ledgercast.model.growth import Fit
+from ledgercast.model import boosting, histograms
+from ledgercast.model.bit_counts import MAX_ROWS, RowSets
+from ledgercast.model.decisions import best_splits, decide, read_decisions, residual_quantiles
+from ledgercast.model.growth import Ensemble, Fit
 from ledgercast.model.histograms import residual_bucket
-from ledgercast.model.trees import predict, tree_outputs, trees_to_nodes
+from ledgercast.model.trees import predict, route, tree_outputs, trees_to_nodes
 from ledgercast.plans import training
 from ledgercast.profiles import BASIC, ONE_AT_A_TIME, BoostingSettings, Waves
 from tests.brute_force import pinball
@@ -240,3 +242,37 @@ def test_impossible_settings_are_refused(option):
 def test_levels_that_could_not_be_told_apart_by_name_are_refused(levels):
     with pytest.raises(ConfigurationError):
         replace(BASIC, levels=levels)
+
+
+@pytest.mark.parametrize(("n_sets", "n_rows"), [(1, 1), (64, 61), (70, MAX_ROWS)])
+def test_sets_counted_together_get_their_own_histograms(n_sets, n_rows):
+    generator = np.random.default_rng(0)
+    bins = np.array([generator.integers(0, 255, n_rows), np.full(n_rows, 254)], np.uint8)
+    masks = generator.random((n_sets, n_rows)) < np.linspace(1, 0, n_sets)[:, None]
+    sets, totals = RowSets(n_sets, n_rows), np.zeros((2, 255, n_sets), np.int32)
+    for mask in masks:
+        sets.add(mask)
+    sets.count_into(totals, bins)
+    assert np.array_equal(totals.swapaxes(1, 2), [[np.bincount(own[m], minlength=255) for m in masks] for own in bins])
+
+
+def test_large_and_small_nodes_are_counted_exactly_across_blocks(monkeypatch):
+    monkeypatch.setattr(histograms, "ROWS_PER_BLOCK", 700)
+    monkeypatch.setattr(histograms, "LARGE_NODES_AT_ONCE", 20)
+    generator, settings = np.random.default_rng(0), BoostingSettings(min_leaf_rows=5)
+    draws, bins = generator.integers(2**32, size=2000, dtype=np.uint32), generator.integers(0, 255, (3, 2000), np.uint8)
+    block = histograms.Block(draws, bins, generator.normal(size=2000))
+    records = list(histograms.fill_blocks([block.record(ensemble=0, held_out=False)]))
+    ensemble = Ensemble(0.5, 1.0, 3, Fit(99), settings)
+    for _ in range(5):
+        request = ensemble.next_request()
+        tallies = list(histograms.count_rows({0: request}, records))
+        nodes = np.vstack([own for _, own in route(request.growing, bins)])
+        for _, tree, counts in tallies:
+            expected = np.zeros((3, request.to_split.shape[1], 2, 255), int)
+            seen = draws * request.bag[tree] <= request.bag_limit
+            np.add.at(expected, ([[0], [1], [2]], nodes[tree], 1 * (block.residuals <= 0), bins), seen)
+            assert np.array_equal(counts, expected[request.allowed[tree]][:, request.to_split[tree]].ravel())
+        [(_, decisions)] = read_decisions(pa.Table.from_batches(decide({0: request}, settings, tallies)))
+        ensemble.absorb(request, decisions)
+    assert len(records) == 3 and 20 < request.large.sum() < request.to_split.sum()
