@@ -16,7 +16,7 @@ from ledgercast.model.bit_counts import MAX_ROWS, RowSets
 from ledgercast.model.decisions import best_splits, decide, read_decisions, residual_quantiles
 from ledgercast.model.growth import Ensemble, Fit
 from ledgercast.model.histograms import residual_bucket
-from ledgercast.model.trees import predict, route, tree_outputs, trees_to_nodes
+from ledgercast.model.trees import MANY_ROWS, Trees, leaves_reached, predict, route, tree_outputs, trees_to_nodes
 from ledgercast.plans import training
 from ledgercast.profiles import BASIC, ONE_AT_A_TIME, BoostingSettings, Waves
 from tests.brute_force import pinball
@@ -276,3 +276,26 @@ def test_large_and_small_nodes_are_counted_exactly_across_blocks(monkeypatch):
         [(_, decisions)] = read_decisions(pa.Table.from_batches(decide({0: request}, settings, tallies)))
         ensemble.absorb(request, decisions)
     assert len(records) == 3 and 20 < request.large.sum() < request.to_split.sum()
+
+
+def random_trees(n_trees, max_splits, generator):
+    """Trees of three features, from a lone leaf up to full size."""
+    trees = Trees.roots(n_trees, max_splits)
+    for tree, n_splits in enumerate(np.linspace(0, max_splits, n_trees, dtype=int)):
+        leaves = [0]
+        for split in range(n_splits):
+            trees.parent[tree, split] = leaves.pop(generator.integers(len(leaves)))
+            trees.feature[tree, split], trees.threshold[tree, split] = generator.integers(3), generator.normal()
+            leaves += 2 * split + 1, 2 * split + 2
+    return trees._replace(value=generator.normal(size=trees.value.shape))
+
+
+@pytest.mark.parametrize("max_splits", [1, 126, 254, 300])
+def test_many_rows_reach_the_same_leaves_from_below_as_from_the_root(max_splits):
+    generator = np.random.default_rng(0)
+    trees, columns = random_trees(4, max_splits, generator), generator.normal(size=(3, MANY_ROWS))
+    columns[0, :9] = np.nan
+    reached = list(leaves_reached(trees, columns))
+    assert [len(nodes) for nodes, _ in reached] == list(trees.n_splits + 1)
+    expected = np.vstack([nodes for _, nodes in route(trees, columns)])
+    assert np.array_equal([nodes[places] for nodes, places in reached], expected)
