@@ -299,3 +299,21 @@ def test_many_rows_reach_the_same_leaves_from_below_as_from_the_root(max_splits)
     assert [len(nodes) for nodes, _ in reached] == list(trees.n_splits + 1)
     expected = np.vstack([nodes for _, nodes in route(trees, columns)])
     assert np.array_equal([nodes[places] for nodes, places in reached], expected)
+
+
+def test_more_shuffle_partitions_add_no_sets_of_histograms(spark, monkeypatch):
+    n_tasks, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    start = boosting._Start(900_000, 0, np.zeros(len(LEVELS)), 1.0, [np.zeros(1)] * len(FEATURES))
+    monkeypatch.setattr(boosting, "_starting_points", lambda *_: [start])
+    monkeypatch.setattr(boosting, "_boost", lambda rows, tasks, *_: n_tasks.append(tasks))
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        fit(as_dataset(spark, *sample(20, 1)), Fit(1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert n_tasks == [1]
+
+
+def test_larger_trees_need_more_rows_for_another_task():
+    assert [boosting._task_count(900_000, 100, leaves) for leaves in (8, 31, 127)] == [18, 7, 1]
+    assert boosting._task_count(5_500_000, 0, 127) == 6
