@@ -317,3 +317,11 @@ def test_more_shuffle_partitions_add_no_sets_of_histograms(spark, monkeypatch):
 def test_larger_trees_need_more_rows_for_another_task():
     assert [boosting._task_count(900_000, 100, leaves) for leaves in (8, 31, 127)] == [18, 7, 1]
     assert boosting._task_count(5_500_000, 0, 127) == 6
+
+
+def test_sparse_counts_travel_in_under_two_bits_each_and_all_counts_add_up_exactly():
+    sparse = np.random.default_rng(0).poisson(0.3, 100_000)
+    counts = [sparse.astype(np.int32), np.array([-1, 254, 255, 2**40]), np.zeros(0, np.int64)]
+    sent = list(histograms.encode_tallies(histograms.Tally(0, n // 2, counts[n // 2]) for n in range(6)))
+    assert sent[0].nbytes < len(sparse) / 4
+    assert [tally.counts.tolist() for tally in histograms.sum_tallies(sent)] == [(2 * own).tolist() for own in counts]
