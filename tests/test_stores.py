@@ -146,3 +146,14 @@ def test_exported_statements_are_one_sorted_file_per_company(spark, workspace):
     assert lines == ["2024-03-31,,,,,,", "2024-06-30,3.0,1.0,,,,2.0"]
     free = export.read().where("measure = 'freeCashFlow' AND amount IS NOT NULL")
     assert rows_of(free, "ticker", "amount", "line_no") == [(ticker, 2.0, 2) for ticker in tickers]
+
+
+def test_an_export_creates_one_file_per_company_in_folders_that_spark_reads_as_partitions(spark, workspace):
+    tickers, flows = ["A%41:'b'", "B+😀[1]"], [{"date": "2024-06-30", "operatingCashflow": 1e21}]
+    files = raw_files(spark, {f"s/{ticker}/cashflow_statement.json": envelope(flows) for ticker in tickers})
+    export = workspace.exports(SNAPSHOT)
+    export.write(unnest_reports(find_envelopes(files)))
+    folder = Path(export.versions.latest().path) / "statement=cashflow_statement"
+    assert [path.suffix for path in folder.glob("*/*")] == [".csv", ".csv"]
+    read = spark.read.csv(str(folder), header=True)
+    assert rows_of(read, "ticker", "operatingCashflow") == [(ticker, "1.0E21") for ticker in tickers]
