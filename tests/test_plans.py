@@ -4,12 +4,18 @@ import re
 
 import pytest
 
+from ledgercast.domain import INCOME
 from ledgercast.operators.forecasts import rank_forecasts
 from ledgercast.operators.ordering import exact_quantiles
+from ledgercast.operators.prices import Market
+from ledgercast.operators.reports import feed_versions
+from ledgercast.plans.datasets import point_in_time_dataset
+from ledgercast.profiles import BASIC
 from ledgercast.queries import datasets, features, forecasts, ingestion, prices, scoring, statements
 from ledgercast.queries.inputs import Inputs
 from ledgercast.runtime import materialize
 from ledgercast.sources.keyed_table import KeyedTable
+from tests.builders import NOON, frame, quarter_end, quote
 
 
 @pytest.fixture
@@ -140,3 +146,14 @@ def test_groups_too_many_to_broadcast_are_not_kept_together_after_their_join(spa
     plan = plan_of(lambda *_: medians)
     assert "REBALANCE" in plan and "g, _bucket" in shuffle_keys(plan)
     assert {row.g: row.quantiles for row in medians.collect()} == {False: [0.0], True: [50.5]}
+
+
+def test_point_in_time_histories_get_tasks_by_their_size_and_are_shuffled_before_they_multiply(spark, monkeypatch):
+    monkeypatch.setattr("ledgercast.operators.statements.PERIOD_PAIRS_PER_TASK", 10)
+    panels, periods = [], [(ticker, quarter_end(n)) for ticker in "ABCDEFG" for n in range(4)]
+    monkeypatch.setattr("ledgercast.plans.datasets.materialize", lambda rows: panels.append(rows) or materialize(rows))
+    income = frame(spark, "income_reports", [(n, *period, NOON) for n, period in enumerate(periods)])
+    market = Market.of(frame(spark, "price_downloads", [quote("A", 0, 1.0)]))
+    assert point_in_time_dataset(feed_versions({INCOME: income}), market, BASIC).count() == len(periods)
+    plan = panels[0].select("*")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\)", plan) == ["7"]
