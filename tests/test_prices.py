@@ -136,3 +136,14 @@ def test_month_ends_see_the_newest_public_row(spark):
     market = market_of(spark, [quote("A", n, 1.0) for n in (5, 29, 58, 70, 120)] + [quote("B", 89, 1.0)])
     panel = dated(spark, [("A", day(n)) for n in (30, 31, 58, 121)])
     assert rows_of(prices.known_at_month_ends(panel, market), "month_end", "age_days") == [(day(58), 0), (day(120), 62)]
+
+
+@pytest.mark.parametrize(("max_words", "most_kept"), [(1000, 400), (1, 3600)])
+def test_labels_shuffle_few_quotes_beyond_their_own_and_lose_none(spark, monkeypatch, max_words, most_kept):
+    monkeypatch.setattr("ledgercast.operators.sieve.MAX_WORDS", max_words)
+    newest, shuffled = prices.newest_quotes, []
+    monkeypatch.setattr(prices, "newest_quotes", lambda quotes: shuffled.append(quotes) or newest(quotes))
+    market = market_of(spark, [quote(f"T{ticker}", n, n + 1.0) for ticker in range(60) for n in range(60)])
+    labelled = prices.forward_returns(dated(spark, [(f"T{n}", day(n)) for n in range(59)]), market, [1])
+    assert column_of(labelled, "y_1d", "asof_date") == [(n + 2) / (n + 1) - 1 for n in range(59)]
+    assert shuffled[0].count() <= most_kept
