@@ -16,7 +16,16 @@ from ledgercast.model.bit_counts import MAX_ROWS, RowSets
 from ledgercast.model.decisions import best_splits, decide, read_decisions, residual_quantiles
 from ledgercast.model.growth import Ensemble, Fit
 from ledgercast.model.histograms import residual_bucket
-from ledgercast.model.trees import MANY_ROWS, Trees, leaves_reached, predict, route, tree_outputs, trees_to_nodes
+from ledgercast.model.trees import (
+    MANY_ROWS,
+    Trees,
+    as_ranks,
+    leaves_reached,
+    predict,
+    route,
+    tree_outputs,
+    trees_to_nodes,
+)
 from ledgercast.plans import training
 from ledgercast.profiles import BASIC, ONE_AT_A_TIME, BoostingSettings, Waves
 from tests.brute_force import pinball
@@ -325,3 +334,13 @@ def test_sparse_counts_travel_in_under_two_bits_each_and_all_counts_add_up_exact
     sent = list(histograms.encode_tallies(histograms.Tally(0, n // 2, counts[n // 2]) for n in range(6)))
     assert sent[0].nbytes < len(sparse) / 4
     assert [tally.counts.tolist() for tally in histograms.sum_tallies(sent)] == [(2 * own).tolist() for own in counts]
+
+
+@pytest.mark.parametrize(("digits", "width"), [(1, 1), (9, 2)])
+def test_a_large_model_compares_narrow_ranks_and_predicts_the_same_bits(digits, width):
+    generator, odd = np.random.default_rng(0), [np.nan, np.inf, -np.inf, -0.0]
+    trees, columns = random_trees(80, 30, generator), generator.normal(size=(3, 600)).round(digits)
+    trees = trees._replace(threshold=trees.threshold.round(digits))
+    trees.threshold[-4:, 0], columns[:, :4] = odd, odd
+    assert as_ranks(trees, columns)[1].itemsize == width
+    assert np.array_equal(predict(trees, columns), sum(tree_outputs(trees, columns)))
