@@ -147,3 +147,12 @@ def test_labels_shuffle_few_quotes_beyond_their_own_and_lose_none(spark, monkeyp
     labelled = prices.forward_returns(dated(spark, [(f"T{n}", day(n)) for n in range(59)]), market, [1])
     assert column_of(labelled, "y_1d", "asof_date") == [(n + 2) / (n + 1) - 1 for n in range(59)]
     assert shuffled[0].count() <= most_kept
+
+
+def test_more_quotes_are_sorted_in_more_tasks_with_the_same_volatility(spark, monkeypatch):
+    market = market_of(spark, [quote(ticker, n, 1.0 + n * n % 7) for ticker in "ABCDEFGHI" for n in range(10)])
+    rows = dated(spark, [(ticker, day(8)) for ticker in "ABCZ"])
+    expected = rows_of(prices.trailing_volatility(rows, market, {"vol": 5}))
+    monkeypatch.setattr(prices, "QUOTES_PER_TASK", 10)
+    assert market.prices().rdd.getNumPartitions() == 9
+    assert rows_of(prices.trailing_volatility(rows, market, {"vol": 5})) == expected
