@@ -344,3 +344,10 @@ def test_a_large_model_compares_narrow_ranks_and_predicts_the_same_bits(digits,
     trees.threshold[-4:, 0], columns[:, :4] = odd, odd
     assert as_ranks(trees, columns)[1].itemsize == width
     assert np.array_equal(predict(trees, columns), sum(tree_outputs(trees, columns)))
+
+
+def test_more_rows_get_finer_ranges_and_the_same_bin_edges(spark):
+    rows = spark.range(0, 3000, numPartitions=20).selectExpr("0 AS fit", "array(sin(id), double(id % 7)) AS features")
+    (_, few), (merged, many) = (boosting.fine_ranges(rows, n_rows) for n_rows in (3000, 1_000_000))
+    assert (few, many, merged.rdd.getNumPartitions()) == (64, 1000, 10)
+    np.testing.assert_equal(boosting._bin_edges(merged, 2, many), boosting._bin_edges(rows, 2, few))
