@@ -11,16 +11,18 @@ import csv
 import io
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from itertools import chain
 from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import MissingInputError
-from ledgercast.functions.numeric import is_number, parse_date
+from ledgercast.functions.numeric import parse_date
 from ledgercast.operators.prices import usable_quotes
 from ledgercast.operators.relational import derive, latest_by, over, summarize
 from ledgercast.runtime import materialize, parallelism
@@ -40,11 +42,12 @@ RANGE_BYTES = 4 << 20
 RANGES_PER_TASK = 16
 
 _FILE_NAME = re.compile(r"(-?[0-9]{1,19})(?:@(.*))?\.csv", re.DOTALL)
+_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _FILES = """file_path STRING, size BIGINT, modified_at TIMESTAMP, download_id BIGINT, only_ticker STRING,
     date_place INT, body_start BIGINT, problem STRING"""
 _LINES = "file_path STRING, start BIGINT, stop BIGINT, day STRING"
 _CELLS = """download_id BIGINT, downloaded_at TIMESTAMP, trade_date DATE, session_idx INT, ticker STRING, column_no INT,
-    adj_close STRING"""
+    adj_close DOUBLE"""
 
 
 class PriceMatrices:
@@ -95,10 +98,10 @@ class PriceMatrices:
         ranges = summarize(by_range.repartition(self._tasks, "file_path", "part"), described, lines=lines)
 
         def read_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_cells(uri, batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+            columns_of = lru_cache(1)(partial(_columns, uri))
+            return (_cells(uri, batch.slice(row, 1), columns_of) for batch in batches for row in range(len(batch)))
 
-        number = f"IF({is_number('adj_close')}, try_cast(adj_close AS DOUBLE), NULL)"
-        return derive(ranges.mapInArrow(read_cells, _CELLS), adj_close=number)
+        return ranges.mapInArrow(read_cells, _CELLS)
 
     def quotes(self) -> DataFrame:
         """The finite, positive cells, in the layout of ``price_downloads``."""
@@ -204,28 +207,40 @@ def _lines(uri: str, n_bytes: int, file_path: str, date_place: int, first: int)
             start += len(line)
 
 
-def _cells(uri: str, part: pa.RecordBatch) -> pa.RecordBatch:
-    name, only_ticker, date_place = (part[column][0].as_py() for column in ("file_path", "only_ticker", "date_place"))
+def _columns(uri: str, name: str, only_ticker: str | None, date_place: int) -> tuple[pa.Array, np.ndarray, int]:
+    """A file's tickers, their places in a line, and the number of all its columns."""
     header, _ = _header(uri, name)
     places = {ticker: place for place, ticker in enumerate(header) if place != date_place}
     if only_ticker is not None:
         places = {only_ticker: places[SINGLE_TICKER_COLUMN]}
+    return pa.array(places, pa.string()), np.fromiter(places.values(), np.int32), len(header)
+
+
+def _numbers(cells: pa.Array) -> pa.Array:
+    """The plain decimal numbers that cells spell, or null. A cast alone would also take ``nan`` and ``inf``."""
+    plain = pc.if_else(pc.match_substring_regex(cells, _DECIMAL_NUMBER), cells, None)
+    return pc.ascii_trim(plain, " +").cast(pa.float64())
+
+
+def _cells(uri: str, part: pa.RecordBatch, columns_of: Callable[..., tuple]) -> pa.RecordBatch:
+    name, only_ticker, date_place = (part[column][0].as_py() for column in ("file_path", "only_ticker", "date_place"))
+    tickers, places, width = columns_of(name, only_ticker, date_place)
     starts, stops, dates, numbers = part["lines"].flatten().flatten()
     with _open(uri, name, first := starts[0].as_py()) as file:
         text = file.read(stops[-1].as_py() - first)
     lines = (text[start - first : stop - first] for start, stop in zip(starts.to_pylist(), stops.to_pylist()))
-    cells = pa.array(chain.from_iterable(_split(line, len(header)) for line in lines), pa.string())
+    cells = pa.array(chain.from_iterable(_split(line, width) for line in lines), pa.string())
 
     line, column = np.indices((len(dates), len(places))).reshape(2, -1)
-    place = np.fromiter(places.values(), np.int32)[column]
+    place = places[column]
     return pa.record_batch(
         {
             "download_id": pa.repeat(part["download_id"][0], len(line)),
             "downloaded_at": pa.repeat(part["modified_at"][0], len(line)),
             "trade_date": dates.take(line),
             "session_idx": numbers.take(line),
-            "ticker": pa.array(places, pa.string()).take(column),
+            "ticker": tickers.take(column),
             "column_no": place + (place < date_place),
-            "adj_close": cells.take(line * len(header) + place),
+            "adj_close": _numbers(cells.take(line * width + place)),
         }
     )

@@ -86,3 +86,13 @@ def test_the_command_line_exports_one_file_and_imports_it_again(spark, workspace
     assert (tmp_path / "wide.csv").read_text() == "Date,A,B\n2020-01-01,1.5,\n2020-01-02,,2.5\n"
     assert cli.main(["import-prices", "--workspace", workspace.root, "--matrices", wide, "--prices", new]) == 0
     assert rows_of(Market.of(spark.read.parquet(new)).prices()) == [("A", day(0), 0, 1.5), ("B", day(1), 1, 2.5)]
+
+
+def test_cells_become_numbers_in_the_task_that_reads_them(spark, tmp_path):
+    numbers = [" +1.5 ", "5.", ".5", "-0", "1E+2", "1e999", "1e-999", "4.9e-324", "0." + 400 * "3", "1e99999999999"]
+    others = ["", " ", ".", "nan", "inf", "1d", "0x10", "1e", "+-1", "1 2", "\t1", "é"]
+    header = ",".join(f"T{n:02}" for n in range(len(numbers + others)))
+    (tmp_path / "wide.csv").write_text(f"Date,{header}\n2020-01-01,{','.join(numbers + others)}\n")
+    cells = load_price_matrix(spark, tmp_path / "wide.csv")
+    assert [row[-1] for row in rows_of(cells)] == [*map(float, numbers), *[None] * len(others)]
+    assert "RLIKE" not in cells._jdf.queryExecution().executedPlan().toString()
