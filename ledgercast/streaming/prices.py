@@ -15,6 +15,7 @@ from ledgercast.operators.prices import (
     usable_quotes,
 )
 from ledgercast.operators.relational import derive
+from ledgercast.operators.sieve import sift
 from ledgercast.profiles import LABEL_HORIZON, label_name
 from ledgercast.runtime import materialize
 from ledgercast.sources.keyed_table import KeyedTable
@@ -47,21 +48,22 @@ def mature_labels(downloads: DataFrame, reports: DataFrame, folder: str, horizon
     labels = KeyedTable(downloads.sparkSession, f"{folder}/labels", PERIOD_KEY)
     calendars = VersionedFolder(downloads.sparkSession, f"{folder}/calendar")
     reports = materialize(reports.select(*IDENTIFIERS))
+    n_reports = reports.count()
 
     def label_dates(calendar: TradingCalendar) -> str:
         anchor = calendar.next_session("asof_date")
         return f"array({calendar.date_of(anchor)}, {calendar.date_of(f'{anchor} + {horizon:d}')})"
 
     def apply(quotes: DataFrame) -> None:
-        arrived = materialize(newest_quotes(quotes))
-        prices.upsert(arrived)
+        arrived = prices.upsert_and_read_back(newest_quotes(quotes))
         recorded = calendars.latest()
         before = TradingCalendar(tuple(map(date.fromisoformat, recorded.note["sessions"] if recorded else ())))
         calendar = TradingCalendar(tuple(sorted({*before.sessions, *TradingCalendar.of(arrived).sessions})))
 
         dated = derive(reports, dates=label_dates(calendar))
         moved = dated.where("false" if calendar == before else f"dates IS DISTINCT FROM {label_dates(before)}")
-        repriced = dated.selectExpr("*", "explode(dates) AS trade_date").join(arrived, list(PRICE_KEY), "left_semi")
+        needs = dated.selectExpr("*", "explode(dates) AS trade_date")
+        repriced = needs.join(sift(arrived, needs.select(*PRICE_KEY), 2 * n_reports), list(PRICE_KEY), "left_semi")
         affected = materialize(moved.unionByName(repriced.drop("trade_date")).distinct())
         windows = affected.selectExpr(*IDENTIFIERS, "dates[0] AS start_date", "dates[1] AS end_date")
         market = Market(prices.read(only=affected.select("ticker")), calendar, settled=True)

@@ -157,3 +157,12 @@ def test_an_export_creates_one_file_per_company_in_folders_that_spark_reads_as_p
     assert [path.suffix for path in folder.glob("*/*")] == [".csv", ".csv"]
     read = spark.read.csv(str(folder), header=True)
     assert rows_of(read, "ticker", "operatingCashflow") == [(ticker, "1.0E21") for ticker in tickers]
+
+
+def test_an_upsert_is_read_back_from_its_own_files_even_if_it_sets_off_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgercast.sources.keyed_table.MAX_CHANGE_SETS", 1)
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(3))
+    written = table.upsert_and_read_back(spark.range(2, 4))
+    assert rows_of(written) == [(2,), (3,)] and table.read().count() == 4
+    assert {Path(path).parent.name for path in written.inputFiles()} == {"v000002"}
