@@ -1,25 +1,29 @@
 """Publishing prices as one wide CSV file, with a line per session and a column per ticker.
 
-Nothing is pivoted into columns. A line is rendered in segments of a bounded number of tickers, and tasks write sorted
-runs of segments as parts. One file can only have one writer, so the parts' bytes are then copied into it.
+Nothing is pivoted into columns. The file's fields are numbered in reading order and shuffled once, as numbers, into
+segments of a bounded length, which tasks render as parts. One file can only have one writer, so the parts' bytes are
+then copied into it.
 """
 
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgercast.errors import ConfigurationError
 from ledgercast.operators.ordering import with_row_numbers
 from ledgercast.operators.prices import Market
-from ledgercast.operators.relational import derive, summarize
-from ledgercast.runtime import broadcast_if_small, materialize, scratch_folder
+from ledgercast.operators.relational import union_panels
+from ledgercast.runtime import broadcast_if_small, parallelism, scratch_folder
 from ledgercast.sources.filesystem import Location, open_file_system
 from ledgercast.sources.price_matrices import DATE_COLUMN
 
-CELLS_PER_SEGMENT = 1024
+CELLS_PER_SEGMENT = 2_000_000
 
 _HEADING = r"""IF(ticker RLIKE '[",\r\n]', concat('"', replace(ticker, '"', '""'), '"'), ticker)"""
 
@@ -34,38 +38,46 @@ def write_price_matrix(market: Market, tickers: DataFrame, path: str) -> None:
     if file.exists():
         raise ConfigurationError(f"{path} exists already")
     parts.create_folder()
-    uri = parts.uri
+    columns = with_row_numbers(tickers.select("ticker").dropna().distinct(), ["ticker"]).select("ticker", "row_no")
+    uri, n_columns = parts.uri, columns.count()
+    n_slots = (len(market.calendar) + 1) * (n_columns + 2)
+    length = min(CELLS_PER_SEGMENT, -(-n_slots // parallelism(spark)))
+    n_segments = -(-n_slots // length)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (files, base), name = open_file_system(uri), uuid.uuid4().hex
+        (files, base), name, segment = open_file_system(uri), uuid.uuid4().hex, TaskContext.get().partitionId()
         with files.open_output_stream(f"{base}/{name}", buffer_size=1 << 20) as stream:
-            for text in (text for batch in batches for text in batch["text"]):
-                stream.write(text.as_buffer())
-        yield pa.record_batch({"place": [TaskContext.get().partitionId()], "name": [name]})
+            for text in _render(batches, segment * length, n_columns):
+                stream.write(text)
+        yield pa.record_batch({"place": [segment], "name": [name]})
 
-    in_order = materialize(_segments(market, tickers)).orderBy("line", "segment").select("text")
-    written = in_order.mapInArrow(write_part, "place BIGINT, name STRING").collect()
+    # An empty field at the end of every segment brings the commas of the cells after its last price.
+    ends = spark.range(n_segments).selectExpr(f"least((id + 1) * {length}, {n_slots}) - 1 AS slot")
+    fields = union_panels([*_fields(market, columns, n_columns), ends])
+    in_order = fields.repartitionById(n_segments, F.expr(f"int(slot DIV {length})")).sortWithinPartitions("slot")
+    texts = in_order.selectExpr("slot", "coalesce(text, string(adj_close), '') AS text")
+    written = texts.mapInArrow(write_part, "place BIGINT, name STRING").collect()
     file.concatenate(parts / name for _, name in sorted(written))
 
 
-def _segments(market: Market, tickers: DataFrame) -> DataFrame:
-    """The ``text`` of each ``segment`` of each ``line``, of which the header is number -1."""
-    columns = with_row_numbers(tickers.select("ticker").dropna().distinct(), ["ticker"]).select("ticker", "row_no")
-    n_columns, width = columns.count(), CELLS_PER_SEGMENT
-    n_segments = max(-(-n_columns // width), 1)
+def _fields(market: Market, columns: DataFrame, n_columns: int) -> list[DataFrame]:
+    """The ``text`` or ``adj_close`` by ``slot``. A line has a slot for its date, for each column and for its end."""
+    width, lines = f"{n_columns + 2}L", columns.sparkSession.range(len(market.calendar) + 1)
     priced = market.prices().join(broadcast_if_small(columns, n_columns), "ticker")
-    # An empty cell in the last column of every segment makes those without prices exist, and pads the others.
-    ends = tickers.sparkSession.range((len(market.calendar) + 1) * n_segments).selectExpr(
-        f"id DIV {n_segments} - 1 AS line",
-        f"least((id % {n_segments} + 1) * {width}, {n_columns}) AS place",
-        "'' AS text",
-    )
-    cells = ends.union(priced.selectExpr("session_idx", "row_no", "string(adj_close)"))
-    cells = derive(cells.union(columns.selectExpr("-1", "row_no", _HEADING)), segment=f"(place - 1) DIV {width}")
-    segments = summarize(cells, ["line", "segment"], cells="sort_array(collect_list(struct(place, text)))")
+    lead = f"coalesce(string({market.calendar.date_of('int(id - 1)')}), '{DATE_COLUMN}')"
+    return [
+        columns.selectExpr("row_no AS slot", f"{_HEADING} AS text"),
+        lines.selectExpr(rf"stack(2, id * {width}, {lead}, (id + 1) * {width} - 1, '\n') AS (slot, text)"),
+        priced.selectExpr(f"(session_idx + 1) * {width} + row_no AS slot", "adj_close"),
+    ]
+
 
-    commas = f"repeat(',', int(cell.place - coalesce(get(cells, n - 1).place, segment * {width})))"
-    lead = f"IF(segment > 0, '', coalesce(string({market.calendar.date_of('int(line)')}), '{DATE_COLUMN}'))"
-    body = f"array_join(transform(cells, (cell, n) -> {commas} || cell.text), '')"
-    end = rf"IF(segment = {n_segments - 1}, '\n', '')"
-    return segments.selectExpr("line", "segment", f"{lead} || {body} || {end} AS text")
+def _render(batches: Iterator[pa.RecordBatch], first_slot: int, n_columns: int) -> Iterator[pa.Buffer]:
+    """The bytes of sorted fields. Each is preceded by a comma for every cell that has begun since the last."""
+    last = first_slot - 1
+    for batch in filter(len, batches):
+        slots = np.append(last, batch["slot"].to_numpy())
+        (line, place), last = np.divmod(slots, n_columns + 2), slots[-1]
+        commas = pc.binary_repeat(",", np.diff(line * n_columns + np.minimum(place, n_columns)))
+        fields = pc.binary_join_element_wise(commas, batch["text"].cast(pa.string()), "")
+        yield pc.binary_join(pa.ListArray.from_arrays([0, len(fields)], fields), "")[0].as_buffer()

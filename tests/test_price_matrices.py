@@ -3,6 +3,7 @@
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,14 @@ def test_cells_become_numbers_in_the_task_that_reads_them(spark, tmp_path):
     cells = load_price_matrix(spark, tmp_path / "wide.csv")
     assert [row[-1] for row in rows_of(cells)] == [*map(float, numbers), *[None] * len(others)]
     assert "RLIKE" not in cells._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_segment_may_begin_and_end_anywhere_in_a_line():
+    fields = {0: "Date", 1: "A", 2: "B", 3: "C", 4: "\n", 5: "day", 7: "1.5", 9: "\n"}
+
+    def rendered(start, stop):
+        own = [*((slot, text) for slot, text in fields.items() if start <= slot < stop), (stop - 1, "")]
+        batches = (pa.record_batch({"slot": [slot], "text": [text]}) for slot, text in own)
+        return b"".join(matrix_export._render(batches, start, 3))
+
+    assert {rendered(0, cut) + rendered(cut, 10) for cut in range(1, 10)} == {b"Date,A,B,C\nday,,1.5,\n"}
