@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgercast.functions.names import text_literal
 from ledgercast.functions.numeric import finite
-from ledgercast.operators.ordering import ValueBuckets
+from ledgercast.operators.ordering import ValueBuckets, fine_ranges
 from ledgercast.operators.relational import derive, over, summarize, to_long
 from ledgercast.runtime import broadcast_if_small, materialize
 
@@ -31,9 +31,11 @@ def yearly_drift(panel: DataFrame, columns: Sequence[str], date_column: str = "a
     """
     dated = derive(panel, _year=f"year({date_column})").where("_year IS NOT NULL")
     n_rows = dict(dated.groupBy("_year").count().collect())
+    dated, ranges = fine_ranges(dated, sum(n_rows.values()))
     values = to_long(dated, ["_year"], columns, "column_name", "_value")
     # Adding zero turns -0 into 0.
-    buckets = ValueBuckets.fit(derive(values, _value=finite("_value + 0D")), "_value", ["column_name"], len(columns))
+    values = derive(values, _value=finite("_value + 0D"))
+    buckets = ValueBuckets.fit(values, "_value", ["column_name"], len(columns), ranges)
 
     opened = materialize(_buckets_to_open(buckets, sorted(n_rows)[1:]))
     compared = _compare(buckets, broadcast_if_small(opened, opened.count()))
@@ -75,7 +77,9 @@ def _buckets_to_open(buckets: ValueBuckets, years: Sequence[int]) -> DataFrame:
 
 
 def _compare(buckets: ValueBuckets, opened: DataFrame) -> DataFrame:
-    inside = buckets.assign(buckets.values).join(opened, _BUCKET, "left_semi")
+    # Spark would push a semi join below the search for the bucket, whose formula then doubles with every step.
+    wanted = broadcast_if_small(opened.select(*_BUCKET).distinct(), buckets.groups * 2 * buckets.ranges)
+    inside = buckets.assign(buckets.values).join(wanted, _BUCKET)
     distinct = summarize(inside, [*_BUCKET, "_value", "_year"], _n="count(*)")
     rising = over([*_COMPARISON, "_bucket"], "_value")
     upto = {f"{side}_upto": f"{side}_before + sum(IF({test}, _n, 0)) {rising}" for side, test in _SIDES.items()}

@@ -79,3 +79,18 @@ def test_the_command_line_says_where_each_company_is_lost_and_how_features_drift
     assert cli.main(["drift", *options]) == 0
     moved = workspace.reports("basic", SNAPSHOT).read("feature_drift").where("column_name LIKE '%Re%' OR distance = 0")
     assert rows_of(moved, "asof_year", "column_name", "distance") == [(2021, "netIncome", 0), (2021, "totalRevenue", 1)]
+
+
+def test_a_large_panel_that_hardly_drifts_still_has_most_buckets_closed(spark, monkeypatch):
+    compare, shares = drift._compare, []
+
+    def watched(buckets, opened):
+        sizes = buckets.sizes().join(opened.select("_bucket"), "_bucket", "left_semi")
+        shares.append(sizes.selectExpr("sum(_size / _total)").first()[0])
+        return compare(buckets, opened)
+
+    monkeypatch.setattr(drift, "_compare", watched)
+    value = "pow((id DIV 2) / 1e5, 1 + id % 2 * 0.02D) AS x"
+    panel = spark.range(200_000).selectExpr("make_date(2020 + int(id % 2), 1, 1) AS asof_date", value)
+    assert drift.yearly_drift(panel, ["x"]).first().distance == pytest.approx(1.02**-50 - 1.02**-51, abs=2e-5)
+    assert shares[0] < 0.7
