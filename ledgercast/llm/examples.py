@@ -1,13 +1,13 @@
 """Labelled texts as sparse rows that stay on the executors, for learners that only need sums over all rows."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgercast.llm.frames import Rows, per_group, per_partition
@@ -19,13 +19,20 @@ T = TypeVar("T")
 CHUNK_BYTES = 1 << 20
 BYTES_PER_ROW = 64
 
-# Each task of a pass sends back one array of the model's size.
+# Each task of a pass makes one array of the model's size. If together these hold more sums than may be collected,
+# they are first added up on the executors, slice by slice. They travel compressed and are expanded one at a time.
 MAX_TASKS = 16
+MAX_COLLECTED_SUMS = 1 << 21
+_CODEC = "zstd"
 
 # Multiples of this add up without rounding, and therefore to the same total in any order.
 _GRAIN = 2.0**-24
 
 _STORED_TYPES = {"buckets": "<i4", "labels": "<f8", "offsets": "<i8", "columns": "<i4", "values": "u1"}
+_SLICES = "slice INT, used BINARY, overall ARRAY<DOUBLE>, by_bucket ARRAY<BINARY>"
+
+# Some buckets, some overall numbers, and some rows of a number for each of those buckets.
+_Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Chunk(NamedTuple):
@@ -42,6 +49,7 @@ class Examples:
 
     chunks: DataFrame
     width: int
+    n_tasks: int
 
     @classmethod
     def of(cls, labelled: DataFrame, featurize: Callable[[pa.ChunkedArray], Csr], width: int) -> "Examples":
@@ -60,36 +68,64 @@ class Examples:
         dealt = labelled.selectExpr("*", "xxhash64(text) AS draw", f"int(pmod(xxhash64(text), {n_chunks})) AS chunk")
         schema = ", ".join(f"{name} BINARY" for name in _STORED_TYPES)
         chunks = per_group(dealt.repartitionById(n_tasks, F.col("chunk")), ["chunk"], store, schema)
-        return cls(materialize(chunks), width)
+        return cls(materialize(chunks), width, n_tasks)
 
     def total(
-        self, function: Callable[[Chunk, T], tuple[np.ndarray, np.ndarray]], model: T
+        self, function: Callable[[Chunk, T], tuple[np.ndarray, np.ndarray]], model: T, n_rows: int = 1
     ) -> tuple[np.ndarray, np.ndarray]:
-        """One pass. ``function`` gives some numbers for a chunk, and some rows of a number per bucket; both are summed.
+        """One pass. ``function`` gives some numbers for a chunk, and ``n_rows`` numbers per bucket; both are summed.
 
         There has to be an example.
         """
         width = self.width
+        n_slices = self.n_tasks if self.n_tasks * n_rows * width > MAX_COLLECTED_SUMS else 1
 
-        def add_up(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray] | None:
+        def add_up(parts: Iterable[_Sums]) -> tuple[np.ndarray, np.ndarray] | None:
             totals = None
             for buckets, overall, by_bucket in parts:
-                totals = totals or (np.zeros(len(overall)), np.zeros((len(by_bucket), width)))
+                totals = totals or (np.zeros(len(overall)), np.zeros((n_rows, width)))
                 totals[0][:] += np.rint(overall / _GRAIN) * _GRAIN
-                totals[1][:, buckets] += np.rint(by_bucket / _GRAIN) * _GRAIN
+                for total, row in zip(totals[1], by_bucket, strict=True):
+                    total[buckets] += np.rint(row / _GRAIN) * _GRAIN
             return totals
 
         def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
             given, chunks = shared(), (_opened(row) for batch in batches for row in batch.to_struct_array())
             if totals := add_up((chunk.buckets, *function(chunk, given)) for chunk in chunks):
-                used = np.flatnonzero(totals[1].any(axis=0))
-                yield {"buckets": [used], "overall": [totals[0]], "by_bucket": [[row[used] for row in totals[1]]]}
+                yield from _slices(*totals, n_slices)
+
+        def of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Rows]:
+            if totals := add_up(_expanded(part) for batch in batches for part in batch.to_pylist()):
+                yield from _slices(*totals, 1)
 
         with shared_value(self.chunks.sparkSession, model, BROADCAST_LIMIT_BYTES) as shared:
-            schema = "buckets ARRAY<BIGINT>, overall ARRAY<DOUBLE>, by_bucket ARRAY<ARRAY<DOUBLE>>"
-            parts = per_partition(self.chunks, of_partition, schema).toArrow()
-        buckets, overall, by_bucket = (column.to_numpy() for column in parts.columns)
-        return add_up(zip(buckets, overall, map(np.stack, by_bucket)))
+            parts = per_partition(self.chunks, of_partition, _SLICES)
+            if n_slices > 1:
+                parts = per_partition(parts.repartitionById(n_slices, "slice"), of_slice, _SLICES)
+            return add_up(map(_expanded, parts.collect()))
+
+
+def _slices(overall: np.ndarray, by_bucket: np.ndarray, n_slices: int) -> Iterator[Rows]:
+    """Sums as compressed rows that add up to them. Bytes go by significance, since rounding zeroes the low ones."""
+    for number in range(n_slices):
+        used = np.zeros(by_bucket.shape[1], bool)
+        used[number::n_slices] = by_bucket[:, number::n_slices].any(axis=0)
+        planes = (row[used].astype("<f8").view(np.uint8).reshape(-1, 8).T.tobytes() for row in by_bucket)
+        yield {
+            "slice": [number],
+            "used": [np.packbits(used).tobytes()],
+            "overall": [np.zeros_like(overall) if number else overall],
+            "by_bucket": [[pa.compress(of_row, _CODEC, asbytes=True) for of_row in planes]],
+        }
+
+
+def _expanded(part: Row | Rows) -> _Sums:
+    buckets = np.flatnonzero(np.unpackbits(np.frombuffer(part["used"], np.uint8)))
+    by_bucket = np.empty((len(part["by_bucket"]), len(buckets)), "<f8")
+    for row, compressed in zip(by_bucket, part["by_bucket"]):
+        planes = np.frombuffer(pa.decompress(compressed, row.nbytes, _CODEC, asbytes=True), np.uint8)
+        row.view(np.uint8).reshape(-1, 8)[:] = planes.reshape(8, -1).T
+    return buckets, np.array(part["overall"]), by_bucket
 
 
 def _opened(stored: pa.StructScalar) -> Chunk:

@@ -99,7 +99,7 @@ def fit_toxicity(
         return FactorizationMachine.of(0, np.zeros((1, n_buckets)))
 
     examples = Examples.of(labelled, partial(term_values, n_buckets=n_buckets), n_buckets)
-    problem = _Problem(examples, *examples.total(_count_texts, None))
+    problem = _Problem(examples, *examples.total(_count_texts, None, 2))
     bias, table = problem.solve(np.log((problem.n_texts[1] + 1) / (problem.n_texts[0] + 1)), np.zeros((1, n_buckets)))
     if rank and (factors := problem.starting_factors(FactorizationMachine.of(bias, table), rank, seed)).any():
         bias, table = problem.solve(bias, np.vstack((table, factors)))
@@ -166,7 +166,7 @@ class _Problem:
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             trial = point[1:].reshape(table.shape)
             model = FactorizationMachine.of(point[0], trial)
-            (loss, by_bias), by_table = self.examples.total(_loss_and_gradient, model)
+            (loss, by_bias), by_table = self.examples.total(_loss_and_gradient, model, len(table))
             pull = SQUARED_WEIGHT_PENALTY * trial[0] / leaning**2
             by_table[0] += pull
             return loss + (pull * trial[0]).sum() / 2, np.append(by_bias, by_table)
@@ -187,11 +187,15 @@ class _Problem:
         """
         factors = np.random.default_rng(seed).normal(size=(rank, linear.n_buckets)) * self.texts_with.sum(axis=0) ** 0.5
         for step in range(SEARCH_PASSES):
-            _, (noise, *pulls) = self.examples.total(_pulls, (linear, factors.astype(np.float32)))
-            evidence = pulls / np.sqrt(noise + 1e-6)
-            stressed = evidence * np.maximum(np.linalg.norm(evidence, axis=0) - 1, 0) ** 2
-            factors = stressed / (np.linalg.norm(stressed) or 1) + (factors / 3 if step else 0)
-        factors *= np.linalg.norm(evidence, axis=0) > 4
+            _, totals = self.examples.total(_pulls, (linear, factors.astype(np.float32)), 1 + rank)
+            noise, pulls = totals[0], totals[1:]
+            pulls /= np.sqrt(noise + 1e-6)
+            evidence = np.linalg.norm(pulls, axis=0)
+            pulls *= np.maximum(evidence - 1, 0) ** 2
+            pulls /= np.linalg.norm(pulls) or 1
+            pulls += factors / 3 if step else 0
+            factors = pulls
+        factors *= evidence > 4
         if not factors.any():
             return factors
         factors /= np.linalg.norm(factors, axis=0).max()

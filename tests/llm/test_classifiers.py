@@ -1,10 +1,11 @@
 """Toxicity, quality and language. Every text here, the insults and groups included, is made up for the tests."""
 
+import pickle
 import random
 import re
 import tracemalloc
 from collections import Counter
-from dataclasses import replace
+from dataclasses import astuple, replace
 from itertools import combinations
 
 import numpy as np
@@ -112,6 +113,31 @@ def test_toxicity_learns_from_odd_rows_and_reads_long_texts_to_their_end(spark,
     assert np.array_equal(model.factors, again.factors) and np.array_equal(model.weights, again.weights)
 
 
+def test_toxicity_collects_a_large_models_sums_once_and_not_from_every_task(spark, monkeypatch):
+    monkeypatch.setattr(examples, "CHUNK_BYTES", 10_000)
+    monkeypatch.setattr(toxicity, "FIT_PASSES", 3)
+    monkeypatch.setattr(toxicity, "SEARCH_PASSES", 2)
+    rng, n_buckets, rank = random.Random(3), 2048, 4
+    rows = [(n, prose(rng, 40, 50_000) + " snerkish" * (n % 4 == 0), int(n % 4 == 0)) for n in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, label INT")
+    expected, received = fit_toxicity(labelled, labelled, n_buckets=n_buckets, rank=rank), []
+
+    def recording(action):
+        def recorded(frame):
+            result = action(frame)
+            received.append(len(pickle.dumps(result)))
+            return result
+
+        return recorded
+
+    monkeypatch.setattr(examples, "MAX_COLLECTED_SUMS", n_buckets, raising=False)
+    for action in ("collect", "toArrow"):
+        monkeypatch.setattr(type(labelled), action, recording(getattr(type(labelled), action)))
+    model = fit_toxicity(labelled, labelled, n_buckets=n_buckets, rank=rank)
+    assert max(received) <= 8 * (1 + rank) * n_buckets
+    assert len(model.weights) and all(map(np.array_equal, astuple(model), astuple(expected)))
+
+
 def test_quality_finds_the_prior_and_the_junk_without_a_bad_label(spark):
     rng = random.Random(2)
     spoil = [str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text[:4]} " * 50]
