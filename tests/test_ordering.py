@@ -96,3 +96,13 @@ def test_no_rows_give_no_rows(values):
     nothing = values.where("name = 'absent'")
     assert exact_quantiles(nothing, "x", LEVELS, ["name"]).isEmpty()
     assert with_row_numbers(nothing, ["id"]).isEmpty()
+
+
+def test_more_values_are_ranked_in_more_tasks_with_the_same_counts(values, monkeypatch):
+    buckets = ValueBuckets.fit(values, "x", ["name"])
+    expected = rows_of(with_rank_counts(buckets.values, buckets), "id", "smaller", "equal", "group_size")
+    rows_per_task = len(expected) // 12
+    monkeypatch.setattr("ledgercast.operators.ordering.RANKED_ROWS_PER_TASK", rows_per_task, raising=False)
+    ranked = with_rank_counts(buckets.values, buckets).withColumn("task", F.spark_partition_id())
+    assert np.bincount([row.task for row in ranked.collect()]).max() <= 2 * rows_per_task
+    assert rows_of(ranked, "id", "smaller", "equal", "group_size") == expected
