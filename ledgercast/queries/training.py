@@ -115,7 +115,7 @@ def tune_tree_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every period of the feed with a custom recipe: six months ahead, seven levels and one more ratio."""
     inputs = Inputs(spark, data_dir)
-    statements = derive(inputs.feed_statements(), ROE=ratio("netIncome", "totalShareholderEquity"))
+    statements = derive(materialize(inputs.feed_statements()), ROE=ratio("netIncome", "totalShareholderEquity"))
     panel = materialize(datasets.labelled_panel(statements, inputs.market, HALF_YEAR))
     fitted = training.fit_bundle(panel, HALF_YEAR, FEED_SNAPSHOT, SMALL_TREE_ROUNDS)
     bundle = _save_and_load(inputs.workspace.models, fitted)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast.domain import INCOME
 from ledgercast.operators.forecasts import rank_forecasts
@@ -11,7 +12,7 @@ from ledgercast.operators.prices import Market
 from ledgercast.operators.reports import feed_versions
 from ledgercast.plans.datasets import point_in_time_dataset
 from ledgercast.profiles import BASIC
-from ledgercast.queries import datasets, features, forecasts, ingestion, prices, scoring, statements
+from ledgercast.queries import datasets, features, forecasts, ingestion, prices, scoring, statements, training
 from ledgercast.queries.inputs import Inputs
 from ledgercast.runtime import materialize
 from ledgercast.sources.keyed_table import KeyedTable
@@ -157,3 +158,18 @@ def test_point_in_time_histories_get_tasks_by_their_size_and_are_shuffled_before
     assert point_in_time_dataset(feed_versions({INCOME: income}), market, BASIC).count() == len(periods)
     plan = panels[0].select("*")._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\)", plan) == ["7"]
+
+
+@pytest.mark.parametrize("query", [training.train_custom_model, datasets.usable_rows])
+def test_the_feed_is_merged_once_for_both_features_and_labels(spark, monkeypatch, query):
+    periods = [(ticker, quarter_end(n)) for ticker in "ABC" for n in range(19, 23)]
+    tables = {
+        "income_reports": [(n, *period, NOON) for n, period in enumerate(periods)],
+        "price_downloads": [quote(ticker, n, 1.0 + n) for ticker in "ABC" for n in range(600)],
+    }
+    merge, merged = Inputs.feed_statements, spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda ticker: merged.add(1) or ticker, "string").asNondeterministic()
+    monkeypatch.setattr(Inputs, "table", lambda _, name: frame(spark, name, tables.get(name, tables["income_reports"])))
+    monkeypatch.setattr(Inputs, "feed_statements", lambda inputs: merge(inputs).withColumn("ticker", counted("ticker")))
+    assert len(query(spark, "unused").collect()) == len(periods)
+    assert merged.value == len(periods)
