@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgercast.domain import INCOME
 from ledgercast.operators.forecasts import rank_forecasts
 from ledgercast.operators.ordering import exact_quantiles
-from ledgercast.operators.prices import Market
+from ledgercast.operators.prices import Market, trailing_volatility
 from ledgercast.operators.reports import feed_versions
 from ledgercast.plans.datasets import point_in_time_dataset
 from ledgercast.profiles import BASIC
@@ -16,7 +16,7 @@ from ledgercast.queries import datasets, features, forecasts, ingestion, prices,
 from ledgercast.queries.inputs import Inputs
 from ledgercast.runtime import materialize
 from ledgercast.sources.keyed_table import KeyedTable
-from tests.builders import NOON, frame, quarter_end, quote
+from tests.builders import NOON, day, frame, quarter_end, quote, rows_of
 
 
 @pytest.fixture
@@ -123,6 +123,21 @@ def test_the_panel_scans_prices_once_and_joins_them_where_they_are(plan_of):
     assert set(shuffle_keys(plan)) == {"ticker", "ticker, endpoint, fiscalDateEnding"}
 
 
+def test_the_tasks_that_sort_quotes_sort_neither_the_filled_sessions_nor_the_rows_that_ask(spark, plan_of):
+    quotes = [quote("always", n, 1.0 + n % 2) for n in range(9)]
+    quotes += [quote("delisted", 0, 1.0), quote("halted", 0, 1.0), quote("halted", 7, 4.0)]
+    market = Market.of(frame(spark, "price_downloads", quotes))
+    tickers = [None, "always", "delisted", "halted", "halted", "never"]
+    rows = frame(spark, "ticker STRING, asof_date DATE", [(ticker, day(8)) for ticker in tickers])
+    found = trailing_volatility(rows, market, {"vol": 3})
+
+    after, before = plan_of(lambda *_: found).split("Generate posexplode")
+    same_task = after.rpartition("Exchange")[2] + before.partition("Exchange")[0]
+    assert ["downloaded_at" in order for order in re.findall(r"Sort \[(.*?)\]", same_task)] == [True]
+    expected = [None, pytest.approx(0.75**0.5), 0.0, pytest.approx(1.5), pytest.approx(1.5), None]
+    assert rows_of(found, "ticker", "vol") == list(zip(tickers, expected))
+
+
 def test_crowded_tickers_are_reduced_inside_the_tasks_before_any_shuffle(plan_of, monkeypatch):
     assert shuffle_keys(plan_of(prices.daily_returns)) == ["ticker"]
     monkeypatch.setattr("ledgercast.operators.prices.CROWDED_QUOTES", 100)
